@@ -62,3 +62,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark)}/{name}-{stamp}-{uuid.uuid4().hex[:10]}"
+
+
+def unique_name(prefix: str) -> str:
+    """A catalog-safe name that no other run uses."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
