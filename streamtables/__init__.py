@@ -5,4 +5,22 @@ expressions (``functions``), readers (``sources``), writers (``sinks``), streami
 helpers (``streaming``) and ready-made jobs (``plans``) that wire them together.
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's Python code along with every UDF.
+
+    Executors then need only PySpark and PyArrow, not an installed copy of the
+    package, and always run the same code as the driver.
+    """
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
