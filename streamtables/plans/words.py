@@ -3,23 +3,42 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streamtables.operators.counts import token_counts
+from streamtables.functions.text import as_text, split_tokens
+from streamtables.operators.counts import batch_window_token_counts, token_counts
 from streamtables.session import run_folder
-from streamtables.sources.tables import stream_table
-from streamtables.streaming.aggregates import aggregate_to_table
+from streamtables.sinks.keyed_table import BatchLogTable
+from streamtables.sinks.topic import TopicSink
+from streamtables.sources.tables import read_table, stream_table
+from streamtables.sources.topic import TopicSource
+from streamtables.streaming.runner import echo, run_all, start
 
 
 def count_line_tokens(spark: SparkSession, lines: DataFrame, work: str,
-                      echo_rows: int = 0) -> DataFrame:
-    """Running count of space-separated tokens of a line stream; returns the final totals.
+                      echo_rows: int = 0, resume: bool = False) -> DataFrame:
+    """Running count of space-separated tokens of a line stream; returns the totals so far.
 
-    Each batch emits (and, with ``echo_rows``, prints) only the changed totals;
-    the checkpoint under ``work`` lets a stopped run resume without losing or
-    re-counting lines.
+    Each batch emits (and, with ``echo_rows``, prints) only the changed totals.
+    The checkpoint under ``work`` holds offsets and aggregate state: calling
+    again with the same ``work`` and ``resume=True`` continues where the last
+    run stopped, without losing or re-counting lines.
     """
-    table = aggregate_to_table(spark, token_counts(lines), work, ["value"], "update",
-                               echo_rows=echo_rows)
+    counts = token_counts(lines)
+    table = BatchLogTable(f"{work}/table", counts.schema, ["value"])
+    if not resume:
+        table.create(spark)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if echo_rows:
+                echo(batch, batch_id, echo_rows)
+            table.write_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    run_all([start(counts, f"{work}/checkpoint", handle, "update")])
     return table.read(spark)
 
 
@@ -29,12 +48,122 @@ def running_word_count(spark: SparkSession, root: str, echo_rows: int = 20) -> D
     return count_line_tokens(spark, lines, run_folder(spark, "running_word_count"), echo_rows)
 
 
+def topic_lines(source: TopicSource, spark: SparkSession, stream: bool = True) -> DataFrame:
+    """Non-null message values of a text topic, decoded as UTF-8, as ``value``."""
+    messages = source.stream(spark) if stream else source.read(spark)
+    return (messages.where(F.col("value").isNotNull())
+            .select(as_text(F.col("value")).alias("value"), "timestamp"))
+
+
+def topic_word_count_fan_out(spark: SparkSession, root: str) -> DataFrame:
+    """One running word count of a text topic sent to two topics.
+
+    The snapshot topic receives the whole table every batch and the changes
+    topic only the changed totals; messages carry the word as value and its
+    count as key. Each output has its own query and checkpoint, and both run
+    until one stops. Returns the final snapshot: value and key.
+    """
+    work = run_folder(spark, "topic_word_count_fan_out")
+    source = TopicSource("word-lines", path=root, file_glob="envelopes.parquet")
+    counts = token_counts(topic_lines(source, spark))
+    messages = counts.select(F.col("value"), F.col("count").cast("string").alias("key"))
+    snapshots = TopicSink("word-counts-snapshot", path=f"{work}/snapshot_topic")
+    changes = TopicSink("word-counts-changes", path=f"{work}/changes_topic")
+    run_all([start(messages, f"{work}/snapshot_checkpoint", snapshots.publish, "complete"),
+             start(messages, f"{work}/changes_checkpoint", changes.publish, "update")])
+    published = snapshots.read(spark)
+    last = published.agg(F.max("_batch").alias("_last"))
+    # The one-row maximum is always safe to broadcast.
+    return (published.join(F.broadcast(last), F.col("_batch") == F.col("_last"))
+            .select("value", "key"))
+
+
+def direct_batch_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Comma-separated token counts of a text topic within each 10-second slice.
+
+    A slice stands for one arrival batch: it starts at a whole multiple of 10
+    seconds since the epoch, counts only its own messages and carries nothing
+    over; slices without messages give no rows.
+    """
+    source = TopicSource("csv-words", path=root, file_glob="envelopes.parquet")
+    return batch_window_token_counts(topic_lines(source, spark, stream=False), "value",
+                                     "timestamp", "10 seconds", ",")
+
+
+def socket_word_count_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
+    """Running token totals of socket lines upserted into the SQL target, replacing on match.
+
+    The whole running count is emitted every batch and upserted: tokens seen
+    get their total, values only in the target keep theirs, nothing is deleted.
+    """
+    work = run_folder(spark, "socket_word_count_to_jdbc")
+    counts = token_counts(stream_table(spark, root, "socket_lines"))
+    target = BatchLogTable(f"{work}/target", counts.schema, ["value"]).create(
+        spark, read_table(spark, root, "word_totals"))
+    run_all([start(counts, f"{work}/checkpoint", target.write_batch, "complete")])
+    return target.read(spark)
+
+
+def second_token_counts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Count lines by their second space-separated token: (counts, short lines).
+
+    Lines with fewer than two tokens are not counted; they are returned apart.
+    """
+    tokens = lines.select("value", split_tokens("value", " ").alias("t"))
+    ok = F.coalesce(F.size("t") >= 2, F.lit(False))
+    counts = tokens.where(ok).groupBy(F.get("t", 1).alias("value")).count()
+    short = tokens.where(~ok).select("value", F.lit("fewer than two tokens").alias("reason"))
+    return counts, short
+
+
+def socket_pair_histogram_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
+    """Socket lines counted by their second token and upserted into the SQL target.
+
+    The whole running count is emitted every batch; lines with fewer than two
+    tokens go to quarantine instead of stopping the job.
+    """
+    work = run_folder(spark, "socket_pair_histogram_to_jdbc")
+    counts, short = second_token_counts(stream_table(spark, root, "socket_lines"))
+    target = BatchLogTable(f"{work}/target", counts.schema, ["value"]).create(
+        spark, read_table(spark, root, "word_totals"))
+
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{work}/quarantine/_batch={batch_id}")
+
+    run_all([start(counts, f"{work}/checkpoint", target.write_batch, "complete"),
+             start(short, f"{work}/quarantine_checkpoint", quarantine, "append")])
+    return target.read(spark)
+
+
 # Token totals over all socket lines, for DuckDB over the same tables: split on
 # every space, trailing empty tokens dropped, a space-only line gives no token.
-RUNNING_WORD_COUNT_SQL = """
+_SOCKET_TOKENS = """
 WITH tokens AS (
   SELECT unnest(CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[]
                      ELSE string_split(rtrim(value, ' '), ' ') END) AS value
   FROM socket_lines)
-SELECT value, count(*) AS "count" FROM tokens GROUP BY value
 """
+RUNNING_WORD_COUNT_SQL = _SOCKET_TOKENS + 'SELECT value, count(*) AS "count" FROM tokens GROUP BY value'
+
+# The SQL target after upserting the socket token totals into word_totals.
+SOCKET_WORD_COUNT_TO_JDBC_SQL = _SOCKET_TOKENS + """,
+totals AS (SELECT value, count(*) AS "count" FROM tokens GROUP BY value)
+SELECT value, "count" FROM totals
+UNION ALL
+SELECT value, "count" FROM word_totals WHERE value NOT IN (SELECT value FROM totals)
+"""
+
+# The SQL target after upserting counts by second token into word_totals.
+SOCKET_PAIR_HISTOGRAM_TO_JDBC_SQL = """
+WITH parts AS (
+  SELECT CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS t
+  FROM socket_lines),
+totals AS (SELECT t[2] AS value, count(*) AS "count" FROM parts WHERE len(t) >= 2 GROUP BY 1)
+SELECT value, "count" FROM totals
+UNION ALL
+SELECT value, "count" FROM word_totals WHERE value NOT IN (SELECT value FROM totals)
+"""
+
+# Token totals of the restart run equal those of an uninterrupted run.
+WORD_COUNT_RESTART_RESUME_SQL = RUNNING_WORD_COUNT_SQL
