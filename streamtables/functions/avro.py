@@ -137,16 +137,20 @@ def _empty() -> Column:
 
 
 def _byte(value: Column) -> Column:
-    """One byte holding ``value`` (0-255)."""
-    return F.unhex(F.lpad(F.hex(value), 2, "0"))
+    """One byte holding ``value`` (0-255), cut from a constant run of all 256 bytes."""
+    return F.lit(bytearray(range(256))).substr(value.cast("int") + F.lit(1), F.lit(1))
 
 
-def varint(number: Column) -> Column:
-    """The zigzag varint of a long: Avro's encoding of int and long."""
+def varint(number: Column, max_bytes: int = 10) -> Column:
+    """The zigzag varint of a number: Avro's encoding of int and long.
+
+    ``max_bytes`` is 10 for longs and 5 for ints and lengths, whose zigzag form
+    fits in 32 bits; the smaller bound keeps the generated code small.
+    """
     n = number.cast("long")
     z = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
     pieces = []
-    for k in range(10):
+    for k in range(max_bytes):
         rest = F.shiftrightunsigned(z, 7 * k)
         low = rest.bitwiseAND(F.lit(0x7F))
         if k < 9:
@@ -158,7 +162,7 @@ def varint(number: Column) -> Column:
 
 
 def _length_prefixed(data: Column) -> Column:
-    return F.concat(varint(F.octet_length(data)), data)
+    return F.concat(varint(F.octet_length(data), 5), data)
 
 
 def encoder(schema: Any) -> Callable[[Column], Column]:
@@ -173,7 +177,9 @@ def encoder(schema: Any) -> Callable[[Column], Column]:
             if s == "boolean":
                 return lambda c: F.when(c, F.lit(bytearray(b"\x01"))).when(
                     ~c, F.lit(bytearray(b"\x00")))
-            if s in ("int", "long"):
+            if s == "int":
+                return lambda c: varint(c, 5)
+            if s == "long":
                 return lambda c: varint(c)
             if s == "string":
                 return lambda c: _length_prefixed(F.encode(c, "UTF-8"))
@@ -188,13 +194,13 @@ def encoder(schema: Any) -> Callable[[Column], Column]:
             if len(others) > 1:
                 raise ValueError(f"cannot choose a branch of union {s}")
             if not others:
-                return lambda c: varint(F.lit(nulls[0]))
+                return lambda c: varint(F.lit(nulls[0]), 5)
             inner = build(s[others[0]])
             index = others[0]
             if not nulls:
-                return lambda c: F.concat(varint(F.lit(index)), inner(c))
-            return lambda c: F.when(c.isNull(), varint(F.lit(nulls[0]))).otherwise(
-                F.concat(varint(F.lit(index)), inner(c)))
+                return lambda c: F.concat(varint(F.lit(index), 5), inner(c))
+            return lambda c: F.when(c.isNull(), varint(F.lit(nulls[0]), 5)).otherwise(
+                F.concat(varint(F.lit(index), 5), inner(c)))
         kind = s["type"]
         if kind == "record":
             named[s["name"]] = s
@@ -204,13 +210,13 @@ def encoder(schema: Any) -> Callable[[Column], Column]:
         if kind == "array":
             item = build(s["items"])
             return lambda c: F.when(F.size(c) == F.lit(0), F.lit(bytearray(b"\x00"))).otherwise(
-                F.concat(varint(F.size(c)),
+                F.concat(varint(F.size(c), 5),
                          F.aggregate(F.transform(c, item), _empty(), lambda acc, x: F.concat(acc, x)),
                          F.lit(bytearray(b"\x00"))))
         if kind == "map":
             value = build(s["values"])
             return lambda c: F.when(F.size(c) == F.lit(0), F.lit(bytearray(b"\x00"))).otherwise(
-                F.concat(varint(F.size(c)),
+                F.concat(varint(F.size(c), 5),
                          F.aggregate(F.transform(F.map_entries(c), lambda e: F.concat(
                              _length_prefixed(F.encode(e["key"], "UTF-8")), value(e["value"]))),
                              _empty(), lambda acc, x: F.concat(acc, x)),
@@ -218,7 +224,7 @@ def encoder(schema: Any) -> Callable[[Column], Column]:
         if kind == "enum":
             named[s["name"]] = s
             symbols = F.array(*[F.lit(x) for x in s["symbols"]])
-            return lambda c: varint(F.array_position(symbols, c) - F.lit(1))
+            return lambda c: varint(F.array_position(symbols, c) - F.lit(1), 5)
         if kind == "fixed":
             named[s["name"]] = s
             return lambda c: c

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from streamtables.functions import avro
 from streamtables.functions.text import bracketed_row
-from streamtables.operators.framed import DECODED, RECORD, decode_framed, register_deserialize
+from streamtables.operators.framed import RECORD, decode_framed, register_deserialize
 from streamtables.session import run_folder, unique_name
 from streamtables.sinks.keyed_table import BatchLogTable
+from streamtables.sinks.split import ACCEPTED, QUARANTINED, read_outcome, write_split
 from streamtables.sinks.topic import TopicSink
 from streamtables.sources.registry import Registry
 from streamtables.sources.tables import read_table
@@ -86,21 +87,22 @@ def framed_key_value(spark: SparkSession, root: str) -> DataFrame:
 def counter_updates_to_table(spark: SparkSession, root: str) -> DataFrame:
     """Land each message whose value is a record as one typed row; quarantine the rest.
 
-    Rows are written as a table (and the quarantine, with partition, offset and
-    reason, beside it); the stored rows are returned.
+    One pass decodes every message and writes it once, split by outcome: the
+    landed rows form the table, and the quarantine keeps partition, offset and
+    the reason. The stored rows are returned.
     """
     work = run_folder(spark, "counter_updates_to_table")
     decoded = decode_messages(counter_topic(root).read(spark), registry(spark, root))
-    decoded = decoded.withColumn("_status", F.col("v.status"))
-    landed = decoded.where(F.col("_status") == RECORD).select(
+    rows = decoded.select(
         "partition", "offset", "timestamp", F.col("k.value").alias("key_id"),
         F.col("v.schema_id").alias("schema_id"), "v.value.id", "v.value.name",
-        "v.value.count", "v.value.modified", "v.value.zone")
-    rejected = decoded.where(F.col("_status") != RECORD).select(
-        "partition", "offset", F.col("_status").alias("reason"))
-    landed.write.mode("overwrite").parquet(f"{work}/table")
-    rejected.write.mode("overwrite").parquet(f"{work}/quarantine")
-    return spark.read.parquet(f"{work}/table")
+        "v.value.count", "v.value.modified", "v.value.zone", F.col("v.status").alias("reason"))
+    write_split(rows, F.col("reason") == RECORD, f"{work}/decoded")
+    read_outcome(spark, f"{work}/decoded", QUARANTINED, ["partition", "offset", "reason"]) \
+        .write.mode("overwrite").parquet(f"{work}/quarantine")
+    return read_outcome(spark, f"{work}/decoded", ACCEPTED,
+                        ["partition", "offset", "timestamp", "key_id", "schema_id", "id", "name",
+                         "count", "modified", "zone"])
 
 
 def counter_stream_sql_sum(spark: SparkSession, root: str) -> DataFrame:
@@ -247,12 +249,14 @@ def framed_publish(spark: SparkSession, root: str, version: int = 1) -> DataFram
     fits = ((F.col("status") == RECORD) & F.col("r.id").isNotNull()
             & F.col("r.name").isNotNull() & F.col("r.count").isNotNull()
             & F.col("r.modified").isNotNull())
-    published = shaped.where(fits).select(
+    write_split(shaped, fits, f"{work}/decoded")
+    read_outcome(spark, f"{work}/decoded", QUARANTINED, ["partition", "offset", "status"]) \
+        .write.mode("overwrite").parquet(f"{work}/quarantine")
+    accepted = read_outcome(spark, f"{work}/decoded", ACCEPTED, ["partition", "offset", "r"])
+    published = accepted.select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
         F.lit(None).cast("binary").alias("key"),
         avro.frame(target_id, avro.encode(F.col("r"), target_schema)).alias("value"))
-    shaped.where(~fits).select("partition", "offset", "status").write.mode("overwrite").parquet(
-        f"{work}/quarantine")
     published.write.mode("overwrite").parquet(f"{work}/published")
     out = spark.read.parquet(f"{work}/published")
     TopicSink(f"{TOPIC}-v{version}", path=f"{work}/topic").publish(out, 0)

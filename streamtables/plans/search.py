@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, StringType
 
 from streamtables.functions import avro
-from streamtables.functions.text import as_text, pair_text
+from streamtables.functions.text import as_text, delimited_fields, pair_text
 from streamtables.operators.counts import SEARCH_FIELDS, field_counts, parse_delimited
 from streamtables.session import run_folder
 from streamtables.sinks.keyed_table import BatchLogTable
+from streamtables.sinks.split import ACCEPTED, QUARANTINED, read_outcome, write_split
 from streamtables.sinks.topic import TopicSink
 from streamtables.sources.topic import TopicSource, latest_offsets
 from streamtables.streaming.runner import run_all, start
@@ -48,20 +48,35 @@ def parse_search_log(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
                            keep=("partition", "offset", "timestamp"))
 
 
+def _split_search_log(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """Parse every message once and store it split by outcome; returns the parsed rows.
+
+    The quarantine (partition, offset, timestamp, reason) is written to
+    ``work``/quarantine.
+    """
+    text = search_topic(root).read(spark).select(
+        as_text(F.col("value")).alias("line"), "partition", "offset", "timestamp")
+    fields, complete = delimited_fields(F.col("line"), ",", SEARCH_FIELDS)
+    rows = text.select(*fields, "partition", "offset", "timestamp",
+                       F.when(F.col("line").isNull(), F.lit("null message"))
+                       .otherwise(F.lit("too few fields")).alias("reason"),
+                       complete.alias("_complete"))
+    write_split(rows, F.col("_complete"), f"{work}/parsed")
+    read_outcome(spark, f"{work}/parsed", QUARANTINED,
+                 ["partition", "offset", "timestamp", "reason"]).write.mode(
+        "overwrite").parquet(f"{work}/quarantine")
+    return read_outcome(spark, f"{work}/parsed", ACCEPTED,
+                        [*SEARCH_FIELDS, "partition", "offset", "timestamp"])
+
+
 def search_log_to_table(spark: SparkSession, root: str) -> DataFrame:
     """Every search-log message as named text fields with its position, written as a table."""
-    work = run_folder(spark, "search_log_to_table")
-    parsed, rejected = parse_search_log(search_topic(root).read(spark))
-    parsed.write.mode("overwrite").parquet(f"{work}/table")
-    rejected.write.mode("overwrite").parquet(f"{work}/quarantine")
-    return spark.read.parquet(f"{work}/table")
+    return _split_search_log(spark, root, run_folder(spark, "search_log_to_table"))
 
 
 def search_log_to_avro(spark: SparkSession, root: str) -> DataFrame:
     """Each parsed message as the unframed Avro body of a three-string record."""
-    parsed, rejected = parse_search_log(search_topic(root).read(spark))
-    rejected.write.mode("overwrite").parquet(f"{run_folder(spark, 'search_log_to_avro')}"
-                                             "/quarantine")
+    parsed = _split_search_log(spark, root, run_folder(spark, "search_log_to_avro"))
     record = F.struct(*SEARCH_FIELDS)
     return parsed.select("partition", "offset", avro.encode(record, SEARCH_RECORD).alias("avro"))
 
