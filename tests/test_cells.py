@@ -7,6 +7,8 @@ from streamtables.operators import cells as C
 from streamtables.plans.cells import apply_mutation_stream
 from streamtables.sinks.cell_table import CellTable
 
+from plain_python import replay
+
 MUT = "seq long, op string, row_key string, family string, qualifier string, value string"
 
 # The worked change log: three cells remain, all basic:name.
@@ -24,33 +26,6 @@ LOG = [
 ]
 
 
-def replay_by_hand(snapshot, log, families):
-    """Apply a change log one change at a time, in seq order."""
-    table = {(r, f, q): (v, s) for r, f, q, v, s in snapshot}
-    fams = set(families)
-    rejected = []
-    for seq, op, row, fam, qual, value in sorted(log):
-        if op == "put":
-            if value is None or fam not in fams:
-                rejected.append(seq)
-                continue
-            cur = table.get((row, fam, qual))
-            if cur is None or cur[1] < seq:
-                table[(row, fam, qual)] = (value, seq)
-        elif op == "delete_cell":
-            cur = table.get((row, fam, qual))
-            if cur is not None and cur[1] < seq:
-                del table[(row, fam, qual)]
-        elif op == "delete_row":
-            for k in [k for k, v in table.items() if k[0] == row and v[1] < seq]:
-                del table[k]
-        elif op == "drop_family":
-            for k in [k for k, v in table.items() if k[1] == fam and v[1] < seq]:
-                del table[k]
-            fams.discard(fam)
-    return sorted((r, f, q, v, s) for (r, f, q), (v, s) in table.items()), sorted(rejected)
-
-
 def _frames(spark, snapshot, log):
     return (spark.createDataFrame(snapshot, C.CELL_SCHEMA), spark.createDataFrame(log, MUT))
 
@@ -86,7 +61,7 @@ def random_log(rng, n, start_seq):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_bulk_replay_equals_replay_by_hand(spark, seed):
+def test_bulk_replay_equals_replay(spark, seed):
     rng = random.Random(seed)
     snapshot = [("1", "basic", "name", "a", 1), ("2", "basic", "age", "", 2),
                 ("10", "extend", "job", "x", 3), ("1", "tmp", "note", "n", 4)]
@@ -94,8 +69,8 @@ def test_bulk_replay_equals_replay_by_hand(spark, seed):
     rng.shuffle(log)
     cells, mutations = _frames(spark, snapshot, log)
     out, rejected = C.apply_mutations(cells, mutations)
-    expected, expected_rejected = replay_by_hand(snapshot, log, {"basic", "extend", "tmp"})
-    assert sorted(tuple(r) for r in out.collect()) == expected
+    expected, expected_rejected = replay(snapshot, log, {"basic", "extend", "tmp"})
+    assert sorted((tuple(r) for r in out.collect()), key=repr) == expected
     assert sorted(r.seq for r in rejected.collect()) == expected_rejected
 
 
@@ -143,14 +118,14 @@ def test_stream_of_batches_equals_single_replay_and_survives_replays(spark, tmp_
     stream = (spark.readStream.schema(MUT).option("recursiveFileLookup", "true")
               .option("maxFilesPerTrigger", 1).parquet(str(folder)))
     apply_mutation_stream(spark, table, stream, str(tmp_path / "work"))
-    expected, _ = replay_by_hand(snapshot, log, {"basic", "extend", "tmp"})
-    assert sorted(tuple(r) for r in table.read().collect()) == expected
+    expected, _ = replay(snapshot, log, {"basic", "extend", "tmp"})
+    assert sorted((tuple(r) for r in table.read().collect()), key=repr) == expected
     assert table.version() == "b2"
     # A restart with the same checkpoint finds nothing new and changes nothing.
     stream2 = (spark.readStream.schema(MUT).option("recursiveFileLookup", "true")
                .option("maxFilesPerTrigger", 1).parquet(str(folder)))
     apply_mutation_stream(spark, table, stream2, str(tmp_path / "work"))
-    assert sorted(tuple(r) for r in table.read().collect()) == expected
+    assert sorted((tuple(r) for r in table.read().collect()), key=repr) == expected
 
 
 def test_drop_family_leaves_other_families(spark):
