@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, TimestampType
 
 
 def as_text(col: Column | str) -> Column:
@@ -58,12 +58,18 @@ def field_text(df: DataFrame, name: str) -> Column:
     """A column of ``df`` as it prints inside a text message.
 
     Binary prints as lower-case hex with no prefix, null prints as ``null``,
-    numbers in decimal and timestamps in the session time zone as
-    ``yyyy-MM-dd HH:mm:ss[.fraction]`` with trailing zeros of the fraction removed.
+    numbers in decimal and timestamps in UTC as ``yyyy-MM-dd HH:mm:ss[.fraction]``
+    with trailing zeros of the fraction removed.
     """
     dtype = df.schema[name].dataType
     c = F.col(name)
-    text = F.lower(F.hex(c)) if isinstance(dtype, BinaryType) else c.cast("string")
+    if isinstance(dtype, BinaryType):
+        text = F.lower(F.hex(c))
+    elif isinstance(dtype, TimestampType):
+        wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
+        text = wall.cast("string")
+    else:
+        text = c.cast("string")
     return F.coalesce(text, F.lit("null"))
 
 

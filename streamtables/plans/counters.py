@@ -162,23 +162,19 @@ def counter_sums_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
     return target.read(spark)
 
 
-def count_handled(rows: Iterable[Row]) -> None:
-    """The default per-partition handler: consume the decoded records."""
-    for _ in rows:
-        pass
-
-
 def direct_avro_offset_commit(spark: SparkSession, root: str,
-                              handler: Callable[[Iterable[Row]], None] = count_handled,
+                              handler: Callable[[Iterable[Row]], None] | None = None,
                               ) -> DataFrame:
     """Handle the topic batch by batch, committing offset ranges only after handling.
 
-    Keys and values are decoded (undecodable ones as null) and each partition
-    of the batch goes to ``handler``. Empty batches are skipped. After a batch
-    is handled its per-partition ranges are written to the offset ledger; a
-    batch that fails commits nothing and is read again after a restart (at
-    least once). Returns the committed position per (topic, partition).
-    Deployed against a broker the query runs with a 10-second trigger.
+    Keys and values are decoded (undecodable ones as null). By default each
+    batch's decoded records are written to a table, one folder per batch; a
+    ``handler`` instead receives each partition of the batch as an iterator of
+    rows. Empty batches are skipped. After a batch is handled its per-partition
+    ranges are written to the offset ledger; a batch that fails commits nothing
+    and is read again after a restart (at least once). Returns the committed
+    position per (topic, partition). Against a broker the query runs with a
+    10-second trigger.
     """
     work = run_folder(spark, "direct_avro_offset_commit")
     reg = registry(spark, root)
@@ -194,7 +190,10 @@ def direct_avro_offset_commit(spark: SparkSession, root: str,
                                      F.col("k.value").alias("key"),
                                      F.when(F.col("v.status") == RECORD, F.col("v.value"))
                                      .alias("value"))
-            records.foreachPartition(handler)
+            if handler is None:
+                records.write.mode("overwrite").parquet(f"{work}/handled/_batch={batch_id}")
+            else:
+                records.foreachPartition(handler)
             offsets_in_batch(batch).withColumn("batch_id", F.lit(batch_id)).write.mode(
                 "overwrite").parquet(f"{work}/ledger/_batch={batch_id}")
         finally:
@@ -212,7 +211,7 @@ def envelope_relay_as_text(spark: SparkSession, root: str) -> DataFrame:
     """Relay every message to another topic as one ``[key,value,topic,...]`` text line.
 
     Nothing is decoded: binary prints as lower-case hex, null as ``null``,
-    numbers in decimal and the timestamp in the session time zone (UTC).
+    numbers in decimal and the timestamp in UTC.
     Messages are published with no key as they arrive; the published values
     are returned.
     """

@@ -98,7 +98,7 @@ def socket_word_count_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
     """
     work = run_folder(spark, "socket_word_count_to_jdbc")
     counts = token_counts(stream_table(spark, root, "socket_lines"))
-    target = BatchLogTable(f"{work}/target", counts.schema, ["value"]).create(
+    target = BatchLogTable(f"{work}/target", counts.schema, ["value"], cumulative=True).create(
         spark, read_table(spark, root, "word_totals"))
     run_all([start(counts, f"{work}/checkpoint", target.write_batch, "complete")])
     return target.read(spark)
@@ -124,7 +124,7 @@ def socket_pair_histogram_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
     """
     work = run_folder(spark, "socket_pair_histogram_to_jdbc")
     counts, short = second_token_counts(stream_table(spark, root, "socket_lines"))
-    target = BatchLogTable(f"{work}/target", counts.schema, ["value"]).create(
+    target = BatchLogTable(f"{work}/target", counts.schema, ["value"], cumulative=True).create(
         spark, read_table(spark, root, "word_totals"))
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:

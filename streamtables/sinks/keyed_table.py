@@ -4,7 +4,10 @@ A :class:`BatchLogTable` stores its starting rows and then one folder per
 micro-batch. A replayed batch overwrites its own folder, so replays and restarts
 never double-apply. Reading takes, per key, the row of the latest batch that
 touched it (replace on match, never delete); with ``snapshots=True`` each batch
-holds the whole table and reading returns the latest batch.
+holds the whole table and reading returns the latest batch. With
+``cumulative=True`` each batch holds every key seen so far (a complete-mode
+aggregate): reading takes the latest batch plus the starting rows it does not
+replace, so the cost does not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -23,11 +26,12 @@ class BatchLogTable:
     """A keyed table written as a log of micro-batches under ``path``."""
 
     def __init__(self, path: str, schema: StructType, key: Sequence[str],
-                 snapshots: bool = False):
+                 snapshots: bool = False, cumulative: bool = False):
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = list(key)
         self.snapshots = snapshots
+        self.cumulative = cumulative
 
     def create(self, spark: SparkSession, initial: DataFrame | None = None) -> BatchLogTable:
         """Write the starting rows (possibly none). Call once, before the stream starts."""
@@ -48,11 +52,18 @@ class BatchLogTable:
         """The table now: per key the latest write, or the latest snapshot."""
         log = spark.read.parquet(self.path)
         values = [c for c in self.schema.fieldNames() if c not in self.key]
-        if self.snapshots:
-            last = log.agg(F.max(BATCH_COLUMN).alias("_last"))
+        if self.snapshots or self.cumulative:
+            last = log.where(F.col(BATCH_COLUMN) > F.lit(BASE_BATCH)) \
+                .agg(F.max(BATCH_COLUMN).alias("_last"))
             # One-row aggregate: broadcasting it is always safe.
-            return (log.join(F.broadcast(last), F.col(BATCH_COLUMN) == F.col("_last"))
-                    .select(*self.schema.fieldNames()))
+            latest = (log.join(F.broadcast(last), F.col(BATCH_COLUMN) == F.col("_last"))
+                      .select(*self.schema.fieldNames()))
+            if self.snapshots:
+                return latest
+            base = log.where(F.col(BATCH_COLUMN) == F.lit(BASE_BATCH)) \
+                .select(*self.schema.fieldNames())
+            return base.join(latest.select(*self.key), self.key, "left_anti") \
+                .select(*self.schema.fieldNames()).unionByName(latest)
         latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN))
         return (log.groupBy(*self.key).agg(latest.alias("_row"))
                 .select(*self.key, *[F.col(f"_row.{v}").alias(v) for v in values])

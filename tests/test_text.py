@@ -61,3 +61,14 @@ def test_rendered_rows(spark):
                    "[null,41,t,0,1,2026-03-02 00:00:00]"]
     pairs = spark.createDataFrame([("w", 2), (None, 1)], "a string, n long")
     assert [r[0] for r in pairs.select(pair_text(pairs, "a", "n")).collect()] == ["w:2", "null:1"]
+
+
+def test_timestamps_print_in_utc_whatever_the_session_zone(spark):
+    ts = datetime.datetime(2026, 3, 2, 23, 30, 0, 120000, tzinfo=datetime.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "timestamp timestamp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert df.select(bracketed_row(df)).first()[0] == "[2026-03-02 23:30:00.12]"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
