@@ -29,3 +29,19 @@ def stream_table(spark: SparkSession, root: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(root)
+
+
+def rows_with_schema(spark: SparkSession, rows, schema) -> DataFrame:
+    """A table from literal rows and a schema (a ``StructType`` or DDL string)."""
+    return spark.createDataFrame(rows, schema)
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Existing rows reshaped to ``schema``: columns matched by name, reordered and cast.
+
+    Unlike rebuilding a DataFrame from its RDD, this stays a projection that
+    Catalyst can optimize.
+    """
+    if isinstance(schema, str):
+        schema = df.sparkSession.createDataFrame([], schema).schema
+    return df.to(schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtables.sinks.keyed_table import BatchLogTable
 from streamtables.streaming.runner import echo, run_available
@@ -37,3 +38,21 @@ def aggregate_to_table(spark: SparkSession, aggregate: DataFrame, work: str,
 
     run_available(aggregate, f"{work}/checkpoint", handle, output_mode)
     return table
+
+
+def per_batch(aggregate: Callable[[DataFrame], DataFrame], sink: BatchLogTable | None = None,
+              batch_column: str = "batch_id") -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that aggregates each micro-batch on its own.
+
+    ``aggregate`` runs on the rows of one batch only, so nothing carries over
+    from one batch to the next; its result is tagged with the batch id and
+    written as that batch's part of ``sink``. Empty batches write nothing.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        result = aggregate(batch).withColumn(batch_column, F.lit(batch_id).cast("long"))
+        if sink is not None:
+            sink.write_batch(result, batch_id)
+
+    return handle

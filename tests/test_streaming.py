@@ -80,3 +80,24 @@ def test_final_counts_do_not_depend_on_batches(spark, tmp_path, lines):
         final.update(dict(batch))
     together = spark.createDataFrame([(x,) for x in lines], "value string")
     assert final == {r.value: r["count"] for r in token_counts(together).collect()}
+
+
+def test_per_batch_counts_carry_nothing_over(spark, tmp_path):
+    from streamtables.streaming.aggregates import per_batch
+    _write_batches(spark, tmp_path / "in", BATCHES)
+    schema = "value string, count long, batch_id long"
+    sink = BatchLogTable(str(tmp_path / "out"), spark.createDataFrame([], schema).schema,
+                         ["value", "batch_id"]).create(spark)
+    lines = stored_lines(spark, str(tmp_path / "in"), max_files_per_trigger=1)
+    run_available(lines, str(tmp_path / "ck"), per_batch(token_counts, sink), "append")
+    got = sorted((r.batch_id, r.value, r["count"]) for r in sink.read(spark).collect())
+    assert got == [(0, "blue", 1), (0, "red", 2), (1, "blue", 1), (1, "green", 1), (2, "red", 1)]
+
+
+def test_conform_and_rename(spark):
+    from streamtables.operators.nested import rename_columns
+    from streamtables.sources.tables import conform
+    df = spark.createDataFrame([("a", 1)], "x string, y int")
+    assert rename_columns(df, ["v", "v"]).columns == ["v", "v"]
+    out = conform(df, "y long, x string")
+    assert out.columns == ["y", "x"] and out.schema["y"].dataType.simpleString() == "bigint"
