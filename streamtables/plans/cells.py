@@ -77,18 +77,20 @@ def cells_range_scan_filtered(spark: SparkSession, root: str, start: str = "1",
 def replay(spark: SparkSession, root: str, name: str, *ops: str) -> DataFrame:
     """Apply the change log (or only ``ops`` of it) to the cells and store the result.
 
-    The result is written as a new table location; rejected puts are written
-    beside it as a quarantine table. Returns the stored cells.
+    The surviving cells are computed from the snapshot in one pass and written
+    once, as a new table location registered in the catalog with the family
+    list left after the log; rejected puts are written beside it as a
+    quarantine table. Returns the stored cells.
     """
     snapshot, mutations = _inputs(spark, root)
     if ops:
         mutations = C.only_ops(mutations, *ops)
     work = run_folder(spark, name)
-    table = _stored(spark, name, snapshot)
-    survivors, rejected = C.apply_mutations(table.read(), mutations, table.families_frame())
+    families = snapshot.select("family").distinct()
+    survivors, rejected = C.apply_mutations(snapshot, mutations, families)
     rejected.write.mode("overwrite").parquet(f"{work}/quarantine")
-    families = _family_list(C.remaining_families(table.families_frame(), mutations))
-    table.replace(survivors, families, "v1")
+    table = CellTable(spark, unique_name(name), work)
+    table.create(_family_list(C.remaining_families(families, mutations)), survivors)
     return table.read()
 
 
