@@ -55,22 +55,32 @@ def topic_lines(source: TopicSource, spark: SparkSession, stream: bool = True) -
             .select(as_text(F.col("value")).alias("value"), "timestamp"))
 
 
-def topic_word_count_fan_out(spark: SparkSession, root: str) -> DataFrame:
-    """One running word count of a text topic sent to two topics.
+def fan_out_word_counts(spark: SparkSession, source: TopicSource, work: str,
+                        ) -> tuple[TopicSink, TopicSink]:
+    """One running word count of a text topic sent to two topics; returns (snapshot, changes).
 
     The snapshot topic receives the whole table every batch and the changes
     topic only the changed totals; messages carry the word as value and its
-    count as key. Each output has its own query and checkpoint, and both run
-    until one stops. Returns the final snapshot: value and key.
+    count as decimal text in the key. Each output has its own query and
+    checkpoint, and both run until one stops.
     """
-    work = run_folder(spark, "topic_word_count_fan_out")
-    source = TopicSource("word-lines", path=root, file_glob="envelopes.parquet")
     counts = token_counts(topic_lines(source, spark))
     messages = counts.select(F.col("value"), F.col("count").cast("string").alias("key"))
     snapshots = TopicSink("word-counts-snapshot", path=f"{work}/snapshot_topic")
     changes = TopicSink("word-counts-changes", path=f"{work}/changes_topic")
     run_all([start(messages, f"{work}/snapshot_checkpoint", snapshots.publish, "complete"),
              start(messages, f"{work}/changes_checkpoint", changes.publish, "update")])
+    return snapshots, changes
+
+
+def topic_word_count_fan_out(spark: SparkSession, root: str) -> DataFrame:
+    """Running word count of the ``word-lines`` topic fanned out to two topics.
+
+    Returns the last snapshot published: value (the word) and key (its count).
+    """
+    source = TopicSource("word-lines", path=root, file_glob="envelopes.parquet")
+    snapshots, _ = fan_out_word_counts(spark, source,
+                                       run_folder(spark, "topic_word_count_fan_out"))
     published = snapshots.read(spark)
     last = published.agg(F.max("_batch").alias("_last"))
     # The one-row maximum is always safe to broadcast.

@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from streamtables.operators import cells as C
 from streamtables.plans.cells import apply_mutation_stream
@@ -133,3 +132,13 @@ def test_drop_family_leaves_other_families(spark):
                                    ("2", "tmp", "note", "m", 3)], C.CELL_SCHEMA)
     out = C.drop_family(cells, "tmp").collect()
     assert [(r.row_key, r.family) for r in out] == [("1", "basic")]
+
+
+def test_filters_joined_by_or(spark):
+    from pyspark.sql import functions as F
+    cells = spark.createDataFrame([("1", "basic", "name", "", 1), ("1", "extend", "job", "x", 2),
+                                   ("2", "grades", "col1", "9", 3)], C.CELL_SCHEMA)
+    keys = spark.createDataFrame([("1",), ("2",)], "row_key string")
+    either = C.any_of([F.col("family") == "grades", F.col("value") == ""])
+    got = sorted((r.row_key, r.qualifier) for r in C.get_rows(cells.where(either), keys).collect())
+    assert got == [("1", "name"), ("2", "col1")]

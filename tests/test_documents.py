@@ -1,7 +1,6 @@
 import json
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from streamtables.functions import avro
 from streamtables.operators.nested import field_paths, schema_from_json, unnamed_array
@@ -63,3 +62,12 @@ def test_profile_round_trip_bytes(spark):
                      .alias("r")).first().r
     assert tuple(back) == ("1", None, "a@b", "é")
     assert json.dumps(schema["fields"][0]["type"]) == '["string", "null"]'
+
+
+def test_flatten_pack_and_rows(spark):
+    from streamtables.operators.nested import flatten, pack
+    from streamtables.sources.tables import rows_with_schema
+    df = rows_with_schema(spark, [(1, ("a", 2))], "id long, s struct<x:string,y:int>")
+    assert flatten(df, "s").columns == ["id", "x", "y"]
+    packed = pack(flatten(df, "s"), "row")
+    assert packed.first().row.asDict() == {"id": 1, "x": "a", "y": 2}

@@ -73,3 +73,15 @@ def test_offset_ledger(spark, odd):
     got = {r.partition: (r.from_offset, r.until_offset - 1, r.messages)
            for r in counters.direct_avro_offset_commit(spark, odd).collect()}
     assert got == expected
+
+
+def test_fan_out_changes_end_with_the_snapshot(spark, odd, tmp_path):
+    from streamtables.sources.topic import TopicSource
+    source = TopicSource("word-lines", path=odd, file_glob="envelopes.parquet")
+    snapshots, changes = words.fan_out_word_counts(spark, source, str(tmp_path / "w"))
+    expected = {k: str(v) for k, v in count(
+        t for _, text in topic_texts(odd, "word-lines") for t in jvm_split(text, " ")).items()}
+    last = snapshots.read(spark)
+    top = last.agg(F.max("_batch")).first()[0]
+    assert {r.value: r.key for r in last.where(F.col("_batch") == top).collect()} == expected
+    assert {r.value: r.key for r in changes.last_per_value(spark).collect()} == expected

@@ -1,7 +1,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from streamtables.operators.counts import token_counts
 from streamtables.sinks.jdbc import check_batch_keys, merge_statement
