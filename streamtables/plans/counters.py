@@ -262,6 +262,26 @@ def framed_publish(spark: SparkSession, root: str, version: int = 1) -> DataFram
     return out
 
 
+def framed_decode_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How every counter-topic message decodes: message count per schema id and outcome.
+
+    Outcomes are ``record``, ``bare value``, ``null message``, ``not framed``,
+    ``unknown schema id`` and ``malformed body``; the subject and version of
+    known ids come from the registry. This is the report to watch when
+    messages start landing in quarantine.
+    """
+    reg = registry(spark, root)
+    decoded = counter_topic(root).read(spark).select(
+        decode_framed(F.col("value"), reg, reg.latest_shape(VALUE_SUBJECT)).alias("v"))
+    outcomes = (decoded.groupBy(F.col("v.schema_id").alias("schema_id"),
+                                F.col("v.status").alias("status"))
+                .agg(F.count(F.lit(1)).alias("messages")))
+    subjects = read_table(spark, root, "registry_schemas").select("schema_id", "subject",
+                                                                  "version")
+    return outcomes.join(subjects, "schema_id", "left").select(
+        "schema_id", "subject", "version", "status", "messages")
+
+
 # Per-partition committed range of the counter topic, for DuckDB.
 DIRECT_AVRO_OFFSET_COMMIT_SQL = """
 SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,

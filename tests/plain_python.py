@@ -64,3 +64,60 @@ def replay(snapshot, log, families):
 
 def count(items) -> dict:
     return dict(collections.Counter(items))
+
+
+def _long(buf: bytes, pos: int) -> tuple[int, int]:
+    shift = value = 0
+    while True:
+        byte = buf[pos]
+        pos += 1
+        value |= (byte & 0x7F) << shift
+        shift += 7
+        if not byte & 0x80:
+            return (value >> 1) ^ -(value & 1), pos
+        if shift >= 70:
+            raise ValueError("varint too long")
+
+
+def _value(buf: bytes, pos: int, schema):
+    if isinstance(schema, list):
+        branch, pos = _long(buf, pos)
+        if not 0 <= branch < len(schema):
+            raise ValueError("bad branch")
+        return _value(buf, pos, schema[branch])
+    if isinstance(schema, dict):
+        if schema["type"] == "record":
+            out = {}
+            for field in schema["fields"]:
+                out[field["name"]], pos = _value(buf, pos, field["type"])
+            return out, pos
+        return _value(buf, pos, schema["type"])
+    if schema == "null":
+        return None, pos
+    if schema in ("int", "long"):
+        number, pos = _long(buf, pos)
+        if schema == "int" and not -2**31 <= number < 2**31:
+            raise ValueError("int out of range")
+        return number, pos
+    if schema == "string":
+        size, pos = _long(buf, pos)
+        if size < 0 or pos + size > len(buf):
+            raise ValueError("cut off")
+        return buf[pos:pos + size].decode("utf-8", "replace"), pos + size
+    raise ValueError(f"type {schema} not needed here")
+
+
+def decode_framed(value, schemas: dict):
+    """(schema id, outcome, decoded value) of one framed message."""
+    if value is None:
+        return None, "null message", None
+    if len(value) < 5 or value[0] != 0:
+        return None, "not framed", None
+    sid = int.from_bytes(value[1:5], "big", signed=True)
+    if sid not in schemas:
+        return sid, "unknown schema id", None
+    try:
+        decoded, _ = _value(value, 5, schemas[sid])
+    except (ValueError, IndexError):
+        return sid, "malformed body", None
+    return sid, "record" if isinstance(decoded, dict) else "bare value", decoded

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from plain_python import count, jvm_split, replay, rows, topic_texts
+from plain_python import count, decode_framed, jvm_split, replay, rows, topic_texts
 from streamtables.plans import cells, counters, search, words
 
 
@@ -85,3 +85,29 @@ def test_fan_out_changes_end_with_the_snapshot(spark, odd, tmp_path):
     top = last.agg(F.max("_batch")).first()[0]
     assert {r.value: r.key for r in last.where(F.col("_batch") == top).collect()} == expected
     assert {r.value: r.key for r in changes.last_per_value(spark).collect()} == expected
+
+
+def _plain_decoded(odd):
+    import json
+    schemas = {r["schema_id"]: json.loads(r["schema"]) for r in rows(odd, "registry_schemas")}
+    out = []
+    for r in rows(odd, "envelopes"):
+        if r["topic"] == "counter-updates":
+            out.append((r, *decode_framed(r["value"], schemas)))
+    return out
+
+
+def test_decode_outcomes_and_listing_match_a_plain_decoder(spark, odd):
+    plain = _plain_decoded(odd)
+    expected = count((sid, status) for _, sid, status, _ in plain)
+    got = {(r.schema_id, r.status): r.messages
+           for r in counters.framed_decode_outcomes(spark, odd).collect()}
+    assert got == expected
+
+    def text(v):
+        return None if v is None else str(v)
+    want = count((r["partition"], r["offset"], text(d.get("id")), d.get("name"), d.get("count"))
+                 if status == "record" else (r["partition"], r["offset"], None, None, None)
+                 for r, _, status, d in plain)
+    listing = counters.framed_consumer_listing(spark, odd).collect()
+    assert count((x.partition, x.offset, x.id, x.name, x["count"]) for x in listing) == want
