@@ -24,7 +24,7 @@ from streamtables.sources.registry import Registry
 from streamtables.sources.tables import read_table
 from streamtables.sources.topic import ENVELOPE_COLUMNS, TopicSource, offsets_in_batch
 from streamtables.streaming.aggregates import aggregate_to_table
-from streamtables.streaming.runner import run_available
+from streamtables.streaming.runner import run_available, run_until_caught_up
 
 TOPIC = "counter-updates"
 VALUE_SUBJECT = f"{TOPIC}-value"
@@ -173,8 +173,8 @@ def direct_avro_offset_commit(spark: SparkSession, root: str,
     rows. Empty batches are skipped. After a batch is handled its per-partition
     ranges are written to the offset ledger; a batch that fails commits nothing
     and is read again after a restart (at least once). Returns the committed
-    position per (topic, partition). Against a broker the query runs with a
-    10-second trigger.
+    position per (topic, partition). The query runs on a 10-second trigger and
+    stops once it has caught up with the topic.
     """
     work = run_folder(spark, "direct_avro_offset_commit")
     reg = registry(spark, root)
@@ -199,7 +199,8 @@ def direct_avro_offset_commit(spark: SparkSession, root: str,
         finally:
             batch.unpersist()
 
-    run_available(stream, f"{work}/checkpoint", handle, "append")
+    run_until_caught_up(stream, f"{work}/checkpoint", handle, "append",
+                        {"processingTime": "10 seconds"})
     ledger = spark.read.parquet(f"{work}/ledger")
     return (ledger.groupBy("topic", "partition")
             .agg(F.min("from_offset").alias("from_offset"),
