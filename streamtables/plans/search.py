@@ -17,6 +17,7 @@ from streamtables.functions.text import as_text, delimited_fields, pair_text
 from streamtables.operators.counts import SEARCH_FIELDS, field_counts, parse_delimited
 from streamtables.session import run_folder
 from streamtables.sinks.keyed_table import BatchLogTable
+from streamtables.sinks.quarantine import quarantine_writer
 from streamtables.sinks.split import ACCEPTED, QUARANTINED, read_outcome, write_split
 from streamtables.sinks.topic import TopicSink
 from streamtables.sources.topic import TopicSource, latest_offsets
@@ -83,13 +84,14 @@ def search_log_to_avro(spark: SparkSession, root: str) -> DataFrame:
 
 def _count_terms(spark: SparkSession, messages: DataFrame, work: str, key: str,
                  publish: TopicSink | None = None, initial: DataFrame | None = None,
-                 ) -> BatchLogTable:
+                 on_short: str = "quarantine") -> BatchLogTable:
     """Run a running count of search terms to the end of the stream.
 
     Two queries share the source, each with its own checkpoint: the count
     (update mode: each batch carries the new totals of the terms it touched)
-    and the quarantine of short or null messages. With ``publish`` each batch's
-    changed totals also go to a topic as ``term:count`` messages with no key.
+    and the quarantine of short or null messages (``on_short="fail"`` stops the
+    job on the first one instead). With ``publish`` each batch's changed totals
+    also go to a topic as ``term:count`` messages with no key.
     """
     parsed, rejected = parse_search_log(messages)
     counts = field_counts(parsed, "searchname", key)
@@ -105,22 +107,23 @@ def _count_terms(spark: SparkSession, messages: DataFrame, work: str, key: str,
         finally:
             batch.unpersist()
 
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/quarantine/_batch={batch_id}")
-
     run_all([start(counts, f"{work}/checkpoint", handle, "update"),
-             start(rejected, f"{work}/quarantine_checkpoint", quarantine, "append")])
+             start(rejected, f"{work}/quarantine_checkpoint", quarantine_writer(work, on_short),
+                   "append")])
     return table
 
 
-def search_log_counts_to_topic(spark: SparkSession, root: str) -> DataFrame:
+def search_log_counts_to_topic(spark: SparkSession, root: str,
+                               on_short: str = "quarantine") -> DataFrame:
     """Running count per search term, publishing changed totals as ``term:count`` messages.
 
+    Short or null messages are quarantined (``on_short="fail"`` stops instead).
     Returns the final totals with the message last published for each term.
     """
     work = run_folder(spark, "search_log_counts_to_topic")
     sink = TopicSink(f"{TOPIC}-counts", path=f"{work}/topic")
-    table = _count_terms(spark, search_topic(root).stream(spark), work, "titleName", sink)
+    table = _count_terms(spark, search_topic(root).stream(spark), work, "titleName", sink,
+                         on_short=on_short)
     totals = table.read(spark)
     return totals.select("titleName", "count", pair_text(totals, "titleName", "count").alias("msg"))
 
@@ -152,11 +155,9 @@ def count_terms_from_latest(spark: SparkSession, source: TopicSource, work: str)
     if not resume:
         table.create(spark)
 
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/quarantine/_batch={batch_id}")
-
     run_all([start(counts, f"{work}/checkpoint", table.write_batch, "update"),
-             start(rejected, f"{work}/quarantine_checkpoint", quarantine, "append")])
+             start(rejected, f"{work}/quarantine_checkpoint", quarantine_writer(work),
+                   "append")])
     return table.read(spark)
 
 

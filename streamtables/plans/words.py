@@ -9,6 +9,7 @@ from streamtables.functions.text import as_text, split_tokens
 from streamtables.operators.counts import batch_window_token_counts, token_counts
 from streamtables.session import run_folder
 from streamtables.sinks.keyed_table import BatchLogTable
+from streamtables.sinks.quarantine import quarantine_writer
 from streamtables.sinks.topic import TopicSink
 from streamtables.sources.tables import read_table, stream_table
 from streamtables.sources.topic import TopicSource
@@ -126,22 +127,21 @@ def second_token_counts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts, short
 
 
-def socket_pair_histogram_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
+def socket_pair_histogram_to_jdbc(spark: SparkSession, root: str,
+                                  on_short: str = "quarantine") -> DataFrame:
     """Socket lines counted by their second token and upserted into the SQL target.
 
     The whole running count is emitted every batch; lines with fewer than two
-    tokens go to quarantine instead of stopping the job.
+    tokens go to quarantine (``on_short="fail"`` stops the job instead).
     """
     work = run_folder(spark, "socket_pair_histogram_to_jdbc")
     counts, short = second_token_counts(stream_table(spark, root, "socket_lines"))
     target = BatchLogTable(f"{work}/target", counts.schema, ["value"], cumulative=True).create(
         spark, read_table(spark, root, "word_totals"))
 
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/quarantine/_batch={batch_id}")
-
     run_all([start(counts, f"{work}/checkpoint", target.write_batch, "complete"),
-             start(short, f"{work}/quarantine_checkpoint", quarantine, "append")])
+             start(short, f"{work}/quarantine_checkpoint", quarantine_writer(work, on_short),
+                   "append")])
     return target.read(spark)
 
 

@@ -111,3 +111,8 @@ def test_decode_outcomes_and_listing_match_a_plain_decoder(spark, odd):
                  for r, _, status, d in plain)
     listing = counters.framed_consumer_listing(spark, odd).collect()
     assert count((x.partition, x.offset, x.id, x.name, x["count"]) for x in listing) == want
+
+
+def test_short_messages_can_stop_the_job(spark, odd):
+    with pytest.raises(Exception, match="too short"):
+        search.search_log_counts_to_topic(spark, odd, on_short="fail")
