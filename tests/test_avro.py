@@ -121,3 +121,24 @@ def test_encoder_matches_java_avro_writer(spark, tmp_path):
     java_bytes = b"".join(_container_blocks(p.read_bytes()) for p in files)
     ours = df.select(avro.encode(F.struct(*df.columns), F6).alias("b")).collect()
     assert b"".join(bytes(r.b) for r in ours) == java_bytes
+
+
+def test_decoder_reads_java_written_records(spark, tmp_path):
+    """Records written by the Apache Avro library decode to the rows that were written."""
+    rows = [(3, "x", None, 5), (-9, "ÿ", 12, -5)]
+    df = spark.createDataFrame(rows, "id int, name string, count int, modified long").coalesce(1)
+    schema = {"type": "record", "name": "r", "fields": [
+        {"name": "id", "type": "int"}, {"name": "name", "type": "string"},
+        {"name": "count", "type": ["null", "int"]}, {"name": "modified", "type": "long"}]}
+    path = tmp_path / "java"
+    (df.write.format("org.apache.spark.sql.avro.AvroFileFormat")
+     .option("avroSchema", json.dumps(schema)).option("compression", "uncompressed")
+     .save(str(path)))
+    data = b"".join(_container_blocks(p.read_bytes())
+                    for p in sorted(path.iterdir()) if p.suffix == ".avro")
+    read = avro.reader(schema)
+    pos, got = 0, []
+    while pos < len(data):
+        value, pos = read(data, pos)
+        got.append(tuple(value.values()))
+    assert got == rows
