@@ -13,7 +13,8 @@ from streamtables.sinks.quarantine import quarantine_writer
 from streamtables.sinks.topic import TopicSink
 from streamtables.sources.tables import read_table, stream_table
 from streamtables.sources.topic import TopicSource
-from streamtables.streaming.runner import echo, run_all, start
+from streamtables.streaming.aggregates import aggregate_to_table
+from streamtables.streaming.runner import run_all, start
 
 
 def count_line_tokens(spark: SparkSession, lines: DataFrame, work: str,
@@ -25,21 +26,8 @@ def count_line_tokens(spark: SparkSession, lines: DataFrame, work: str,
     again with the same ``work`` and ``resume=True`` continues where the last
     run stopped, without losing or re-counting lines.
     """
-    counts = token_counts(lines)
-    table = BatchLogTable(f"{work}/table", counts.schema, ["value"])
-    if not resume:
-        table.create(spark)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if echo_rows:
-                echo(batch, batch_id, echo_rows)
-            table.write_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    run_all([start(counts, f"{work}/checkpoint", handle, "update")])
+    table = aggregate_to_table(spark, token_counts(lines), work, ["value"], "update",
+                               echo_rows=echo_rows, resume=resume)
     return table.read(spark)
 
 
@@ -82,11 +70,7 @@ def topic_word_count_fan_out(spark: SparkSession, root: str) -> DataFrame:
     source = TopicSource("word-lines", path=root, file_glob="envelopes.parquet")
     snapshots, _ = fan_out_word_counts(spark, source,
                                        run_folder(spark, "topic_word_count_fan_out"))
-    published = snapshots.read(spark)
-    last = published.agg(F.max("_batch").alias("_last"))
-    # The one-row maximum is always safe to broadcast.
-    return (published.join(F.broadcast(last), F.col("_batch") == F.col("_last"))
-            .select("value", "key"))
+    return snapshots.last_batch(spark).select("value", "key")
 
 
 def direct_batch_word_count(spark: SparkSession, root: str) -> DataFrame:

@@ -37,6 +37,14 @@ class TopicSink:
         """Everything published to a folder-backed topic, with the batch it came in."""
         return spark.read.parquet(self.path)
 
+    def last_batch(self, spark: SparkSession) -> DataFrame:
+        """The messages of the latest batch published to a folder-backed topic."""
+        published = self.read(spark)
+        last = published.agg(F.max(BATCH_COLUMN).alias("_last"))
+        # A one-row aggregate: broadcasting it is always safe.
+        return (published.join(F.broadcast(last), F.col(BATCH_COLUMN) == F.col("_last"))
+                .drop("_last"))
+
     def last_per_value(self, spark: SparkSession) -> DataFrame:
         """For each distinct value, the key of the last message that carried it."""
         return (self.read(spark).groupBy("value")
