@@ -146,14 +146,16 @@ def cells_create_drop(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_mutation_stream(spark: SparkSession, table: CellTable, mutations: DataFrame,
-                          work: str) -> None:
+                          work: str, compact_every: int = 20) -> None:
     """Apply a change-log stream to a stored cell table, one new version per batch.
 
-    Batches must arrive in seq order. Each batch reads the current version,
-    applies its changes, writes the next version and switches the table to it;
-    rejected puts go to ``work``/quarantine. A batch replayed after its version
-    was switched is skipped, and one replayed before is recomputed from the
-    same base, so a restart never applies a change twice.
+    Batches must arrive in seq order. Each batch's puts are checked against the
+    family list as it stands (rejected ones go to ``work``/quarantine), and the
+    batch is appended to the table as a new version: the cost of a batch is
+    the size of the batch, not of the table. Every ``compact_every`` batches
+    the pending changes are folded into a new materialized base. A batch
+    replayed after its version was recorded is skipped, and one replayed before
+    rewrites the same version, so a restart never applies a change twice.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = f"b{batch_id}"
@@ -161,11 +163,15 @@ def apply_mutation_stream(spark: SparkSession, table: CellTable, mutations: Data
             return
         batch.persist()
         try:
-            families = table.families_frame()
-            survivors, rejected = C.apply_mutations(table.read(), batch, families)
+            families = table.families()
+            accepted, rejected = C.split_puts(batch, table.families_frame(families))
             rejected.write.mode("overwrite").parquet(f"{work}/quarantine/_batch={batch_id}")
-            kept = _family_list(C.remaining_families(families, batch))
-            table.replace(survivors, kept, version)
+            changes = accepted.withColumn("op", F.lit(C.PUT)).unionByName(
+                batch.where(F.col("op") != C.PUT), allowMissingColumns=True)
+            kept = _family_list(C.remaining_families(table.families_frame(families), batch))
+            table.append_changes(changes, kept, version)
+            if table.pending_changes() >= compact_every:
+                table.compact(f"c{batch_id}")
         finally:
             batch.unpersist()
 

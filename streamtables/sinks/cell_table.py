@@ -3,8 +3,14 @@
 Cells are stored partitioned by family (so a family filter or a dropped family
 touches only its own files) and sorted by row key inside each partition (so a
 key range skips row groups). The table's family list lives in its table
-properties. Spark cannot overwrite files it is reading, so every change writes
-a new version folder and then points the table at it.
+properties. Spark cannot overwrite files it is reading, so a rewrite goes to a
+new version folder and then the table is pointed at it.
+
+Streams of changes do not rewrite the table per batch. Each batch's changes are
+appended as a new version of the change log (cost of the batch, not of the
+table); reading replays the pending changes over the last materialized base
+with the bulk operator of :mod:`streamtables.operators.cells`, and
+:meth:`CellTable.compact` folds them into a new base now and then.
 """
 
 from __future__ import annotations
@@ -15,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.operators.cells import CELL_COLUMNS, CELL_SCHEMA
+from streamtables.operators.cells import CELL_COLUMNS, CELL_SCHEMA, apply_mutations
 
 
 class CellTable:
@@ -38,12 +44,24 @@ class CellTable:
         path = self._version_path("v0")
         rows = cells if cells is not None else self.spark.createDataFrame([], CELL_SCHEMA)
         self._write(rows, path)
+        self._register(path, {"families": list(families), "base_families": list(families),
+                              "changes": [], "version": "v0"})
+        return True
+
+    def _register(self, path: str, properties: dict[str, object]) -> None:
+        """Point the catalog entry at ``path`` with ``properties``, partitions found afresh.
+
+        The entry is external, so dropping it leaves every data folder in place;
+        re-creating it forgets partitions of families the new version lacks.
+        """
+        pairs = ", ".join(f"'{k}' = '{self._sql_text(v if isinstance(v, str) else json.dumps(v))}'"
+                          for k, v in properties.items())
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._ident}")
         self.spark.sql(
             f"CREATE TABLE {self._ident} (row_key STRING, qualifier STRING, value STRING, "
             f"seq BIGINT, family STRING) USING parquet PARTITIONED BY (family) "
-            f"LOCATION '{path}' TBLPROPERTIES ('families' = '{self._families_text(families)}')")
+            f"LOCATION '{path}' TBLPROPERTIES ({pairs})")
         self.spark.sql(f"ALTER TABLE {self._ident} RECOVER PARTITIONS")
-        return True
 
     def drop(self) -> bool:
         """Drop the table from the catalog (its files stay); False when it does not exist."""
@@ -52,38 +70,67 @@ class CellTable:
         self.spark.sql(f"DROP TABLE {self._ident}")
         return True
 
+    def _properties(self) -> dict[str, str]:
+        return {r.key: r.value for r in self.spark.sql(
+            f"SHOW TBLPROPERTIES {self._ident}").collect()}
+
+    def _set(self, **values: object) -> None:
+        pairs = ", ".join(f"'{k}' = '{self._sql_text(v if isinstance(v, str) else json.dumps(v))}'"
+                          for k, v in values.items())
+        self.spark.sql(f"ALTER TABLE {self._ident} SET TBLPROPERTIES ({pairs})")
+
     def families(self) -> list[str]:
         """The table's family list (a handful of names, kept in its properties)."""
-        props = {r.key: r.value for r in self.spark.sql(
-            f"SHOW TBLPROPERTIES {self._ident}").collect()}
-        return json.loads(props.get("families", "[]"))
+        return json.loads(self._properties().get("families", "[]"))
 
     def version(self) -> str:
-        """The name of the version the table now points at."""
-        props = {r.key: r.value for r in self.spark.sql(
-            f"SHOW TBLPROPERTIES {self._ident}").collect()}
-        return props.get("version", "v0")
+        """The name of the latest version: a rewrite or an appended batch of changes."""
+        return self._properties().get("version", "v0")
 
-    def families_frame(self) -> DataFrame:
-        return self.spark.createDataFrame([(f,) for f in self.families()], "family STRING")
+    def families_frame(self, families: Sequence[str] | None = None) -> DataFrame:
+        names = self.families() if families is None else families
+        return self.spark.createDataFrame([(f,) for f in names], "family STRING")
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name).select(*CELL_COLUMNS)
+        """The cells now: the materialized base with every pending change applied."""
+        props = self._properties()
+        base = self.spark.table(self.name).select(*CELL_COLUMNS)
+        pending = json.loads(props.get("changes", "[]"))
+        if not pending:
+            return base
+        log = self.spark.read.parquet(*[self._change_path(v) for v in pending])
+        base_families = json.loads(props.get("base_families", props.get("families", "[]")))
+        cells, _ = apply_mutations(base, log, self.families_frame(base_families))
+        return cells
+
+    def append_changes(self, mutations: DataFrame, families: Sequence[str],
+                       version: str) -> None:
+        """Record one batch of changes as version ``version`` of the table.
+
+        ``families`` is the family list once the batch is applied. Writing the
+        same version again replaces it, so a replayed batch is applied once.
+        """
+        (mutations.select("seq", "op", "row_key", "family", "qualifier", "value")
+         .write.mode("overwrite").parquet(self._change_path(version)))
+        pending = json.loads(self._properties().get("changes", "[]"))
+        if version not in pending:
+            pending.append(version)
+        self._set(families=list(families), version=version, changes=pending)
+
+    def pending_changes(self) -> int:
+        """How many change versions reads replay over the base."""
+        return len(json.loads(self._properties().get("changes", "[]")))
+
+    def compact(self, version: str) -> None:
+        """Fold the pending changes into a new materialized base."""
+        self.replace(self.read(), self.families(), version)
 
     def replace(self, cells: DataFrame, families: Sequence[str], version: str) -> None:
         """Store ``cells`` as version ``version`` and make it the table's content."""
-        old = self.families()
         path = self._version_path(version)
         self._write(cells, path)
-        self.spark.sql(f"ALTER TABLE {self._ident} SET LOCATION '{path}'")
-        for fam in set(old) | set(families):
-            self.spark.sql(f"ALTER TABLE {self._ident} DROP IF EXISTS PARTITION "
-                           f"(family = '{self._sql_text(fam)}')")
-        self.spark.sql(f"ALTER TABLE {self._ident} SET TBLPROPERTIES "
-                       f"('families' = '{self._families_text(families)}', "
-                       f"'version' = '{self._sql_text(version)}')")
-        self.spark.sql(f"ALTER TABLE {self._ident} RECOVER PARTITIONS")
-        self.spark.sql(f"REFRESH TABLE {self._ident}")
+        self._register(path, {"families": list(families), "base_families": list(families),
+                              "changes": [], "version": version})
 
     def drop_family(self, family: str, version: str) -> None:
         """Remove a family and all its cells; an unknown family is an error."""
@@ -96,6 +143,9 @@ class CellTable:
     def _version_path(self, version: str) -> str:
         return f"{self.root}/{self.name}/{version}"
 
+    def _change_path(self, version: str) -> str:
+        return f"{self.root}/{self.name}/changes/{version}"
+
     @staticmethod
     def _sql_text(text: str) -> str:
         return text.replace("\\", "\\\\").replace("'", "\\'")
@@ -103,6 +153,7 @@ class CellTable:
     def _families_text(self, families: Sequence[str]) -> str:
         return self._sql_text(json.dumps(list(families)))
 
+
     @staticmethod
     def _write(cells: DataFrame, path: str) -> None:
         (cells.select(*CELL_COLUMNS).sortWithinPartitions("family", "row_key")

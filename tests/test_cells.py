@@ -104,7 +104,9 @@ def test_cell_table_create_drop_and_family(spark):
     assert table.drop() and not table.drop()
 
 
-def test_stream_of_batches_equals_single_replay_and_survives_replays(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [2, 20])
+def test_stream_of_batches_equals_single_replay_and_survives_replays(spark, tmp_path,
+                                                                    compact_every):
     rng = random.Random(7)
     snapshot = [("1", "basic", "name", "a", 1), ("10", "extend", "job", "x", 3)]
     log = random_log(rng, 45, 100)
@@ -112,18 +114,18 @@ def test_stream_of_batches_equals_single_replay_and_survives_replays(spark, tmp_
     for i in range(3):
         part = [r for r in log if 100 + 15 * i <= r[0] < 115 + 15 * i]
         spark.createDataFrame(part, MUT).coalesce(1).write.parquet(str(folder / f"b{i}"))
-    table = CellTable(spark, "cells_stream_test", str(tmp_path / "table"))
+    table = CellTable(spark, f"cells_stream_test_{compact_every}", str(tmp_path / "table"))
     table.create(["basic", "extend", "tmp"], spark.createDataFrame(snapshot, C.CELL_SCHEMA))
     stream = (spark.readStream.schema(MUT).option("recursiveFileLookup", "true")
               .option("maxFilesPerTrigger", 1).parquet(str(folder)))
-    apply_mutation_stream(spark, table, stream, str(tmp_path / "work"))
+    apply_mutation_stream(spark, table, stream, str(tmp_path / "work"), compact_every)
     expected, _ = replay(snapshot, log, {"basic", "extend", "tmp"})
     assert sorted((tuple(r) for r in table.read().collect()), key=repr) == expected
     assert table.version() == "b2"
     # A restart with the same checkpoint finds nothing new and changes nothing.
     stream2 = (spark.readStream.schema(MUT).option("recursiveFileLookup", "true")
                .option("maxFilesPerTrigger", 1).parquet(str(folder)))
-    apply_mutation_stream(spark, table, stream2, str(tmp_path / "work"))
+    apply_mutation_stream(spark, table, stream2, str(tmp_path / "work"), compact_every)
     assert sorted((tuple(r) for r in table.read().collect()), key=repr) == expected
 
 
