@@ -147,6 +147,7 @@ def counter_sums_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "counter_sums_to_jdbc")
     sums = counter_sums(counter_topic(root).stream(spark, "earliest"), registry(spark, root))
     target = BatchLogTable(f"{work}/target", sums.schema, ["id", "name"]).create(spark)
+    store = target.writer(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -154,7 +155,7 @@ def counter_sums_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
             keyed = F.col("id").isNotNull() & F.col("name").isNotNull()
             batch.where(~keyed).write.mode("overwrite").parquet(
                 f"{work}/quarantine/_batch={batch_id}")
-            target.write_batch(batch.where(keyed), batch_id)
+            store(batch.where(keyed), batch_id)
         finally:
             batch.unpersist()
 

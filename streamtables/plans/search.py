@@ -96,11 +96,12 @@ def _count_terms(spark: SparkSession, messages: DataFrame, work: str, key: str,
     parsed, rejected = parse_search_log(messages)
     counts = field_counts(parsed, "searchname", key)
     table = BatchLogTable(f"{work}/table", counts.schema, [key]).create(spark, initial)
+    store = table.writer(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            table.write_batch(batch, batch_id)
+            store(batch, batch_id)
             if publish is not None:
                 publish.publish(batch.select(pair_text(batch, key, "count").alias("value")),
                                 batch_id)
@@ -155,7 +156,7 @@ def count_terms_from_latest(spark: SparkSession, source: TopicSource, work: str)
     if not resume:
         table.create(spark)
 
-    run_all([start(counts, f"{work}/checkpoint", table.write_batch, "update"),
+    run_all([start(counts, f"{work}/checkpoint", table.writer(spark), "update"),
              start(rejected, f"{work}/quarantine_checkpoint", quarantine_writer(work),
                    "append")])
     return table.read(spark)

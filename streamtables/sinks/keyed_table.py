@@ -7,19 +7,26 @@ touched it (replace on match, never delete); with ``snapshots=True`` each batch
 holds the whole table and reading returns the latest batch. With
 ``cumulative=True`` each batch holds every key seen so far (a complete-mode
 aggregate): reading takes the latest batch plus the starting rows it does not
-replace, so the cost does not grow with the number of batches.
+replace, so the cost does not grow with the number of batches. For the
+per-key reading, :meth:`BatchLogTable.compact` stores the table as of a batch
+and later reads start from that copy, so their cost stays bounded too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "_batch"
 BASE_BATCH = -1
+# Compacted copies and their markers sit in folders whose names start with an
+# underscore, which Spark's file listing skips when the batch log is read.
+COMPACTED = "_compacted"
+COMPACTIONS = "_compactions"
 
 
 class BatchLogTable:
@@ -48,9 +55,47 @@ class BatchLogTable:
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
             self._batch_path(batch_id))
 
+    def writer(self, spark: SparkSession, compact_every: int = 50):
+        """A ``foreachBatch`` writer: store each batch, and compact every ``compact_every``."""
+        def write(rows: DataFrame, batch_id: int) -> None:
+            self.write_batch(rows, batch_id)
+            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+                self.compact(spark, batch_id)
+        return write
+
+    def last_compaction(self, spark: SparkSession) -> int | None:
+        """The batch id the latest compacted copy covers, if any."""
+        try:
+            marks = spark.read.parquet(f"{self.path}/{COMPACTIONS}")
+        except AnalysisException:
+            return None
+        return marks.agg(F.max("through")).first()[0]
+
+    def compact(self, spark: SparkSession, through: int) -> None:
+        """Store the table as of batch ``through`` so later reads start from it.
+
+        Only for per-key tables; snapshot and cumulative reads are already
+        bounded. A compaction at or before the latest one is skipped, so a
+        replayed batch never overwrites the copy it would read.
+        """
+        if self.snapshots or self.cumulative:
+            return
+        last = self.last_compaction(spark)
+        if last is not None and last >= through:
+            return
+        self._read(spark, upto=through).write.mode("overwrite").parquet(
+            f"{self.path}/{COMPACTED}/through={through}")
+        spark.createDataFrame([(through,)], "through long").write.mode("append").parquet(
+            f"{self.path}/{COMPACTIONS}")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table now: per key the latest write, or the latest snapshot."""
+        return self._read(spark)
+
+    def _read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         log = spark.read.parquet(self.path)
+        if upto is not None:
+            log = log.where(F.col(BATCH_COLUMN) <= F.lit(upto))
         values = [c for c in self.schema.fieldNames() if c not in self.key]
         if self.snapshots or self.cumulative:
             last = log.where(F.col(BATCH_COLUMN) > F.lit(BASE_BATCH)) \
@@ -64,6 +109,11 @@ class BatchLogTable:
                 .select(*self.schema.fieldNames())
             return base.join(latest.select(*self.key), self.key, "left_anti") \
                 .select(*self.schema.fieldNames()).unionByName(latest)
+        through = self.last_compaction(spark)
+        if through is not None and (upto is None or through <= upto):
+            copy = spark.read.parquet(f"{self.path}/{COMPACTED}/through={through}")
+            log = (log.where(F.col(BATCH_COLUMN) > F.lit(through)).select(*log.columns)
+                   .unionByName(copy.withColumn(BATCH_COLUMN, F.lit(through))))
         latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN))
         return (log.groupBy(*self.key).agg(latest.alias("_row"))
                 .select(*self.key, *[F.col(f"_row.{v}").alias(v) for v in values])

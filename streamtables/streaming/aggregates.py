@@ -15,27 +15,30 @@ def aggregate_to_table(spark: SparkSession, aggregate: DataFrame, work: str,
                        key: Sequence[str], output_mode: str = "update",
                        initial: DataFrame | None = None, echo_rows: int = 0,
                        also: Callable[[DataFrame, int], None] | None = None,
-                       resume: bool = False) -> BatchLogTable:
+                       resume: bool = False, compact_every: int = 50) -> BatchLogTable:
     """Run a streaming aggregate to the end of its input and keep the totals.
 
     In ``update`` mode each batch carries the new totals of the keys it touched
     and they replace the stored ones (keys only in ``initial`` keep theirs). In
     ``complete`` mode each batch carries the whole table. With ``echo_rows``
     each batch's first rows are printed; ``also`` receives every batch too,
-    e.g. to publish it. The checkpoint sits in ``work``: calling again with the
-    same ``work`` and ``resume=True`` continues where the last run stopped.
+    e.g. to publish it. Every ``compact_every`` batches the stored totals are
+    compacted so reads stay bounded. The checkpoint sits in ``work``: calling
+    again with the same ``work`` and ``resume=True`` continues where the last
+    run stopped.
     """
     table = BatchLogTable(f"{work}/table", aggregate.schema, key,
                           snapshots=(output_mode == "complete"))
     if not resume:
         table.create(spark, initial)
+    store = table.writer(spark, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if echo_rows:
                 echo(batch, batch_id, echo_rows)
-            table.write_batch(batch, batch_id)
+            store(batch, batch_id)
             if also is not None:
                 also(batch, batch_id)
         finally:

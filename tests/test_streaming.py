@@ -100,3 +100,17 @@ def test_conform_and_rename(spark):
     assert rename_columns(df, ["v", "v"]).columns == ["v", "v"]
     out = conform(df, "y long, x string")
     assert out.columns == ["y", "x"] and out.schema["y"].dataType.simpleString() == "bigint"
+
+
+def test_compacted_reads_equal_full_reads(spark, tmp_path):
+    schema = spark.createDataFrame([], "value string, count long").schema
+    table = BatchLogTable(str(tmp_path / "t"), schema, ["value"]).create(
+        spark, spark.createDataFrame([("base", 1), ("a", 0)], schema))
+    store = table.writer(spark, compact_every=2)
+    batches = [[("a", 1)], [("b", 1), ("a", 2)], [("c", 5)], [("a", 3)], [("b", 7)]]
+    for i, rows in enumerate(batches):
+        store(spark.createDataFrame(rows, schema), i)
+    assert table.last_compaction(spark) == 4
+    store(spark.createDataFrame(batches[2], schema), 2)
+    got = {r.value: r["count"] for r in table.read(spark).collect()}
+    assert got == {"base": 1, "a": 3, "b": 7, "c": 5}
