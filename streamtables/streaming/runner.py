@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -58,11 +58,41 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, handler: BatchHandle
 
 
 def run_all(queries: list[StreamingQuery]) -> None:
-    """Wait until every query has stopped; the first failure is raised."""
+    """Wait until every query has stopped; the first failure is raised.
+
+    This is the wait for bounded (``availableNow``) runs, where each query stops
+    by itself once its input is consumed.
+    """
     for query in queries:
         query.awaitTermination()
 
 
+def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+    """For queries on continuous triggers: wait until one stops, then stop the others.
+
+    Queries that feed outputs of one aggregate live and die together; a failure
+    of any of them is raised after the rest are stopped.
+    """
+    if not queries:
+        return
+    streams = spark.streams
+    finished: list[StreamingQuery] = []
+    try:
+        if all(q.isActive for q in queries):
+            # Forget queries that ended earlier in this session, then wait.
+            streams.resetTerminated()
+            streams.awaitAnyTermination()
+    finally:
+        finished = [q for q in queries if not q.isActive]
+        for query in queries:
+            if query.isActive:
+                query.stop()
+        streams.resetTerminated()
+    for query in finished:
+        if query.exception() is not None:
+            raise query.exception()
+
+
 def echo(batch: DataFrame, batch_id: int, rows: int) -> None:
     """Print the first rows of a batch, as a console sink does."""
     print(f"-------------------------------------------\nBatch: {batch_id}\n"

@@ -114,3 +114,17 @@ def test_compacted_reads_equal_full_reads(spark, tmp_path):
     store(spark.createDataFrame(batches[2], schema), 2)
     got = {r.value: r["count"] for r in table.read(spark).collect()}
     assert got == {"base": 1, "a": 3, "b": 7, "c": 5}
+
+
+def test_run_until_any_stops(spark, tmp_path):
+    from streamtables.streaming.runner import run_until_any_stops, start
+    _write_batches(spark, tmp_path / "in", BATCHES)
+    lines = stored_lines(spark, str(tmp_path / "in"))
+    seen = []
+    # Handlers must run their batch: stateful queries check that every state store committed.
+    bounded = start(token_counts(lines), str(tmp_path / "a"),
+                    lambda b, i: seen.append((i, b.count())), "update")
+    endless = start(token_counts(lines), str(tmp_path / "b"), lambda b, i: b.count(), "update",
+                    {"processingTime": "1 second"})
+    run_until_any_stops(spark, [bounded, endless])
+    assert not endless.isActive and seen == [(0, 3)]
