@@ -268,7 +268,14 @@ Reader = Callable[[bytes, int], tuple[Any, int]]
 
 
 def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    acc = shift = 0
+    if pos >= len(buf):
+        raise AvroError("cut off inside a number")
+    byte = buf[pos]
+    if byte < 0x80:
+        return (byte >> 1) ^ -(byte & 1), pos + 1
+    acc = byte & 0x7F
+    shift = 7
+    pos += 1
     while True:
         if pos >= len(buf):
             raise AvroError("cut off inside a number")
@@ -488,6 +495,59 @@ def to_spark_value(value: Any, dtype: DataType) -> Any:
     return None
 
 
+_SAME = {"string": (StringType,), "int": (IntegerType, LongType), "long": (LongType,),
+         "boolean": (BooleanType,), "float": (FloatType, DoubleType), "double": (DoubleType,),
+         "bytes": (BinaryType,)}
+
+
+def _identity(value: Any) -> Any:
+    return value
+
+
+def _int_text(value: Any) -> Any:
+    return None if value is None else str(value)
+
+
+def _converter(writer: Any, target: DataType) -> Callable[[Any], Any]:
+    """How to turn values written with ``writer`` into values of ``target``."""
+    w = _unwrap(writer)
+    if isinstance(w, list):
+        branches = [b for b in w if _unwrap(b) != "null"]
+        if len(branches) == 1:
+            return _converter(branches[0], target)
+    if isinstance(w, str) and w in _SAME:
+        if isinstance(target, _SAME[w]):
+            return _identity
+        if w in ("int", "long") and isinstance(target, StringType):
+            return _int_text
+    return lambda value: to_spark_value(value, target)
+
+
+def shaper(writer: Any, target: DataType) -> Callable[[Any], Any]:
+    """A function fitting values written with ``writer`` to ``target``, planned once.
+
+    Does what :func:`to_spark_value` does, but decides per field up front how
+    to convert it, so each value costs a dictionary lookup and at most one call.
+    """
+    w = _unwrap(parse(writer))
+    if not isinstance(target, StructType):
+        if isinstance(w, dict) and w.get("type") == "record":
+            return lambda value: None
+        return _converter(w, target)
+    if not (isinstance(w, dict) and w.get("type") == "record"):
+        return lambda value: None
+    written = {f["name"]: f["type"] for f in w["fields"]}
+    plan = [(f.name, _converter(written[f.name], f.dataType) if f.name in written else None)
+            for f in target.fields]
+
+    def shape_record(value: Any) -> Any:
+        if not isinstance(value, dict):
+            return None
+        return {name: (conv(value[name]) if conv is not None else None) for name, conv in plan}
+
+    return shape_record
+
+
 def decode(column: Column, schema: Any, shape: DataType | None = None) -> Column:
     """Decode Avro binary with the writer's ``schema``; null when the bytes do not fit.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
 
-from streamtables.functions.avro import AvroError, arrow_type, read_value, reader, to_spark_value
+from streamtables.functions.avro import AvroError, arrow_type, read_value, reader, shaper
 from streamtables.sources.registry import Registry
 
 # Outcome of decoding one message.
@@ -50,6 +50,7 @@ def decode_framed(value: Column, registry: Registry, shape: DataType,
     record as a JSON object in the writer's field order, or a bare string as is.
     """
     readers = {sid: reader(text) for sid, text in registry.schemas.items()}
+    shapers = {sid: shaper(text, shape) for sid, text in registry.schemas.items()}
     out_type = decoded_type(shape)
     pa_type = arrow_type(out_type)
 
@@ -79,7 +80,7 @@ def decode_framed(value: Column, registry: Registry, shape: DataType,
             if with_json:
                 text = decoded if isinstance(decoded, str) else _as_json(decoded)
             rows.append({"schema_id": sid, "status": RECORD if is_record else BARE,
-                         "json": text, "value": to_spark_value(decoded, shape)})
+                         "json": text, "value": shapers[sid](decoded)})
         return pa.array(rows, type=pa_type)
 
     return F.arrow_udf(run, out_type)(value)
