@@ -37,6 +37,7 @@ def counter_topic(root: str) -> TopicSource:
 
 
 def registry(spark: SparkSession, root: str) -> Registry:
+    """The schema registry stored as ``registry_schemas`` under ``root``."""
     return Registry.from_table(read_table(spark, root, "registry_schemas"))
 
 

@@ -9,6 +9,7 @@ the target unchanged.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -46,23 +47,33 @@ def check_batch_keys(batch: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 class JdbcUpsert:
-    """``foreachBatch`` writer that upserts each batch into a JDBC table keyed on ``key``."""
+    """``foreachBatch`` writer that upserts each batch into a JDBC table keyed on ``key``.
+
+    Each writer stages into a table of its own (named after the target plus a
+    random suffix unless given), so two queries feeding one target never mix
+    their batches. ``column_types`` sets the staging column types, e.g.
+    ``"value VARCHAR(1024)"`` so text keys compare as the target's keys do.
+    """
 
     def __init__(self, url: str, table: str, key: Sequence[str], properties: dict[str, str],
-                 dialect: str = "ansi", staging: str | None = None, batch_size: int = 10000):
+                 dialect: str = "ansi", staging: str | None = None, batch_size: int = 10000,
+                 column_types: str | None = None):
         self.url = url
         self.table = table
         self.key = list(key)
         self.properties = dict(properties)
         self.dialect = dialect
-        self.staging = staging or f"{table}_staging"
+        self.staging = staging or f"{table}_staging_{uuid.uuid4().hex[:8]}"
         self.batch_size = batch_size
+        self.column_types = column_types
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if check_batch_keys(batch, self.key).limit(1).count():
             raise ValueError(f"batch {batch_id} has null or repeated keys {self.key}")
-        (batch.write.mode("overwrite").option("batchsize", str(self.batch_size))
-         .jdbc(self.url, self.staging, properties=self.properties))
+        writer = batch.write.mode("overwrite").option("batchsize", str(self.batch_size))
+        if self.column_types:
+            writer = writer.option("createTableColumnTypes", self.column_types)
+        writer.jdbc(self.url, self.staging, properties=self.properties)
         statement = merge_statement(self.table, self.staging, self.key, batch.columns,
                                     self.dialect)
         jvm = batch.sparkSession.sparkContext._jvm
