@@ -24,7 +24,7 @@ from streamtables.sources.registry import Registry
 from streamtables.sources.tables import read_table
 from streamtables.sources.topic import ENVELOPE_COLUMNS, TopicSource, offsets_in_batch
 from streamtables.streaming.aggregates import aggregate_to_table
-from streamtables.streaming.runner import run_available, run_until_caught_up
+from streamtables.streaming.runner import run_available, start
 
 TOPIC = "counter-updates"
 VALUE_SUBJECT = f"{TOPIC}-value"
@@ -164,23 +164,22 @@ def counter_sums_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
     return target.read(spark)
 
 
-def direct_avro_offset_commit(spark: SparkSession, root: str,
-                              handler: Callable[[Iterable[Row]], None] | None = None,
-                              ) -> DataFrame:
-    """Handle the topic batch by batch, committing offset ranges only after handling.
+def handle_and_commit(spark: SparkSession, source: TopicSource, reg: Registry, work: str,
+                      handler: Callable[[Iterable[Row]], None] | None = None,
+                      every: str = "10 seconds") -> DataFrame:
+    """Handle a topic batch by batch, committing offset ranges only after handling.
 
     Keys and values are decoded (undecodable ones as null). By default each
     batch's decoded records are written to a table, one folder per batch; a
     ``handler`` instead receives each partition of the batch as an iterator of
     rows. Empty batches are skipped. After a batch is handled its per-partition
     ranges are written to the offset ledger; a batch that fails commits nothing
-    and is read again after a restart (at least once). Returns the committed
-    position per (topic, partition). The query runs on a 10-second trigger and
-    stops once it has caught up with the topic.
+    and is read again after a restart (at least once). A live broker is read
+    on a trigger of ``every``; a stored dump has no arrival pace and is drained
+    as fast as it can be read. Returns the committed position per (topic,
+    partition).
     """
-    work = run_folder(spark, "direct_avro_offset_commit")
-    reg = registry(spark, root)
-    stream = counter_topic(root).stream(spark, "earliest")
+    stream = source.stream(spark, "earliest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -201,8 +200,11 @@ def direct_avro_offset_commit(spark: SparkSession, root: str,
         finally:
             batch.unpersist()
 
-    run_until_caught_up(stream, f"{work}/checkpoint", handle, "append",
-                        {"processingTime": "10 seconds"})
+    if source.is_kafka:
+        start(stream, f"{work}/checkpoint", handle, "append",
+              {"processingTime": every}).awaitTermination()
+    else:
+        run_available(stream, f"{work}/checkpoint", handle, "append")
     ledger = spark.read.parquet(f"{work}/ledger")
     return (ledger.groupBy("topic", "partition")
             .agg(F.min("from_offset").alias("from_offset"),
@@ -210,6 +212,12 @@ def direct_avro_offset_commit(spark: SparkSession, root: str,
                  F.sum("messages").alias("messages")))
 
 
+def direct_avro_offset_commit(spark: SparkSession, root: str) -> DataFrame:
+    """The counter topic handled batch by batch with offsets committed after handling."""
+    return handle_and_commit(spark, counter_topic(root), registry(spark, root),
+                             run_folder(spark, "direct_avro_offset_commit"))
+
+
 def envelope_relay_as_text(spark: SparkSession, root: str) -> DataFrame:
     """Relay every message to another topic as one ``[key,value,topic,...]`` text line.
 

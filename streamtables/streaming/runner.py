@@ -41,22 +41,6 @@ def run_available(stream: DataFrame, checkpoint: str, handler: BatchHandler,
     return query
 
 
-def run_until_caught_up(stream: DataFrame, checkpoint: str, handler: BatchHandler,
-                        output_mode: str, trigger: dict, name: str | None = None) -> None:
-    """Run ``stream`` on its real trigger until everything available now is handled, then stop.
-
-    Unlike an ``availableNow`` run this keeps the deployed trigger (for example
-    a batch every 10 seconds), so batch boundaries behave as in production.
-    """
-    query = start(stream, checkpoint, handler, output_mode, trigger, name)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def run_all(queries: list[StreamingQuery]) -> None:
     """Wait until every query has stopped; the first failure is raised.
 
