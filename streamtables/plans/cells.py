@@ -115,8 +115,16 @@ def cells_delete_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cells_scan_after_mutations(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the change log, then list the remaining rows with the five scan columns."""
-    return C.scan_rows(replay(spark, root, "cells_scan_after_mutations"))
+    """Replay the change log, then list the remaining rows with the five scan columns.
+
+    Rejected puts are written to a quarantine table; the surviving cells are
+    pivoted straight from the replay, without storing them first.
+    """
+    snapshot, mutations = _inputs(spark, root)
+    work = run_folder(spark, "cells_scan_after_mutations")
+    survivors, rejected = C.apply_mutations(snapshot, mutations)
+    rejected.write.mode("overwrite").parquet(f"{work}/quarantine")
+    return C.scan_rows(survivors)
 
 
 def cells_drop_family(spark: SparkSession, root: str, family: str = "tmp") -> DataFrame:
