@@ -252,8 +252,9 @@ def frame_schema_id(value: Column) -> Column:
     """The schema id of a framed message; null when unframed or shorter than five bytes."""
     framed = (F.octet_length(value) >= F.lit(5)) & \
         (F.substring(value, 1, 1) == F.lit(bytearray(b"\x00")))
-    return F.when(framed, F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long")
-                  .cast("int"))
+    unsigned = F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long")
+    signed = F.when(unsigned >= F.lit(1 << 31), unsigned - F.lit(1 << 32)).otherwise(unsigned)
+    return F.when(framed, signed.cast("int"))
 
 
 # --------------------------------------------------------------------------

@@ -80,10 +80,11 @@ def test_derived_schema_puts_null_second():
 
 def test_frame_schema_id(spark):
     rows = [(bytes.fromhex("0000000102") + b"x",), (bytes.fromhex("0100000102") + b"x",),
-            (bytes.fromhex("00000001"),), (None,)]
+            (bytes.fromhex("00000001"),), (None,), (bytes.fromhex("00ffffffff"),),
+            (bytes.fromhex("0080000000"),)]
     df = spark.createDataFrame(rows, "v binary")
     assert [r[0] for r in df.select(avro.frame_schema_id(F.col("v"))).collect()] == \
-        [258, None, None, None]
+        [258, None, None, None, -1, -2**31]
 
 
 def _container_blocks(data: bytes) -> bytes:
