@@ -346,12 +346,84 @@ def _blocks(buf: bytes, pos: int, item: Callable[[bytes, int], tuple[Any, int]],
             out.append(value)
 
 
-def reader(schema: Any) -> Reader:
+_FLAT_KINDS = ("null", "boolean", "int", "long", "float", "double", "string", "bytes")
+
+
+def _flat_record_reader(schema: Any) -> Reader | None:
+    """A single-loop reader for records of primitives and nullable primitives, or None.
+
+    Such records are by far the most common message values; reading them with
+    one precomputed plan avoids a function call per field and per union.
+    """
+    if not (isinstance(schema, dict) and schema.get("type") == "record"):
+        return None
+    plan = []
+    for f in schema["fields"]:
+        t = _unwrap(f["type"])
+        null_byte = value_byte = None
+        if isinstance(t, list):
+            kinds = [_unwrap(b) for b in t]
+            if len(kinds) != 2 or kinds.count("null") != 1:
+                return None
+            null_byte = 2 * kinds.index("null")
+            value_byte = 2 * (1 - kinds.index("null"))
+            t = kinds[1 - kinds.index("null")]
+        if not isinstance(t, str) or t not in _FLAT_KINDS:
+            return None
+        plan.append((f["name"], t, null_byte, value_byte))
+    floats = {"float": ("<f", 4), "double": ("<d", 8)}
+
+    def read_flat(buf: bytes, pos: int) -> tuple[dict, int]:
+        out = {}
+        n = len(buf)
+        for name, kind, null_byte, value_byte in plan:
+            if null_byte is not None:
+                if pos >= n:
+                    raise AvroError("cut off inside a union")
+                branch = buf[pos]
+                pos += 1
+                if branch == null_byte:
+                    out[name] = None
+                    continue
+                if branch != value_byte:
+                    raise AvroError("union branch out of range")
+            if kind == "string" or kind == "bytes":
+                size, pos = _read_long(buf, pos)
+                end = pos + size
+                if size < 0 or end > n:
+                    raise AvroError("cut off inside a string or bytes")
+                out[name] = buf[pos:end].decode("utf-8", "replace") if kind == "string" \
+                    else buf[pos:end]
+                pos = end
+            elif kind == "long":
+                out[name], pos = _read_long(buf, pos)
+            elif kind == "int":
+                out[name], pos = _read_int(buf, pos)
+            elif kind == "boolean":
+                out[name], pos = _read_boolean(buf, pos)
+            elif kind == "null":
+                out[name] = None
+            else:
+                fmt, size = floats[kind]
+                if pos + size > n:
+                    raise AvroError("cut off inside a float")
+                out[name] = struct.unpack_from(fmt, buf, pos)[0]
+                pos += size
+        return out, pos
+
+    return read_flat
+
+
+def reader(schema: Any, fast: bool = True) -> Reader:
     """Compile an Avro schema into ``read(buffer, position) -> (value, next position)``.
 
     Records become dicts in field order, enums their symbol, maps dicts and
-    unions the plain value of their branch.
+    unions the plain value of their branch. Flat records use a single-loop
+    reader unless ``fast`` is false.
     """
+    flat = _flat_record_reader(_unwrap(parse(schema))) if fast else None
+    if flat is not None:
+        return flat
     named: dict[str, Reader] = {}
 
     def build(s: Any) -> Reader:

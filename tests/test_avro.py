@@ -143,3 +143,28 @@ def test_decoder_reads_java_written_records(spark, tmp_path):
         value, pos = read(data, pos)
         got.append(tuple(value.values()))
     assert got == rows
+
+
+def test_flat_fast_path_equals_general_reader():
+    import random
+    schema = {"type": "record", "name": "r", "fields": [
+        {"name": "a", "type": ["null", "string"]}, {"name": "b", "type": ["int", "null"]},
+        {"name": "c", "type": "long"}, {"name": "d", "type": "boolean"},
+        {"name": "e", "type": "double"}, {"name": "f", "type": "bytes"}]}
+    fast, general = avro.reader(schema), avro.reader(schema, fast=False)
+    assert fast is not general
+    rng = random.Random(5)
+    valid = bytes.fromhex("0206616263" "00" "06" "01" "00" "000000000000f03f" "0401ff")
+    cases = [valid, valid[:-1], valid[:3], b"", bytes.fromhex("04"), bytes.fromhex("0102")]
+    cases += [bytes(rng.randrange(256) for _ in range(rng.randrange(20))) for _ in range(500)]
+
+    def outcome(read, buf):
+        try:
+            return avro.read_value(read, buf)
+        except avro.AvroError:
+            return "error"
+
+    for buf in cases:
+        assert outcome(fast, buf) == outcome(general, buf), buf.hex()
+    assert outcome(fast, valid) == {"a": "abc", "b": 3, "c": -1, "d": False, "e": 1.0,
+                                    "f": b"\x01\xff"}
