@@ -32,6 +32,32 @@ def _as_json(value) -> str:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"), default=str)
 
 
+class _Compiled:
+    """Readers (and shapers) per schema id, compiled the first time an id is seen.
+
+    Only schema texts travel with the task; a large registry then costs nothing
+    for ids that never occur in the data.
+    """
+
+    def __init__(self, schemas: dict[int, str], shape: DataType | None = None):
+        self.schemas = dict(schemas)
+        self.shape = shape
+        self.readers: dict = {}
+        self.shapers: dict = {}
+
+    def reader(self, sid: int):
+        read = self.readers.get(sid)
+        if read is None and sid in self.schemas:
+            read = self.readers[sid] = reader(self.schemas[sid])
+        return read
+
+    def shaper(self, sid: int):
+        shape_one = self.shapers.get(sid)
+        if shape_one is None:
+            shape_one = self.shapers[sid] = shaper(self.schemas[sid], self.shape)
+        return shape_one
+
+
 def decoded_type(shape: DataType) -> StructType:
     return StructType([StructField("schema_id", IntegerType()),
                        StructField("status", StringType()),
@@ -49,8 +75,7 @@ def decode_framed(value: Column, registry: Registry, shape: DataType,
     shaped to ``shape`` (null unless it fits). With ``with_json``, ``json`` is a
     record as a JSON object in the writer's field order, or a bare string as is.
     """
-    readers = {sid: reader(text) for sid, text in registry.schemas.items()}
-    shapers = {sid: shaper(text, shape) for sid, text in registry.schemas.items()}
+    compiled = _Compiled(registry.schemas, shape)
     out_type = decoded_type(shape)
     pa_type = arrow_type(out_type)
 
@@ -65,7 +90,7 @@ def decode_framed(value: Column, registry: Registry, shape: DataType,
                              "value": None})
                 continue
             sid = int.from_bytes(buf[1:5], "big", signed=True)
-            read = readers.get(sid)
+            read = compiled.reader(sid)
             if read is None:
                 rows.append({"schema_id": sid, "status": UNKNOWN_ID, "json": None,
                              "value": None})
@@ -80,7 +105,7 @@ def decode_framed(value: Column, registry: Registry, shape: DataType,
             if with_json:
                 text = decoded if isinstance(decoded, str) else _as_json(decoded)
             rows.append({"schema_id": sid, "status": RECORD if is_record else BARE,
-                         "json": text, "value": shapers[sid](decoded)})
+                         "json": text, "value": compiled.shaper(sid)(decoded)})
         return pa.array(rows, type=pa_type)
 
     return F.arrow_udf(run, out_type)(value)
@@ -95,7 +120,7 @@ def deserializer(registry: Registry, mode: str = "null"):
     """
     if mode not in ("null", "fail"):
         raise ValueError("mode is 'null' or 'fail'")
-    readers = {sid: reader(text) for sid, text in registry.schemas.items()}
+    compiled = _Compiled(registry.schemas)
 
     def run(values: pa.Array) -> pa.Array:
         out = []
@@ -107,9 +132,10 @@ def deserializer(registry: Registry, mode: str = "null"):
                 if len(buf) < 5 or buf[0] != 0:
                     raise AvroError("message is not framed")
                 sid = int.from_bytes(buf[1:5], "big", signed=True)
-                if sid not in readers:
+                read = compiled.reader(sid)
+                if read is None:
                     raise AvroError(f"unknown schema id {sid}")
-                decoded = read_value(readers[sid], buf, 5)
+                decoded = read_value(read, buf, 5)
             except AvroError:
                 if mode == "fail":
                     raise
