@@ -11,8 +11,9 @@ small reader compiled from the schema runs in an Arrow-batched UDF: values move
 between the JVM and Python in columnar batches, never one row at a time.
 
 Supported Avro types: null, boolean, int, long, float, double, string, bytes,
-record, enum, array, map, fixed and unions. Unions that the encoder writes must
-hold null and at most one other type, so the branch follows from nullness.
+records, arrays and unions; anything else is rejected when the reader or
+encoder is built. Unions that the encoder writes must hold null and at most one
+other type, so the branch follows from nullness.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DataType, DoubleType,
-                               FloatType, IntegerType, LongType, MapType, StringType,
+                               FloatType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
 INT_MIN, INT_MAX = -(1 << 31), (1 << 31) - 1
@@ -83,16 +84,8 @@ def spark_type(schema: Any, named: dict[str, Any] | None = None) -> DataType:
         named[schema["name"]] = schema
         return StructType([StructField(f["name"], spark_type(f["type"], named), True)
                            for f in schema["fields"]])
-    if kind == "enum":
-        named[schema["name"]] = schema
-        return StringType()
-    if kind == "fixed":
-        named[schema["name"]] = schema
-        return BinaryType()
     if kind == "array":
         return ArrayType(spark_type(schema["items"], named), True)
-    if kind == "map":
-        return MapType(StringType(), spark_type(schema["values"], named), True)
     raise ValueError(f"unsupported Avro type {kind!r}")
 
 
@@ -115,9 +108,6 @@ def avro_schema(dtype: DataType, nullable: bool = False, name: str = "topLevelRe
     elif isinstance(dtype, ArrayType):
         out = {"type": "array", "items": avro_schema(dtype.elementType, dtype.containsNull,
                                                      name, namespace)}
-    elif isinstance(dtype, MapType):
-        out = {"type": "map", "values": avro_schema(dtype.valueType, dtype.valueContainsNull,
-                                                    name, namespace)}
     else:
         simple = {StringType: "string", IntegerType: "int", LongType: "long",
                   BooleanType: "boolean", DoubleType: "double", FloatType: "float",
@@ -213,21 +203,6 @@ def encoder(schema: Any) -> Callable[[Column], Column]:
                 F.concat(varint(F.size(c), 5),
                          F.aggregate(F.transform(c, item), _empty(), lambda acc, x: F.concat(acc, x)),
                          F.lit(bytearray(b"\x00"))))
-        if kind == "map":
-            value = build(s["values"])
-            return lambda c: F.when(F.size(c) == F.lit(0), F.lit(bytearray(b"\x00"))).otherwise(
-                F.concat(varint(F.size(c), 5),
-                         F.aggregate(F.transform(F.map_entries(c), lambda e: F.concat(
-                             _length_prefixed(F.encode(e["key"], "UTF-8")), value(e["value"]))),
-                             _empty(), lambda acc, x: F.concat(acc, x)),
-                         F.lit(bytearray(b"\x00"))))
-        if kind == "enum":
-            named[s["name"]] = s
-            symbols = F.array(*[F.lit(x) for x in s["symbols"]])
-            return lambda c: varint(F.array_position(symbols, c) - F.lit(1), 5)
-        if kind == "fixed":
-            named[s["name"]] = s
-            return lambda c: c
         raise ValueError(f"the encoder does not support Avro type {kind!r}")
 
     return build(parse(schema))
@@ -309,14 +284,6 @@ def _read_string(buf: bytes, pos: int) -> tuple[str, int]:
     return data.decode("utf-8", "replace"), pos
 
 
-def _fixed_reader(size: int) -> Reader:
-    def read(buf: bytes, pos: int) -> tuple[bytes, int]:
-        if pos + size > len(buf):
-            raise AvroError("cut off inside a fixed value")
-        return buf[pos:pos + size], pos + size
-    return read
-
-
 def _float_reader(fmt: str, size: int) -> Reader:
     def read(buf: bytes, pos: int) -> tuple[float, int]:
         if pos + size > len(buf):
@@ -460,34 +427,9 @@ def reader(schema: Any, fast: bool = True) -> Reader:
                 return out, pos
             fields.extend((f["name"], build(f["type"])) for f in s["fields"])
             return read_record
-        if kind == "enum":
-            symbols = list(s["symbols"])
-
-            def read_enum(buf: bytes, pos: int) -> tuple[str, int]:
-                index, pos = _read_int(buf, pos)
-                if not 0 <= index < len(symbols):
-                    raise AvroError("enum index out of range")
-                return symbols[index], pos
-            named[s["name"]] = read_enum
-            return read_enum
-        if kind == "fixed":
-            named[s["name"]] = _fixed_reader(int(s["size"]))
-            return named[s["name"]]
         if kind == "array":
             item = build(s["items"])
             return lambda b, p: _blocks(b, p, item)
-        if kind == "map":
-            value = build(s["values"])
-
-            def entry(buf: bytes, pos: int) -> tuple[tuple[str, Any], int]:
-                key, pos = _read_string(buf, pos)
-                val, pos = value(buf, pos)
-                return (key, val), pos
-
-            def read_map(buf: bytes, pos: int) -> tuple[dict, int]:
-                pairs, pos = _blocks(buf, pos, entry)
-                return dict(pairs), pos
-            return read_map
         raise AvroError(f"unsupported Avro type {kind!r}")
 
     return build(parse(schema))
@@ -510,8 +452,6 @@ def arrow_type(dtype: DataType) -> pa.DataType:
         return pa.struct([pa.field(f.name, arrow_type(f.dataType)) for f in dtype.fields])
     if isinstance(dtype, ArrayType):
         return pa.list_(arrow_type(dtype.elementType))
-    if isinstance(dtype, MapType):
-        return pa.map_(arrow_type(dtype.keyType), arrow_type(dtype.valueType))
     simple = {StringType: pa.string(), IntegerType: pa.int32(), LongType: pa.int64(),
               BooleanType: pa.bool_(), DoubleType: pa.float64(), FloatType: pa.float32(),
               BinaryType: pa.binary()}
@@ -535,10 +475,6 @@ def to_spark_value(value: Any, dtype: DataType) -> Any:
         if not isinstance(value, list):
             return None
         return [to_spark_value(v, dtype.elementType) for v in value]
-    if isinstance(dtype, MapType):
-        if not isinstance(value, dict):
-            return None
-        return [(k, to_spark_value(v, dtype.valueType)) for k, v in value.items()]
     if isinstance(dtype, StringType):
         if isinstance(value, bool):
             return "true" if value else "false"

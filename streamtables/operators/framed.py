@@ -23,6 +23,7 @@ from streamtables.sources.registry import Registry
 # Outcome of decoding one message.
 NULL, RECORD, BARE = "null message", "record", "bare value"
 NOT_FRAMED, UNKNOWN_ID, MALFORMED = "not framed", "unknown schema id", "malformed body"
+UNSUPPORTED = "unsupported schema"
 DECODED = (NULL, RECORD, BARE)
 
 
@@ -40,7 +41,13 @@ class _Compiled:
     """
 
     def __init__(self, schemas: dict[int, str], shape: DataType | None = None):
-        self.schemas = dict(schemas)
+        self.schemas, self.unsupported = {}, set()
+        for sid, text in schemas.items():
+            try:
+                reader(text)
+                self.schemas[sid] = text
+            except (AvroError, ValueError, KeyError):
+                self.unsupported.add(sid)
         self.shape = shape
         self.readers: dict = {}
         self.shapers: dict = {}
@@ -70,8 +77,10 @@ def decode_framed(value: Column, registry: Registry, shape: DataType,
     """Decode framed messages: struct<schema_id, status, json, value>.
 
     ``status`` is one of ``record``, ``bare value`` (e.g. a plain Avro string),
-    ``null message``, ``not framed``, ``unknown schema id`` or ``malformed body``
-    (cut off or otherwise not fitting its schema). ``value`` is the message
+    ``null message``, ``not framed``, ``unknown schema id``, ``unsupported
+    schema`` (a registered type this decoder does not read, found when the job
+    is planned) or ``malformed body`` (cut off or otherwise not fitting its
+    schema). ``value`` is the message
     shaped to ``shape`` (null unless it fits). With ``with_json``, ``json`` is a
     record as a JSON object in the writer's field order, or a bare string as is.
     """
@@ -92,8 +101,8 @@ def decode_framed(value: Column, registry: Registry, shape: DataType,
             sid = int.from_bytes(buf[1:5], "big", signed=True)
             read = compiled.reader(sid)
             if read is None:
-                rows.append({"schema_id": sid, "status": UNKNOWN_ID, "json": None,
-                             "value": None})
+                status = UNSUPPORTED if sid in compiled.unsupported else UNKNOWN_ID
+                rows.append({"schema_id": sid, "status": status, "json": None, "value": None})
                 continue
             try:
                 decoded = read_value(read, buf, 5)

@@ -90,3 +90,13 @@ def test_frame_then_decode(spark, registry):
     out = df.select(decode_framed(value, registry, registry.latest_shape("c-value"))
                     .alias("d")).first().d
     assert out.schema_id == 21 and out.value.id == "5"
+
+
+def test_unsupported_writer_schema_is_an_outcome(spark):
+    enum_schema = json.dumps({"type": "enum", "name": "e", "symbols": ["A"]})
+    reg = Registry({21: json.dumps(V1), 50: enum_schema}, {21: ("c-value", 1), 50: ("e", 1)})
+    df = spark.createDataFrame([(framed(50, "00"),), (framed(21, "020c6e616d6573315080a0abfef962"),)],
+                               "v binary")
+    rows = df.select(decode_framed(F.col("v"), reg, reg.latest_shape("c-value")).alias("d")) \
+        .select("d.*").collect()
+    assert [r.status for r in rows] == ["unsupported schema", RECORD]
