@@ -41,10 +41,15 @@ def registry(spark: SparkSession, root: str) -> Registry:
     return Registry.from_table(read_table(spark, root, "registry_schemas"))
 
 
-def decode_messages(messages: DataFrame, reg: Registry, with_json: bool = False) -> DataFrame:
-    """Envelope rows plus ``v`` (the decoded value) and ``k`` (the decoded key)."""
-    value_shape = reg.latest_shape(VALUE_SUBJECT)
-    key_shape = reg.latest_shape(KEY_SUBJECT)
+def decode_messages(messages: DataFrame, reg: Registry, with_json: bool = False,
+                    value_subject: str = VALUE_SUBJECT,
+                    key_subject: str = KEY_SUBJECT) -> DataFrame:
+    """Envelope rows plus ``v`` (the decoded value) and ``k`` (the decoded key).
+
+    Value and key are shaped to the latest schemas of their subjects.
+    """
+    value_shape = reg.latest_shape(value_subject)
+    key_shape = reg.latest_shape(key_subject)
     return messages.select(
         *ENVELOPE_COLUMNS,
         decode_framed(F.col("value"), reg, value_shape, with_json).alias("v"),
@@ -166,7 +171,10 @@ def counter_sums_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
 
 def handle_and_commit(spark: SparkSession, source: TopicSource, reg: Registry, work: str,
                       handler: Callable[[Iterable[Row]], None] | None = None,
-                      every: str = "10 seconds") -> DataFrame:
+                      every: str = "10 seconds",
+                      registry_each_batch: Callable[[], Registry] | None = None,
+                      value_subject: str = VALUE_SUBJECT,
+                      key_subject: str = KEY_SUBJECT) -> DataFrame:
     """Handle a topic batch by batch, committing offset ranges only after handling.
 
     Keys and values are decoded (undecodable ones as null). By default each
@@ -176,7 +184,9 @@ def handle_and_commit(spark: SparkSession, source: TopicSource, reg: Registry, w
     ranges are written to the offset ledger; a batch that fails commits nothing
     and is read again after a restart (at least once). A live broker is read
     on a trigger of ``every``; a stored dump has no arrival pace and is drained
-    as fast as it can be read. Returns the committed position per (topic,
+    as fast as it can be read. With ``registry_each_batch`` the schemas are
+    read again for every batch, so ids registered while the stream runs are
+    decoded from the next batch on. Returns the committed position per (topic,
     partition).
     """
     stream = source.stream(spark, "earliest")
@@ -186,7 +196,9 @@ def handle_and_commit(spark: SparkSession, source: TopicSource, reg: Registry, w
             return
         batch.persist()
         try:
-            decoded = decode_messages(batch, reg)
+            current = registry_each_batch() if registry_each_batch is not None else reg
+            decoded = decode_messages(batch, current, value_subject=value_subject,
+                                      key_subject=key_subject)
             records = decoded.select("topic", "partition", "offset",
                                      F.col("k.value").alias("key"),
                                      F.when(F.col("v.status") == RECORD, F.col("v.value"))

@@ -100,3 +100,36 @@ def test_unsupported_writer_schema_is_an_outcome(spark):
     rows = df.select(decode_framed(F.col("v"), reg, reg.latest_shape("c-value")).alias("d")) \
         .select("d.*").collect()
     assert [r.status for r in rows] == ["unsupported schema", RECORD]
+
+
+def test_schemas_registered_mid_stream_decode_from_the_next_batch(spark, tmp_path):
+    import datetime
+    from streamtables.plans.counters import handle_and_commit
+    from streamtables.sources.topic import ENVELOPE_SCHEMA, TopicSource
+    registry_path = str(tmp_path / "registry")
+    schema_rows = [(11, "c-key", 1, '"string"'), (21, "c-value", 1, json.dumps(V1))]
+    registry_schema = "schema_id int, subject string, version int, schema string"
+    spark.createDataFrame(schema_rows, registry_schema).write.parquet(f"{registry_path}/a")
+
+    def message(offset, sid):
+        return (None, framed(sid, "020c6e616d6573315080a0abfef962"), "c", 0, offset,
+                datetime.datetime(2026, 3, 2), 0)
+
+    topic = tmp_path / "topic"
+    spark.createDataFrame([message(0, 21), message(1, 77)], ENVELOPE_SCHEMA) \
+        .write.parquet(str(topic / "first"))
+    source = TopicSource("c", path=str(topic))
+
+    def current():
+        return Registry.from_table(spark.read.option("recursiveFileLookup", "true")
+                                   .parquet(registry_path))
+
+    work = str(tmp_path / "work")
+    subjects = {"value_subject": "c-value", "key_subject": "c-key"}
+    handle_and_commit(spark, source, current(), work, registry_each_batch=current, **subjects)
+    spark.createDataFrame([(77, "c-value", 2, json.dumps(V1))], registry_schema) \
+        .write.parquet(f"{registry_path}/b")
+    spark.createDataFrame([message(2, 77)], ENVELOPE_SCHEMA).write.parquet(str(topic / "second"))
+    handle_and_commit(spark, source, current(), work, registry_each_batch=current, **subjects)
+    handled = {r.offset: r.value for r in spark.read.parquet(f"{work}/handled").collect()}
+    assert handled[0] is not None and handled[1] is None and handled[2] is not None
