@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-CORRUPT = "_corrupt_record"
+# How the type names of a merged VARIANT schema map onto the types Spark's JSON
+# reader infers: objects are structs, values seen with several types or only as
+# null are text, and non-integral numbers are doubles. A type name is never
+# followed by ':', which keeps field names that happen to match out of reach.
+_TYPE_NAMES = [
+    (re.compile(r"\bOBJECT<"), "STRUCT<"),
+    (re.compile(r"\bVARIANT\b(?!`?:)"), "STRING"),
+    (re.compile(r"\bVOID\b(?!`?:)"), "STRING"),
+    (re.compile(r"\bDECIMAL\(\d+,\s*\d+\)"), "DOUBLE"),
+    (re.compile(r"\bFLOAT\b(?!`?:)"), "DOUBLE"),
+]
 
 
 def is_json_object(body: Column) -> Column:
@@ -16,22 +28,29 @@ def is_json_object(body: Column) -> Column:
                       & F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
 
 
-def infer_schema(spark: SparkSession, bodies: DataFrame, column: str, scratch: str) -> StructType:
-    """The schema Spark's JSON reader infers from every document of ``column``.
+def spark_json_type(variant_schema: str) -> DataType:
+    """The Spark type for a merged VARIANT schema, following JSON inference rules."""
+    text = variant_schema
+    for pattern, replacement in _TYPE_NAMES:
+        text = pattern.sub(replacement, text)
+    return DataType.fromDDL(text)
+
+
+def infer_schema(bodies: DataFrame, column: str) -> StructType:
+    """The schema of every JSON object in ``column``, as one distributed aggregate.
 
-    Field names are case-sensitive (``firstName`` and ``FirstName`` are two
-    fields) and sorted; a field seen as both text and a
-    number is text, objects merge their fields and array element types are the
-    union over all elements. Documents are staged once as JSON lines under
-    ``scratch`` (valid JSON never holds a raw line break, so line breaks between
-    tokens become spaces) and the reader makes one pass over all of them.
+    Each document is parsed once; the per-document schemas merge partially on
+    every partition and then once more, so only a schema per partition crosses
+    the shuffle. Field names are case-sensitive (``firstName`` and
+    ``FirstName`` are two fields) and sorted; a field seen as both text and a
+    number is text, objects merge their fields and an array's element type is
+    the union over all its elements. Documents that are not JSON objects are
+    ignored.
     """
-    lines = bodies.select(F.regexp_replace(F.col(column), "[\\r\\n]+", " ").alias("value"))
-    lines.write.mode("overwrite").text(scratch)
-    previous = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        inferred = spark.read.option("samplingRatio", "1.0").json(scratch).schema
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", previous)
-    return StructType([f for f in inferred.fields if f.name != CORRUPT])
+    parsed = F.try_parse_json(F.col(column))
+    merged = (bodies.where(is_json_object(F.col(column)))
+              .agg(F.schema_of_variant_agg(parsed).alias("schema")).first())
+    if merged is None or merged.schema is None:
+        return StructType()
+    schema = spark_json_type(merged.schema)
+    return schema if isinstance(schema, StructType) else StructType()

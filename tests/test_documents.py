@@ -46,7 +46,7 @@ def test_inference_is_case_sensitive_and_mixes_to_text(spark, tmp_path):
     df = spark.createDataFrame(bodies, "doc_id long, body string")
     valid = df.where(is_json_object(F.col("body")))
     assert sorted(r.doc_id for r in valid.collect()) == [1, 2, 4]
-    schema = infer_schema(spark, valid, "body", str(tmp_path / "staged"))
+    schema = infer_schema(valid, "body")
     assert dict(field_paths(schema)) == {
         "B": "ARRAY<STRUCT<y: STRING, z: BIGINT>>", "B.y": "STRING", "B.z": "BIGINT",
         "b": "BIGINT", "id": "STRING"}
