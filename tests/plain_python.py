@@ -121,3 +121,21 @@ def decode_framed(value, schemas: dict):
     except (ValueError, IndexError):
         return sid, "malformed body", None
     return sid, "record" if isinstance(decoded, dict) else "bare value", decoded
+
+
+def json_text_field(value):
+    """A JSON value as it lands in a text field: strings as is, anything else as compact JSON."""
+    import json
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
+def parse_object(body):
+    """The JSON object in ``body``, or None when it is not valid JSON or not an object."""
+    import json
+    try:
+        value = json.loads(body)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None

@@ -116,3 +116,51 @@ def test_decode_outcomes_and_listing_match_a_plain_decoder(spark, odd):
 def test_short_messages_can_stop_the_job(spark, odd):
     with pytest.raises(Exception, match="too short"):
         search.search_log_counts_to_topic(spark, odd, on_short="fail")
+
+
+PROFILE_FIELDS = ("id", "name", "count", "addr")
+
+
+def test_profile_round_trip_matches_plain_parsing(spark, odd):
+    from plain_python import json_text_field, parse_object
+    from streamtables.plans import documents
+    expected = {}
+    for r in rows(odd, "profile_json"):
+        obj = parse_object(r["body"]) or {}
+        expected[r["doc_id"]] = tuple(json_text_field(obj.get(f)) for f in PROFILE_FIELDS)
+    got = {r.doc_id: tuple(r[f] for f in PROFILE_FIELDS)
+           for r in documents.profile_avro_round_trip(spark, odd).collect()}
+    assert got == expected
+
+
+def test_roster_round_trip_matches_plain_parsing(spark, odd):
+    from plain_python import json_text_field, parse_object
+    from streamtables.plans import documents
+    expected = {}
+    for r in rows(odd, "roster_json"):
+        obj = parse_object(r["body"])
+        members = None if obj is None else obj.get("")
+        if isinstance(members, list):
+            members = [None if m is None else
+                       tuple(json_text_field(m.get(f)) if isinstance(m, dict) else None
+                             for f in PROFILE_FIELDS) for m in members]
+        else:
+            members = None
+        expected[r["doc_id"]] = members
+    got = {r.doc_id: None if r.members is None else
+           [None if m is None else tuple(m) for m in r.members]
+           for r in documents.roster_array_to_avro(spark, odd).collect()}
+    assert got == expected
+
+
+def test_inferred_profiles_match_plain_parsing(spark, odd):
+    from plain_python import json_text_field, parse_object
+    from streamtables.plans import documents
+    objects = {r["doc_id"]: parse_object(r["body"]) for r in rows(odd, "profile_json")}
+    objects = {k: v for k, v in objects.items() if v is not None}
+    names = sorted({name for obj in objects.values() for name in obj})
+    out = documents.inferred_profile_to_avro(spark, odd)
+    assert out.columns == ["doc_id", *names]
+    expected = {k: tuple(json_text_field(obj.get(n)) for n in names) for k, obj in objects.items()}
+    got = {r.doc_id: tuple(r[n] for n in names) for r in out.collect()}
+    assert got == expected
