@@ -164,3 +164,103 @@ def test_inferred_profiles_match_plain_parsing(spark, odd):
     expected = {k: tuple(json_text_field(obj.get(n)) for n in names) for k, obj in objects.items()}
     got = {r.doc_id: tuple(r[n] for n in names) for r in out.collect()}
     assert got == expected
+
+
+def _schemas(odd):
+    import json
+    return {r["schema_id"]: json.loads(r["schema"]) for r in rows(odd, "registry_schemas")}
+
+
+def _latest(schemas_rows, subject):
+    import json
+    _, sid = max((r["version"], r["schema_id"]) for r in schemas_rows if r["subject"] == subject)
+    return json.loads(next(r["schema"] for r in schemas_rows if r["schema_id"] == sid))
+
+
+def _shape(decoded, latest):
+    """A decoded record fitted to the latest counter fields, by exact name."""
+    if not isinstance(decoded, dict):
+        return None
+    out = {}
+    for field in latest["fields"]:
+        value = decoded.get(field["name"])
+        kinds = field["type"] if isinstance(field["type"], list) else [field["type"]]
+        if "string" in kinds and isinstance(value, int) and not isinstance(value, bool):
+            value = str(value)
+        out[field["name"]] = value
+    return out
+
+
+def test_json_keys_and_landing_table_match_a_plain_decoder(spark, odd):
+    import json
+    schemas = _schemas(odd)
+    latest = _latest(rows(odd, "registry_schemas"), "counter-updates-value")
+    # Rows at the same position are exact copies, so one decode per position is enough.
+    plain, copies = {}, count((r["partition"], r["offset"]) for r in rows(odd, "envelopes")
+                              if r["topic"] == "counter-updates")
+    for r in rows(odd, "envelopes"):
+        if r["topic"] == "counter-updates":
+            plain[(r["partition"], r["offset"])] = (
+                r, decode_framed(r["value"], schemas), decode_framed(r["key"], schemas))
+
+    for row in counters.framed_to_json(spark, odd).collect():
+        _, (sid, status, value), _ = plain[(row.partition, row.offset)]
+        ok = status in ("record", "bare value", "null message")
+        assert row.ok == ok and row.schema_id == sid
+        if isinstance(value, dict) and ok:
+            assert json.loads(row.json) == value
+        else:
+            assert row.json == (value if ok else None)
+
+    want = count((p, o, sid, tuple(_shape(v, latest)[f["name"]] for f in latest["fields"]),
+                  kv if isinstance(kv, str) else None)
+                 for (p, o), (_, (sid, status, v), (_, _, kv)) in plain.items()
+                 for _ in range(copies[(p, o)]) if status == "record")
+    got = count((x.partition, x.offset, x.schema_id,
+                 (x.id, x.name, x["count"], x.modified, x.zone), x.key_id)
+                for x in counters.counter_updates_to_table(spark, odd).collect())
+    assert got == want
+
+
+def test_relay_text_matches_plain_formatting(spark, odd):
+    def text(v):
+        if v is None:
+            return "null"
+        if isinstance(v, bytes):
+            return v.hex()
+        if isinstance(v, datetime.datetime):
+            stamp = v.astimezone(datetime.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+            frac = f"{v.microsecond:06d}".rstrip("0")
+            return stamp + (f".{frac}" if frac else "")
+        return str(v)
+    fields = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+    expected = count("[" + ",".join(text(r[f]) for f in fields) + "]"
+                     for r in rows(odd, "envelopes") if r["topic"] == "counter-updates")
+    got = count(r.value for r in counters.envelope_relay_as_text(spark, odd).collect())
+    assert got == expected
+
+
+def test_search_avro_and_republished_counters_decode_back(spark, odd):
+    from plain_python import _value
+    search_schema = {"type": "record", "name": "s", "fields": [
+        {"name": n, "type": "string"} for n in ("searchname", "userid", "retorder")]}
+    expected = count((r["partition"], r["offset"], tuple(p[:3]))
+                     for r, t in topic_texts(odd, "search-events")
+                     if len(p := jvm_split(t, ",")) >= 3)
+    got = count((x.partition, x.offset, tuple(_value(bytes(x.avro), 0, search_schema)[0].values()))
+                for x in search.search_log_to_avro(spark, odd).collect())
+    assert got == expected
+
+    schemas = _schemas(odd)
+    v1 = schemas[21]
+    source = {}
+    for r in rows(odd, "envelopes"):
+        if r["topic"] == "counter-updates":
+            sid, status, value = decode_framed(r["value"], schemas)
+            source[(r["partition"], r["offset"])] = value
+    for x in counters.framed_publish(spark, odd).collect():
+        assert bytes(x.value)[:5] == bytes.fromhex("0000000015") and x.key is None
+        back, _ = _value(bytes(x.value), 5, v1)
+        original = source[(x.source_partition, x.source_offset)]
+        assert back["name"] == original["name"] and back["count"] == original["count"]
+        assert back["modified"] == original["modified"] and back["id"] == int(original["id"])
