@@ -264,3 +264,25 @@ def test_search_avro_and_republished_counters_decode_back(spark, odd):
         original = source[(x.source_partition, x.source_offset)]
         assert back["name"] == original["name"] and back["count"] == original["count"]
         assert back["modified"] == original["modified"] and back["id"] == int(original["id"])
+
+
+def test_key_value_and_search_outputs_match_plain_python(spark, odd):
+    schemas = _schemas(odd)
+    latest = _latest(rows(odd, "registry_schemas"), "counter-updates-value")
+    want = count((r["partition"], r["offset"],
+                  k if isinstance(k := decode_framed(r["key"], schemas)[2], str) else None,
+                  None if (sv := _shape(decode_framed(r["value"], schemas)[2], latest)) is None
+                  else tuple(sv[f["name"]] for f in latest["fields"]))
+                 for r in rows(odd, "envelopes") if r["topic"] == "counter-updates")
+    got = count((x.partition, x.offset, x.key, None if x.value is None else tuple(x.value))
+                for x in counters.framed_key_value(spark, odd).collect())
+    assert got == want
+
+    lines = [(r, jvm_split(t, ",")) for r, t in topic_texts(odd, "search-events")]
+    terms = count(p[0] for _, p in lines if len(p) >= 3)
+    got = {x.titleName: (x["count"], x.msg)
+           for x in search.search_log_counts_to_topic(spark, odd).collect()}
+    assert got == {t: (n, f"{t}:{n}") for t, n in terms.items()}
+    table = count((x.searchname, x.userid, x.retorder, x.partition, x.offset)
+                  for x in search.search_log_to_table(spark, odd).collect())
+    assert table == count((*p[:3], r["partition"], r["offset"]) for r, p in lines if len(p) >= 3)
