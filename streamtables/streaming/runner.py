@@ -45,10 +45,16 @@ def run_all(queries: list[StreamingQuery]) -> None:
     """Wait until every query has stopped; the first failure is raised.
 
     This is the wait for bounded (``availableNow``) runs, where each query stops
-    by itself once its input is consumed.
+    by itself once its input is consumed. When one fails, the others are
+    stopped before the failure is raised, so nothing keeps running unobserved.
     """
-    for query in queries:
-        query.awaitTermination()
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
 
 
 def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:

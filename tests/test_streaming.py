@@ -128,3 +128,20 @@ def test_run_until_any_stops(spark, tmp_path):
                     {"processingTime": "1 second"})
     run_until_any_stops(spark, [bounded, endless])
     assert not endless.isActive and seen == [(0, 3)]
+
+
+def test_a_failing_query_stops_its_partner(spark, tmp_path):
+    import pytest
+    from streamtables.streaming.runner import run_all, start
+    _write_batches(spark, tmp_path / "in", BATCHES)
+    lines = stored_lines(spark, str(tmp_path / "in"))
+
+    def fail(batch, batch_id):
+        raise RuntimeError("made-up failure for the test")
+
+    failing = start(token_counts(lines), str(tmp_path / "a"), fail, "update")
+    endless = start(token_counts(lines), str(tmp_path / "b"), lambda b, i: b.count(), "update",
+                    {"processingTime": "1 second"})
+    with pytest.raises(Exception, match="made-up failure"):
+        run_all([failing, endless])
+    assert not endless.isActive
