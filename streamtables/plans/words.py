@@ -14,7 +14,7 @@ from streamtables.sinks.topic import TopicSink
 from streamtables.sources.tables import read_table, stream_table
 from streamtables.sources.topic import TopicSource
 from streamtables.streaming.aggregates import aggregate_to_table
-from streamtables.streaming.runner import run_all, start
+from streamtables.streaming.runner import run_all, run_until_any_stops, start
 
 
 def count_line_tokens(spark: SparkSession, lines: DataFrame, work: str,
@@ -45,20 +45,27 @@ def topic_lines(source: TopicSource, spark: SparkSession, stream: bool = True) -
 
 
 def fan_out_word_counts(spark: SparkSession, source: TopicSource, work: str,
-                        ) -> tuple[TopicSink, TopicSink]:
+                        trigger: dict | None = None) -> tuple[TopicSink, TopicSink]:
     """One running word count of a text topic sent to two topics; returns (snapshot, changes).
 
     The snapshot topic receives the whole table every batch and the changes
     topic only the changed totals; messages carry the word as value and its
     count as decimal text in the key. Each output has its own query and
-    checkpoint, and both run until one stops.
+    checkpoint. Without ``trigger`` both drain what the topic holds; with a
+    continuous trigger (e.g. ``{"processingTime": "1 second"}``) both run until
+    one of them stops, and then the other is stopped too.
     """
     counts = token_counts(topic_lines(source, spark))
     messages = counts.select(F.col("value"), F.col("count").cast("string").alias("key"))
     snapshots = TopicSink("word-counts-snapshot", path=f"{work}/snapshot_topic")
     changes = TopicSink("word-counts-changes", path=f"{work}/changes_topic")
-    run_all([start(messages, f"{work}/snapshot_checkpoint", snapshots.publish, "complete"),
-             start(messages, f"{work}/changes_checkpoint", changes.publish, "update")])
+    queries = [start(messages, f"{work}/snapshot_checkpoint", snapshots.publish, "complete",
+                     trigger),
+               start(messages, f"{work}/changes_checkpoint", changes.publish, "update", trigger)]
+    if trigger is None:
+        run_all(queries)
+    else:
+        run_until_any_stops(spark, queries)
     return snapshots, changes
 
 
