@@ -138,17 +138,23 @@ def search_counts_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
 def count_terms_from_latest(spark: SparkSession, source: TopicSource, work: str) -> DataFrame:
     """Running search-term counts of a query that starts at the topic's latest offsets.
 
-    On first start the last offset of every partition is recorded beside the
-    checkpoint; messages up to it are not counted. A restart with the same
-    ``work`` folder reuses the recorded position instead of jumping to latest.
+    For a file-backed topic the last offset of every partition is recorded
+    beside the checkpoint on first start, and messages up to it are not
+    counted; Kafka does the same itself. A restart with the same ``work``
+    folder reuses the recorded position instead of jumping to latest.
     """
-    starts_path = f"{work}/start_offsets"
-    try:
-        starts = spark.read.parquet(starts_path)
-    except AnalysisException:
-        latest_offsets(spark, source).write.mode("errorifexists").parquet(starts_path)
-        starts = spark.read.parquet(starts_path)
-    messages = source.stream(spark, "latest", start_offsets=starts)
+    if source.is_kafka:
+        # The broker resolves "latest" for a new checkpoint and the checkpoint
+        # keeps the position afterwards.
+        messages = source.stream(spark, "latest")
+    else:
+        starts_path = f"{work}/start_offsets"
+        try:
+            starts = spark.read.parquet(starts_path)
+        except AnalysisException:
+            latest_offsets(spark, source).write.mode("errorifexists").parquet(starts_path)
+            starts = spark.read.parquet(starts_path)
+        messages = source.stream(spark, "latest", start_offsets=starts)
     resume = _table_exists(spark, f"{work}/table")
     parsed, rejected = parse_search_log(messages)
     counts = field_counts(parsed, "searchname", "titleName")
