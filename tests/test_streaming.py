@@ -145,3 +145,61 @@ def test_a_failing_query_stops_its_partner(spark, tmp_path):
     with pytest.raises(Exception, match="made-up failure"):
         run_all([failing, endless])
     assert not endless.isActive
+
+
+def test_a_batch_that_fails_after_writing_is_replayed_once(spark, tmp_path):
+    """A batch dies after its output is written; the restart replays it without double counts."""
+    import pytest
+    from streamtables.streaming.aggregates import aggregate_to_table
+    _write_batches(spark, tmp_path / "in", BATCHES)
+    lines = stored_lines(spark, str(tmp_path / "in"), max_files_per_trigger=1)
+    crashes = []
+
+    def crash_once(batch, batch_id):
+        if batch_id == 1 and not crashes:
+            crashes.append(batch_id)
+            raise RuntimeError("made-up crash after the batch was written")
+
+    work = str(tmp_path / "w")
+    with pytest.raises(Exception, match="made-up crash"):
+        aggregate_to_table(spark, token_counts(lines), work, ["value"], also=crash_once)
+    table = aggregate_to_table(spark, token_counts(lines), work, ["value"], also=crash_once,
+                               resume=True)
+    got = {r.value: r["count"] for r in table.read(spark).collect()}
+    assert crashes == [1] and got == {"red": 3, "blue": 2, "green": 1}
+
+
+def test_cell_stream_survives_a_crash_between_writing_and_recording(spark, tmp_path):
+    """The change version is written but not recorded when the batch dies; the replay fixes it."""
+    import pytest
+    from streamtables.operators import cells as C
+    from streamtables.plans.cells import apply_mutation_stream
+    from streamtables.sinks.cell_table import CellTable
+    schema = "seq long, op string, row_key string, family string, qualifier string, value string"
+    log = [[(10, "put", "1", "basic", "name", "a")], [(11, "delete_row", "1", None, None, None),
+                                                      (12, "put", "2", "basic", "age", "9")]]
+    for i, part in enumerate(log):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(str(tmp_path / f"in/b{i}"))
+    table = CellTable(spark, "cells_crash_test", str(tmp_path / "t"))
+    table.create(["basic"], spark.createDataFrame([("1", "basic", "age", "5", 1)], C.CELL_SCHEMA))
+    real_append = table.append_changes
+    crashed = []
+
+    def append_then_crash(changes, families, version):
+        if version == "b1" and not crashed:
+            changes.select("seq", "op", "row_key", "family", "qualifier", "value").write \
+                .mode("overwrite").parquet(table._change_path(version))
+            crashed.append(version)
+            raise RuntimeError("made-up crash before the version was recorded")
+        real_append(changes, families, version)
+
+    table.append_changes = append_then_crash
+
+    def stream():
+        return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+                .option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in")))
+    with pytest.raises(Exception, match="made-up crash"):
+        apply_mutation_stream(spark, table, stream(), str(tmp_path / "w"))
+    apply_mutation_stream(spark, table, stream(), str(tmp_path / "w"))
+    assert sorted(tuple(r) for r in table.read().collect()) == [("2", "basic", "age", "9", 12)]
+    assert table.version() == "b1" and crashed == ["b1"]
