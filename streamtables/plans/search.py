@@ -2,8 +2,9 @@
 
 Values are decoded as UTF-8 (invalid bytes become U+FFFD) and split on every
 comma with trailing empty fields dropped; extra fields are ignored. Messages
-that are null or have fewer than three fields never stop a job: they go to a
-quarantine output with their partition, offset and a reason.
+that are null or have fewer than three fields go to a quarantine output with
+their partition, offset and a reason; the running counts can instead stop on
+the first such message (``on_short="fail"``).
 """
 
 from __future__ import annotations
