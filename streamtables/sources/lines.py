@@ -18,7 +18,7 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def stored_lines(spark: SparkSession, path: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """Lines kept as Parquet files (value, timestamp) under ``path``, read as a stream.
 
     Files are taken oldest first; each new file becomes part of a later batch,
@@ -27,6 +27,5 @@ def stored_lines(spark: SparkSession, path: str, file_glob: str | None = None,
     reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -15,19 +15,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """Read table ``name`` under ``root`` as a stream of its Parquet files.
 
     A file stream source needs a folder, so the folder is listed and only files
     named after the table are taken. New files that arrive later become new
-    micro-batches, oldest first.
+    micro-batches, oldest first; a backlog is taken at most
+    ``max_files_per_trigger`` files per batch.
     """
     schema = read_table(spark, root, name).schema
     reader = (spark.readStream.schema(schema)
               .option("pathGlobFilter", f"{name}.parquet")
               .option("recursiveFileLookup", "true"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(root)
 
 

@@ -41,6 +41,9 @@ class TopicSource:
     file_glob: str | None = None
     servers: str | None = None
     options: dict[str, str] = field(default_factory=dict)
+    # Largest number of dump files one micro-batch takes, so a large backlog is
+    # worked off in bounded batches (Kafka sources use maxOffsetsPerTrigger).
+    files_per_batch: int = 1000
 
     @property
     def is_kafka(self) -> bool:
@@ -84,8 +87,8 @@ class TopicSource:
         reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")
         if self.file_glob:
             reader = reader.option("pathGlobFilter", self.file_glob)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        reader = reader.option("maxFilesPerTrigger",
+                               str(max_files_per_trigger or self.files_per_batch))
         for k, v in self.options.items():
             reader = reader.option(k, v)
         messages = reader.parquet(self.path).where(F.col("topic") == self.topic)
