@@ -91,17 +91,34 @@ def latest_writes(writes: DataFrame) -> DataFrame:
             .select(*CELL_COLUMNS))
 
 
-def split_puts(mutations: DataFrame, families: DataFrame) -> tuple[DataFrame, DataFrame]:
+def reduce_deletes(mutations: DataFrame) -> DataFrame:
+    """Every delete and drop of a change log, reduced to its first and last seq per target.
+
+    One row per (op, row_key, family, qualifier): the targets of
+    ``delete_cell``, ``delete_row`` (family and qualifier null) and
+    ``drop_family`` (row key and qualifier null). The aggregate is partial per
+    partition, so a target named millions of times costs one row per partition.
+    Writing this small table once lets a replay scan the log for deletes once.
+    """
+    return (mutations.where(F.col("op").isin(DELETE_CELL, DELETE_ROW, DROP_FAMILY))
+            .groupBy("op", *CELL)
+            .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")))
+
+
+def split_puts(mutations: DataFrame, families: DataFrame,
+               deletes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Accept or reject the puts of a change log: (accepted, rejected).
 
     A put is rejected when its value is null, its family is not in ``families``
     (the table's family list, one row per family), or a ``drop_family`` with a
     lower seq already removed its family. Rejected puts keep all their columns
-    and gain a ``reason``.
+    and gain a ``reason``. ``deletes`` is :func:`reduce_deletes` of the same
+    log when it has been computed already.
     """
+    deletes = reduce_deletes(mutations) if deletes is None else deletes
     puts = mutations.where(F.col("op") == PUT)
-    first_drop = (mutations.where((F.col("op") == DROP_FAMILY) & F.col("family").isNotNull())
-                  .groupBy("family").agg(F.min("seq").alias("_first_drop")))
+    first_drop = (deletes.where((F.col("op") == DROP_FAMILY) & F.col("family").isNotNull())
+                  .groupBy("family").agg(F.min("first_seq").alias("_first_drop")))
     known = (families.select("family").distinct().withColumn("_known", F.lit(True))
              .join(first_drop, "family", "left"))
     tagged = puts.join(known, "family", "left")
@@ -115,31 +132,32 @@ def split_puts(mutations: DataFrame, families: DataFrame) -> tuple[DataFrame, Da
 
 
 def apply_mutations(cells: DataFrame, mutations: DataFrame,
-                    families: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                    families: DataFrame | None = None,
+                    deletes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Replay a change log over a cell table: (surviving cells, rejected puts).
 
     ``put`` writes a value at its seq; ``delete_cell`` removes one cell,
     ``delete_row`` every cell of a row and ``drop_family`` a family's cells in
     every row, each only where the cell's last write has a lower seq. A later
     put creates a deleted cell again. The result does not depend on the order
-    the log is stored in: each delete kind is reduced to its highest seq per
-    target before one join, so a row named by millions of changes costs no
-    more than one named once.
+    the log is stored in: deletes are reduced to their highest seq per target
+    before the joins, so a row named by millions of changes costs no more than
+    one named once. Pass ``deletes`` (:func:`reduce_deletes` of the log, for
+    example written once) to avoid reducing the log again for each kind.
     """
     if families is None:
         families = cells.select("family").distinct()
-    accepted, rejected = split_puts(mutations, families)
+    deletes = reduce_deletes(mutations) if deletes is None else deletes
+    accepted, rejected = split_puts(mutations, families, deletes)
     last = latest_writes(cells.select(*CELL_COLUMNS).unionByName(accepted))
-    ops = F.col("op")
-    cell_deletes = (mutations.where(ops == DELETE_CELL).groupBy(*CELL)
-                    .agg(F.max("seq").alias("_cell_deleted")))
-    row_deletes = (mutations.where(ops == DELETE_ROW).groupBy("row_key")
-                   .agg(F.max("seq").alias("_row_deleted")))
-    family_drops = (mutations.where(ops == DROP_FAMILY).groupBy("family")
-                    .agg(F.max("seq").alias("_family_dropped")))
-    joined = (last.join(cell_deletes, CELL, "left")
-              .join(row_deletes, "row_key", "left")
-              .join(family_drops, "family", "left"))
+
+    def latest_of(op: str, keys: list[str], name: str) -> DataFrame:
+        return (deletes.where(F.col("op") == op).groupBy(*keys)
+                .agg(F.max("last_seq").alias(name)))
+
+    joined = (last.join(latest_of(DELETE_CELL, CELL, "_cell_deleted"), CELL, "left")
+              .join(latest_of(DELETE_ROW, ["row_key"], "_row_deleted"), "row_key", "left")
+              .join(latest_of(DROP_FAMILY, ["family"], "_family_dropped"), "family", "left"))
     seq = F.col("seq")
     alive = ((F.col("_cell_deleted").isNull() | (seq > F.col("_cell_deleted")))
              & (F.col("_row_deleted").isNull() | (seq > F.col("_row_deleted")))

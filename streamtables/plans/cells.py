@@ -31,6 +31,12 @@ def _family_list(cells: DataFrame) -> list[str]:
     return sorted(r.family for r in rows)
 
 
+def _reduced_deletes(spark: SparkSession, mutations: DataFrame, work: str) -> DataFrame:
+    """The log's deletes reduced per target, written once so later uses skip the log."""
+    C.reduce_deletes(mutations).write.mode("overwrite").parquet(f"{work}/deletes")
+    return spark.read.parquet(f"{work}/deletes")
+
+
 def _stored(spark: SparkSession, name: str, cells: DataFrame) -> CellTable:
     """A new catalog table in a fresh folder, loaded with ``cells``."""
     table = CellTable(spark, unique_name(name), run_folder(spark, name))
@@ -87,7 +93,8 @@ def replay(spark: SparkSession, root: str, name: str, *ops: str) -> DataFrame:
         mutations = C.only_ops(mutations, *ops)
     work = run_folder(spark, name)
     families = snapshot.select("family").distinct()
-    survivors, rejected = C.apply_mutations(snapshot, mutations, families)
+    survivors, rejected = C.apply_mutations(snapshot, mutations, families,
+                                            _reduced_deletes(spark, mutations, work))
     rejected.write.mode("overwrite").parquet(f"{work}/quarantine")
     table = CellTable(spark, unique_name(name), work)
     table.create(_family_list(C.remaining_families(families, mutations)), survivors)
@@ -122,7 +129,8 @@ def cells_scan_after_mutations(spark: SparkSession, root: str) -> DataFrame:
     """
     snapshot, mutations = _inputs(spark, root)
     work = run_folder(spark, "cells_scan_after_mutations")
-    survivors, rejected = C.apply_mutations(snapshot, mutations)
+    survivors, rejected = C.apply_mutations(snapshot, mutations,
+                                            deletes=_reduced_deletes(spark, mutations, work))
     rejected.write.mode("overwrite").parquet(f"{work}/quarantine")
     return C.scan_rows(survivors)
 
