@@ -47,10 +47,16 @@ def infer_schema(bodies: DataFrame, column: str) -> StructType:
     the union over all its elements. Documents that are not JSON objects are
     ignored.
     """
+    return infer_schema_counting_invalid(bodies, column)[0]
+
+
+def infer_schema_counting_invalid(bodies: DataFrame, column: str) -> tuple[StructType, int]:
+    """:func:`infer_schema` plus the number of bodies that are not JSON objects, in one pass."""
     parsed = F.try_parse_json(F.col(column))
-    merged = (bodies.where(is_json_object(F.col(column)))
-              .agg(F.schema_of_variant_agg(parsed).alias("schema")).first())
+    valid = is_json_object(F.col(column))
+    merged = bodies.agg(F.schema_of_variant_agg(F.when(valid, parsed)).alias("schema"),
+                        F.count_if(~valid).alias("invalid")).first()
     if merged is None or merged.schema is None:
-        return StructType()
+        return StructType(), int(merged.invalid if merged is not None else 0)
     schema = spark_json_type(merged.schema)
-    return schema if isinstance(schema, StructType) else StructType()
+    return (schema if isinstance(schema, StructType) else StructType()), int(merged.invalid)
