@@ -14,7 +14,7 @@ from streamtables.sinks.topic import TopicSink
 from streamtables.sources.tables import read_table, stream_table
 from streamtables.sources.topic import TopicSource
 from streamtables.streaming.aggregates import aggregate_to_table
-from streamtables.streaming.runner import run_all, run_until_any_stops, start
+from streamtables.streaming.runner import echo, run_all, run_until_any_stops, start
 
 
 def count_line_tokens(spark: SparkSession, lines: DataFrame, work: str,
@@ -136,6 +136,34 @@ def socket_pair_histogram_to_jdbc(spark: SparkSession, root: str,
     return target.read(spark)
 
 
+def second_field_histogram(spark: SparkSession, root: str, echo_rows: int = 20,
+                           on_short: str = "quarantine") -> DataFrame:
+    """Running count of socket lines by their second space-separated token.
+
+    The second token is text, not a number to add up: lines are grouped by it.
+    Each batch prints the changed totals; lines with fewer than two tokens go to
+    quarantine (``on_short="fail"`` stops the job instead). Returns the totals.
+    """
+    work = run_folder(spark, "second_field_histogram")
+    counts, short = second_token_counts(stream_table(spark, root, "socket_lines"))
+    table = BatchLogTable(f"{work}/table", counts.schema, ["value"]).create(spark)
+    store = table.writer(spark)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if echo_rows:
+                echo(batch, batch_id, echo_rows)
+            store(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    run_all([start(counts, f"{work}/checkpoint", handle, "update"),
+             start(short, f"{work}/quarantine_checkpoint", quarantine_writer(work, on_short),
+                   "append")])
+    return table.read(spark)
+
+
 # Token totals over all socket lines, for DuckDB over the same tables: split on
 # every space, trailing empty tokens dropped, a space-only line gives no token.
 _SOCKET_TOKENS = """
@@ -166,5 +194,14 @@ UNION ALL
 SELECT value, "count" FROM word_totals WHERE value NOT IN (SELECT value FROM totals)
 """
 
+# Socket lines per second token (lines with fewer than two tokens left out).
+SECOND_FIELD_HISTOGRAM_SQL = """
+WITH parts AS (
+  SELECT CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS t
+  FROM socket_lines)
+SELECT t[2] AS value, count(*) AS "count" FROM parts WHERE len(t) >= 2 GROUP BY 1
+"""
+
 # Token totals of the restart run equal those of an uninterrupted run.
 WORD_COUNT_RESTART_RESUME_SQL = RUNNING_WORD_COUNT_SQL
