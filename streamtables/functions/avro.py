@@ -41,14 +41,6 @@ def parse(schema: str | dict | list) -> Any:
     return schema
 
 
-def _type_name(schema: Any) -> str:
-    if isinstance(schema, str):
-        return schema
-    if isinstance(schema, list):
-        return "union"
-    return schema["type"] if isinstance(schema["type"], str) else _type_name(schema["type"])
-
-
 def _unwrap(schema: Any) -> Any:
     """``{"type": "string"}`` and similar wrappers of a primitive, as the bare name."""
     if isinstance(schema, dict) and not isinstance(schema["type"], str):
@@ -151,6 +143,28 @@ def varint(number: Column, max_bytes: int = 10) -> Column:
     return F.concat(*pieces)
 
 
+def _little_endian(bits: Column, size: int) -> Column:
+    """The ``size`` low bytes of an integer column, least significant first."""
+    return F.concat(*[_byte(F.shiftrightunsigned(bits, 8 * k).bitwiseAND(F.lit(0xFF)))
+                      for k in range(size)])
+
+
+def _ieee754(column: Column, kind: str) -> Column:
+    """A float or double as Avro writes it: its IEEE 754 bits, little-endian.
+
+    Spark SQL has no bit-level view of a floating-point value, so the JVM's own
+    ``Float.floatToRawIntBits`` / ``Double.doubleToRawLongBits`` is called
+    through ``reflect``.
+    """
+    if kind == "float":
+        bits = F.reflect(F.lit("java.lang.Float"), F.lit("floatToRawIntBits"),
+                         column.cast("float")).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
+        return F.when(column.isNotNull(), _little_endian(bits, 4))
+    bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"),
+                     column.cast("double")).cast("long")
+    return F.when(column.isNotNull(), _little_endian(bits, 8))
+
+
 def _length_prefixed(data: Column) -> Column:
     return F.concat(varint(F.octet_length(data), 5), data)
 
@@ -171,6 +185,8 @@ def encoder(schema: Any) -> Callable[[Column], Column]:
                 return lambda c: varint(c, 5)
             if s == "long":
                 return lambda c: varint(c)
+            if s in ("float", "double"):
+                return lambda c, kind=s: _ieee754(c, kind)
             if s == "string":
                 return lambda c: _length_prefixed(F.encode(c, "UTF-8"))
             if s == "bytes":

@@ -168,3 +168,21 @@ def test_flat_fast_path_equals_general_reader():
         assert outcome(fast, buf) == outcome(general, buf), buf.hex()
     assert outcome(fast, valid) == {"a": "abc", "b": 3, "c": -1, "d": False, "e": 1.0,
                                     "f": b"\x01\xff"}
+
+
+def test_floats_and_doubles_match_the_java_writer(spark, tmp_path):
+    rows = [(1.5, 0.1, -2.25), (float("inf"), -0.0, 3.4e38), (1e-300, 123456.789, None)]
+    df = spark.createDataFrame(rows, "d double, e double, f float").coalesce(1)
+    schema = {"type": "record", "name": "r", "fields": [
+        {"name": "d", "type": "double"}, {"name": "e", "type": "double"},
+        {"name": "f", "type": ["null", "float"]}]}
+    path = tmp_path / "java"
+    (df.write.format("org.apache.spark.sql.avro.AvroFileFormat")
+     .option("avroSchema", json.dumps(schema)).option("compression", "uncompressed")
+     .save(str(path)))
+    java_bytes = b"".join(_container_blocks(p.read_bytes())
+                          for p in sorted(path.iterdir()) if p.suffix == ".avro")
+    ours = df.select(avro.encode(F.struct(*df.columns), schema).alias("b")).collect()
+    assert b"".join(bytes(r.b) for r in ours) == java_bytes
+    back = df.select(avro.decode(avro.encode(F.struct(*df.columns), schema), schema).alias("r"))
+    assert [tuple(r.r) for r in back.collect()] == [tuple(r) for r in df.collect()]
