@@ -71,3 +71,22 @@ def test_flatten_pack_and_rows(spark):
     assert flatten(df, "s").columns == ["id", "x", "y"]
     packed = pack(flatten(df, "s"), "row")
     assert packed.first().row.asDict() == {"id": 1, "x": "a", "y": 2}
+
+
+def test_round_trip_of_an_inferred_nested_schema(spark):
+    from streamtables.operators.nested import parse_json
+    from streamtables.plans.documents import round_trip
+    from streamtables.sources.json_docs import infer_schema
+    # Made-up documents mixing every kind of JSON value the inference can meet.
+    bodies = [(1, '{"n": 1, "x": 1.5, "ok": true, "tags": ["a", null], '
+                  '"who": {"name": "é", "age": 3}, "mixed": 1}'),
+              (2, '{"n": -9007199254740993, "x": null, "ok": false, "tags": [], '
+                  '"who": null, "mixed": "text", "extra": [{"k": 1.25}]}'),
+              (3, '{}')]
+    df = spark.createDataFrame(bodies, "doc_id long, body string")
+    schema = infer_schema(df, "body")
+    parsed = df.select("doc_id", parse_json(F.col("body"), schema).alias("row"))
+    _, decoded, _ = round_trip("row", schema, nullable=False)
+    got = parsed.select("doc_id", "row", decoded.alias("back")).collect()
+    assert all(r.row == r.back for r in got)
+    assert got[0].back.x == 1.5 and got[1].back.mixed == "text" and got[0].back.mixed == "1"
