@@ -72,3 +72,18 @@ def test_timestamps_print_in_utc_whatever_the_session_zone(spark):
         assert df.select(bracketed_row(df)).first()[0] == "[2026-03-02 23:30:00.12]"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_invalid_utf8_is_replaced_like_the_standard_decoder(spark):
+    import random
+
+    from streamtables.functions.text import as_text
+    rng = random.Random(3)
+    # Made-up byte strings: cut, overlong, surrogate and out-of-range sequences.
+    cases = [b"\xc3", b"\xe2\x82", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xc0\xaf",
+             b"\xf0\x9f\x98", b"a\xffb", b"\xe0\x80\x80", b"\xf8\x88\x80\x80\x80"]
+    pieces = [0x61, 0xC3, 0xA9, 0xE2, 0x82, 0xAC, 0xF0, 0x9F, 0x98, 0x80, 0xFF]
+    cases += [bytes(rng.choice(pieces) for _ in range(rng.randrange(1, 10))) for _ in range(500)]
+    df = spark.createDataFrame([(c,) for c in cases], "v binary")
+    got = [r[0] for r in df.select(as_text(F.col("v"))).collect()]
+    assert got == [c.decode("utf-8", "replace") for c in cases]
