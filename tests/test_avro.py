@@ -57,6 +57,7 @@ def test_varint_extremes(spark):
 
 def test_cut_off_and_bad_bytes_decode_to_null(spark):
     body = bytes.fromhex("020c6e616d6573315080a0abfef962")
+    # Made-up damage: cut-off copies of a valid body, empty bytes and a bad string length.
     rows = [(body,), (body[:-1],), (body[:3],), (b"",), (None,), (bytes.fromhex("02ff"),)]
     df = spark.createDataFrame(rows, "b binary")
     got = [r[0] for r in df.select(avro.decode(F.col("b"), F6)).collect()]
@@ -155,6 +156,7 @@ def test_flat_fast_path_equals_general_reader():
     assert fast is not general
     rng = random.Random(5)
     valid = bytes.fromhex("0206616263" "00" "06" "01" "00" "000000000000f03f" "0401ff")
+    # Made-up inputs: the valid record, cut-off copies and random bytes.
     cases = [valid, valid[:-1], valid[:3], b"", bytes.fromhex("04"), bytes.fromhex("0102")]
     cases += [bytes(rng.randrange(256) for _ in range(rng.randrange(20))) for _ in range(500)]
 

@@ -27,6 +27,7 @@ def test_contact_cities(spark):
 
 
 def test_unnamed_array_keeps_duplicates(spark):
+    # Made-up roster documents, including a cut-off one.
     bodies = [(1, '{"": [{"id": "1", "name": "a"}, {"id": "1", "name": "a"}]}'),
               (2, '{"": [{"FirstName": "x", "Surname": "y"}]}'),
               (3, '{"": null}'), (4, '{"members": [{"id": "1"}]}'), (5, '{"": []}'),
@@ -41,6 +42,7 @@ def test_unnamed_array_keeps_duplicates(spark):
 
 
 def test_inference_is_case_sensitive_and_mixes_to_text(spark, tmp_path):
+    # Made-up documents, including a cut-off one and a bare array.
     bodies = [(1, '{"id": "1", "b": 2}'), (2, '{"id": 3, "B": [{"z": 1}, {"y": "q"}]}'),
               (3, '{'), (4, '{}'), (5, '[1]')]
     df = spark.createDataFrame(bodies, "doc_id long, body string")
