@@ -41,6 +41,7 @@ def test_worked_change_log(spark):
 
 
 def random_log(rng, n, start_seq):
+    """A made-up change log, with unknown families, null values and repeated targets."""
     rows, fams, quals = ["1", "2", "10", "1 ", "Ünï"], ["basic", "extend", "Basic", "tmp"], \
         ["name", "age", "x"]
     log = []
