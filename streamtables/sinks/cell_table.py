@@ -60,7 +60,7 @@ class CellTable:
         self.spark.sql(
             f"CREATE TABLE {self._ident} (row_key STRING, qualifier STRING, value STRING, "
             f"seq BIGINT, family STRING) USING parquet PARTITIONED BY (family) "
-            f"LOCATION '{path}' TBLPROPERTIES ({pairs})")
+            f"LOCATION '{self._sql_text(path)}' TBLPROPERTIES ({pairs})")
         self.spark.sql(f"ALTER TABLE {self._ident} RECOVER PARTITIONS")
 
     def drop(self) -> bool:
