@@ -83,6 +83,18 @@ def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> N
             raise query.exception()
 
 
+def start_console(stream: DataFrame, checkpoint: str, output_mode: str = "update",
+                  rows: int = 20, trigger: dict | None = None) -> StreamingQuery:
+    """Print a stream with Spark's console sink: the first ``rows`` rows of each batch.
+
+    The checkpoint is named explicitly so no temporary folder is created on the
+    machine that runs the query.
+    """
+    return (stream.writeStream.format("console").outputMode(output_mode)
+            .option("numRows", str(rows)).option("truncate", "false")
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or BOUNDED)).start())
+
+
 def echo(batch: DataFrame, batch_id: int, rows: int) -> None:
     """Print the first rows of a batch, as a console sink does."""
     print(f"-------------------------------------------\nBatch: {batch_id}\n"

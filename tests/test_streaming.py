@@ -203,3 +203,14 @@ def test_cell_stream_survives_a_crash_between_writing_and_recording(spark, tmp_p
     apply_mutation_stream(spark, table, stream(), str(tmp_path / "w"))
     assert sorted(tuple(r) for r in table.read().collect()) == [("2", "basic", "age", "9", 12)]
     assert table.version() == "b1" and crashed == ["b1"]
+
+
+def test_console_sink_runs_each_batch(spark, tmp_path):
+    from streamtables.streaming.runner import start_console
+    _write_batches(spark, tmp_path / "in", BATCHES[:1])
+    lines = stored_lines(spark, str(tmp_path / "in"))
+    query = start_console(token_counts(lines), str(tmp_path / "ck"), "complete")
+    query.awaitTermination()
+    progress = [p for p in query.recentProgress if p["numInputRows"]]
+    assert "Console" in progress[0]["sink"]["description"]
+    assert progress[0]["numInputRows"] == 1
