@@ -169,6 +169,18 @@ def counter_sums_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
     return target.read(spark)
 
 
+def running_keyed_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Running sum of count per (id, name) over the topic as a stream, decoded straight to columns.
+
+    Every message adds, replays included; messages that are not counter
+    records form the (null, null) group. Each batch emits the changed sums
+    (update mode); the final sums are returned.
+    """
+    work = run_folder(spark, "running_keyed_sum")
+    sums = counter_sums(counter_topic(root).stream(spark, "earliest"), registry(spark, root))
+    return aggregate_to_table(spark, sums, work, ["id", "name"], "update").read(spark)
+
+
 def handle_and_commit(spark: SparkSession, source: TopicSource, reg: Registry, work: str,
                       handler: Callable[[Iterable[Row]], None] | None = None,
                       every: str = "10 seconds",

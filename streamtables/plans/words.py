@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from streamtables.functions.text import as_text, split_tokens
 from streamtables.operators.counts import batch_window_token_counts, token_counts
@@ -13,8 +14,8 @@ from streamtables.sinks.quarantine import quarantine_writer
 from streamtables.sinks.topic import TopicSink
 from streamtables.sources.tables import read_table, stream_table
 from streamtables.sources.topic import TopicSource
-from streamtables.streaming.aggregates import aggregate_to_table
-from streamtables.streaming.runner import echo, run_all, run_until_any_stops, start
+from streamtables.streaming.aggregates import aggregate_to_table, per_batch
+from streamtables.streaming.runner import echo, run_all, run_available, run_until_any_stops, start
 
 
 def count_line_tokens(spark: SparkSession, lines: DataFrame, work: str,
@@ -92,6 +93,27 @@ def direct_batch_word_count(spark: SparkSession, root: str) -> DataFrame:
                                      "timestamp", "10 seconds", ",")
 
 
+def per_batch_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Comma-separated token counts of the ``csv-words`` topic within each micro-batch.
+
+    The count runs inside ``foreachBatch`` on the rows of one batch only, so no
+    state carries over; each result row is tagged with its batch id. Returns
+    (batch_id, word, count) for every batch.
+    """
+    work = run_folder(spark, "per_batch_word_count")
+    source = TopicSource("csv-words", path=root, file_glob="envelopes.parquet")
+    schema = StructType([StructField("word", StringType()), StructField("count", LongType()),
+                         StructField("batch_id", LongType())])
+    sink = BatchLogTable(f"{work}/counts", schema, ["batch_id", "word"]).create(spark)
+
+    def count_batch(batch: DataFrame) -> DataFrame:
+        return token_counts(batch, "value", ",", "word")
+
+    run_available(topic_lines(source, spark), f"{work}/checkpoint",
+                  per_batch(count_batch, sink), "append")
+    return sink.read(spark).select("batch_id", "word", "count")
+
+
 def socket_word_count_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
     """Running token totals of socket lines upserted into the SQL target, replacing on match.
 

@@ -286,3 +286,16 @@ def test_key_value_and_search_outputs_match_plain_python(spark, odd):
     table = count((x.searchname, x.userid, x.retorder, x.partition, x.offset)
                   for x in search.search_log_to_table(spark, odd).collect())
     assert table == count((*p[:3], r["partition"], r["offset"]) for r, p in lines if len(p) >= 3)
+
+
+def test_keyed_sum_and_per_batch_counts(spark, odd):
+    sql_sums = {(r.id, r.name): r.sum_count
+                for r in counters.counter_stream_sql_sum(spark, odd).collect()}
+    keyed = {(r.id, r.name): r.sum_count for r in counters.running_keyed_sum(spark, odd).collect()}
+    assert keyed == sql_sums
+    per_batch = words.per_batch_word_count(spark, odd).collect()
+    totals = count(t for _, text in topic_texts(odd, "csv-words") for t in jvm_split(text, ","))
+    summed = {}
+    for r in per_batch:
+        summed[r.word] = summed.get(r.word, 0) + r["count"]
+    assert summed == totals and {r.batch_id for r in per_batch} == {0}
