@@ -86,36 +86,42 @@ def decode_framed(value: Column, registry: Registry, shape: DataType,
     """
     compiled = _Compiled(registry.schemas, shape)
     out_type = decoded_type(shape)
-    pa_type = arrow_type(out_type)
+
+    value_type = arrow_type(shape)
+    outer = [pa.field("schema_id", pa.int32()), pa.field("status", pa.string()),
+             pa.field("json", pa.string()), pa.field("value", value_type)]
 
     def run(values: pa.Array) -> pa.Array:
-        rows = []
+        # Built column by column: one list per field, assembled by Arrow at the end.
+        sids, statuses, texts, shaped = [], [], [], []
         for buf in values.to_pylist():
+            sid = status = text = out = None
             if buf is None:
-                rows.append({"schema_id": None, "status": NULL, "json": None, "value": None})
-                continue
-            if len(buf) < 5 or buf[0] != 0:
-                rows.append({"schema_id": None, "status": NOT_FRAMED, "json": None,
-                             "value": None})
-                continue
-            sid = int.from_bytes(buf[1:5], "big", signed=True)
-            read = compiled.reader(sid)
-            if read is None:
-                status = UNSUPPORTED if sid in compiled.unsupported else UNKNOWN_ID
-                rows.append({"schema_id": sid, "status": status, "json": None, "value": None})
-                continue
-            try:
-                decoded = read_value(read, buf, 5)
-            except AvroError:
-                rows.append({"schema_id": sid, "status": MALFORMED, "json": None, "value": None})
-                continue
-            is_record = isinstance(decoded, dict)
-            text = None
-            if with_json:
-                text = decoded if isinstance(decoded, str) else _as_json(decoded)
-            rows.append({"schema_id": sid, "status": RECORD if is_record else BARE,
-                         "json": text, "value": compiled.shaper(sid)(decoded)})
-        return pa.array(rows, type=pa_type)
+                status = NULL
+            elif len(buf) < 5 or buf[0] != 0:
+                status = NOT_FRAMED
+            else:
+                sid = int.from_bytes(buf[1:5], "big", signed=True)
+                read = compiled.reader(sid)
+                if read is None:
+                    status = UNSUPPORTED if sid in compiled.unsupported else UNKNOWN_ID
+                else:
+                    try:
+                        decoded = read_value(read, buf, 5)
+                    except AvroError:
+                        status = MALFORMED
+                    else:
+                        status = RECORD if isinstance(decoded, dict) else BARE
+                        if with_json:
+                            text = decoded if isinstance(decoded, str) else _as_json(decoded)
+                        out = compiled.shaper(sid)(decoded)
+            sids.append(sid)
+            statuses.append(status)
+            texts.append(text)
+            shaped.append(out)
+        return pa.StructArray.from_arrays(
+            [pa.array(sids, pa.int32()), pa.array(statuses, pa.string()),
+             pa.array(texts, pa.string()), pa.array(shaped, type=value_type)], fields=outer)
 
     return F.arrow_udf(run, out_type)(value)
 
