@@ -217,7 +217,8 @@ def encoder(schema: Any) -> Callable[[Column], Column]:
             item = build(s["items"])
             return lambda c: F.when(F.size(c) == F.lit(0), F.lit(bytearray(b"\x00"))).otherwise(
                 F.concat(varint(F.size(c), 5),
-                         F.aggregate(F.transform(c, item), _empty(), lambda acc, x: F.concat(acc, x)),
+                         F.aggregate(F.transform(c, item), _empty(),
+                                     lambda acc, x: F.concat(acc, x)),
                          F.lit(bytearray(b"\x00"))))
         raise ValueError(f"the encoder does not support Avro type {kind!r}")
 

@@ -41,7 +41,8 @@ def explode_tokens(col: Column | str, sep: str = " ") -> Column:
     return F.explode(split_tokens(col, sep))
 
 
-def delimited_fields(col: Column | str, sep: str, names: Sequence[str]) -> tuple[list[Column], Column]:
+def delimited_fields(col: Column | str, sep: str,
+                     names: Sequence[str]) -> tuple[list[Column], Column]:
     """Name the first ``len(names)`` fields of a delimited line by position.
 
     Returns the field columns and a boolean column that is true when the line

@@ -67,7 +67,8 @@ def cells_scan_column(spark: SparkSession, root: str) -> DataFrame:
     return C.scan_rows(read_table(spark, root, "cell_snapshot"), [("grades", "col1")])
 
 
-def cells_range_scan(spark: SparkSession, root: str, start: str = "1", stop: str = "2") -> DataFrame:
+def cells_range_scan(spark: SparkSession, root: str, start: str = "1",
+                     stop: str = "2") -> DataFrame:
     """Rows with key in [start, stop) in byte order, with the five scan columns."""
     return C.scan_rows(C.key_range(read_table(spark, root, "cell_snapshot"), start, stop))
 

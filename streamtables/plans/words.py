@@ -194,7 +194,8 @@ WITH tokens AS (
                      ELSE string_split(rtrim(value, ' '), ' ') END) AS value
   FROM socket_lines)
 """
-RUNNING_WORD_COUNT_SQL = _SOCKET_TOKENS + 'SELECT value, count(*) AS "count" FROM tokens GROUP BY value'
+RUNNING_WORD_COUNT_SQL = (_SOCKET_TOKENS
+                          + 'SELECT value, count(*) AS "count" FROM tokens GROUP BY value')
 
 # The SQL target after upserting the socket token totals into word_totals.
 SOCKET_WORD_COUNT_TO_JDBC_SQL = _SOCKET_TOKENS + """,
