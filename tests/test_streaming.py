@@ -214,3 +214,32 @@ def test_console_sink_runs_each_batch(spark, tmp_path):
     progress = [p for p in query.recentProgress if p["numInputRows"]]
     assert "Console" in progress[0]["sink"]["description"]
     assert progress[0]["numInputRows"] == 1
+
+
+def test_topic_started_at_latest_skips_messages_already_there(spark, tmp_path):
+    from streamtables.sources.topic import ENVELOPE_SCHEMA, TopicSource, latest_offsets
+
+    def messages(rows):
+        # Made-up envelopes: (partition, offset, text).
+        return spark.createDataFrame(
+            [(None, t.encode(), "t", p, o, datetime.datetime(2026, 3, 2), 1) for p, o, t in rows],
+            ENVELOPE_SCHEMA)
+
+    topic = tmp_path / "topic"
+    messages([(0, 0, "old"), (0, 1, "old"), (1, 0, "old")]).write.parquet(str(topic / "a"))
+    source = TopicSource("t", path=str(topic))
+    starts = latest_offsets(spark, source)
+    starts.write.parquet(str(tmp_path / "starts"))
+    seen = []
+
+    def handle(batch, batch_id):
+        seen.extend((r.partition, r.offset) for r in batch.collect())
+
+    def run():
+        stream = source.stream(spark, "latest", spark.read.parquet(str(tmp_path / "starts")))
+        run_available(stream, str(tmp_path / "ck"), handle, "append")
+
+    run()
+    messages([(0, 2, "new"), (1, 1, "new"), (2, 0, "new")]).write.parquet(str(topic / "b"))
+    run()
+    assert sorted(seen) == [(0, 2), (1, 1), (2, 0)]
