@@ -92,3 +92,24 @@ def test_round_trip_of_an_inferred_nested_schema(spark):
     got = parsed.select("doc_id", "row", decoded.alias("back")).collect()
     assert all(r.row == r.back for r in got)
     assert got[0].back.x == 1.5 and got[1].back.mixed == "text" and got[0].back.mixed == "1"
+
+
+def test_avro_files_go_to_new_time_named_folders(spark, tmp_path):
+    import re
+    import time
+
+    import pytest
+
+    from streamtables.sources.avro_files import read_avro, timed_folder, write_avro
+    name = timed_folder("episodes_", 1_700_000_000.123)
+    assert re.fullmatch(r"episodes_\d{17}", name)
+    assert name[len("episodes_"):][:14] == time.strftime("%Y%m%d%H%M%S",
+                                                         time.localtime(1_700_000_000))
+    assert name.endswith("123")
+    df = spark.createDataFrame([(1, "a", None, 6)], "episode_id long, title string, "
+                                                    "air_date string, doctor int")
+    out = str(tmp_path / "out")
+    write_avro(df, out)
+    assert read_avro(spark, out).collect() == df.collect()
+    with pytest.raises(Exception):
+        write_avro(df, out)
