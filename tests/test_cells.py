@@ -145,3 +145,17 @@ def test_filters_joined_by_or(spark):
     either = C.any_of([F.col("family") == "grades", F.col("value") == ""])
     got = sorted((r.row_key, r.qualifier) for r in C.get_rows(cells.where(either), keys).collect())
     assert got == [("1", "name"), ("2", "col1")]
+
+
+def test_stored_table_prunes_families_and_pushes_key_ranges(spark, tmp_path):
+    from pyspark.sql import functions as F
+    cells = spark.createDataFrame([("1", "basic", "name", "a", 1), ("10", "extend", "job", "x", 2),
+                                   ("2", "basic", "age", "5", 3)], C.CELL_SCHEMA)
+    table = CellTable(spark, "cells_pruning_test", str(tmp_path / "t"))
+    table.create(["basic", "extend"], cells)
+    query = table.read().where((F.col("family") == "basic") & (F.col("row_key") >= "1")
+                               & (F.col("row_key") < "2"))
+    plan = query._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(family" in plan and "family=basic" in plan
+    assert "GreaterThanOrEqual(row_key,1)" in plan and "LessThan(row_key,2)" in plan
+    assert [r.row_key for r in query.collect()] == ["1"]
