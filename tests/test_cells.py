@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -156,7 +157,6 @@ def test_stored_table_prunes_families_and_pushes_key_ranges(spark, tmp_path):
     query = table.read().where((F.col("family") == "basic") & (F.col("row_key") >= "1")
                                & (F.col("row_key") < "2"))
     plan = query._jdf.queryExecution().executedPlan().toString()
-    import re
     assert re.search(r"PartitionFilters: \[isnotnull\(family#\d+\), \(family#\d+ = basic\)\]", plan)
     assert "GreaterThanOrEqual(row_key,1)" in plan and "LessThan(row_key,2)" in plan
     assert [r.row_key for r in query.collect()] == ["1"]
