@@ -41,9 +41,10 @@ class TopicSource:
     file_glob: str | None = None
     servers: str | None = None
     options: dict[str, str] = field(default_factory=dict)
-    # Largest number of dump files one micro-batch takes, so a large backlog is
-    # worked off in bounded batches (Kafka sources use maxOffsetsPerTrigger).
+    # Largest number of dump files, or Kafka offsets, one micro-batch takes, so
+    # a large backlog is worked off in bounded batches; ``options`` may override.
     files_per_batch: int = 1000
+    offsets_per_batch: int = 10_000_000
 
     @property
     def is_kafka(self) -> bool:
@@ -80,7 +81,8 @@ class TopicSource:
             reader = (spark.readStream.format("kafka")
                       .option("kafka.bootstrap.servers", self.servers)
                       .option("subscribe", self.topic)
-                      .option("startingOffsets", starting))
+                      .option("startingOffsets", starting)
+                      .option("maxOffsetsPerTrigger", str(self.offsets_per_batch)))
             for k, v in self.options.items():
                 reader = reader.option(k, v)
             return reader.load().select(*ENVELOPE_COLUMNS)
