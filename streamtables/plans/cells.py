@@ -57,6 +57,14 @@ def cells_get_filtered(spark: SparkSession, root: str) -> DataFrame:
     return C.get_rows(snapshot.where(C.all_of(cell_filters)), C.lookup_keys(mutations))
 
 
+def cells_get_filtered_any(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of rows the change log names that pass any one filter: family ``extend`` or
+    qualifier ``name`` (a filter list where one passing filter is enough)."""
+    snapshot, mutations = _inputs(spark, root)
+    cell_filters = [F.col("family") == "extend", F.col("qualifier") == "name"]
+    return C.get_rows(snapshot.where(C.any_of(cell_filters)), C.lookup_keys(mutations))
+
+
 def cells_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every row in row-key byte order with basic:name/age/sex and extend:salary/job."""
     return C.scan_rows(read_table(spark, root, "cell_snapshot"))
@@ -250,6 +258,13 @@ WHERE row_key IN (SELECT row_key FROM cell_mutations WHERE row_key IS NOT NULL)
 # The same, through the filters family = 'basic' and value <> ''.
 CELLS_GET_FILTERED_SQL = CELLS_GET_SQL + " AND family = 'basic' AND value <> ''"
 
+# The same, through the filters family = 'extend' or qualifier = 'name'.
+CELLS_GET_FILTERED_ANY_SQL = """
+SELECT row_key, family, qualifier, value, seq FROM cell_snapshot
+WHERE row_key IN (SELECT row_key FROM cell_mutations WHERE row_key IS NOT NULL)
+  AND (family = 'extend' OR qualifier = 'name')
+"""
+
 # Every row pivoted to the five scan columns.
 CELLS_SCAN_SQL = _SNAPSHOT_PIVOT.format(cells="cell_snapshot")
 
