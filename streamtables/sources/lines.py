@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 LINE_SCHEMA = StructType([
@@ -29,3 +30,14 @@ def stored_lines(spark: SparkSession, path: str, file_glob: str | None = None,
         reader = reader.option("pathGlobFilter", file_glob)
     reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def text_lines(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Lines of plain text files under ``path`` as a stream of (value, timestamp).
+
+    Each file line is one line of input, as if typed into a socket; the
+    timestamp is when the batch that read it ran.
+    """
+    lines = (spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger))
+             .text(path))
+    return lines.select("value", F.current_timestamp().alias("timestamp"))

@@ -243,3 +243,18 @@ def test_topic_started_at_latest_skips_messages_already_there(spark, tmp_path):
     messages([(0, 2, "new"), (1, 1, "new"), (2, 0, "new")]).write.parquet(str(topic / "b"))
     run()
     assert sorted(seen) == [(0, 2), (1, 1), (2, 0)]
+
+
+def test_text_files_stream_as_lines(spark, tmp_path):
+    from streamtables.sources.lines import text_lines
+    folder = tmp_path / "text"
+    folder.mkdir()
+    (folder / "part-0.txt").write_text("red blue red\n\n  \nblue\n")
+    got = {}
+
+    def handle(batch, batch_id):
+        got.update({r.value: r["count"] for r in batch.collect()})
+
+    run_available(token_counts(text_lines(spark, str(folder))), str(tmp_path / "ck"), handle,
+                  "update")
+    assert got == {"red": 2, "blue": 2, "": 1}
