@@ -67,6 +67,7 @@ def key_range(cells: DataFrame, start: str = "", stop: str = "") -> DataFrame:
 
 
 def column_name(family: str, qualifier: str) -> str:
+    """The output column a (family, qualifier) cell is pivoted into: ``family_qualifier``."""
     return f"{family}_{qualifier}"
 
 

@@ -66,6 +66,7 @@ class _Compiled:
 
 
 def decoded_type(shape: DataType) -> StructType:
+    """The struct :func:`decode_framed` returns for values shaped to ``shape``."""
     return StructType([StructField("schema_id", IntegerType()),
                        StructField("status", StringType()),
                        StructField("json", StringType()),

@@ -25,6 +25,8 @@ from streamtables.operators.cells import CELL_COLUMNS, CELL_SCHEMA, apply_mutati
 
 
 class CellTable:
+    """A cell table named ``name`` in the catalog, with its versions stored under ``root``."""
+
     def __init__(self, spark: SparkSession, name: str, root: str):
         self.spark = spark
         self.name = name
@@ -35,6 +37,7 @@ class CellTable:
         return "`" + self.name.replace("`", "``") + "`"
 
     def exists(self) -> bool:
+        """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)
 
     def create(self, families: Sequence[str], cells: DataFrame | None = None) -> bool:
@@ -88,6 +91,7 @@ class CellTable:
         return self._properties().get("version", "v0")
 
     def families_frame(self, families: Sequence[str] | None = None) -> DataFrame:
+        """A family list as a one-column DataFrame (the table's own by default)."""
         names = self.families() if families is None else families
         return self.spark.createDataFrame([(f,) for f in names], "family STRING")
 

@@ -17,6 +17,8 @@ BATCH_COLUMN = "_batch"
 
 @dataclass(frozen=True)
 class TopicSink:
+    """A topic to publish to: Kafka when ``servers`` is set, else a folder of batches."""
+
     topic: str
     path: str | None = None
     servers: str | None = None

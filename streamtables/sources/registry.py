@@ -26,6 +26,7 @@ class Registry:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Registry:
+        """Read the registry table once; more than ``MAX_SCHEMAS`` rows is refused."""
         rows = (table.select("schema_id", "subject", "version", "schema")
                 .limit(MAX_SCHEMAS + 1).collect())
         if len(rows) > MAX_SCHEMAS:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` is stored under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

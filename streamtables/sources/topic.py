@@ -48,6 +48,7 @@ class TopicSource:
 
     @property
     def is_kafka(self) -> bool:
+        """Whether the topic is read from Kafka brokers rather than from files."""
         return self.servers is not None
 
     def read(self, spark: SparkSession) -> DataFrame:
