@@ -81,13 +81,12 @@ def decode_framed(value: Column, registry: Registry, shape: DataType,
     ``null message``, ``not framed``, ``unknown schema id``, ``unsupported
     schema`` (a registered type this decoder does not read, found when the job
     is planned) or ``malformed body`` (cut off or otherwise not fitting its
-    schema). ``value`` is the message
-    shaped to ``shape`` (null unless it fits). With ``with_json``, ``json`` is a
-    record as a JSON object in the writer's field order, or a bare string as is.
+    schema). ``value`` is the message shaped to ``shape`` (null unless it
+    fits). With ``with_json``, ``json`` is a record as a JSON object in the
+    writer's field order, or a bare string as is.
     """
     compiled = _Compiled(registry.schemas, shape)
     out_type = decoded_type(shape)
-
     value_type = arrow_type(shape)
     outer = [pa.field("schema_id", pa.int32()), pa.field("status", pa.string()),
              pa.field("json", pa.string()), pa.field("value", value_type)]
