@@ -37,8 +37,8 @@ def _reduced_deletes(spark: SparkSession, mutations: DataFrame, work: str) -> Da
     return spark.read.parquet(f"{work}/deletes")
 
 
-def _stored(spark: SparkSession, name: str, cells: DataFrame) -> CellTable:
-    """A new catalog table in a fresh folder, loaded with ``cells``."""
+def stored_cell_table(spark: SparkSession, name: str, cells: DataFrame) -> CellTable:
+    """A new catalog table in a fresh folder, loaded with ``cells`` and their families."""
     table = CellTable(spark, unique_name(name), run_folder(spark, name))
     table.create(_family_list(cells), cells)
     return table
@@ -146,7 +146,7 @@ def cells_scan_after_mutations(spark: SparkSession, root: str) -> DataFrame:
 
 def cells_drop_family(spark: SparkSession, root: str, family: str = "tmp") -> DataFrame:
     """Remove one family from a stored copy of the cell table, cells and family list alike."""
-    table = _stored(spark, "cells_drop_family", read_table(spark, root, "cell_snapshot"))
+    table = stored_cell_table(spark, "cells_drop_family", read_table(spark, root, "cell_snapshot"))
     table.drop_family(family, "v1")
     return table.read()
 
@@ -206,7 +206,7 @@ def apply_mutation_stream(spark: SparkSession, table: CellTable, mutations: Data
 def cells_apply_mutations_stream(spark: SparkSession, root: str) -> DataFrame:
     """Apply the change log as a stream of batches; ends equal to a single replay."""
     work = run_folder(spark, "cells_apply_mutations_stream")
-    table = _stored(spark, "cells_stream", read_table(spark, root, "cell_snapshot"))
+    table = stored_cell_table(spark, "cells_stream", read_table(spark, root, "cell_snapshot"))
     mutations = stream_table(spark, root, "cell_mutations", max_files_per_trigger=1)
     apply_mutation_stream(spark, table, mutations, work)
     return table.read()
