@@ -11,6 +11,7 @@ callers can route them to a quarantine output or fail, as they choose.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -126,7 +127,7 @@ def decode_framed(value: Column, registry: Registry, shape: DataType,
     return F.arrow_udf(run, out_type)(value)
 
 
-def deserializer(registry: Registry, mode: str = "null"):
+def deserializer(registry: Registry, mode: str = "null") -> Callable[[Column], Column]:
     """A ``deserialize(binary) -> string`` function for SQL and DataFrames.
 
     A record becomes JSON text, a bare string passes through and a null message

@@ -14,7 +14,7 @@ and later reads start from that copy, so their cost stays bounded too.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +55,8 @@ class BatchLogTable:
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
             self._batch_path(batch_id))
 
-    def writer(self, spark: SparkSession, compact_every: int = 50):
+    def writer(self, spark: SparkSession, compact_every: int = 50,
+               ) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` writer: store each batch, and compact every ``compact_every``."""
         def write(rows: DataFrame, batch_id: int) -> None:
             self.write_batch(rows, batch_id)

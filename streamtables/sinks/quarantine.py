@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 
-def quarantine_writer(work: str, on_short: str = "quarantine"):
+def quarantine_writer(work: str, on_short: str = "quarantine",
+                      ) -> Callable[[DataFrame, int], None]:
     """A batch writer for rejected lines: store them, or stop the query on the first one."""
     if on_short not in ("quarantine", "fail"):
         raise ValueError("on_short is 'quarantine' or 'fail'")
