@@ -258,3 +258,17 @@ def test_text_files_stream_as_lines(spark, tmp_path):
     run_available(token_counts(text_lines(spark, str(folder))), str(tmp_path / "ck"), handle,
                   "update")
     assert got == {"red": 2, "blue": 2, "": 1}
+
+
+def test_jdbc_upsert_rejects_bad_keys_before_connecting(spark):
+    import pytest
+    from streamtables.sinks.jdbc import JdbcUpsert
+    # A made-up URL: the batch must be refused before any connection is tried.
+    sink = JdbcUpsert("jdbc:unused:nowhere", "totals", ["value"], {"user": "nobody"})
+    assert sink.staging.startswith("totals_staging_")
+    repeated = spark.createDataFrame([("a", 1), ("a", 2)], "value string, count long")
+    with pytest.raises(ValueError, match="null or repeated keys"):
+        sink(repeated, 0)
+    nulls = spark.createDataFrame([(None, 1)], "value string, count long")
+    with pytest.raises(ValueError, match="null or repeated keys"):
+        sink(nulls, 1)
