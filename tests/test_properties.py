@@ -58,3 +58,13 @@ def test_replaying_an_upsert_changes_nothing(spark, tmp_path_factory, base, batc
     target.write_batch(rows, 0)
     twice = {r.value: r["count"] for r in target.read(spark).collect()}
     assert once == twice == {**base, **batch}
+
+
+@settings(max_examples=25, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(LINE, min_size=1, max_size=20), sep=st.sampled_from([" ", ","]))
+def test_split_matches_the_jvm_rule(spark, lines, sep):
+    from streamtables.functions.text import split_tokens
+    df = spark.createDataFrame([(x,) for x in lines], "v string")
+    got = [r[0] for r in df.select(split_tokens("v", sep)).collect()]
+    assert got == [jvm_split(x, sep) for x in lines]
