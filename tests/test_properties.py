@@ -68,3 +68,27 @@ def test_split_matches_the_jvm_rule(spark, lines, sep):
     df = spark.createDataFrame([(x,) for x in lines], "v string")
     got = [r[0] for r in df.select(split_tokens("v", sep)).collect()]
     assert got == [jvm_split(x, sep) for x in lines]
+
+
+RECORD_SCHEMA = {"type": "record", "name": "r", "fields": [
+    {"name": "s", "type": ["null", "string"]}, {"name": "i", "type": "int"},
+    {"name": "l", "type": ["long", "null"]}, {"name": "b", "type": "boolean"},
+    {"name": "a", "type": {"type": "array", "items": ["null", "string"]}}]}
+
+
+@settings(max_examples=20, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(
+    st.one_of(st.none(), st.text(max_size=12)),
+    st.integers(-2**31, 2**31 - 1),
+    st.one_of(st.none(), st.integers(-2**63, 2**63 - 1)),
+    st.booleans(),
+    st.lists(st.one_of(st.none(), st.text(max_size=5)), max_size=4)), min_size=1, max_size=8))
+def test_avro_round_trip_of_generated_records(spark, rows):
+    from pyspark.sql import functions as F
+
+    from streamtables.functions import avro
+    df = spark.createDataFrame(rows, "s string, i int, l long, b boolean, a array<string>")
+    encoded = avro.encode(F.struct(*df.columns), RECORD_SCHEMA)
+    back = df.select(avro.decode(encoded, RECORD_SCHEMA).alias("r")).collect()
+    assert [tuple(r.r) for r in back] == [tuple(r) for r in df.collect()]
