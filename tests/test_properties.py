@@ -92,3 +92,37 @@ def test_avro_round_trip_of_generated_records(spark, rows):
     encoded = avro.encode(F.struct(*df.columns), RECORD_SCHEMA)
     back = df.select(avro.decode(encoded, RECORD_SCHEMA).alias("r")).collect()
     assert [tuple(r.r) for r in back] == [tuple(r) for r in df.collect()]
+
+
+OPS = st.sampled_from(["put", "put", "put", "delete_cell", "delete_row", "drop_family"])
+ROWS_ = st.sampled_from(["1", "10", "2", "1 "])
+FAMILIES = st.sampled_from(["basic", "extend", "Basic"])
+QUALIFIERS = st.sampled_from(["name", "age"])
+
+
+@settings(max_examples=6, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(changes=st.lists(st.tuples(OPS, ROWS_, FAMILIES, QUALIFIERS,
+                                  st.one_of(st.none(), st.sampled_from(["v", "", "w"]))),
+                        min_size=1, max_size=25))
+def test_bulk_replay_equals_a_sequential_replay(spark, changes):
+    from plain_python import replay
+    from streamtables.operators import cells as C
+    snapshot = [("1", "basic", "name", "a", 1), ("2", "extend", "age", "b", 2)]
+    log = []
+    for i, (op, row, family, qualifier, value) in enumerate(changes):
+        seq = 100 + i
+        if op == "put":
+            log.append((seq, op, row, family, qualifier, value))
+        elif op == "delete_cell":
+            log.append((seq, op, row, family, qualifier, None))
+        elif op == "delete_row":
+            log.append((seq, op, row, None, None, None))
+        else:
+            log.append((seq, op, None, family, None, None))
+    cells = spark.createDataFrame(snapshot, C.CELL_SCHEMA)
+    mutations = spark.createDataFrame(
+        log, "seq long, op string, row_key string, family string, qualifier string, value string")
+    got, _ = C.apply_mutations(cells, mutations)
+    expected, _ = replay(snapshot, log, {"basic", "extend"})
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == expected
