@@ -160,3 +160,15 @@ def test_stored_table_prunes_families_and_pushes_key_ranges(spark, tmp_path):
     assert re.search(r"PartitionFilters: \[isnotnull\(family#\d+\), \(family#\d+ = basic\)\]", plan)
     assert "GreaterThanOrEqual(row_key,1)" in plan and "LessThan(row_key,2)" in plan
     assert [r.row_key for r in query.collect()] == ["1"]
+
+
+def test_empty_range_bounds_are_open(spark):
+    cells = spark.createDataFrame([("0", "basic", "name", "a", 1), ("1", "basic", "name", "b", 2),
+                                   ("10", "basic", "name", "c", 3), ("2", "basic", "name", "d", 4)],
+                                  C.CELL_SCHEMA)
+
+    def keys(start, stop):
+        return [r.row_key for r in C.scan_rows(C.key_range(cells, start, stop)).collect()]
+    assert keys("", "1") == ["0"]
+    assert keys("10", "") == ["10", "2"]
+    assert keys("", "") == ["0", "1", "10", "2"]

@@ -1,6 +1,7 @@
 import json
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from streamtables.functions import avro
 from streamtables.operators.nested import field_paths, schema_from_json, unnamed_array
@@ -113,3 +114,13 @@ def test_avro_files_go_to_new_time_named_folders(spark, tmp_path):
     assert read_avro(spark, out).collect() == df.collect()
     with pytest.raises(Exception):
         write_avro(df, out)
+
+
+def test_field_paths_reach_structs_inside_nested_arrays():
+    from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+    inner = StructType([StructField("z", LongType()), StructField("a", StringType())])
+    schema = StructType([StructField("grid", ArrayType(ArrayType(inner))),
+                         StructField("n", LongType())])
+    assert field_paths(schema) == [
+        ("grid", "ARRAY<ARRAY<STRUCT<z: BIGINT, a: STRING>>>"), ("grid.z", "BIGINT"),
+        ("grid.a", "STRING"), ("n", "BIGINT")]
