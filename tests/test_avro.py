@@ -1,3 +1,5 @@
+"""Avro bytes: golden vectors, the Java writer, round trips and damaged input."""
+
 import json
 
 import pytest

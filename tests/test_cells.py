@@ -1,3 +1,5 @@
+"""Wide-column cells: replays against a sequential replay, scans, stored tables, streams."""
+
 import random
 import re
 

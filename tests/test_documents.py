@@ -1,3 +1,5 @@
+"""JSON documents: stored, empty-key and inferred schemas, Avro round trips and files."""
+
 import json
 
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""Framed messages: every decode outcome, SQL deserialize, registry handling."""
+
 import json
 
 import pytest

@@ -1,3 +1,5 @@
+"""Session helpers: run folders under the checkpoint root."""
+
 from streamtables.session import checkpoint_root, run_folder, unique_name
 
 

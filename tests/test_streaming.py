@@ -1,3 +1,5 @@
+"""Streaming: output modes, restarts, keyed targets, topics, sinks and failure recovery."""
+
 import datetime
 
 import pytest

@@ -1,3 +1,5 @@
+"""Text expressions: JVM-style splitting, delimited fields, message rendering, UTF-8 repair."""
+
 import datetime
 
 import pytest
