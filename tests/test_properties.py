@@ -126,3 +126,22 @@ def test_bulk_replay_equals_a_sequential_replay(spark, changes):
     got, _ = C.apply_mutations(cells, mutations)
     expected, _ = replay(snapshot, log, {"basic", "extend"})
     assert sorted((tuple(r) for r in got.collect()), key=repr) == expected
+
+
+@settings(max_examples=10, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(events=st.lists(st.tuples(st.integers(-10**7, 10**7), st.sampled_from(["a,b", "b", ","])),
+                       min_size=1, max_size=15))
+def test_ten_second_slices_match_plain_python(spark, events):
+    from streamtables.operators.counts import batch_window_token_counts
+    rows = [(datetime.datetime(2026, 3, 2) + datetime.timedelta(milliseconds=ms), text)
+            for ms, text in events]
+    df = spark.createDataFrame(rows, "timestamp timestamp, value string")
+    got = {(r.batch_start, r.word): r["count"]
+           for r in batch_window_token_counts(df, "value", "timestamp", "10 seconds", ",")
+           .collect()}
+    epoch = datetime.datetime(1970, 1, 1)
+    expected = count(
+        (epoch + datetime.timedelta(seconds=int((ts - epoch).total_seconds() // 10 * 10)), t)
+        for ts, text in rows for t in jvm_split(text, ","))
+    assert got == expected
