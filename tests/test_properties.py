@@ -145,3 +145,25 @@ def test_ten_second_slices_match_plain_python(spark, events):
         (epoch + datetime.timedelta(seconds=int((ts - epoch).total_seconds() // 10 * 10)), t)
         for ts, text in rows for t in jvm_split(text, ","))
     assert got == expected
+
+
+@settings(max_examples=10, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(numbers=st.lists(st.integers(-2**63, 2**63 - 1), min_size=1, max_size=30))
+def test_varints_match_the_zigzag_rule(spark, numbers):
+    from pyspark.sql import functions as F
+
+    from streamtables.functions import avro
+
+    def zigzag_varint(n):
+        z = ((n << 1) ^ (n >> 63)) & ((1 << 64) - 1)
+        out = bytearray()
+        while True:
+            low, z = z & 0x7F, z >> 7
+            out.append(low | (0x80 if z else 0))
+            if not z:
+                return bytes(out)
+
+    df = spark.createDataFrame([(n,) for n in numbers], "n long")
+    got = [bytes(r[0]) for r in df.select(avro.varint(F.col("n"))).collect()]
+    assert got == [zigzag_varint(n) for n in numbers]
