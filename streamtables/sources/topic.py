@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from streamtables.sources.avro_files import AVRO_FORMAT_CLASS
+
 ENVELOPE_SCHEMA = StructType([
     StructField("key", BinaryType(), True),
     StructField("value", BinaryType(), True),
@@ -31,8 +33,9 @@ ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 class TopicSource:
     """Where a topic's messages come from.
 
-    ``path`` names a folder of Parquet envelope files (optionally narrowed by
-    ``file_glob``); ``servers`` names Kafka brokers instead. ``options`` pass
+    ``path`` names a folder of envelope files (Parquet by default, or ORC, JSON
+    or Avro through ``file_format``; optionally narrowed by ``file_glob``);
+    ``servers`` names Kafka brokers instead. ``options`` pass
     straight to the reader, e.g. ``kafka.group.id`` or ``maxOffsetsPerTrigger``.
     """
 
@@ -45,12 +48,22 @@ class TopicSource:
     # a large backlog is worked off in bounded batches; ``options`` may override.
     files_per_batch: int = 1000
     offsets_per_batch: int = 10_000_000
+    # File format of a dump: parquet, orc, json or avro.
+    file_format: str = "parquet"
 
     @property
     def is_kafka(self) -> bool:
         """Whether the topic is read from Kafka brokers rather than from files."""
         return self.servers is not None
 
+    def _format(self) -> str:
+        """The data source name for the dump's files."""
+        if self.file_format == "avro":
+            return AVRO_FORMAT_CLASS
+        if self.file_format not in ("parquet", "orc", "json"):
+            raise ValueError(f"unsupported dump format {self.file_format!r}")
+        return self.file_format
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages currently in the topic, as a batch DataFrame."""
         if self.is_kafka:
@@ -64,7 +77,8 @@ class TopicSource:
         reader = spark.read.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")
         if self.file_glob:
             reader = reader.option("pathGlobFilter", self.file_glob)
-        return reader.parquet(self.path).where(F.col("topic") == self.topic)
+        return (reader.format(self._format()).load(self.path)
+                .where(F.col("topic") == self.topic))
 
     def stream(self, spark: SparkSession, starting: str = "earliest",
                start_offsets: DataFrame | None = None,
@@ -94,7 +108,8 @@ class TopicSource:
                                str(max_files_per_trigger or self.files_per_batch))
         for k, v in self.options.items():
             reader = reader.option(k, v)
-        messages = reader.parquet(self.path).where(F.col("topic") == self.topic)
+        messages = (reader.format(self._format()).load(self.path)
+                    .where(F.col("topic") == self.topic))
         if starting == "latest":
             if start_offsets is None:
                 raise ValueError("a file-backed topic needs start_offsets to start at latest")

@@ -274,3 +274,23 @@ def test_jdbc_upsert_rejects_bad_keys_before_connecting(spark):
     nulls = spark.createDataFrame([(None, 1)], "value string, count long")
     with pytest.raises(ValueError, match="null or repeated keys"):
         sink(nulls, 1)
+
+
+@pytest.mark.parametrize("file_format", ["avro", "orc", "json"])
+def test_topics_dumped_in_other_formats(spark, tmp_path, file_format):
+    from streamtables.sources.avro_files import AVRO_FORMAT_CLASS
+    from streamtables.sources.topic import ENVELOPE_SCHEMA, TopicSource
+    # Made-up envelopes of two topics.
+    rows = [(b"k", b"v1", "t", 0, 0, datetime.datetime(2026, 3, 2), 0),
+            (None, b"v2", "t", 1, 5, datetime.datetime(2026, 3, 3), 1),
+            (None, None, "other", 0, 1, datetime.datetime(2026, 3, 4), 0)]
+    writer = spark.createDataFrame(rows, ENVELOPE_SCHEMA).write
+    writer.format(AVRO_FORMAT_CLASS if file_format == "avro" else file_format).save(
+        str(tmp_path / "dump"))
+    source = TopicSource("t", path=str(tmp_path / "dump"), file_format=file_format)
+    got = sorted((r.partition, r.offset, r.value) for r in source.read(spark).collect())
+    assert got == [(0, 0, b"v1"), (1, 5, b"v2")]
+    seen = []
+    run_available(source.stream(spark), str(tmp_path / "ck"),
+                  lambda batch, _: seen.extend(r.offset for r in batch.collect()), "append")
+    assert sorted(seen) == [0, 5]
