@@ -1,7 +1,7 @@
 """Find every stretch of a text that repeats an earlier one, across a whole corpus.
 
 A window is a fixed number of units (words or bytes) of one text. Consecutive
-windows that share a minimiser, the gram with the lowest hash in the window,
+windows with an equal minimiser, the gram with the lowest hash in the window,
 form a super-k-mer. Equal windows have equal minimisers, so:
 
 1. Minimisers, a small share of all grams, are shuffled by hash. Those that
@@ -30,9 +30,11 @@ from streamtables.llm.buffers import mix, pieces, ranges, slices
 
 #: Packed super-k-mers are compared in chunks of whole buckets of about so many bytes.
 CHUNK_BYTES = 8 << 20
-#: A minimiser found in more than one text in so many counts as very common. Their
-#: number is bounded by this times the mean number of minimisers of a text.
-COMMON_SHARE = 1000
+#: A minimiser found in more than one text in so many, and in COMMON_LEAST texts,
+#: counts as very common. Their number is bounded by this times the mean number of
+#: minimisers of a text.
+COMMON_SHARE = 20_000
+COMMON_LEAST = 5_000
 
 
 @dataclass(frozen=True)
@@ -41,14 +43,13 @@ class Units:
 
     split: bytes and bounds of texts to bytes, begin of each unit (and the end
         of the last), hash of each unit, first unit and end of each text.
-    compare: windows of a chunk of packed super-k-mers that have an earlier equal.
+    compare: for each window of a chunk of packed super-k-mers, the first that equals it.
     """
 
     window: int
     gram: int
     split: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
     compare: Callable[[Segments], np.ndarray]
-    gap: int = 0
 
 
 @dataclass(frozen=True)
@@ -56,14 +57,9 @@ class Segments:
     """Distinct packed super-k-mers of whole buckets, in order of bucket, text and place."""
 
     bucket: np.ndarray
-    lead: np.ndarray
     count: np.ndarray
     packed: pa.Array
 
-    def offsets(self) -> np.ndarray:
-        """Units from each window's begin to its minimiser, window by window."""
-        return np.repeat(self.lead, self.count) - ranges(np.zeros(len(self.count), np.int64), self.count)
-
 
 def rolling(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of each run of n units."""
@@ -88,9 +84,9 @@ def sliding_min(x: np.ndarray, n: int) -> np.ndarray:
 
 
 def super_kmers(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, units: Units, common: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Key, text, first window (counted from the text's begin), minimiser's distance from it, and number of windows."""
+    """Key, text, first window (counted from the text's begin), number of windows, and whether the minimiser comes again inside."""
     if len(hashes) < units.window:
-        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4)
+        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3, np.zeros(0, bool))
     grams = rolling(hashes, units.gram)
     order = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
     at = (sliding_min(order, units.window - units.gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -98,19 +94,22 @@ def super_kmers(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, units: U
     full = end - begin >= units.window
     whole[begin[full]] = 1
     whole[end[full] - units.window + 1] -= 1
-    at[np.cumsum(whole[:-1], dtype=np.int8) == 0] = -1
-    first = np.r_[0, np.flatnonzero(at[1:] != at[:-1]) + 1]
-    count = np.diff(np.r_[first, len(at)])
-    inside = at[first] >= 0
-    first, count = first[inside], count[inside]
+    inside = np.cumsum(whole[:-1], dtype=np.int8) > 0
+    first = np.r_[0, np.flatnonzero((at[1:] != at[:-1]) | (inside[1:] != inside[:-1])) + 1]
     key = grams[at[first]]
+    new = np.r_[True, (key[1:] != key[:-1]) | (inside[first[1:]] != inside[first[:-1]])]
+    again = np.diff(np.r_[np.flatnonzero(new), len(new)]) > 1
+    first, key = first[new], key[new]
+    count = np.diff(np.r_[first, len(at)])
+    key, count, again, first = (x[inside[first]] for x in (key, count, again, first))
     if len(common) and (hot := np.isin(key, common)).any():
         single = ranges(first[hot], count[hot])
         first = np.r_[first[~hot], single]
         key = np.r_[key[~hot], rolling(hashes, units.window)[single]]
         count = np.r_[count[~hot], np.ones(len(single), np.int64)]
+        again = np.r_[again[~hot], np.zeros(len(single), bool)]
     text = np.searchsorted(begin, first, side="right") - 1
-    return key, text, first - begin[text], at[first] - first, count
+    return key, text, first - begin[text], count, again
 
 
 def _columns(names: dict[str, pa.Array | np.ndarray]) -> pa.RecordBatch:
@@ -130,7 +129,7 @@ def _common(docs: DataFrame, units: Units) -> np.ndarray:
             key, n = np.unique(np.concatenate(keys), return_counts=True)
             yield _columns({"key": key[n > 3].view(np.int64), "n": n[n > 3]})
 
-    limit = max(1000, docs.count() // COMMON_SHARE)
+    limit = max(COMMON_LEAST, docs.count() // COMMON_SHARE)
     found = docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > limit)
     return np.sort(np.array([r.key for r in found.select("key").collect()], np.int64).view(np.uint64))
 
@@ -149,13 +148,13 @@ def repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
         for batch in batches:
             for part, data, bounds in pieces(batch):
                 _, _, hashes, begin, end = units.split(data, bounds)
-                key, text, at, _, _ = super_kmers(hashes, begin, end, units, common)
+                key, text, at, _, again = super_kmers(hashes, begin, end, units, common)
                 row = part.column("row").to_numpy(zero_copy_only=False)[text]
                 _, first, same, n = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
                 # One of those that repeat within this piece stands for all; the others are spread evenly.
                 extra = first[same] != np.arange(len(key))
                 slot = np.where(extra, mix(row.view(np.uint64) + at.astype(np.uint64)), key)
-                yield _columns({"slot": slot.view(np.int64), "row": row, "at": at.astype(np.int32), "sure": n[same] > 1})
+                yield _columns({"slot": slot.view(np.int64), "row": row, "at": at.astype(np.int32), "sure": again | (n[same] > 1)})
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -176,15 +175,15 @@ def repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
             batch = batch.filter(pc.is_valid(batch.column("found")))
             for part, data, bounds in pieces(batch):
                 body, starts, hashes, begin, end = units.split(data, bounds)
-                key, text, at, lead, count = super_kmers(hashes, begin, end, units, common)
+                key, text, at, count, again = super_kmers(hashes, begin, end, units, common)
                 wanted = part.column("found")
                 owner = np.repeat(np.arange(len(part)), pc.list_value_length(wanted).to_numpy())
                 hit = np.isin(text << 32 | at, owner << 32 | pc.list_flatten(wanted).to_numpy().astype(np.int64))
-                key, text, at, lead, count = (x[hit] for x in (key, text, at, lead, count))
+                key, text, at, count, again = (x[hit] for x in (key, text, at, count, again))
                 unit = begin[text] + at
                 packed = slices(body, starts[unit], starts[unit + count - 1 + width])
                 row = part.column("row").take(pa.array(text))
-                table = _columns({"bucket": key.view(np.int64), "id": part.column("id").take(pa.array(text)), "row": row, "at": at.astype(np.int32), "lead": lead.astype(np.int32), "count": count.astype(np.int32), "packed": packed})
+                table = _columns({"bucket": key.view(np.int64), "id": part.column("id").take(pa.array(text)), "row": row, "at": at.astype(np.int32), "count": count.astype(np.int32), "again": again, "packed": packed})
                 table = table.take(pc.sort_indices(table, sort_keys=[("id", "ascending"), ("row", "ascending"), ("at", "ascending")]))
                 later = _later(table)
                 spread = np.where(later, mix(table.column("row").to_numpy().view(np.uint64) + table.column("at").to_numpy().astype(np.uint64)).view(np.int64), table.column("bucket").to_numpy())
@@ -201,9 +200,10 @@ def repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
             table = table.filter(pa.array(~later))
             bucket = table.column("bucket").to_numpy()
             same = np.r_[False, bucket[1:] == bucket[:-1], False]
-            table = table.filter(pa.array((same[1:] | same[:-1])[: len(table)]))
+            again = table.column("again").to_numpy(zero_copy_only=False)
+            table = table.filter(pa.array(again | (same[1:] | same[:-1])[: len(table)]))
             if len(table):
-                segments = Segments(*(table.column(c).to_numpy().astype(np.int64) for c in ("bucket", "lead", "count")), table.column("packed"))
+                segments = Segments(*(table.column(c).to_numpy().astype(np.int64) for c in ("bucket", "count")), table.column("packed"))
                 first = units.compare(segments)  # for each window, the first one that equals it
                 row, at = table.column("row").to_numpy(), table.column("at").to_numpy().astype(np.int64)
                 owner, begin = np.repeat(row, segments.count), ranges(at, segments.count)
@@ -213,7 +213,7 @@ def repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
     found = (docs.select("row", "text").mapInArrow(minimisers, "slot long, row long, at int, sure boolean")
              .repartition("slot").sortWithinPartitions("slot").mapInArrow(repeated, "row long, at int")
              .groupBy("row").agg(F.collect_list("at").alias("found")))
-    packed = text.join(found, "row", "left").mapInArrow(pack, f"bucket long, id {id_type}, row long, at int, lead int, count int, packed binary")
+    packed = text.join(found, "row", "left").mapInArrow(pack, f"bucket long, id {id_type}, row long, at int, count int, again boolean, packed binary")
     spans = (packed.repartition("bucket").sortWithinPartitions("bucket", F.col("id").asc_nulls_last(), "row", "at")
              .mapInArrow(compare, "row long, begin int, end int"))
     return text.join(spans.groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "row", "left")

@@ -52,7 +52,7 @@ def remove_repeated_passages(documents: DataFrame, words_in_window: int = 20, id
     Null and empty texts give an empty text; documents without an id come last in
     order; rows that repeat both id and text count as one document.
     """
-    units = Units(words_in_window, max(1, words_in_window * 2 // 5), _split, _sorted_windows(words_in_window))
+    units = Units(words_in_window, max(1, words_in_window * 3 // 10), _split, _sorted_windows(words_in_window))
     docs = documents.select(F.xxhash64(F.col(id_column).cast("string"), text_column).alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,7 @@ def common_extension(prefix: np.ndarray, a: np.ndarray, b: np.ndarray, width: in
 def sort_suffixes(data: np.ndarray, suffixes: np.ndarray, group: np.ndarray, width: int) -> np.ndarray:
     """Order that sorts suffixes by their first width bytes within each group, equal ones as they came.
 
-    group must ascend. A merge sort over all groups at once: at each level, each
+    Suffixes of a group must stand together. A merge sort over all groups at once: at each level, each
     suffix finds its place in the neighbouring run by binary search, and each
     comparison is a search for the common extension.
     """
@@ -71,18 +71,19 @@ def sort_suffixes(data: np.ndarray, suffixes: np.ndarray, group: np.ndarray, wid
 
 
 def _sorted_suffixes(width: int):
-    """Compare windows as suffixes: sort those with the same minimiser at the same distance, then look at neighbours."""
+    """Compare windows as suffixes: sort those that agree in bucket, first and last bytes, then look at neighbours."""
 
     def compare(segments: Segments) -> np.ndarray:
         data, bounds = flat(segments.packed)
         suffixes = ranges(bounds[:-1], segments.count)
-        group = np.repeat(np.cumsum(np.r_[0, segments.bucket[1:] != segments.bucket[:-1]]), segments.count)
-        group = group * (1 << 20) + segments.offsets()
+        prefix, edge = prefix_hashes(data), min(8, width)
+        group = np.repeat(segments.bucket, segments.count).view(np.uint64)
+        for begin in (suffixes, suffixes + width - edge):
+            group = mix(group + span_hashes(prefix, begin, begin + edge))
         by_group = np.argsort(group, kind="stable")
         order = by_group[sort_suffixes(data, suffixes[by_group], group[by_group], width)]
         equal = np.r_[False, group[order[1:]] == group[order[:-1]]]
         near = np.flatnonzero(equal)
-        prefix = prefix_hashes(data)
         a, b = suffixes[order[near]], suffixes[order[near - 1]]
         same = span_hashes(prefix, a, a + width) == span_hashes(prefix, b, b + width)
         near, a, b = near[same], a[same], b[same]
@@ -109,7 +110,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, id_column:
     order). Null counts as empty; documents without an id come last in order; rows
     that repeat both id and text count as one document.
     """
-    units = Units(length, max(1, length * 8 // 25), _split, _sorted_suffixes(length))
+    units = Units(length, max(1, length // 4), _split, _sorted_suffixes(length))
     docs = documents.select(F.xxhash64(F.col(id_column).cast("string"), text_column).alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     span = pa.struct([("begin", pa.int64()), ("end", pa.int64())])
 
