@@ -36,19 +36,20 @@ def exact_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     aren't moved again. The row with the most code points before normalising stays,
     then the smallest id (null last), and of rows that repeat both, one.
 
-    Columns: id, keep_id, group_size, kept, text_sha256 (of the normalised text).
+    Columns: id, keep_id, group_size, kept, text_sha256 (of the normalised text), and
+    row, a hash of id and text.
     """
     clashes = clashing_chunks(documents.select(F.col(text_column).alias("text")))
     # A chunk whose name isn't its own goes by its bytes; with this digest that is not known to happen.
     name = (lambda c: F.when(chunk_name(c).isin(clashes), c.cast("binary")).otherwise(chunk_name(c))) if clashes else chunk_name
-    recipes = (documents.select(F.col(id_column).alias("id"), F.coalesce(F.length(text_column), F.lit(0)).alias("length"), chunks_of(F.col(text_column)).alias("chunks"))
-               .select("id", "length", F.sha2(F.array_join("chunks", ""), 256).alias("text_sha256"), F.transform("chunks", name).alias("recipe"))
+    recipes = (documents.select(F.xxhash64(F.col(id_column).cast("string"), text_column).alias("hash"), F.col(id_column).alias("id"), F.coalesce(F.length(text_column), F.lit(0)).alias("length"), chunks_of(F.col(text_column)).alias("chunks"))
+               .select("hash", "id", "length", F.sha2(F.array_join("chunks", ""), 256).alias("text_sha256"), F.transform("chunks", name).alias("recipe"))
                .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     best = F.min(F.struct((-F.col("length")).alias("shorter"), F.col("id").isNull().alias("no_id"), "id", "row"))
     groups = recipes.groupBy("recipe").agg(F.count("*").alias("group_size"), best.alias("best"))
-    return recipes.join(groups, "recipe").select(F.col("id").alias(id_column), F.col("best.id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
+    return recipes.join(groups, "recipe").select(F.col("id").alias(id_column), F.col("best.id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256", F.col("hash").alias("row"))
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents with equal text, and the document of each that stays."""
-    return exact_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return exact_groups(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("row")

@@ -112,7 +112,7 @@ def super_kmers(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, units: U
     return key, text, first - begin[text], count, again
 
 
-def _columns(names: dict[str, pa.Array | np.ndarray]) -> pa.RecordBatch:
+def columns(names: dict[str, pa.Array | np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in names.values()], list(names))
 
 
@@ -127,7 +127,7 @@ def _common(docs: DataFrame, units: Units) -> np.ndarray:
                 key, text, *_ = super_kmers(hashes, begin, end, units, keys[0][:0])
                 keys.append(key[np.r_[True, (key[1:] != key[:-1]) | (text[1:] != text[:-1])][: len(key)]])
             key, n = np.unique(np.concatenate(keys), return_counts=True)
-            yield _columns({"key": key[n > 3].view(np.int64), "n": n[n > 3]})
+            yield columns({"key": key[n > 3].view(np.int64), "n": n[n > 3]})
 
     limit = max(COMMON_LEAST, docs.count() // COMMON_SHARE)
     found = docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > limit)
@@ -154,7 +154,7 @@ def repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
                 # One of those that repeat within this piece stands for all; the others are spread evenly.
                 extra = first[same] != np.arange(len(key))
                 slot = np.where(extra, mix(row.view(np.uint64) + at.astype(np.uint64)), key)
-                yield _columns({"slot": slot.view(np.int64), "row": row, "at": at.astype(np.int32), "sure": again | (n[same] > 1)})
+                yield columns({"slot": slot.view(np.int64), "row": row, "at": at.astype(np.int32), "sure": again | (n[same] > 1)})
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -165,7 +165,7 @@ def repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
             same = np.r_[False, slot[1:] == slot[:-1], False]
             keep = same[1:] | same[:-1] | batch.column("sure").to_numpy(zero_copy_only=False)
             # The last row waits for its neighbour, and takes along that it already has an equal one.
-            last = _columns({"slot": slot[-1:], "row": batch.column("row")[-1:], "at": batch.column("at")[-1:], "sure": keep[-1:]})
+            last = columns({"slot": slot[-1:], "row": batch.column("row")[-1:], "at": batch.column("at")[-1:], "sure": keep[-1:]})
             yield batch.select(["row", "at"]).slice(0, len(keep) - 1).filter(pa.array(keep[:-1]))
         if last is not None:
             yield last.select(["row", "at"]).filter(last.column("sure"))
@@ -183,7 +183,7 @@ def repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
                 unit = begin[text] + at
                 packed = slices(body, starts[unit], starts[unit + count - 1 + width])
                 row = part.column("row").take(pa.array(text))
-                table = _columns({"bucket": key.view(np.int64), "id": part.column("id").take(pa.array(text)), "row": row, "at": at.astype(np.int32), "count": count.astype(np.int32), "again": again, "packed": packed})
+                table = columns({"bucket": key.view(np.int64), "id": part.column("id").take(pa.array(text)), "row": row, "at": at.astype(np.int32), "count": count.astype(np.int32), "again": again, "packed": packed})
                 table = table.take(pc.sort_indices(table, sort_keys=[("id", "ascending"), ("row", "ascending"), ("at", "ascending")]))
                 later = _later(table)
                 spread = np.where(later, mix(table.column("row").to_numpy().view(np.uint64) + table.column("at").to_numpy().astype(np.uint64)).view(np.int64), table.column("bucket").to_numpy())
@@ -191,7 +191,7 @@ def repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
                 yield table.set_column(6, "packed", pc.if_else(pa.array(later), pa.scalar(None, pa.large_binary()), table.column("packed")).cast(pa.binary()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_buckets(batches):
+        for table in whole_buckets(batches):
             known = pc.is_null(table.column("packed"))
             yield _spans(table.filter(known), None, width)
             table = table.filter(pc.invert(known))
@@ -228,7 +228,7 @@ def _later(table: pa.RecordBatch) -> np.ndarray:
     return (row[first] != row) | (at[first] != at)
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sorted rows in chunks that hold every bucket whole."""
     waiting: list[pa.RecordBatch] = []
     size = 0
@@ -258,7 +258,7 @@ def _spans(table: pa.RecordBatch, gone: np.ndarray | None, width: int) -> pa.Rec
         first = np.flatnonzero(gone & (new | ~np.r_[False, gone[:-1]]))
         last = np.flatnonzero(gone & (np.r_[new[1:], True] | ~np.r_[gone[1:], False]))
         row, begin, end = row[owner[first]], place[first], place[last] + 1
-    return _columns({"row": row, "begin": begin.astype(np.int32), "end": (end + width - 1).astype(np.int32)})
+    return columns({"row": row, "begin": begin.astype(np.int32), "end": (end + width - 1).astype(np.int32)})
 
 
 def covered(spans: pa.Array, begin: np.ndarray, total: int) -> np.ndarray:

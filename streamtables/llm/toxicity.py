@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.llm.buffers import mix, pieces, prefix_hashes, span_hashes
@@ -123,17 +123,15 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
     return FactorizationMachine.fit([np.asarray(x.values, np.int64) for x in found["terms"]], found["label"].to_numpy().astype(np.float64))
 
 
-def score_toxicity(documents: DataFrame, model: FactorizationMachine, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """id and score, 0 to 1, of every document; null and empty texts get the score of a text without known terms."""
+def score_toxicity(text: Column, model: FactorizationMachine) -> Column:
+    """Score of a text, 0 to 1; null and empty texts get the score of a text without known terms."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, data, bounds in pieces(batch):
-                logits = model.logits(len(part), *term_pairs(data, bounds, model.known))
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))))], ["id", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        logits = [model.logits(len(part), *term_pairs(data, bounds, model.known)) for part, data, bounds in pieces(pa.RecordBatch.from_arrays([texts], ["text"]))]
+        return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *logits]), -30, 30))))
 
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(score, f"id {texts.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_column)
+    return score(text)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -141,4 +139,5 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = fit_toxicity(documents, labels.where(~held_out))
-    return score_toxicity(documents, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    scored = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score_toxicity(F.col("text"), model).alias("score"))
+    return scored.select("*", (F.col("score") >= 0.7).cast("int").alias("predicted"))
