@@ -16,7 +16,7 @@ from streamtables.llm.repeats import columns, rolling, whole_buckets
 #: Prefixes are longer than needed to share one token by so many less one, so that similar sets share at least so many.
 SHARED = 4
 #: A shingle is frequent if more than FREQUENT_LEAST documents, and more than one in FREQUENT_SHARE, have it.
-FREQUENT_LEAST = 50
+FREQUENT_LEAST = 500
 FREQUENT_SHARE = 20_000
 #: Up to so many rows are sent to every executor; more are joined by a shuffle.
 BROADCAST_ROWS = 200_000
@@ -85,8 +85,9 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     by a 64-bit digest, so that copies cost a row each.
 
     Candidates come from an index of prefixes. First each member of an index group is
-    compared with the group's first; where that leaves a group in several components,
-    the members outside its main one are compared with all others.
+    compared with the member that shares most with others, as an original does with
+    its altered copies; where that leaves a group in several components, the members
+    outside its main one are compared with all others.
     """
     id_type = documents.schema[id_column].dataType.simpleString()
     docs = documents.select(F.xxhash64(F.col(id_column).cast("string"), text_column).alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -162,7 +163,8 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
                .groupBy("group", "node", "n").agg(F.sum("weight").alias("weight")).checkpoint())
     close = F.col("n_a") * 100 >= F.col("n_b") * percent, F.col("n_b") * 100 >= F.col("n_a") * percent
 
-    first = grouped.groupBy("group").agg(F.min(F.struct("node", "n")).alias("first"))
+    shared = grouped.join(grouped.groupBy("group").count(), "group").groupBy("node").agg(F.sum(F.col("weight") * F.col("count")).alias("shared"))
+    first = grouped.join(shared, "node").groupBy("group").agg(F.max(F.struct("shared", "node", "n")).alias("first"))
     stars = grouped.join(first, "group").select(F.col("first.node").alias("a"), F.col("node").alias("b"), F.col("first.n").alias("n_a"), F.col("n").alias("n_b"), "weight").where("a <> b").where(close[0] & close[1])
     links = verified(stars.groupBy("a", "b").agg(F.sum("weight").alias("weight")).where(F.col("weight") >= SHARED - 1).select("a", "b"))
     parts = connected_components(links)
