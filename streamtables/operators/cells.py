@@ -122,7 +122,9 @@ def split_puts(mutations: DataFrame, families: DataFrame,
                   .groupBy("family").agg(F.min("first_seq").alias("_first_drop")))
     known = (families.select("family").distinct().withColumn("_known", F.lit(True))
              .join(first_drop, "family", "left"))
-    tagged = puts.join(known, "family", "left")
+    # Families are part of the table's definition: a handful of rows, while one
+    # family can hold most puts, so these must not be shuffled by it.
+    tagged = puts.join(F.broadcast(known), "family", "left")
     reason = (F.when(F.col("value").isNull(), F.lit("null value"))
               .when(F.col("_known").isNull(), F.lit("unknown family"))
               .when(F.col("_first_drop") < F.col("seq"), F.lit("family dropped")))

@@ -16,19 +16,14 @@ from streamtables.sinks.cell_table import CellTable
 from streamtables.sources.tables import read_table, stream_table
 from streamtables.streaming.runner import run_available
 
-MAX_FAMILIES = 10_000
-
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "cell_snapshot"), read_table(spark, root, "cell_mutations")
 
 
 def _family_list(cells: DataFrame) -> list[str]:
-    """The distinct families of a cell table; a table has few, and more is refused."""
-    rows = cells.select("family").distinct().limit(MAX_FAMILIES + 1).collect()
-    if len(rows) > MAX_FAMILIES:
-        raise ValueError(f"more than {MAX_FAMILIES} column families")
-    return sorted(r.family for r in rows)
+    """The distinct families of a cell table, which are part of its definition."""
+    return sorted(r.family for r in cells.select("family").distinct().collect())
 
 
 def _reduced_deletes(spark: SparkSession, mutations: DataFrame, work: str) -> DataFrame:

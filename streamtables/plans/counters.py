@@ -33,7 +33,7 @@ KEY_SUBJECT = f"{TOPIC}-key"
 
 def counter_topic(root: str) -> TopicSource:
     """The counter topic as stored in the broker dump ``envelopes`` under ``root``."""
-    return TopicSource(TOPIC, path=root, file_glob="envelopes.parquet")
+    return TopicSource.stored(TOPIC, root)
 
 
 def registry(spark: SparkSession, root: str) -> Registry:
@@ -274,7 +274,7 @@ def framed_publish(spark: SparkSession, root: str, version: int = 1) -> DataFram
         "partition", "offset",
         decode_framed(F.col("value"), reg, reg.latest_shape(VALUE_SUBJECT)).alias("v"))
     v = F.col("v.value")
-    digits = v["id"].rlike("^[0-9]+$")
+    digits = v["id"].rlike(r"\A[0-9]+\z")
     id_int = F.when(F.col("v.schema_id").isin(*int_id_writers) | digits, v["id"].try_cast("int"))
     shaped = decoded.select("partition", "offset", F.col("v.status").alias("status"),
                             F.struct(id_int.alias("id"), v["name"].alias("name"),

@@ -35,7 +35,7 @@ SEARCH_RECORD = {"type": "record", "name": "search_event", "fields": [
 
 def search_topic(root: str) -> TopicSource:
     """The search topic as stored in the broker dump ``envelopes`` under ``root``."""
-    return TopicSource(TOPIC, path=root, file_glob="envelopes.parquet")
+    return TopicSource.stored(TOPIC, root)
 
 
 def parse_search_log(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -75,7 +75,7 @@ def topic_word_count_fan_out(spark: SparkSession, root: str) -> DataFrame:
 
     Returns the last snapshot published: value (the word) and key (its count).
     """
-    source = TopicSource("word-lines", path=root, file_glob="envelopes.parquet")
+    source = TopicSource.stored("word-lines", root)
     snapshots, _ = fan_out_word_counts(spark, source,
                                        run_folder(spark, "topic_word_count_fan_out"))
     return snapshots.last_batch(spark).select("value", "key")
@@ -88,7 +88,7 @@ def direct_batch_word_count(spark: SparkSession, root: str) -> DataFrame:
     seconds since the epoch, counts only its own messages and carries nothing
     over; slices without messages give no rows.
     """
-    source = TopicSource("csv-words", path=root, file_glob="envelopes.parquet")
+    source = TopicSource.stored("csv-words", root)
     return batch_window_token_counts(topic_lines(source, spark, stream=False), "value",
                                      "timestamp", "10 seconds", ",")
 
@@ -101,7 +101,7 @@ def per_batch_word_count(spark: SparkSession, root: str) -> DataFrame:
     (batch_id, word, count) for every batch.
     """
     work = run_folder(spark, "per_batch_word_count")
-    source = TopicSource("csv-words", path=root, file_glob="envelopes.parquet")
+    source = TopicSource.stored("csv-words", root)
     schema = StructType([StructField("word", StringType()), StructField("count", LongType()),
                          StructField("batch_id", LongType())])
     sink = BatchLogTable(f"{work}/counts", schema, ["batch_id", "word"]).create(spark)

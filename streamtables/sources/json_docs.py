@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from streamtables.operators.nested import parse_json
+
 # How the type names of a merged VARIANT schema map onto the types Spark's JSON
 # reader infers: objects are structs, values seen with several types or only as
 # null are text, and non-integral numbers are doubles. A type name is never
@@ -20,20 +22,22 @@ _TYPE_NAMES = [
     (re.compile(r"\bFLOAT\b(?!`?:)"), "DOUBLE"),
 ]
 
+# An object may repeat a key; the last value counts.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def is_json_object(body: Column) -> Column:
     """True when the text is one valid JSON object (strict JSON, not just any value)."""
-    parsed = F.try_parse_json(body)
-    return F.coalesce(parsed.isNotNull()
-                      & F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    return F.coalesce(parse_json(body, "map<string, string>").isNotNull(), F.lit(False))
 
 
 def spark_json_type(variant_schema: str) -> DataType:
     """The Spark type for a merged VARIANT schema, following JSON inference rules."""
-    text = variant_schema
+    # Field names in backticks stay as they are.
+    parts = re.split(r"(`(?:[^`]|``)*`)", variant_schema)
     for pattern, replacement in _TYPE_NAMES:
-        text = pattern.sub(replacement, text)
-    return DataType.fromDDL(text)
+        parts[::2] = [pattern.sub(replacement, part) for part in parts[::2]]
+    return DataType.fromDDL("".join(parts))
 
 
 def infer_schema(bodies: DataFrame, column: str) -> StructType:
@@ -54,8 +58,14 @@ def infer_schema_counting_invalid(bodies: DataFrame, column: str) -> tuple[Struc
     """:func:`infer_schema` plus the number of bodies that are not JSON objects, in one pass."""
     parsed = F.try_parse_json(F.col(column))
     valid = is_json_object(F.col(column))
-    merged = bodies.agg(F.schema_of_variant_agg(F.when(valid, parsed)).alias("schema"),
-                        F.count_if(~valid).alias("invalid")).first()
+    spark = bodies.sparkSession
+    before = spark.conf.get(REPEATED_KEYS)
+    spark.conf.set(REPEATED_KEYS, "true")
+    try:
+        merged = bodies.agg(F.schema_of_variant_agg(F.when(valid, parsed)).alias("schema"),
+                            F.count_if(~valid).alias("invalid")).first()
+    finally:
+        spark.conf.set(REPEATED_KEYS, before)
     if merged is None or merged.schema is None:
         return StructType(), int(merged.invalid if merged is not None else 0)
     schema = spark_json_type(merged.schema)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from streamtables.sources.tables import ANY_AGE
+
 LINE_SCHEMA = StructType([
     StructField("value", StringType(), True),
     StructField("timestamp", TimestampType(), True),
@@ -26,6 +28,7 @@ def stored_lines(spark: SparkSession, path: str, file_glob: str | None = None,
     so the stream can be stopped and resumed from its checkpoint.
     """
     reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
+    reader = reader.option("maxFileAge", ANY_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

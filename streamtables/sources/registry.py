@@ -2,8 +2,7 @@
 
 Schemas are resolved once, on the driver, when a query is planned; the handful
 of schema texts then travel inside the plan. The registry is metadata, so it is
-small by nature, and a registry larger than ``MAX_SCHEMAS`` is refused rather
-than shipped.
+small by nature.
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ from pyspark.sql import DataFrame
 
 from streamtables.functions import avro
 
-MAX_SCHEMAS = 100_000
-
 
 @dataclass(frozen=True)
 class Registry:
@@ -26,11 +23,8 @@ class Registry:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Registry:
-        """Read the registry table once; more than ``MAX_SCHEMAS`` rows is refused."""
-        rows = (table.select("schema_id", "subject", "version", "schema")
-                .limit(MAX_SCHEMAS + 1).collect())
-        if len(rows) > MAX_SCHEMAS:
-            raise ValueError(f"schema registry holds more than {MAX_SCHEMAS} schemas")
+        """Read the registry table once."""
+        rows = table.select("schema_id", "subject", "version", "schema").collect()
         return cls({r.schema_id: r.schema for r in rows},
                    {r.schema_id: (r.subject, r.version) for r in rows})
 

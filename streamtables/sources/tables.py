@@ -15,21 +15,36 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+#: File streams take late files, too, however old they are dated.
+ANY_AGE = "36500d"
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """``path`` as a file stream source accepts it, whether it is a folder or one file.
+
+    A stream's path must be a folder or a pattern, so a single file is written as
+    a pattern that only it matches.
+    """
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(location).isDirectory():
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int = 1000) -> DataFrame:
     """Read table ``name`` under ``root`` as a stream of its Parquet files.
 
-    A file stream source needs a folder, so the folder is listed and only files
-    named after the table are taken. New files that arrive later become new
-    micro-batches, oldest first; a backlog is taken at most
-    ``max_files_per_trigger`` files per batch.
+    The table may be one file, a folder of part files, or a partitioned folder.
+    New files that arrive later in a folder become new micro-batches, oldest
+    first; a backlog is taken at most ``max_files_per_trigger`` files per batch.
     """
-    schema = read_table(spark, root, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet")
-              .option("recursiveFileLookup", "true"))
-    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    path = table_path(root, name)
+    reader = (spark.readStream.schema(read_table(spark, root, name).schema)
+              .option("maxFileAge", ANY_AGE)
+              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
+    return reader.parquet(stream_path(spark, path))
 
 
 def rows_with_schema(spark: SparkSession, rows, schema) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, St
                                StructType, TimestampType)
 
 from streamtables.sources.avro_files import AVRO_FORMAT_CLASS
+from streamtables.sources.tables import ANY_AGE, stream_path, table_path
 
 ENVELOPE_SCHEMA = StructType([
     StructField("key", BinaryType(), True),
@@ -50,6 +51,14 @@ class TopicSource:
     offsets_per_batch: int = 10_000_000
     # File format of a dump: parquet, orc, json or avro.
     file_format: str = "parquet"
+    # Whether files in subfolders count. Off for a dump partitioned by columns,
+    # whose subfolders hold those columns' values.
+    nested: bool = True
+
+    @classmethod
+    def stored(cls, topic: str, root: str, table: str = "envelopes") -> TopicSource:
+        """A topic of a stored envelope table: one file, part files or a partitioned folder."""
+        return cls(topic, path=table_path(root, table), nested=False)
 
     @property
     def is_kafka(self) -> bool:
@@ -74,7 +83,8 @@ class TopicSource:
             for k, v in self.options.items():
                 reader = reader.option(k, v)
             return reader.load().select(*ENVELOPE_COLUMNS)
-        reader = spark.read.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")
+        reader = (spark.read.schema(ENVELOPE_SCHEMA)
+                  .option("recursiveFileLookup", str(self.nested).lower()))
         if self.file_glob:
             reader = reader.option("pathGlobFilter", self.file_glob)
         return (reader.format(self._format()).load(self.path)
@@ -101,14 +111,15 @@ class TopicSource:
             for k, v in self.options.items():
                 reader = reader.option(k, v)
             return reader.load().select(*ENVELOPE_COLUMNS)
-        reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")
+        reader = (spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFileAge", ANY_AGE)
+                  .option("recursiveFileLookup", str(self.nested).lower()))
         if self.file_glob:
             reader = reader.option("pathGlobFilter", self.file_glob)
         reader = reader.option("maxFilesPerTrigger",
                                str(max_files_per_trigger or self.files_per_batch))
         for k, v in self.options.items():
             reader = reader.option(k, v)
-        messages = (reader.format(self._format()).load(self.path)
+        messages = (reader.format(self._format()).load(stream_path(spark, self.path))
                     .where(F.col("topic") == self.topic))
         if starting == "latest":
             if start_offsets is None:
