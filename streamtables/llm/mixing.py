@@ -41,9 +41,10 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.
     is a seeded choice of documents, made by the hash of id and text. The documents
     of the one bucket that the target cuts are each taken in part.
 
-    Adds size (words; null text: 0), source_size, target and taken (words, repeats
+    Adds, or replaces, size (words; null text: 0), source_size, target and taken (words, repeats
     counted). A source without words has target 0. Rows that repeat are taken alike.
     """
+    documents = documents.drop("size", "source_size", "target", "taken")
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column).cast("string"), F.xxhash64(text_column)), F.lit(BUCKETS))
     sized = documents.withColumns({"size": F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long"), "_draw": draw})
     parts = documents.select(F.col(source_column).alias("source"), F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), draw.alias("_draw"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.llm.buffers import mix, pieces, words
+from streamtables.llm.buffers import flat, mix, pieces, ranges, words
 from streamtables.llm.components import connected_components
 from streamtables.llm.repeats import columns, rolling, whole_buckets
 
@@ -20,6 +20,8 @@ FREQUENT_LEAST = 500
 FREQUENT_SHARE = 20_000
 #: Up to so many rows are sent to every executor; more are joined by a shuffle.
 BROADCAST_ROWS = 200_000
+#: Members of a large cluster are compared in blocks of about so many.
+BLOCK = 2000
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,6 +77,27 @@ def _index(part_texts: int, text: np.ndarray, shingle: np.ndarray, frequent: np.
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
+def _new_links(members: pa.RecordBatch, percent: int) -> pa.RecordBatch:
+    """Links between similar members that no other link joins yet."""
+    node, component = members.column("node").to_numpy(), members.column("component").to_numpy().copy()
+    data, bounds = flat(members.column("set"))
+    size = np.diff(bounds) // 8
+    owner = np.repeat(np.arange(len(node)), size)
+    shingle = np.unique(np.frombuffer(data.tobytes(), np.uint64), return_inverse=True)[1]
+    holders = owner[np.argsort(shingle, kind="stable")]
+    count = np.bincount(shingle)
+    begin = np.cumsum(count) - count
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for i, own in enumerate(np.split(shingle, np.cumsum(size)[:-1])):
+        both = np.bincount(holders[ranges(begin[own], count[own])], minlength=len(node))
+        near = np.flatnonzero((100 * both >= percent * (size + size[i] - both)) & (component != component[i]))
+        joins, first = np.unique(component[near], return_index=True)
+        found.append((np.full(len(first), node[i]), node[near[first]]))
+        component[np.isin(component, joins)] = component[i]
+    a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+    return columns({"a": a, "b": b})
+
+
 def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: id, n_shingles, component_id (the smallest id reachable by links, its own included) and row, a hash of id and text.
 
@@ -86,8 +109,10 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
 
     Candidates come from an index of prefixes. First each member of an index group is
     compared with the member that shares most with others, as an original does with
-    its altered copies; where that leaves a group in several components, the members
-    outside its main one are compared with all others.
+    its altered copies. Where that leaves a group in several components, the members
+    outside its main one are compared with all others. Groups of frequent shingles
+    overlap much, so these are first united to clusters, whose members are compared
+    block by block, each pair of blocks on its own.
     """
     id_type = documents.schema[id_column].dataType.simpleString()
     docs = documents.select(F.xxhash64(F.col(id_column).cast("string"), text_column).alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -126,9 +151,15 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
             key, node, size, weight = key[new], node[new], table.column("n").to_numpy()[new], table.column("weight").to_numpy()[new]
             begin = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
             members = np.diff(np.r_[begin, len(key)])
-            name = np.repeat(mix(np.add.reduceat(mix(node.view(np.uint64)), begin)).view(np.int64), members)
+            name = np.repeat(mix(np.add.reduceat(mix(node.view(np.uint64)), begin) + weight[begin].astype(np.uint64)).view(np.int64), members)
             many = np.repeat(members, members) > 1
-            yield columns({"group": name[many], "node": node[many], "n": size[many], "weight": weight[many]})
+            yield columns({"group": name[many], "node": node[many], "n": size[many], "weight": weight[many], "often": weight[many] > 1})
+
+    def across_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_buckets(batches):
+            bucket = table.column("bucket").to_numpy()
+            for part in np.split(np.arange(len(bucket)), np.flatnonzero(np.diff(bucket)) + 1):
+                yield _new_links(table.slice(part[0], len(part)), percent)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,20 +178,23 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
 
     known = docs.mapInArrow(describe, f"row long, id {id_type}, n long, node long").checkpoint()
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """Pairs whose whole sets are similar. Only the sets that pairs name are gathered."""
-        pairs = pairs.checkpoint()
-        named = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
+    def sets_of(named: DataFrame) -> DataFrame:
+        """Whole sets of the given nodes, and of no others."""
         rows = known.join(named, "node").groupBy("node").agg(F.min("row").alias("row")).select("row").checkpoint()
         few = rows.count() <= BROADCAST_ROWS
         found = docs.select("row", "text").join(F.broadcast(rows) if few else rows, "row").mapInArrow(pack, "node long, set binary").dropDuplicates(["node"])
-        found = found.checkpoint()
+        return found.checkpoint()
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """Pairs whose whole sets are similar."""
+        pairs = pairs.checkpoint()
+        found = sets_of(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node"))
         return (pairs.join(found.toDF("a", "set_a"), "a").join(found.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
                 .mapInArrow(linked, "a long, b long").checkpoint())
 
     grouped = (docs.select("row", "text").mapInArrow(index, "bucket long, node long, n int, weight int")
-               .repartition("bucket").sortWithinPartitions("bucket", "node").mapInArrow(groups, "group long, node long, n int, weight int")
-               .groupBy("group", "node", "n").agg(F.sum("weight").alias("weight")).checkpoint())
+               .repartition("bucket").sortWithinPartitions("bucket", "node").mapInArrow(groups, "group long, node long, n int, weight int, often boolean")
+               .groupBy("group", "node", "n", "often").agg(F.sum("weight").alias("weight")).checkpoint())
     close = F.col("n_a") * 100 >= F.col("n_b") * percent, F.col("n_b") * 100 >= F.col("n_a") * percent
 
     shared = grouped.join(grouped.groupBy("group").count(), "group").groupBy("node").agg(F.sum(F.col("weight") * F.col("count")).alias("shared"))
@@ -172,6 +206,17 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     placed = grouped.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     main = placed.groupBy("group").agg(F.mode("component", True).alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("group", "main")
     placed = placed.join(main, "group").checkpoint()
+    frequent_groups = placed.where("often").select("group", "node")
+    rings = frequent_groups.join(frequent_groups.groupBy("group").agg(F.min("node").alias("b")), "group").select(F.col("node").alias("a"), "b")
+    clusters = connected_components(rings).withColumnRenamed("component", "cluster").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    spread = clusters.join(blocks, "cluster").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    spread = spread.select(F.xxhash64("cluster", F.least(own, "other"), F.greatest(own, "other")).alias("bucket"), "node", "component")
+    joined = spread.join(sets_of(clusters.select("node")), "node").select("bucket", "node", "component", "set")
+    links = links.union(joined.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(across_blocks, "a long, b long").checkpoint())
+
+    placed = placed.where("NOT often")
     outside = placed.where("component <> main").select("group", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("in_a"), "weight")
     others = placed.select("group", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("in_b"), "main")
     across = (outside.join(others, "group").where("in_a <> in_b AND (in_b = main OR a < b)").where(close[0] & close[1])

@@ -61,7 +61,7 @@ def _log_ratio(data: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> np.n
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...], url_column: str = "url") -> DataFrame:
-    """pages with host, path, rule and verdict, and score where no rule decides.
+    """pages with host, path, rule and verdict, and score where no rule decides; columns of these names are replaced.
 
     Addresses that a rule allows or blocks train two smoothed Markov models of
     variable order, one each. The others are allowed if the difference of their
@@ -71,7 +71,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...], url_column:
     examples of either side, the threshold is 0.
     """
     host, path = host_and_path(F.col(url_column))
-    judged = pages.withColumns({"host": host, "path": path})
+    judged = pages.drop("score").withColumns({"host": host, "path": path})
     rule, said = fitting_rule(F.col("host"), F.col("path"), rules)
     judged = judged.withColumns({"rule": rule, "_said": said})
     text = F.concat("host", "path").alias("text")
