@@ -10,10 +10,10 @@ Decoding walks variable-length data, which built-in expressions cannot do, so a
 small reader compiled from the schema runs in an Arrow-batched UDF: values move
 between the JVM and Python in columnar batches, never one row at a time.
 
-Supported Avro types: null, boolean, int, long, float, double, string, bytes,
-records, arrays and unions; anything else is rejected when the reader or
-encoder is built. Unions that the encoder writes must hold null and at most one
-other type, so the branch follows from nullness.
+The decoder reads every Avro type. The encoder writes null, boolean, int, long,
+float, double, string, bytes, records, arrays and unions, and rejects others when
+it is built. Unions that it writes must hold null and at most one other type, so
+the branch follows from nullness.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DataType, DoubleType,
-                               FloatType, IntegerType, LongType, StringType,
+                               FloatType, IntegerType, LongType, MapType, StringType,
                                StructField, StructType)
 
 INT_MIN, INT_MAX = -(1 << 31), (1 << 31) - 1
@@ -51,14 +51,46 @@ def _unwrap(schema: Any) -> Any:
     return schema
 
 
+_PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "string", "bytes")
+
+
+def full_names(schema: Any, space: str = "", known: set[str] | None = None) -> Any:
+    """The schema with each record, enum and fixed type named in full, also where it is referred to.
+
+    A name without dots lies in its own ``namespace`` or, failing that, in the
+    one of the type around it.
+    """
+    known = set() if known is None else known
+    schema = _unwrap(schema)
+    if isinstance(schema, list):
+        return [full_names(branch, space, known) for branch in schema]
+    if isinstance(schema, str):
+        inside = f"{space}.{schema}"
+        return inside if inside in known and schema not in _PRIMITIVES else schema
+    kind, out = schema["type"], dict(schema)
+    if kind in ("record", "enum", "fixed"):
+        name, outer = schema["name"], schema.get("namespace", space)
+        if "." not in name and outer:
+            name = f"{outer}.{name}"
+        known.add(name)
+        out["name"], space = name, name.rpartition(".")[0]
+    if kind == "record":
+        out["fields"] = [{**f, "type": full_names(f["type"], space, known)} for f in schema["fields"]]
+    for part in ("items", "values"):
+        if part in schema:
+            out[part] = full_names(schema[part], space, known)
+    return out if kind in ("record", "enum", "fixed", "array", "map") else full_names(kind, space, known)
+
+
 # --------------------------------------------------------------------------
 # Avro schema <-> Spark type
 # --------------------------------------------------------------------------
 
 def spark_type(schema: Any, named: dict[str, Any] | None = None) -> DataType:
     """The Spark type that holds values of an Avro schema (every field nullable)."""
-    named = {} if named is None else named
-    schema = _unwrap(parse(schema))
+    if named is None:
+        named, schema = {}, full_names(parse(schema))
+    schema = _unwrap(schema)
     if isinstance(schema, str):
         simple = {"null": StringType(), "boolean": BooleanType(), "int": IntegerType(),
                   "long": LongType(), "float": FloatType(), "double": DoubleType(),
@@ -78,6 +110,11 @@ def spark_type(schema: Any, named: dict[str, Any] | None = None) -> DataType:
                            for f in schema["fields"]])
     if kind == "array":
         return ArrayType(spark_type(schema["items"], named), True)
+    if kind == "map":
+        return MapType(StringType(), spark_type(schema["values"], named), True)
+    if kind in ("enum", "fixed"):
+        named[schema["name"]] = schema
+        return StringType() if kind == "enum" else BinaryType()
     raise ValueError(f"unsupported Avro type {kind!r}")
 
 
@@ -301,6 +338,39 @@ def _read_string(buf: bytes, pos: int) -> tuple[str, int]:
     return data.decode("utf-8", "replace"), pos
 
 
+class AvroMap(dict):
+    """A decoded map, told apart from a record."""
+
+
+def _fixed_reader(size: int) -> Reader:
+    def read(buf: bytes, pos: int) -> tuple[bytes, int]:
+        if pos + size > len(buf):
+            raise AvroError("cut off inside a fixed value")
+        return buf[pos:pos + size], pos + size
+    return read
+
+
+def _enum_reader(symbols: list[str]) -> Reader:
+    def read(buf: bytes, pos: int) -> tuple[str, int]:
+        index, pos = _read_long(buf, pos)
+        if not 0 <= index < len(symbols):
+            raise AvroError("enum symbol out of range")
+        return symbols[index], pos
+    return read
+
+
+def _map_reader(value: Reader) -> Reader:
+    def entry(buf: bytes, pos: int) -> tuple[tuple[str, Any], int]:
+        key, pos = _read_string(buf, pos)
+        held, pos = value(buf, pos)
+        return (key, held), pos
+
+    def read(buf: bytes, pos: int) -> tuple[AvroMap, int]:
+        entries, pos = _blocks(buf, pos, entry)
+        return AvroMap(entries), pos
+    return read
+
+
 def _float_reader(fmt: str, size: int) -> Reader:
     def read(buf: bytes, pos: int) -> tuple[float, int]:
         if pos + size > len(buf):
@@ -401,8 +471,9 @@ def _flat_record_reader(schema: Any) -> Reader | None:
 def reader(schema: Any, fast: bool = True) -> Reader:
     """Compile an Avro schema into ``read(buffer, position) -> (value, next position)``.
 
-    Records become dicts in field order, enums their symbol, maps dicts and
-    unions the plain value of their branch. Flat records use a single-loop
+    Records become dicts in field order, enums their symbol, fixed types bytes,
+    maps dicts (a repeated key keeps its last value) and unions the plain value of
+    their branch. Flat records use a single-loop
     reader unless ``fast`` is false.
     """
     flat = _flat_record_reader(_unwrap(parse(schema))) if fast else None
@@ -433,6 +504,12 @@ def reader(schema: Any, fast: bool = True) -> Reader:
                 return branches[index](buf, pos)
             return read_union
         kind = s["type"]
+        if kind in ("enum", "fixed"):
+            read = _enum_reader(s["symbols"]) if kind == "enum" else _fixed_reader(s["size"])
+            named[s["name"]] = read
+            return read
+        if kind == "map":
+            return _map_reader(build(s["values"]))
         if kind == "record":
             fields: list[tuple[str, Reader]] = []
             named[s["name"]] = lambda b, p: read_record(b, p)
@@ -449,7 +526,7 @@ def reader(schema: Any, fast: bool = True) -> Reader:
             return lambda b, p: _blocks(b, p, item)
         raise AvroError(f"unsupported Avro type {kind!r}")
 
-    return build(parse(schema))
+    return build(full_names(parse(schema)))
 
 
 def read_value(read: Reader, buf: bytes, start: int = 0) -> Any:
@@ -469,6 +546,8 @@ def arrow_type(dtype: DataType) -> pa.DataType:
         return pa.struct([pa.field(f.name, arrow_type(f.dataType)) for f in dtype.fields])
     if isinstance(dtype, ArrayType):
         return pa.list_(arrow_type(dtype.elementType))
+    if isinstance(dtype, MapType):
+        return pa.map_(arrow_type(dtype.keyType), arrow_type(dtype.valueType))
     simple = {StringType: pa.string(), IntegerType: pa.int32(), LongType: pa.int64(),
               BooleanType: pa.bool_(), DoubleType: pa.float64(), FloatType: pa.float32(),
               BinaryType: pa.binary()}
@@ -485,13 +564,17 @@ def to_spark_value(value: Any, dtype: DataType) -> Any:
     if value is None:
         return None
     if isinstance(dtype, StructType):
-        if not isinstance(value, dict):
+        if not isinstance(value, dict) or isinstance(value, AvroMap):
             return None
         return {f.name: to_spark_value(value.get(f.name), f.dataType) for f in dtype.fields}
     if isinstance(dtype, ArrayType):
         if not isinstance(value, list):
             return None
         return [to_spark_value(v, dtype.elementType) for v in value]
+    if isinstance(dtype, MapType):
+        if not isinstance(value, AvroMap):
+            return None
+        return [(k, to_spark_value(v, dtype.valueType)) for k, v in value.items()]
     if isinstance(dtype, StringType):
         if isinstance(value, bool):
             return "true" if value else "false"

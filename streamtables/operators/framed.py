@@ -18,7 +18,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
 
-from streamtables.functions.avro import AvroError, arrow_type, read_value, reader, shaper
+from streamtables.functions.avro import AvroError, AvroMap, arrow_type, read_value, reader, shaper
 from streamtables.sources.registry import Registry
 
 # Outcome of decoding one message.
@@ -112,7 +112,8 @@ def decode_framed(value: Column, registry: Registry, shape: DataType,
                     except AvroError:
                         status = MALFORMED
                     else:
-                        status = RECORD if isinstance(decoded, dict) else BARE
+                        record = isinstance(decoded, dict) and not isinstance(decoded, AvroMap)
+                        status = RECORD if record else BARE
                         if with_json:
                             text = decoded if isinstance(decoded, str) else _as_json(decoded)
                         out = compiled.shaper(sid)(decoded)

@@ -179,7 +179,7 @@ def apply_mutation_stream(spark: SparkSession, table: CellTable, mutations: Data
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = f"b{batch_id}"
-        if table.version() == version:
+        if table.version() in (version, f"c{batch_id}"):
             return
         batch.persist()
         try:
@@ -195,6 +195,7 @@ def apply_mutation_stream(spark: SparkSession, table: CellTable, mutations: Data
         finally:
             batch.unpersist()
 
+    table.recover()
     run_available(mutations, f"{work}/checkpoint", handle, "append")
 
 

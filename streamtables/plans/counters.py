@@ -18,7 +18,7 @@ from streamtables.functions.text import bracketed_row
 from streamtables.operators.framed import RECORD, decode_framed, register_deserialize
 from streamtables.session import run_folder, unique_name
 from streamtables.sinks.keyed_table import BatchLogTable
-from streamtables.sinks.split import ACCEPTED, QUARANTINED, read_outcome, write_split
+from streamtables.sinks.split import ACCEPTED, read_outcome, write_split
 from streamtables.sinks.topic import TopicSink
 from streamtables.sources.registry import Registry
 from streamtables.sources.tables import read_table
@@ -29,6 +29,8 @@ from streamtables.streaming.runner import run_available, start
 TOPIC = "counter-updates"
 VALUE_SUBJECT = f"{TOPIC}-value"
 KEY_SUBJECT = f"{TOPIC}-key"
+#: Offset ranges as they are committed.
+LEDGER = "topic string, partition int, from_offset long, until_offset long, messages long, batch_id int"
 
 
 def counter_topic(root: str) -> TopicSource:
@@ -104,8 +106,6 @@ def counter_updates_to_table(spark: SparkSession, root: str) -> DataFrame:
         F.col("v.schema_id").alias("schema_id"), "v.value.id", "v.value.name",
         "v.value.count", "v.value.modified", "v.value.zone", F.col("v.status").alias("reason"))
     write_split(rows, F.col("reason") == RECORD, f"{work}/decoded")
-    read_outcome(spark, f"{work}/decoded", QUARANTINED, ["partition", "offset", "reason"]) \
-        .write.mode("overwrite").parquet(f"{work}/quarantine")
     return read_outcome(spark, f"{work}/decoded", ACCEPTED,
                         ["partition", "offset", "timestamp", "key_id", "schema_id", "id", "name",
                          "count", "modified", "zone"])
@@ -202,6 +202,8 @@ def handle_and_commit(spark: SparkSession, source: TopicSource, reg: Registry, w
     partition).
     """
     stream = source.stream(spark, "earliest")
+    # A topic without messages has a ledger without rows.
+    spark.createDataFrame([], LEDGER).write.mode("ignore").parquet(f"{work}/ledger/_batch=-1")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -284,8 +286,6 @@ def framed_publish(spark: SparkSession, root: str, version: int = 1) -> DataFram
             & F.col("r.name").isNotNull() & F.col("r.count").isNotNull()
             & F.col("r.modified").isNotNull())
     write_split(shaped, fits, f"{work}/decoded")
-    read_outcome(spark, f"{work}/decoded", QUARANTINED, ["partition", "offset", "status"]) \
-        .write.mode("overwrite").parquet(f"{work}/quarantine")
     accepted = read_outcome(spark, f"{work}/decoded", ACCEPTED, ["partition", "offset", "r"])
     published = accepted.select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),

@@ -10,7 +10,7 @@ the first such message (``on_short="fail"``).
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtables.functions import avro
@@ -19,9 +19,9 @@ from streamtables.operators.counts import SEARCH_FIELDS, field_counts, parse_del
 from streamtables.session import run_folder
 from streamtables.sinks.keyed_table import BatchLogTable
 from streamtables.sinks.quarantine import quarantine_writer
-from streamtables.sinks.split import ACCEPTED, QUARANTINED, read_outcome, write_split
+from streamtables.sinks.split import ACCEPTED, read_outcome, write_split
 from streamtables.sinks.topic import TopicSink
-from streamtables.sources.topic import TopicSource, latest_offsets
+from streamtables.sources.topic import TopicSource, present_files
 from streamtables.streaming.runner import run_all, start
 
 TOPIC = "search-events"
@@ -53,8 +53,7 @@ def parse_search_log(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _split_search_log(spark: SparkSession, root: str, work: str) -> DataFrame:
     """Parse every message once and store it split by outcome; returns the parsed rows.
 
-    The quarantine (partition, offset, timestamp, reason) is written to
-    ``work``/quarantine.
+    Quarantined messages stay in the same table, ``work``/parsed, with a reason.
     """
     text = search_topic(root).read(spark).select(
         as_text(F.col("value")).alias("line"), "partition", "offset", "timestamp")
@@ -64,9 +63,6 @@ def _split_search_log(spark: SparkSession, root: str, work: str) -> DataFrame:
                        .otherwise(F.lit("too few fields")).alias("reason"),
                        complete.alias("_complete"))
     write_split(rows, F.col("_complete"), f"{work}/parsed")
-    read_outcome(spark, f"{work}/parsed", QUARANTINED,
-                 ["partition", "offset", "timestamp", "reason"]).write.mode(
-        "overwrite").parquet(f"{work}/quarantine")
     return read_outcome(spark, f"{work}/parsed", ACCEPTED,
                         [*SEARCH_FIELDS, "partition", "offset", "timestamp"])
 
@@ -139,39 +135,48 @@ def search_counts_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
 def count_terms_from_latest(spark: SparkSession, source: TopicSource, work: str) -> DataFrame:
     """Running search-term counts of a query that starts at the topic's latest offsets.
 
-    For a file-backed topic the last offset of every partition is recorded
-    beside the checkpoint on first start, and messages up to it are not
-    counted; Kafka does the same itself. A restart with the same ``work``
-    folder reuses the recorded position instead of jumping to latest.
+    For a file-backed topic the files present are recorded beside the checkpoint
+    on first start, and their messages are not counted; Kafka keeps such a
+    position itself. A restart with the same ``work`` folder reuses the recorded
+    position instead of jumping to latest.
     """
     if source.is_kafka:
         # The broker resolves "latest" for a new checkpoint and the checkpoint
         # keeps the position afterwards.
         messages = source.stream(spark, "latest")
     else:
-        starts_path = f"{work}/start_offsets"
+        present_path = f"{work}/present_files"
         try:
-            starts = spark.read.parquet(starts_path)
+            present = spark.read.parquet(present_path)
         except AnalysisException:
-            latest_offsets(spark, source).write.mode("errorifexists").parquet(starts_path)
-            starts = spark.read.parquet(starts_path)
-        messages = source.stream(spark, "latest", start_offsets=starts)
-    resume = _table_exists(spark, f"{work}/table")
+            present_files(spark, source).write.mode("errorifexists").parquet(present_path)
+            present = spark.read.parquet(present_path)
+        messages = source.stream(spark, "latest", present=present)
     parsed, rejected = parse_search_log(messages)
     counts = field_counts(parsed, "searchname", "titleName")
-    table = BatchLogTable(f"{work}/table", counts.schema, ["titleName"])
-    if not resume:
-        table.create(spark)
-
+    table = BatchLogTable(f"{work}/table", counts.schema, ["titleName"]).open(spark)
     run_all([start(counts, f"{work}/checkpoint", table.writer(spark), "update"),
              start(rejected, f"{work}/quarantine_checkpoint", quarantine_writer(work),
                    "append")])
     return table.read(spark)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+def search_top_terms_daily(spark: SparkSession, root: str, places: int = 10) -> DataFrame:
+    """The most searched terms of each UTC day, with their users and the searches of the day before.
+
+    A message that was read again counts once. Of terms with equally many
+    searches, the one lower in byte order comes first.
+    """
+    fields, complete = delimited_fields(as_text(F.col("value")), ",", SEARCH_FIELDS)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    searches = (search_topic(root).read(spark).where(complete)
+                .select("partition", "offset", day.alias("day"), fields[0].alias("term"), fields[1].alias("user")).distinct())
+    # Counting by user first keeps a hot term to one row per user and counts its users without a distinct.
+    daily = (searches.groupBy("day", "term", "user").agg(F.count("*").alias("searches"))
+             .groupBy("day", "term").agg(F.sum("searches").alias("searches"), F.count("*").alias("users")))
+    earlier = Window.partitionBy("term").orderBy("day")
+    follows = F.lag("day").over(earlier) == F.date_sub("day", 1)
+    before = F.coalesce(F.when(follows, F.lag("searches").over(earlier)), F.lit(0).cast("long"))
+    place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("searches"), "term"))
+    return (daily.withColumn("searches_before", before).withColumn("place", place).where(F.col("place") <= places)
+            .select("day", "place", "term", "searches", "users", "searches_before"))

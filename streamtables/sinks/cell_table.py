@@ -16,6 +16,7 @@ with the bulk operator of :mod:`streamtables.operators.cells`, and
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +56,20 @@ class CellTable:
         """Point the catalog entry at ``path`` with ``properties``, partitions found afresh.
 
         The entry is external, so dropping it leaves every data folder in place;
-        re-creating it forgets partitions of families the new version lacks.
+        re-creating it forgets partitions of families the new version lacks. What
+        it will hold is stored first, for :meth:`recover`.
         """
+        self.spark.createDataFrame([(time.time_ns(), path, json.dumps(properties))], "at long, path string, properties string") \
+            .write.mode("append").parquet(self._states_path)
+        self._point(path, properties)
+
+    def recover(self) -> None:
+        """Create the catalog entry again if a job stopped after dropping it to re-create it."""
+        if not self.exists():
+            last = self.spark.read.parquet(self._states_path).orderBy(F.desc("at")).first()
+            self._point(last.path, json.loads(last.properties))
+
+    def _point(self, path: str, properties: dict[str, object]) -> None:
         pairs = ", ".join(f"'{k}' = '{self._sql_text(v if isinstance(v, str) else json.dumps(v))}'"
                           for k, v in properties.items())
         self.spark.sql(f"DROP TABLE IF EXISTS {self._ident}")
@@ -144,6 +157,10 @@ class CellTable:
         kept = self.read().where(~F.col("family").eqNullSafe(F.lit(family)))
         self.replace(kept, [f for f in families if f != family], version)
 
+    @property
+    def _states_path(self) -> str:
+        return f"{self.root}/{self.name}/states"
+
     def _version_path(self, version: str) -> str:
         return f"{self.root}/{self.name}/{version}"
 
@@ -154,10 +171,6 @@ class CellTable:
     def _sql_text(text: str) -> str:
         return text.replace("\\", "\\\\").replace("'", "\\'")
 
-    def _families_text(self, families: Sequence[str]) -> str:
-        return self._sql_text(json.dumps(list(families)))
-
-
     @staticmethod
     def _write(cells: DataFrame, path: str) -> None:
         (cells.select(*CELL_COLUMNS).sortWithinPartitions("family", "row_key")

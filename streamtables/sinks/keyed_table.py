@@ -47,6 +47,11 @@ class BatchLogTable:
         rows.write.mode("overwrite").parquet(self._batch_path(BASE_BATCH))
         return self
 
+    def open(self, spark: SparkSession) -> BatchLogTable:
+        """Create the table without rows unless an earlier run has left it here."""
+        spark.createDataFrame([], self.schema).write.mode("ignore").parquet(self._batch_path(BASE_BATCH))
+        return self
+
     def _batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_COLUMN}={batch_id}"
 

@@ -28,6 +28,10 @@ class Registry:
         return cls({r.schema_id: r.schema for r in rows},
                    {r.schema_id: (r.subject, r.version) for r in rows})
 
+    def ids(self, subject: str) -> list[int]:
+        """Ids of every version of ``subject``."""
+        return sorted(sid for sid, (s, _) in self.subjects.items() if s == subject)
+
     def latest(self, subject: str) -> tuple[int, str]:
         """The id and text of the highest version of ``subject``."""
         versions = [(v, sid) for sid, (s, v) in self.subjects.items() if s == subject]

@@ -91,16 +91,17 @@ class TopicSource:
                 .where(F.col("topic") == self.topic))
 
     def stream(self, spark: SparkSession, starting: str = "earliest",
-               start_offsets: DataFrame | None = None,
+               present: DataFrame | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
         """The topic as a streaming DataFrame of envelope rows.
 
         ``starting`` is ``earliest`` or ``latest`` and, as with Kafka, only
         matters for a query without a checkpoint. For a file-backed topic,
-        ``latest`` needs ``start_offsets`` (partition, offset): messages at or
-        below a partition's start offset are skipped. :func:`latest_offsets`
-        computes that table, and the caller keeps it beside the checkpoint so a
-        restart resumes from the same position.
+        ``latest`` needs ``present`` (file_path), the files that the topic held at
+        the start: their messages are skipped, and all that arrive later count,
+        whatever their offsets. :func:`present_files` lists them, and the caller
+        keeps the list beside the checkpoint so a restart resumes from the same
+        position.
         """
         if self.is_kafka:
             reader = (spark.readStream.format("kafka")
@@ -122,26 +123,18 @@ class TopicSource:
         messages = (reader.format(self._format()).load(stream_path(spark, self.path))
                     .where(F.col("topic") == self.topic))
         if starting == "latest":
-            if start_offsets is None:
-                raise ValueError("a file-backed topic needs start_offsets to start at latest")
-            # The start table has one row per partition of the topic; it is small
-            # and bounded by the partition count, so a broadcast is safe.
-            starts = F.broadcast(start_offsets.select(
-                F.col("partition").alias("_start_partition"),
-                F.col("offset").alias("_start_offset")))
-            messages = (messages
-                        .join(starts, messages["partition"] == starts["_start_partition"], "left")
-                        .where(F.col("_start_offset").isNull()
-                               | (F.col("offset") > F.col("_start_offset")))
-                        .select(*ENVELOPE_COLUMNS))
+            if present is None:
+                raise ValueError("a file-backed topic needs its present files to start at latest")
+            messages = (messages.select(*ENVELOPE_COLUMNS, "_metadata.file_path")
+                        .join(present, "file_path", "left_anti").select(*ENVELOPE_COLUMNS))
         elif starting != "earliest":
             raise ValueError(f"unknown starting position {starting!r}")
         return messages
 
 
-def latest_offsets(spark: SparkSession, source: TopicSource) -> DataFrame:
-    """The last offset of every partition now in a file-backed topic: (partition, offset)."""
-    return source.read(spark).groupBy("partition").agg(F.max("offset").alias("offset"))
+def present_files(spark: SparkSession, source: TopicSource) -> DataFrame:
+    """The files that now hold messages of a file-backed topic: (file_path)."""
+    return source.read(spark).select("_metadata.file_path").distinct()
 
 
 def offsets_in_batch(batch: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import struct
 
 import pyarrow.parquet as pq
 
@@ -91,7 +92,30 @@ def _value(buf: bytes, pos: int, schema):
             for field in schema["fields"]:
                 out[field["name"]], pos = _value(buf, pos, field["type"])
             return out, pos
+        if schema["type"] == "enum":
+            index, pos = _long(buf, pos)
+            if not 0 <= index < len(schema["symbols"]):
+                raise ValueError("bad symbol")
+            return schema["symbols"][index], pos
+        if schema["type"] == "fixed":
+            if pos + schema["size"] > len(buf):
+                raise ValueError("cut off")
+            return buf[pos:pos + schema["size"]], pos + schema["size"]
+        if schema["type"] == "map":
+            out = []
+            while True:
+                size, pos = _long(buf, pos)
+                if size == 0:
+                    return dict(out), pos
+                if size < 0:
+                    _, pos = _long(buf, pos)
+                for _ in range(abs(size)):
+                    key, pos = _value(buf, pos, "string")
+                    value, pos = _value(buf, pos, schema["values"])
+                    out.append((key, value))
         return _value(buf, pos, schema["type"])
+    if schema == "double":
+        return struct.unpack_from("<d", buf, pos)[0], pos + 8
     if schema == "null":
         return None, pos
     if schema in ("int", "long"):
@@ -107,6 +131,23 @@ def _value(buf: bytes, pos: int, schema):
     raise ValueError(f"type {schema} not needed here")
 
 
+def spelled_out(schema, types=None):
+    """A schema with each named type written out where it is referred to, for names that are unique without namespace."""
+    types = {} if types is None else types
+    if isinstance(schema, str):
+        return types.get(schema.split(".")[-1], schema)
+    if isinstance(schema, list):
+        return [spelled_out(s, types) for s in schema]
+    out = dict(schema)
+    if "fields" in schema:
+        out["fields"] = [{**f, "type": spelled_out(f["type"], types)} for f in schema["fields"]]
+    elif not isinstance(schema["type"], str):
+        return spelled_out(schema["type"], types)
+    if "name" in schema:
+        types[schema["name"].split(".")[-1]] = out
+    return out
+
+
 def decode_framed(value, schemas: dict):
     """(schema id, outcome, decoded value) of one framed message."""
     if value is None:
@@ -118,7 +159,7 @@ def decode_framed(value, schemas: dict):
         return sid, "unknown schema id", None
     try:
         decoded, _ = _value(value, 5, schemas[sid])
-    except (ValueError, IndexError):
+    except (ValueError, IndexError, struct.error):
         return sid, "malformed body", None
     return sid, "record" if isinstance(decoded, dict) else "bare value", decoded
 

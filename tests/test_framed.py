@@ -95,8 +95,8 @@ def test_frame_then_decode(spark, registry):
 
 
 def test_unsupported_writer_schema_is_an_outcome(spark):
-    enum_schema = json.dumps({"type": "enum", "name": "e", "symbols": ["A"]})
-    reg = Registry({21: json.dumps(V1), 50: enum_schema}, {21: ("c-value", 1), 50: ("e", 1)})
+    broken = json.dumps({"type": "array", "items": "never.defined"})
+    reg = Registry({21: json.dumps(V1), 50: broken}, {21: ("c-value", 1), 50: ("e", 1)})
     messages = [(framed(50, "00"),), (framed(21, "020c6e616d6573315080a0abfef962"),)]
     df = spark.createDataFrame(messages, "v binary")
     rows = df.select(decode_framed(F.col("v"), reg, reg.latest_shape("c-value")).alias("d")) \

@@ -219,7 +219,7 @@ def test_console_sink_runs_each_batch(spark, tmp_path):
 
 
 def test_topic_started_at_latest_skips_messages_already_there(spark, tmp_path):
-    from streamtables.sources.topic import ENVELOPE_SCHEMA, TopicSource, latest_offsets
+    from streamtables.sources.topic import ENVELOPE_SCHEMA, TopicSource, present_files
 
     def messages(rows):
         # Made-up envelopes: (partition, offset, text).
@@ -230,21 +230,20 @@ def test_topic_started_at_latest_skips_messages_already_there(spark, tmp_path):
     topic = tmp_path / "topic"
     messages([(0, 0, "old"), (0, 1, "old"), (1, 0, "old")]).write.parquet(str(topic / "a"))
     source = TopicSource("t", path=str(topic))
-    starts = latest_offsets(spark, source)
-    starts.write.parquet(str(tmp_path / "starts"))
+    present_files(spark, source).write.parquet(str(tmp_path / "present"))
     seen = []
 
     def handle(batch, batch_id):
         seen.extend((r.partition, r.offset) for r in batch.collect())
 
     def run():
-        stream = source.stream(spark, "latest", spark.read.parquet(str(tmp_path / "starts")))
+        stream = source.stream(spark, "latest", spark.read.parquet(str(tmp_path / "present")))
         run_available(stream, str(tmp_path / "ck"), handle, "append")
 
     run()
-    messages([(0, 2, "new"), (1, 1, "new"), (2, 0, "new")]).write.parquet(str(topic / "b"))
+    messages([(0, 2, "new"), (1, -1, "new, lower offset"), (2, 0, "new")]).write.parquet(str(topic / "b"))
     run()
-    assert sorted(seen) == [(0, 2), (1, 1), (2, 0)]
+    assert sorted(seen) == [(0, 2), (1, -1), (2, 0)]
 
 
 def test_text_files_stream_as_lines(spark, tmp_path):
