@@ -10,6 +10,10 @@
   and Avro container files.
 - ``cells``: the wide-column cell table and its change log: gets, scans, ranges, puts,
   deletes, family drops and whole-log replays in batch or as a stream.
+- ``changes``: counters and users' searches as their newest messages leave them.
+- ``gateways``: gateway status messages as typed rows.
+- ``registry_refresh``: decoding while schemas are still being registered.
+- ``delivery``: messages of a topic read again, sent again or missing.
 
 ``python -m streamtables --list`` lists every job with its one-line purpose.
 """
