@@ -44,5 +44,5 @@ def write_avro(df: DataFrame, path: str, compression: str = "snappy") -> None:
 def timed_folder(prefix: str, now: float | None = None) -> str:
     """``prefix`` followed by the local time as ``yyyyMMddHHmmssSSS``."""
     now = time.time() if now is None else now
-    millis = int(round(now * 1000)) % 1000
-    return prefix + time.strftime("%Y%m%d%H%M%S", time.localtime(now)) + f"{millis:03d}"
+    seconds, millis = divmod(int(round(now * 1000)), 1000)
+    return prefix + time.strftime("%Y%m%d%H%M%S", time.localtime(seconds)) + f"{millis:03d}"

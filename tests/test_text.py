@@ -89,3 +89,8 @@ def test_invalid_utf8_is_replaced_like_the_standard_decoder(spark):
     df = spark.createDataFrame([(c,) for c in cases], "v binary")
     got = [r[0] for r in df.select(as_text(F.col("v"))).collect()]
     assert got == [c.decode("utf-8", "replace") for c in cases]
+
+
+def test_folder_names_carry_a_rounded_second():
+    from streamtables.sources.avro_files import timed_folder
+    assert timed_folder("run-", 99.9996) == timed_folder("run-", 100.0)
