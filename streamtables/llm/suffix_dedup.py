@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from streamtables.llm.buffers import flat, mix, pieces, prefix_hashes, ranges, slices, span_hashes
 from streamtables.llm.repeats import Segments, Units, covered, repeated_spans
 
+#: Suffixes are sorted together if they agree in so many short samples, spread from their first byte to their last.
+SAMPLES = 5
+
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -21,80 +24,84 @@ def _split(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def common_extension(prefix: np.ndarray, a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
     """Length, up to width, of what the suffixes at a and b have in common: a binary search over prefix hashes."""
-    low = np.where(span_hashes(prefix, a, a + width) == span_hashes(prefix, b, b + width), width, 0)
-    high = np.where(low == width, width, width - 1)
+    shared = np.full(len(a), width)
+    differ = np.flatnonzero(span_hashes(prefix, a, a + width) != span_hashes(prefix, b, b + width))
+    a, b = a[differ], b[differ]
+    low, high = np.zeros(len(a), np.int64), np.full(len(a), width - 1)
     for _ in range(int(width).bit_length()):
         middle = (low + high + 1) // 2
         equal = span_hashes(prefix, a, a + middle) == span_hashes(prefix, b, b + middle)
         low, high = np.where(equal, middle, low), np.where(equal, high, np.maximum(low, middle - 1))
-    return low
+    shared[differ] = low
+    return shared
 
 
-def sort_suffixes(data: np.ndarray, suffixes: np.ndarray, group: np.ndarray, width: int) -> np.ndarray:
-    """Order that sorts suffixes by their first width bytes within each group, equal ones as they came.
+def first_equal_suffixes(data: np.ndarray, suffixes: np.ndarray, group: np.ndarray, width: int) -> np.ndarray:
+    """For each suffix, the place of the first one in its group that begins with the same width bytes.
 
-    Suffixes of a group must stand together. A merge sort over all groups at once: at each level, each
-    suffix finds its place in the neighbouring run by binary search, and each
-    comparison is a search for the common extension.
+    Suffixes of a group must stand together. A merge sort over all groups at once:
+    at each level, each suffix finds its place in the neighbouring run by binary
+    search, and each comparison is a search for the common extension. A suffix that
+    meets its equal in the run before leaves the sort, so that a string with very
+    many copies is soon sorted as one.
     """
     prefix = prefix_hashes(data)
-    order = np.arange(len(suffixes))
-    new = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-    size = np.diff(np.r_[new, len(group)])
-    start, length = np.repeat(new, size), np.repeat(size, size)
-    run = 1
-    busy = np.flatnonzero(length > 1)
-    while len(busy):
-        place, base, total = busy - start[busy], start[busy], length[busy]
-        own = place // run * run
-        right = own // run % 2 == 1
-        low = np.where(right, own - run, np.minimum(own + run, total))
-        high = np.where(right, own, np.minimum(own + 2 * run, total))
-        other = low.copy()
-        me = suffixes[order[busy]]
-        for _ in range(run.bit_length()):
-            open_ = np.flatnonzero(low < high)
-            middle = (low[open_] + high[open_]) // 2
-            a, b = suffixes[order[base[open_] + middle]], me[open_]
+    begin = np.flatnonzero(np.r_[True, group[1:] != group[:-1]][: len(group)])
+    size = np.diff(np.r_[begin, len(group)])
+    place, size = np.arange(len(group)) - np.repeat(begin, size), np.repeat(size, size)
+    leader = np.arange(len(group))
+    order, run = np.flatnonzero(size > 1), 1
+    while len(order):
+        right = place[order] & run > 0
+        pair = order - (place[order] & (2 * run - 1))  # two runs that merge have this in common
+        begin = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]])
+        total = np.diff(np.r_[begin, len(order)])
+        middle = np.repeat(begin + np.add.reduceat(~right, begin, dtype=np.int64), total)
+        low = np.where(right, np.repeat(begin, total), middle)
+        high = np.where(right, middle, np.repeat(begin + total, total))
+        kept = np.ones(len(order), bool)
+        while len(searching := np.flatnonzero(low < high)):
+            probe = (low[searching] + high[searching]) // 2
+            a, b = suffixes[order[probe]], suffixes[order[searching]]
             shared = common_extension(prefix, a, b, width)
             last = np.minimum(shared, width - 1)
-            before = np.where(shared == width, right[open_], data[a + last] < data[b + last])
-            low[open_] = np.where(before, middle + 1, low[open_])
-            high[open_] = np.where(before, high[open_], middle)
-        target = base + np.minimum(own, np.where(right, own - run, own)) + (place - own) + (low - other)
-        merged = order.copy()
-        merged[target] = order[busy]
-        order = merged
+            before = (shared < width) & (data[a + last] < data[b + last])
+            low[searching] = np.where(before, probe + 1, low[searching])
+            high[searching] = np.where(before, high[searching], probe)
+            found = (shared == width) & right[searching]
+            gone = searching[found]
+            leader[order[gone]] = order[probe[found]]
+            kept[gone], high[gone] = False, low[gone]
+        rank = np.r_[0, np.cumsum(kept)]
+        target = rank[:-1] + rank[low] - rank[middle]
+        merged = np.empty(rank[-1], np.int64)
+        merged[target[kept]] = order[kept]
         run *= 2
-        busy = busy[total > run]
-    return order
+        order = merged[size[merged] > run]
+    while (further := leader[leader]).tobytes() != leader.tobytes():
+        leader = further
+    return leader
 
 
 def _sorted_suffixes(width: int):
-    """Compare windows as suffixes: sort those that agree in bucket, first and last bytes, then look at neighbours."""
+    """Compare windows as suffixes, by sorting those that agree in bucket and in samples of their bytes."""
 
     def compare(segments: Segments) -> np.ndarray:
         data, bounds = flat(segments.packed)
         suffixes = ranges(bounds[:-1], segments.count)
         prefix, edge = prefix_hashes(data), min(8, width)
         group = np.repeat(segments.bucket, segments.count).view(np.uint64)
-        for begin in (suffixes, suffixes + width - edge):
-            group = mix(group + span_hashes(prefix, begin, begin + edge))
+        for place in np.linspace(0, width - edge, SAMPLES).astype(np.int64):
+            group = mix(group + span_hashes(prefix, suffixes + place, suffixes + place + edge))
         by_group = np.argsort(group, kind="stable")
-        order = by_group[sort_suffixes(data, suffixes[by_group], group[by_group], width)]
-        equal = np.r_[False, group[order[1:]] == group[order[:-1]]]
-        near = np.flatnonzero(equal)
-        a, b = suffixes[order[near]], suffixes[order[near - 1]]
-        same = span_hashes(prefix, a, a + width) == span_hashes(prefix, b, b + width)
-        near, a, b = near[same], a[same], b[same]
-        equal[:] = False
-        for at in range(0, len(near), 1 << 16):  # equal hashes are verified byte by byte
-            part = slice(at, at + (1 << 16))
-            step = np.arange(width)
-            equal[near[part]] = (data[a[part, None] + step] == data[b[part, None] + step]).all(axis=1)
-        head = np.maximum.accumulate(np.where(equal, 0, np.arange(len(order))))
-        first = np.empty_like(order)
-        first[order] = order[head]
+        place = first_equal_suffixes(data, suffixes[by_group], group[by_group], width)
+        later = np.flatnonzero(place != np.arange(len(place)))
+        first = np.arange(len(place))
+        step = np.arange(width)
+        for at in range(0, len(later), 1 << 14):  # equal hashes are verified byte by byte
+            one, other = by_group[later[at : at + (1 << 14)]], by_group[place[later[at : at + (1 << 14)]]]
+            same = (data[suffixes[one, None] + step] == data[suffixes[other, None] + step]).all(axis=1)
+            first[one[same]] = other[same]
         return first
 
     return compare
