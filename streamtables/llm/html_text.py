@@ -29,26 +29,36 @@ ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion menu nav navbar navigation breadcrumb breadcrumbs "
     "header footer masthead sidebar aside widget cookie cookies consent notice notices alert popup modal newsletter subscribe signup login search form "
     "comment comments respond reply replies disqus share sharing social related recommended".split())
+#: Such names also mark an element that holds articles, as sites mark up each comment as one.
+COMMENT_NAMES = frozenset("comment comments respond reply replies disqus".split())
+#: Elements that hold the whole page or its main part, whatever their names say.
+WHOLE_TAGS = frozenset(("html", "body", "main"))
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>|[^>]*(?:>|\Z))|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_WORD = re.compile(r"[a-z0-9]+")
 
 
 def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
-    """Text blocks in page order: style node (elements with their classes from the root), whether it is aside, whether in an article, and text."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    """Text blocks in page order: style node (elements with their classes from the root), whether it is aside, whether in an article, and text.
+
+    An element is aside by its tag or by a whole class name, id or role. Names don't
+    count on elements that are or hold the page's body, main part or articles.
+    """
+    # For each element: its parent, style node, whether its tag is aside, in an article, how strongly its names say aside, and what it holds against that.
+    elements: list[list] = [[0, "", False, False, 0, 0]]
+    stack: list[tuple[str, int]] = [("", 0)]
+    said: list[tuple[int, str]] = []
     text: list[str] = []
     at = 0
 
-    def ended() -> Iterator[tuple[str, bool, bool, str]]:
-        said = " ".join(unescape("".join(text)).split())
+    def end() -> None:
+        block = " ".join(unescape("".join(text)).split())
         text.clear()
-        if said:
-            yield *stack[-1][1:], said
+        if block:
+            said.append((stack[-1][1], block))
 
     for found in _MARKUP.finditer(page):
         text.append(page[at : found.start()])
@@ -60,7 +70,7 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
             if tag == "br":
                 text.append(" ")
             continue
-        yield from ended()
+        end()
         if found[2]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth:
@@ -69,11 +79,21 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
         if stack[-1][0] == "p" or stack[-1][0] == tag in ("li", "td", "th", "tr", "dt", "dd", "option"):
             stack.pop()
         if tag not in VOID:
-            names = _WORD.findall(" ".join(a or b or c for a, b, c in _NAMED.findall(found[4])).lower())
-            _, node, aside, main = stack[-1]
-            stack.append((tag, f"{node}/{'.'.join([tag, *names])}", aside or tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(names), main or tag in MAIN_TAGS))
+            names = " ".join(a or b or c for a, b, c in _NAMED.findall(found[4])).lower().split()
+            parent = stack[-1][1]
+            named = 0 if ASIDE_NAMES.isdisjoint(names) else 1 if COMMENT_NAMES.isdisjoint(names) else 2
+            stack.append((tag, len(elements)))
+            elements.append([parent, f"{elements[parent][1]}/{'.'.join([tag, *names])}", tag in ASIDE_TAGS, elements[parent][3] or tag in MAIN_TAGS, named, 0])
+            if tag in MAIN_TAGS or tag in WHOLE_TAGS:
+                for _, i in stack:
+                    elements[i][5] = max(elements[i][5], 2 if tag in WHOLE_TAGS else 1)
     text.append(page[at:])
-    yield from ended()
+    end()
+    aside = [False]
+    for parent, _, by_tag, _, named, held in elements[1:]:
+        aside.append(aside[parent] or by_tag or named > held)
+    for i, block in said:
+        yield elements[i][1], aside[i], elements[i][3], block
 
 
 def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
