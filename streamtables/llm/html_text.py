@@ -101,8 +101,8 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
 
     All pages of a host are merged to a style tree. A node's importance is the
     entropy of its contents over the pages, scaled to 0 to 1: a line that stands on
-    each page has none. Branches of low importance go, and so do those whose element,
-    class or id names them as navigation, advert, form, comments and the like. Where a
+    each page has none. The text of low nodes themselves goes, not that of other nodes
+    below them, and so do branches whose element, class or id names them as navigation, advert, form, comments and the like. Where a
     page marks its article, only that is taken, and its nodes aren't judged by
     entropy, so that a site's repeated articles stay. Null pages give an empty text.
     """
@@ -125,7 +125,7 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
         found = [x for x in blocks(page) if not x[1]]
         if any(main for _, _, main, _ in found):
             return "\n".join(text for _, _, main, text in found if main)
-        return "\n".join(text for node, _, _, text in found if not any(node == x or node.startswith(f"{x}/") for x in dull))
+        return "\n".join(text for node, _, _, text in found if node not in dull)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
