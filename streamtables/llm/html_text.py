@@ -17,6 +17,8 @@ from streamtables.llm.url_filter import host_and_path
 #: A style node is judged by its contents from so many pages on, and goes if they vary less than this (0: all equal, 1: all differ).
 PAGES_TO_JUDGE = 10
 LEAST_IMPORTANCE = 0.2
+#: The same for nodes in elements that mark an article.
+LEAST_IN_ARTICLE = 0.1
 
 #: Elements whose content isn't text of the page.
 RAW = "script|style|noscript|template|textarea|svg|iframe|object|title"
@@ -41,14 +43,14 @@ _MARKUP = re.compile(
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
-    """Text blocks in page order: style node (elements with their classes from the root), whether it is aside, whether in an article, and text.
+def blocks(page: str) -> Iterator[tuple[str, bool, int, str]]:
+    """Text blocks in page order: style node (elements with their classes from the root), whether it is aside, number of the outermost article it is in (or 0), and text.
 
     An element is aside by its tag or by a whole class name, id or role. Names don't
     count on elements that are or hold the page's body, main part or articles.
     """
-    # For each element: its parent, style node, whether its tag is aside, in an article, how strongly its names say aside, and what it holds against that.
-    elements: list[list] = [[0, "", False, False, 0, 0]]
+    # For each element: its parent, style node, whether its tag is aside, its outermost article, how strongly its names say aside, and what it holds against that.
+    elements: list[list] = [[0, "", False, 0, 0, 0]]
     stack: list[tuple[str, int]] = [("", 0)]
     said: list[tuple[int, str]] = []
     text: list[str] = []
@@ -83,7 +85,7 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
             parent = stack[-1][1]
             named = 0 if ASIDE_NAMES.isdisjoint(names) else 1 if COMMENT_NAMES.isdisjoint(names) else 2
             stack.append((tag, len(elements)))
-            elements.append([parent, f"{elements[parent][1]}/{'.'.join([tag, *names])}", tag in ASIDE_TAGS, elements[parent][3] or tag in MAIN_TAGS, named, 0])
+            elements.append([parent, f"{elements[parent][1]}/{'.'.join([tag, *names])}", tag in ASIDE_TAGS, elements[parent][3] or (len(elements) if tag in MAIN_TAGS else 0), named, 0])
             if tag in MAIN_TAGS or tag in WHOLE_TAGS:
                 for _, i in stack:
                     elements[i][5] = max(elements[i][5], 2 if tag in WHOLE_TAGS else 1)
@@ -102,9 +104,13 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     All pages of a host are merged to a style tree. A node's importance is the
     entropy of its contents over the pages, scaled to 0 to 1: a line that stands on
     each page has none. The text of low nodes themselves goes, not that of other nodes
-    below them, and so do branches whose element, class or id names them as navigation, advert, form, comments and the like. Where a
-    page marks its article, only that is taken, and its nodes aren't judged by
-    entropy, so that a site's repeated articles stay. Null pages give an empty text.
+    below them, and so do branches whose element, class or id names them as
+    navigation, advert, form, comments and the like.
+
+    An element that marks an article is a sign of importance: less variety will do in
+    it, and it stays where else no text would. Text beside articles stays if the tree
+    finds it important. Where too few pages have its node to tell, it stays if it has
+    at least as many words as the longest article. Null pages give an empty text.
     """
     host = host_and_path(F.col(url_column))[0].alias("_host")
 
@@ -112,30 +118,44 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
         for batch in batches:
             seen: Counter = Counter()
             for site, page in zip(batch.column("_host").to_pylist(), batch.column("html"), strict=True):
-                seen.update({(site, node, crc32(text.encode())) for node, aside, main, text in blocks(page.as_py() or "") if not aside and not main})
-            site, node, content = zip(*seen, strict=True) if seen else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(site, pa.string()), pa.array(node, pa.string()), pa.array(content, pa.int64()), pa.array(seen.values(), pa.int64())], ["_host", "node", "content", "n"])
-
-    tree = (pages.select(host, F.col(html_column).alias("html")).mapInArrow(contents, "_host string, node string, content long, n long")
-            .groupBy("_host", "node", "content").agg(F.sum("n").alias("n")).groupBy("_host", "node").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("spread")))
+                said: dict[tuple[str, bool], int] = {}
+                for node, aside, main, text in blocks(page.as_py() or ""):
+                    if not aside:
+                        said[node, main > 0] = crc32(f"{text}\n".encode(), said.get((node, main > 0), 0))
+                seen.update((site, *node, content) for node, content in said.items())
+            site, node, main, content = zip(*seen, strict=True) if seen else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(site, pa.string()), pa.array(node, pa.string()), pa.array(main, pa.bool_()), pa.array(content, pa.int64()), pa.array(seen.values(), pa.int64())],
+                ["_host", "node", "main", "content", "n"])
+
+    tree = (pages.select(host, F.col(html_column).alias("html")).mapInArrow(contents, "_host string, node string, main boolean, content long, n long")
+            .groupBy("_host", "node", "main", "content").agg(F.sum("n").alias("n")).groupBy("_host", "node", "main").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("spread")))
     importance = 1 - F.col("spread") / F.col("all") / F.log("all")
-    low = tree.where((F.col("all") >= PAGES_TO_JUDGE) & (importance < LEAST_IMPORTANCE)).groupBy("_host").agg(F.collect_list("node").alias("_low"))
-
-    def main_text(page: str, dull: list[str]) -> str:
-        found = [x for x in blocks(page) if not x[1]]
-        if any(main for _, _, main, _ in found):
-            return "\n".join(text for _, _, main, text in found if main)
-        return "\n".join(text for node, _, _, text in found if node not in dull)
+    low = importance < F.when(F.col("main"), LEAST_IN_ARTICLE).otherwise(LEAST_IMPORTANCE)
+    judged = (tree.where(F.col("all") >= PAGES_TO_JUDGE).groupBy("_host")
+              .agg(F.collect_list(F.when(low, F.col("node"))).alias("_low"), F.collect_list(F.when(~low & ~F.col("main"), F.col("node"))).alias("_high")))
+
+    def main_text(page: str, low: set[str], high: set[str]) -> str:
+        found = [(node, main, text) for node, aside, main, text in blocks(page) if not aside]
+        kept = [x for x in found if x[0] not in low] or [x for x in found if x[1]]
+        size: Counter = Counter()
+        for _, main, text in kept:
+            size[main] += len(text.split())
+        beside = size.pop(0, 0)
+        if beside < max(size.values(), default=0):
+            kept = [x for x in kept if x[1] or x[0] in high]
+        return "\n".join(text for _, _, text in kept)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text = [main_text(page.as_py() or "", dull or []) for page, dull in zip(batch.column("_html"), batch.column("_low").to_pylist(), strict=True)]
-            others = [x for x in batch.schema.names if x not in ("_html", "_low")]
+            nodes = ([set(x or ()) for x in batch.column(c).to_pylist()] for c in ("_low", "_high"))
+            text = [main_text(page.as_py() or "", low, high) for page, low, high in zip(batch.column("_html"), *nodes, strict=True)]
+            others = [x for x in batch.schema.names if x not in ("_html", "_low", "_high")]
             yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in others), pa.array(text, pa.string())], [*others, "text"])
 
     kept = pages.drop("text", html_column)
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "text string"])
-    joined = pages.drop("text").withColumnRenamed(html_column, "_html").withColumn("_host", host).join(low, "_host", "left").drop("_host")
+    joined = pages.drop("text").withColumnRenamed(html_column, "_html").withColumn("_host", host).join(judged, "_host", "left").drop("_host")
     return joined.mapInArrow(extract, schema)
 
 
