@@ -48,8 +48,9 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, id_column:
     contained if at least CONTAINED of its windows are found. Where an item has
     placeholders, what fills them must agree: each value of the item stands for one
     value of the document throughout, so a question with other numbers is caught and
-    a text that only has the same shape isn't. same_slots tells whether all values
-    equal the item's own.
+    a text that only has the same shape isn't. A document may have several texts of one
+    shape, so one that agrees is enough. same_slots tells whether all values
+    of one equal the item's own.
 
     `row` is a hash of id and text. Null and empty texts contain nothing; an item
     without text is in no document; items that repeat are found alike.
@@ -59,19 +60,21 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, id_column:
               .select("item", F.size("windows").alias("n"), F.posexplode("windows").alias("item_at", "window")).distinct())
     row = F.xxhash64(F.col(id_column).cast("string"), text_column).alias("row")
     texts = documents.select(F.col(id_column).alias("id"), row, F.col(text_column).alias("text"))
+    # Where words were put in or left out, no single alignment has enough windows; then those with most are checked.
+    enough = lambda s: s.size >= F.least(CONTAINED * F.col("n"), F.col("most"))
     found = (texts.select("id", "row", words_of(template_of(F.col("text"))).alias("words"))
              .select("id", "row", F.posexplode(windows(F.col("words"))).alias("at", "window"))
              .join(_bounded(places, places.count()), "window")
              .groupBy("id", "row", "item", "n", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("places"))
-             .groupBy("id", "row", "item", "n").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("hits"), F.max_by("shift", F.size("places")).alias("shift"))
-             .where(F.col("hits") >= CONTAINED * F.col("n")).select("id", "row", "item", "shift", (F.col("hits") / F.col("n")).alias("contained")).checkpoint())
+             .groupBy("id", "row", "item", "n").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("hits"), F.max(F.size("places")).alias("most"), F.collect_list(F.struct("shift", F.size("places").alias("size"))).alias("shifts"))
+             .where(F.col("hits") >= CONTAINED * F.col("n")).select("id", "row", "item", F.filter("shifts", enough)["shift"].alias("shifts"), (F.col("hits") / F.col("n")).alias("contained")).checkpoint())
     slots = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike("[#@~]"))
     with_slots = items.select("item", "said", slots.alias("slots")).where(F.size("slots") > 0)
     asked = found.join(with_slots, "item")
     heard = lambda i: F.when(i < F.size("heard"), F.lower(F.get("heard", i)))
-    pairs = F.array_distinct(F.filter(F.transform("slots", lambda i: F.struct(F.lower(F.get("said", i)).alias("item"), heard(i + F.col("shift")).alias("text"))), lambda p: p.text.isNotNull()))
-    filled = (texts.select("row", "text").join(_bounded(asked, asked.count()), "row").withColumn("heard", words_of(F.col("text"))).withColumn("pairs", pairs)
-              .select("row", "item", (F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item")))).alias("agree"), F.forall("pairs", lambda p: p.item == p.text).alias("same"))
+    pairs = lambda shift: F.array_distinct(F.filter(F.transform("slots", lambda i: F.struct(F.lower(F.get("said", i)).alias("item"), heard(i + shift).alias("text"))), lambda p: p.text.isNotNull()))
+    filled = (texts.select("row", "text").join(_bounded(asked, asked.count()), "row").withColumn("heard", words_of(F.col("text"))).withColumn("pairs", F.transform("shifts", pairs))
+              .select("row", "item", F.exists("pairs", lambda p: F.size(p) == F.size(F.array_distinct(p["item"]))).alias("agree"), F.exists("pairs", lambda p: F.forall(p, lambda x: x.item == x.text)).alias("same"))
               .groupBy("row", "item").agg(F.max("agree").alias("agree"), F.max("same").alias("same")))
     return (found.join(filled, ["row", "item"], "left").where(F.coalesce("agree", F.lit(True)))
             .select(F.col("id").alias(id_column), "row", F.col("item").alias(item_column), "contained", F.coalesce("same", F.lit(True)).alias("same_slots")))
