@@ -18,6 +18,10 @@ BROADCAST_ROWS = 200_000
 NUMBER = r"\d[\d.,:/]*"
 UNIT = r"(?:%|°C|kg|mg|g|km|cm|mm|m|mi|ft|l|ml|s|min|h|days?|hours?|minutes?|years?|dollars?|euros?)(?![\p{L}\p{N}])"
 NAME = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+"
+#: Any capitalised word. One that begins a sentence may be a name or not, so texts are compared both ways.
+CAPITALISED = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}+"
+#: With the beginnings of sentences as placeholders, a window needs so many other words to tell a text by.
+LEAST_LITERAL = 2
 
 
 def words_of(text: Column) -> Column:
@@ -25,10 +29,15 @@ def words_of(text: Column) -> Column:
 
 
 def template_of(text: Column) -> Column:
-    """Text with typed placeholders, #, @ and ~, for numbers, names and units, else in lower case."""
+    """Text with typed placeholders, #, @ and ~, for numbers, names and units."""
     text = F.regexp_replace(F.regexp_replace(text, F.lit(NAME), F.lit("@")), F.lit(NUMBER), F.lit("#"))
-    unit = F.when(F.contains(text, F.lit("#")), F.regexp_replace(text, F.lit(r"(?<=#)(\s?)" + UNIT), F.lit("$1~"))).otherwise(text)
-    return F.lower(unit)
+    return F.when(F.contains(text, F.lit("#")), F.regexp_replace(text, F.lit(r"(?<=#)(\s?)" + UNIT), F.lit("$1~"))).otherwise(text)
+
+
+def both_templates(texts: DataFrame) -> DataFrame:
+    """texts with the words of the column `template` in lower case: `words`, and `renamed`, where all capitalised ones are placeholders."""
+    renamed = F.regexp_replace("template", F.lit(CAPITALISED), F.lit("@"))
+    return texts.withColumns({"words": words_of(F.lower("template")), "renamed": words_of(F.lower(renamed))}).drop("template")
 
 
 def windows(words: Column) -> Column:
@@ -55,26 +64,40 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, id_column:
     `row` is a hash of id and text. Null and empty texts contain nothing; an item
     without text is in no document; items that repeat are found alike.
     """
-    items = benchmark.select(F.col(item_column).alias("item"), words_of(F.coalesce(F.col(item_text), F.lit(""))).alias("said"), words_of(template_of(F.coalesce(F.col(item_text), F.lit("")))).alias("words"))
-    places = (items.select("item", windows(F.col("words")).alias("windows")).where(F.col("windows").isNotNull())
-              .select("item", F.size("windows").alias("n"), F.posexplode("windows").alias("item_at", "window")).distinct())
+    said = F.coalesce(F.col(item_text), F.lit(""))
+    items = both_templates(benchmark.select(F.col(item_column).alias("item"), words_of(said).alias("said"), template_of(said).alias("template")))
+    literal = lambda i: F.size(F.filter(F.slice("renamed", i + 1, WINDOW), lambda w: ~w.rlike("[#@~]")))
+    telling = F.transform(windows(F.col("renamed")), lambda w, i: F.when(literal(i) >= LEAST_LITERAL, w))
+    places = (items.select("item", windows(F.col("words")).alias("plain"), telling.alias("renamed")).where(F.col("plain").isNotNull())
+              .select("item", F.size("plain").alias("n"), F.posexplode(F.arrays_zip("plain", "renamed")).alias("item_at", "both"))
+              .select("item", "n", "item_at", F.explode(F.array("both.plain", "both.renamed")).alias("window")).where(F.col("window").isNotNull()).distinct())
     row = F.xxhash64(F.col(id_column).cast("string"), text_column).alias("row")
     texts = documents.select(F.col(id_column).alias("id"), row, F.col(text_column).alias("text"))
     # Where words were put in or left out, no single alignment has enough windows; then those with most are checked.
-    enough = lambda s: s.size >= F.least(CONTAINED * F.col("n"), F.col("most"))
-    found = (texts.select("id", "row", words_of(template_of(F.col("text"))).alias("words"))
-             .select("id", "row", F.posexplode(windows(F.col("words"))).alias("at", "window"))
+    enough = lambda s: F.size(s.places) >= F.least(CONTAINED * F.col("n"), F.col("most"))
+    found = (both_templates(texts.select("id", "row", template_of(F.col("text")).alias("template")))
+             .select("id", "row", windows(F.col("words")).alias("plain"), windows(F.col("renamed")).alias("renamed"))
+             .select("id", "row", F.posexplode(F.arrays_zip("plain", "renamed")).alias("at", "both"))
+             .select("id", "row", "at", F.explode(F.when(F.col("both.plain") == F.col("both.renamed"), F.array("both.plain")).otherwise(F.array("both.plain", "both.renamed"))).alias("window"))
              .join(_bounded(places, places.count()), "window")
              .groupBy("id", "row", "item", "n", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("places"))
-             .groupBy("id", "row", "item", "n").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("hits"), F.max(F.size("places")).alias("most"), F.collect_list(F.struct("shift", F.size("places").alias("size"))).alias("shifts"))
-             .where(F.col("hits") >= CONTAINED * F.col("n")).select("id", "row", "item", F.filter("shifts", enough)["shift"].alias("shifts"), (F.col("hits") / F.col("n")).alias("contained")).checkpoint())
-    slots = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike("[#@~]"))
-    with_slots = items.select("item", "said", slots.alias("slots")).where(F.size("slots") > 0)
+             .groupBy("id", "row", "item", "n").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("hits"), F.max(F.size("places")).alias("most"), F.collect_list(F.struct("shift", "places")).alias("shifts"))
+             .where(F.col("hits") >= CONTAINED * F.col("n")).select("id", "row", "item", F.filter("shifts", enough).alias("shifts"), (F.col("hits") / F.col("n")).alias("contained")).checkpoint())
+    at = F.sequence(F.lit(0), F.size("words") - 1)
+    slots = F.filter(at, lambda i: F.get("words", i).rlike("[#@~]"))
+    starts = F.filter(at, lambda i: F.get("words", i) != F.get("renamed", i))
+    with_slots = items.where(F.size("words") > 0).select("item", "said", slots.alias("slots"), starts.alias("starts")).where(F.size("slots") + F.size("starts") > 0)
     asked = found.join(with_slots, "item")
     heard = lambda i: F.when(i < F.size("heard"), F.lower(F.get("heard", i)))
-    pairs = lambda shift: F.array_distinct(F.filter(F.transform("slots", lambda i: F.struct(F.lower(F.get("said", i)).alias("item"), heard(i + shift).alias("text"))), lambda p: p.text.isNotNull()))
-    filled = (texts.select("row", "text").join(_bounded(asked, asked.count()), "row").withColumn("heard", words_of(F.col("text"))).withColumn("pairs", F.transform("shifts", pairs))
-              .select("row", "item", F.exists("pairs", lambda p: F.size(p) == F.size(F.array_distinct(p["item"]))).alias("agree"), F.exists("pairs", lambda p: F.forall(p, lambda x: x.item == x.text)).alias("same"))
+    pair = lambda i, s: F.struct(F.lower(F.get("said", i)).alias("item"), heard(i + s.shift).alias("text"))
+    pairs = lambda s: F.array_distinct(F.filter(F.transform("slots", lambda i: pair(i, s)), lambda p: p.text.isNotNull()))
+    # The beginning of a sentence needn't be a name, so it only tells whether the text is the item's own, and only where the texts meet.
+    met = lambda s: F.filter("starts", lambda i: F.exists(s.places, lambda p: (p <= i) & (i < p + WINDOW)))
+    own = lambda s: F.forall(F.transform(met(s), lambda i: pair(i, s)), lambda p: p.item.eqNullSafe(p.text))
+    checked = F.transform("shifts", lambda s: F.struct(pairs(s).alias("pairs"), own(s).alias("own")))
+    filled = (texts.select("row", "text").join(_bounded(asked, asked.count()), "row").withColumn("heard", words_of(F.col("text"))).withColumn("checked", checked)
+              .select("row", "item", F.exists("checked", lambda c: F.size(c.pairs) == F.size(F.array_distinct(c.pairs["item"]))).alias("agree"),
+                      F.exists("checked", lambda c: c.own & F.forall(c.pairs, lambda p: p.item == p.text)).alias("same"))
               .groupBy("row", "item").agg(F.max("agree").alias("agree"), F.max("same").alias("same")))
     return (found.join(filled, ["row", "item"], "left").where(F.coalesce("agree", F.lit(True)))
             .select(F.col("id").alias(id_column), "row", F.col("item").alias(item_column), "contained", F.coalesce("same", F.lit(True)).alias("same_slots")))
