@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from streamtables.llm.buffers import pieces, words
 from streamtables.llm.repeats import columns
 
-#: The commonest bytes are symbols of the trie, all others share the last one.
-SYMBOLS = 64
-#: Bytes of context. The trie has SYMBOLS ** (ORDER + 1) counts, whatever the size of the corpus.
-ORDER = 3
-#: Texts of so many bytes are counted together.
+#: Bytes of context. Counts after up to SHORT bytes go to every executor, longer ones in a distributed table.
+ORDER = 5
+SHORT = 2
+#: Texts of so many bytes are counted together, and look up their contexts together.
 COUNT_BYTES = 16 << 20
 #: Words with more than one in so many of all tokens are looked up in a table that every executor has; there are fewer of them than this.
 COMMON_WORDS = 500_000
@@ -26,43 +25,41 @@ def lowered(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
 
 
-def trie_cells(data: np.ndarray, bounds: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    """For each byte its place in the trie: the symbols of its context, then its own. A text's context begins with newlines."""
-    own = symbol[data].astype(np.int64)
-    cell, text = own.copy(), np.repeat(bounds[:-1], np.diff(bounds))
+def trie_cells(data: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
+    """For each byte its place in the trie: the bytes of its context, then its own. A text's context begins with newlines."""
+    cell, text = data.astype(np.int64), np.repeat(bounds[:-1], np.diff(bounds))
     place = np.arange(len(data))
-    for back in range(1, ORDER + 1):
-        before = np.r_[np.zeros(min(back, len(own)), np.int64), own[:-back]]
-        cell += np.where(place - back >= text, before, int(symbol[10])) * SYMBOLS**back
+    for back in range(1, order + 1):
+        before = np.r_[np.zeros(min(back, len(data)), np.int64), data[:-back]]
+        cell |= np.where(place - back >= text, before, 10) << (8 * back)
     return cell
 
 
-def partial_matching(counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each cell, from how often it occurred.
+def level_of(cell: np.ndarray, n: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
+    """What contexts of order bytes say: cells and how often each was seen; contexts, how often each was seen and with how many distinct bytes."""
+    own, at = np.unique(cell & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+    seen = np.bincount(at, n, len(own))
+    context, at = np.unique(own >> 8, return_inverse=True)
+    return own, seen, context, np.bincount(at, seen, len(context)), np.bincount(at, seen > 0, len(context))
 
-    In each context, a symbol seen there gets its share of the count, with one
-    count for each distinct symbol set aside for the escape. Any other symbol gets
-    the escape's share of what the context one byte shorter says, with the symbols
-    excluded that were seen in the longer one.
+
+def partial_matching(cell: np.ndarray, levels: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """Chance of each cell's byte after its context, from the levels of order 0, 1, 2, ...
+
+    In each context, a byte gets its share of the count, with one count for each
+    distinct byte seen there set aside for what the context one byte shorter says.
     """
-    levels = [counts.reshape(-1, SYMBOLS).astype(np.float32)]
-    for _ in range(ORDER):
-        levels.append(levels[-1].reshape(SYMBOLS, -1, SYMBOLS).sum(0))
-    chance = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
-    for seen in reversed(levels):
-        out = np.empty_like(seen)
-        for at in range(0, len(seen), len(chance)):  # contexts that differ only in their first byte share the shorter one
-            n = seen[at : at + len(chance)]
-            kinds = (n > 0).sum(1, keepdims=True)
-            total = n.sum(1, keepdims=True) + kinds
-            left = np.where(n > 0, 0, chance)
-            rest = left.sum(1, keepdims=True)
-            # Without anything left to escape to, the whole share stays with what was seen.
-            escape = np.where(rest > 0, kinds / np.maximum(total, 1), 0)
-            escape[kinds == 0] = 1
-            out[at : at + len(chance)] = (1 - escape) * n / np.maximum(n.sum(1, keepdims=True), 1) + escape * left / np.where(rest > 0, rest, 1)
-        chance = out
-    return np.log10(np.maximum(chance, 1e-12)).ravel()
+    chance = np.full(len(cell), 1 / 256)
+    for order, (own, seen, context, total, kinds) in enumerate(levels):
+        if not len(own):
+            continue
+        mine = cell & ((1 << 8 * (order + 1)) - 1)
+        at = np.minimum(np.searchsorted(own, mine), len(own) - 1)
+        n = np.where(own[at] == mine, seen[at], 0)
+        at = np.minimum(np.searchsorted(context, mine >> 8), len(context) - 1)
+        known = (context[at] == mine >> 8) & (total[at] > 0)
+        chance = np.where(known, (n + kinds[at] * chance) / np.maximum(total[at] + kinds[at], 1), chance)
+    return chance
 
 
 def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -76,7 +73,10 @@ def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id
     by 64-bit hashes.
     """
     id_type = documents.schema[id_column].dataType.simpleString()
-    docs = documents.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.xxhash64(F.col(id_column).cast("string"), text_column).alias("row"), F.col(text_column).alias("text"))
+    spark = documents.sparkSession
+    size = documents.agg(F.coalesce(F.sum(F.octet_length(text_column) + 1), F.lit(0))).first()[0]
+    chunks = max(2 * spark.sparkContext.defaultParallelism, size // COUNT_BYTES + 1)
+    docs = documents.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.xxhash64(F.col(id_column).cast("string"), text_column).alias("row"), F.col(text_column).alias("text")).withColumn("chunk", F.pmod("row", F.lit(chunks)))
     train = docs.where(~F.col("held_out")).select("text")
 
     def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,13 +85,6 @@ def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id
             word, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
             yield columns({"word": word.view(np.int64), "n": n})
 
-    def byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, np.int64)
-        for batch in batches:
-            for _, data, _ in pieces(batch):
-                total += np.bincount(lowered(data), minlength=256)
-        yield columns({"cell": np.arange(256), "n": total})
-
     counted = train.mapInArrow(word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     texts = train.count()
     all_words, kinds = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -101,17 +94,11 @@ def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id
     common = counted.where(F.col("n") > max(1, tokens // COMMON_WORDS)).toArrow().sort_by("word")
     common_words, common_logs = common["word"].to_numpy(), np.log10(common["n"].to_numpy() + 1)
 
-    by_byte = train.mapInArrow(byte_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    often = np.zeros(256, np.int64)
-    often[by_byte["cell"].to_numpy()] = by_byte["n"].to_numpy()
-    symbol = np.full(256, SYMBOLS - 1, np.uint8)
-    symbol[np.argsort(-often, kind="stable")[: SYMBOLS - 1]] = np.arange(SYMBOLS - 1)
-
     def cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for batch in batches:
             for _, data, bounds in pieces(batch):
-                waiting.append(trie_cells(lowered(data), bounds, symbol).astype(np.int32))
+                waiting.append(trie_cells(lowered(data), bounds, SHORT).astype(np.int32))
                 size += len(data)
                 if size >= COUNT_BYTES:
                     yield summed(waiting)
@@ -125,27 +112,52 @@ def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id
         return columns({"cell": cell, "n": n[cell]})
 
     cells = train.mapInArrow(cell_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    trie = np.zeros(SYMBOLS ** (ORDER + 1), np.float32)
-    trie[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    logs = partial_matching(trie)
-    rare_byte = -float(np.log10(256 - SYMBOLS + 1))
-    del trie, cells
+    short = [level_of(cells["cell"].to_numpy(), cells["n"].to_numpy(), order) for order in range(SHORT + 1)]
+
+    def merged(cell: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cell, at = np.unique(cell, return_inverse=True)
+        return cell, np.bincount(at, n, len(cell)).astype(np.int64)
+
+    def chunk_cells(texts: pa.Table) -> pa.Table:
+        """Every cell of a chunk's texts, with how often those to learn from have it."""
+        found = []
+        for batch in texts.combine_chunks().to_batches():
+            for part, data, bounds in pieces(batch):
+                learnt = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False), np.diff(bounds))
+                found.append(merged(trie_cells(lowered(data), bounds, ORDER), learnt))
+        cell, n = merged(*(np.concatenate(x) for x in zip(*found, strict=True)))
+        return pa.table({"chunk": np.full(len(cell), texts["chunk"][0].as_py()), "cell": cell, "n": n})
+
+    def cell_logs(asked: pa.Table) -> pa.Table:
+        cell, at = np.unique(asked["cell"].to_numpy(), return_inverse=True)
+        n = np.bincount(at, asked["n"].to_numpy(), len(cell))
+        chance = partial_matching(cell, [*short, *(level_of(cell, n, order) for order in range(SHORT + 1, ORDER + 1))])
+        return pa.table({"chunk": asked["chunk"], "cell": asked["cell"], "log": np.log10(chance).astype(np.float32)[at]})
+
+    # Contexts that end alike meet in one bucket, so that each finds its shorter ones there.
+    ending = F.pmod(F.xxhash64(F.shiftright("cell", 8).bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1))), F.lit(4 * chunks))
+    answers = (docs.select("chunk", "held_out", "text").groupBy("chunk").applyInArrow(chunk_cells, "chunk long, cell long, n long")
+               .withColumn("bucket", ending).groupBy("bucket").applyInArrow(cell_logs, "chunk long, cell long, log float"))
 
     def known(word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(common_words, word), max(0, len(common_words) - 1))
         return at, common_words[at] == word if len(common_words) else np.zeros(len(word), bool)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        order = np.argsort(answers["cell"].to_numpy())
+        cells, logs = answers["cell"].to_numpy()[order], answers["log"].to_numpy()[order]
+        out = []
+        for batch in texts.combine_chunks().to_batches():
             for part, data, bounds in pieces(batch):
                 data = lowered(data)
                 # The newline after each text is its end for the byte model, too.
-                each = logs[trie_cells(data, bounds, symbol)].astype(np.float64) + np.where(symbol[data] == SYMBOLS - 1, rare_byte, 0)
+                each = logs[np.searchsorted(cells, trie_cells(data, bounds, ORDER))].astype(np.float64)
                 _, _, hashes, first = words(data, bounds)
                 at, found = known(hashes.view(np.int64))
                 value = np.where(found, common_logs[at] if len(common_logs) else 0.0, 0.0)
                 upto = lambda x: np.diff(np.r_[0, np.cumsum(x)][first])
-                yield columns({**{c: part.column(c) for c in ("row", "id", "held_out")}, "n_tokens": np.diff(first) + 1, "n_common": upto(found), "logs": upto(value), "score": np.add.reduceat(each, bounds[:-1])})
+                out.append(columns({**{c: part.column(c) for c in ("row", "id", "held_out")}, "n_tokens": np.diff(first) + 1, "n_common": upto(found), "logs": upto(value), "score": np.add.reduceat(each, bounds[:-1])}))
+        return pa.Table.from_batches(out)
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,7 +171,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id
     # Rows that repeat give their words once, so that the join below finds each text's own sum.
     rare = (docs.select("row", "text").mapInArrow(rare_words, "word long, row long").join(counted, "word")
             .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")))
-    scored = docs.mapInArrow(score, f"row long, id {id_type}, held_out boolean, n_tokens long, n_common long, logs double, score double")
+    scored = docs.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, f"row long, id {id_type}, held_out boolean, n_tokens long, n_common long, logs double, score double")
     copies = docs.groupBy("row").agg(F.count("*").alias("copies"))
     end = float(np.log10(texts + 1))
     of = lambda c: F.coalesce(F.col(c) / F.col("copies"), F.lit(0.0))
