@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 #: A chunk ends at the first of these letters after at least CHUNK characters, or, where
 #: none follows soon, after twice as many. The rule looks at nothing but the text itself.
 CHUNK = 1024
-CHUNK_PATTERN = rf"(?s).{{{CHUNK}}}.{{0,{CHUNK - 1}}}?[etaEÉñ.]|.+"
+CHUNK_PATTERN = rf"(?s).{{{CHUNK}}}.{{0,{CHUNK - 1}}}?[etaEÉñ.]|.{{1,{2 * CHUNK}}}"
 
 
 def chunks_of(text: Column) -> Column:
