@@ -2,8 +2,8 @@
 
 Rows of a group (a language, a source, ...) are the leaves of a tree, and the
 groups' own roots are the leaves of the tree above them. At each level, runs of
-`fanout` neighbours become one parent: nodes are joined with the first of their
-run by its computed index, and those first ones emit the parents.
+`fanout` neighbours become one parent: the first node of each run is joined with its
+siblings, which compute its index from their own, and emits the parent.
 """
 
 from __future__ import annotations
@@ -48,13 +48,12 @@ def _levels(nodes: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]:
         if size == 1:
             tops.append(nodes.select("tree", "digest", F.lit(len(tops)).alias("level")))
             return levels, reduce(DataFrame.union, tops)
-        first = nodes.where(F.col("at") % fanout == 0)
-        for slot in range(1, fanout):
-            sibling = nodes.where(F.col("at") % fanout == slot)
-            first = first.join(sibling.select("tree", (F.col("at") - slot).alias("at"), F.col("digest").alias(f"_{slot}")), _PLACE, "left")
-        run = F.array_compact(F.array("digest", *(f"_{slot}" for slot in range(1, fanout))))
-        alone = (F.col("at") == 0) & F.col("_1").isNull()
-        above = first.select("tree", (F.col("at") / fanout).cast("long").alias("at"), alone.alias("alone"), run.alias("run")).checkpoint()
+        slot = F.col("at") % fanout
+        siblings = nodes.where(slot > 0).select("tree", (F.col("at") - slot).alias("at"), F.struct(slot.alias("slot"), "digest").alias("_sibling"))
+        runs = nodes.where(slot == 0).join(siblings, _PLACE, "left").groupBy(*_PLACE, "digest").agg(F.array_sort(F.collect_list("_sibling")).alias("_siblings"))
+        run = F.concat(F.array("digest"), F.transform("_siblings", lambda x: x["digest"]))
+        alone = (F.col("at") == 0) & (F.size("_siblings") == 0)
+        above = runs.select("tree", (F.col("at") / fanout).cast("long").alias("at"), alone.alias("alone"), run.alias("run")).checkpoint()
         tops.append(above.where("alone").select("tree", F.col("run")[0].alias("digest"), F.lit(len(tops)).alias("level")))
         levels.append(above.where("NOT alone").select(*_PLACE, F.sha2(F.array_join("run", ""), 256).alias("digest"), "run"))
         size = -(-size // fanout)
@@ -73,7 +72,8 @@ def _with_paths(levels: list[DataFrame], tops: DataFrame, fanout: int) -> DataFr
             step = F.struct(F.array_join(F.slice("_run", F.lit(1), slot), "").alias("left"), F.array_join(F.slice("_run", slot + 2, F.lit(fanout)), "").alias("right"))
             joined = nodes.withColumn("_up", (F.col("at") / fanout).cast("long")).join(parents, ["tree", "_up"])
             found = found.unionByName(joined.withColumn("path", F.concat(F.array(step), "_path")).drop("_up", "_run", "_path"))
-        above = found
+        # Each level is written, so that plans stay short however high the trees are.
+        above = found.checkpoint() if level else found
     return above
 
 
