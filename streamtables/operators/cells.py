@@ -106,6 +106,45 @@ def reduce_deletes(mutations: DataFrame) -> DataFrame:
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")))
 
 
+def reduce_changes(mutations: DataFrame) -> DataFrame:
+    """A change log reduced to one row per op and target: newest value, first and last seq.
+
+    It leaves a table as the whole log does. Reducing what is reduced already, from
+    several logs, reduces them all.
+    """
+    first = F.col("first_seq") if "first_seq" in mutations.columns else F.col("seq")
+    return (mutations.groupBy("op", *CELL)
+            .agg(F.max_by("value", "seq").alias("value"), F.min(first).alias("first_seq"), F.max("seq").alias("seq")))
+
+
+def without_dropped(puts: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Puts with ``_first_drop``, the seq at which their family was first dropped, or null.
+
+    A dropped family is gone from the table, so later puts to it are void. Families
+    are part of the table's definition: a handful of rows, while one family can hold
+    most puts, so these must not be shuffled by it.
+    """
+    drops = (deletes.where((F.col("op") == DROP_FAMILY) & F.col("family").isNotNull())
+             .groupBy("family").agg(F.min("first_seq").alias("_first_drop")))
+    return puts.join(F.broadcast(drops), "family", "left")
+
+
+def remove_deleted(cells: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Cells that no later delete names, otherwise unchanged.
+
+    Anti-joins with the reduced deletes: cells are neither grouped nor, as long as
+    the deletes are few, shuffled.
+    """
+    def latest(op: str, keys: list[str]) -> DataFrame:
+        found = deletes.where(F.col("op") == op).groupBy(*keys).agg(F.max("last_seq").alias("_deleted"))
+        return found.toDF(*(f"_{k}" for k in keys), "_deleted")
+
+    for op, keys in ((DELETE_CELL, CELL), (DELETE_ROW, ["row_key"]), (DROP_FAMILY, ["family"])):
+        same = [F.col(k) == F.col(f"_{k}") for k in keys]
+        cells = cells.join(latest(op, keys), all_of([*same, F.col("seq") <= F.col("_deleted")]), "left_anti")
+    return cells
+
+
 def split_puts(mutations: DataFrame, families: DataFrame,
                deletes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Accept or reject the puts of a change log: (accepted, rejected).
@@ -117,14 +156,8 @@ def split_puts(mutations: DataFrame, families: DataFrame,
     log when it has been computed already.
     """
     deletes = reduce_deletes(mutations) if deletes is None else deletes
-    puts = mutations.where(F.col("op") == PUT)
-    first_drop = (deletes.where((F.col("op") == DROP_FAMILY) & F.col("family").isNotNull())
-                  .groupBy("family").agg(F.min("first_seq").alias("_first_drop")))
-    known = (families.select("family").distinct().withColumn("_known", F.lit(True))
-             .join(first_drop, "family", "left"))
-    # Families are part of the table's definition: a handful of rows, while one
-    # family can hold most puts, so these must not be shuffled by it.
-    tagged = puts.join(F.broadcast(known), "family", "left")
+    known = families.select("family").distinct().withColumn("_known", F.lit(True))
+    tagged = without_dropped(mutations.where(F.col("op") == PUT).join(F.broadcast(known), "family", "left"), deletes)
     reason = (F.when(F.col("value").isNull(), F.lit("null value"))
               .when(F.col("_known").isNull(), F.lit("unknown family"))
               .when(F.col("_first_drop") < F.col("seq"), F.lit("family dropped")))
@@ -153,19 +186,7 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame,
     deletes = reduce_deletes(mutations) if deletes is None else deletes
     accepted, rejected = split_puts(mutations, families, deletes)
     last = latest_writes(cells.select(*CELL_COLUMNS).unionByName(accepted))
-
-    def latest_of(op: str, keys: list[str], name: str) -> DataFrame:
-        return (deletes.where(F.col("op") == op).groupBy(*keys)
-                .agg(F.max("last_seq").alias(name)))
-
-    joined = (last.join(latest_of(DELETE_CELL, CELL, "_cell_deleted"), CELL, "left")
-              .join(latest_of(DELETE_ROW, ["row_key"], "_row_deleted"), "row_key", "left")
-              .join(latest_of(DROP_FAMILY, ["family"], "_family_dropped"), "family", "left"))
-    seq = F.col("seq")
-    alive = ((F.col("_cell_deleted").isNull() | (seq > F.col("_cell_deleted")))
-             & (F.col("_row_deleted").isNull() | (seq > F.col("_row_deleted")))
-             & (F.col("_family_dropped").isNull() | (seq > F.col("_family_dropped"))))
-    return joined.where(alive).select(*CELL_COLUMNS), rejected
+    return remove_deleted(last, deletes).select(*CELL_COLUMNS), rejected
 
 
 def remaining_families(families: DataFrame, mutations: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from streamtables.operators import cells as C
 from streamtables.session import run_folder, unique_name
+from streamtables.sinks.cell_changes import read_cells, read_changes, write_cells, write_changes
 from streamtables.sinks.cell_table import CellTable
 from streamtables.sources.tables import read_table, stream_table
-from streamtables.streaming.runner import run_available
+from streamtables.streaming.runner import start
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -32,10 +33,10 @@ def _reduced_deletes(spark: SparkSession, mutations: DataFrame, work: str) -> Da
     return spark.read.parquet(f"{work}/deletes")
 
 
-def stored_cell_table(spark: SparkSession, name: str, cells: DataFrame) -> CellTable:
-    """A new catalog table in a fresh folder, loaded with ``cells`` and their families."""
-    table = CellTable(spark, unique_name(name), run_folder(spark, name))
-    table.create(_family_list(cells), cells)
+def stored_cell_table(spark: SparkSession, name: str, cells: DataFrame, families: list[str] | None = None) -> CellTable:
+    """A new catalog table in a fresh folder, loaded with ``cells``; its families are theirs if none are given."""
+    table = CellTable(spark, unique_name(name), f"{run_folder(spark, name)}/cells")
+    table.create(_family_list(cells) if families is None else families, cells)
     return table
 
 
@@ -84,6 +85,17 @@ def cells_range_scan_filtered(spark: SparkSession, root: str, start: str = "1",
     return C.scan_rows(cells.where(F.col("family") == "basic"), basic)
 
 
+def delete(spark: SparkSession, root: str, name: str, op: str) -> DataFrame:
+    """The cells that the change log's deletes of one kind leave, stored as a new table.
+
+    The snapshot has each cell once, so it only passes an anti-join with the
+    reduced deletes on its way to the new table.
+    """
+    snapshot, mutations = _inputs(spark, root)
+    left = C.remove_deleted(snapshot, C.reduce_deletes(C.only_ops(mutations, op)))
+    return stored_cell_table(spark, name, left, _family_list(snapshot)).read()
+
+
 def replay(spark: SparkSession, root: str, name: str, *ops: str) -> DataFrame:
     """Apply the change log (or only ``ops`` of it) to the cells and store the result.
 
@@ -100,9 +112,7 @@ def replay(spark: SparkSession, root: str, name: str, *ops: str) -> DataFrame:
     survivors, rejected = C.apply_mutations(snapshot, mutations, families,
                                             _reduced_deletes(spark, mutations, work))
     rejected.write.mode("overwrite").parquet(f"{work}/quarantine")
-    table = CellTable(spark, unique_name(name), work)
-    table.create(_family_list(C.remaining_families(families, mutations)), survivors)
-    return table.read()
+    return stored_cell_table(spark, name, survivors, _family_list(C.remaining_families(families, mutations))).read()
 
 
 def cells_put(spark: SparkSession, root: str) -> DataFrame:
@@ -117,12 +127,12 @@ def cells_apply_mutations(spark: SparkSession, root: str) -> DataFrame:
 
 def cells_delete_rows(spark: SparkSession, root: str) -> DataFrame:
     """Apply the row deletes of the change log."""
-    return replay(spark, root, "cells_delete_rows", C.DELETE_ROW)
+    return delete(spark, root, "cells_delete_rows", C.DELETE_ROW)
 
 
 def cells_delete_cells(spark: SparkSession, root: str) -> DataFrame:
     """Apply the single-cell deletes of the change log."""
-    return replay(spark, root, "cells_delete_cells", C.DELETE_CELL)
+    return delete(spark, root, "cells_delete_cells", C.DELETE_CELL)
 
 
 def cells_scan_after_mutations(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +152,7 @@ def cells_scan_after_mutations(spark: SparkSession, root: str) -> DataFrame:
 def cells_drop_family(spark: SparkSession, root: str, family: str = "tmp") -> DataFrame:
     """Remove one family from a stored copy of the cell table, cells and family list alike."""
     table = stored_cell_table(spark, "cells_drop_family", read_table(spark, root, "cell_snapshot"))
-    table.drop_family(family, "v1")
+    table.drop_family(family)
     return table.read()
 
 
@@ -155,7 +165,7 @@ def cells_create_drop(spark: SparkSession, root: str) -> DataFrame:
     snapshot = read_table(spark, root, "cell_snapshot")
     families = _family_list(snapshot)
     name = unique_name("cells")
-    table = CellTable(spark, name, run_folder(spark, "cells_create_drop"))
+    table = CellTable(spark, name, f"{run_folder(spark, 'cells_create_drop')}/cells")
     steps = [("create", table.create(families, snapshot), families, table.read().count())]
     steps.append(("create again", table.create(families), table.families(), table.read().count()))
     steps.append(("drop", table.drop(), families, None))
@@ -165,47 +175,45 @@ def cells_create_drop(spark: SparkSession, root: str) -> DataFrame:
         "step STRING, table_name STRING, result BOOLEAN, families ARRAY<STRING>, cells BIGINT")
 
 
-def apply_mutation_stream(spark: SparkSession, table: CellTable, mutations: DataFrame,
-                          work: str, compact_every: int = 20) -> None:
-    """Apply a change-log stream to a stored cell table, one new version per batch.
+def apply_mutation_stream(spark: SparkSession, folder: str, families: list[str], mutations: DataFrame,
+                          work: str, trigger: dict | None = None) -> None:
+    """Apply a change-log stream to the cell table in ``folder`` (see ``sinks.cell_changes``).
 
-    Batches must arrive in seq order. Each batch's puts are checked against the
-    family list as it stands (rejected ones go to ``work``/quarantine), and the
-    batch is appended to the table as a new version: the cost of a batch is
-    the size of the batch, not of the table. Every ``compact_every`` batches
-    the pending changes are folded into a new materialized base. A batch
-    replayed after its version was recorded is skipped, and one replayed before
-    rewrites the same version, so a restart never applies a change twice.
+    Batches may come in any order: each change counts by its seq. Puts with a null
+    value, to a family not in ``families`` or to one that was dropped before them go
+    to ``work``/quarantine. If a drop arrives after such puts, they follow then, of
+    each cell the newest per batch. A batch that is applied again replaces its
+    first try, so a restart never applies a change twice.
     """
+    known = spark.createDataFrame([(f,) for f in families], "family STRING")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = f"b{batch_id}"
-        if table.version() in (version, f"c{batch_id}"):
-            return
         batch.persist()
         try:
-            families = table.families()
-            accepted, rejected = C.split_puts(batch, table.families_frame(families))
+            stored = read_changes(spark, folder).where((F.col("batch") != batch_id) & F.col("batch").isNotNull())
+            deletes = C.reduce_deletes(batch)
+            before = stored.where(F.col("op") == C.DROP_FAMILY).select(*deletes.columns[:-1], F.col("seq").alias("last_seq"))
+            accepted, rejected = C.split_puts(batch, known, deletes.union(before))
+            if not batch.where(F.col("op") == C.DROP_FAMILY).isEmpty():
+                puts = C.without_dropped(stored.where(F.col("op") == C.PUT), before).withColumnRenamed("_first_drop", "_before")
+                late = C.without_dropped(puts, deletes).where("seq > _first_drop AND (_before IS NULL OR seq < _before)")
+                rejected = rejected.unionByName(late.select("op", *C.CELL_COLUMNS, F.lit("family dropped").alias("reason")), allowMissingColumns=True)
             rejected.write.mode("overwrite").parquet(f"{work}/quarantine/_batch={batch_id}")
-            changes = accepted.withColumn("op", F.lit(C.PUT)).unionByName(
-                batch.where(F.col("op") != C.PUT), allowMissingColumns=True)
-            kept = _family_list(C.remaining_families(table.families_frame(families), batch))
-            table.append_changes(changes, kept, version)
-            if table.pending_changes() >= compact_every:
-                table.compact(f"c{batch_id}")
+            changes = accepted.withColumn("op", F.lit(C.PUT)).unionByName(batch.where(F.col("op") != C.PUT), allowMissingColumns=True)
+            write_changes(changes, folder, batch_id)
         finally:
             batch.unpersist()
 
-    table.recover()
-    run_available(mutations, f"{work}/checkpoint", handle, "append")
+    start(mutations, f"{work}/checkpoint", handle, "append", trigger).awaitTermination()
 
 
 def cells_apply_mutations_stream(spark: SparkSession, root: str) -> DataFrame:
     """Apply the change log as a stream of batches; ends equal to a single replay."""
     work = run_folder(spark, "cells_apply_mutations_stream")
-    table = stored_cell_table(spark, "cells_stream", read_table(spark, root, "cell_snapshot"))
-    mutations = stream_table(spark, root, "cell_mutations", max_files_per_trigger=1)
-    apply_mutation_stream(spark, table, mutations, work)
-    return table.read()
+    snapshot = read_table(spark, root, "cell_snapshot")
+    write_cells(snapshot, f"{work}/cells")
+    apply_mutation_stream(spark, f"{work}/cells", _family_list(snapshot), stream_table(spark, root, "cell_mutations"), work)
+    return read_cells(spark, f"{work}/cells")
 
 
 _SNAPSHOT_PIVOT = """

@@ -17,8 +17,8 @@ from streamtables.operators.counts import SEARCH_FIELDS
 from streamtables.operators.framed import NULL, RECORD, decode_framed
 from streamtables.plans.counters import VALUE_SUBJECT, counter_topic, registry
 from streamtables.plans.search import search_topic
-from streamtables.session import run_folder, unique_name
-from streamtables.sinks.cell_table import CellTable
+from streamtables.session import run_folder
+from streamtables.sinks.cell_changes import read_cells, write_changes
 from streamtables.sinks.keyed_table import BatchLogTable
 from streamtables.sinks.quarantine import quarantine_writer
 from streamtables.sources.registry import Registry
@@ -67,12 +67,13 @@ def counter_current_state(spark: SparkSession, root: str) -> DataFrame:
     return current_counters(spark, counter_topic(root), registry(spark, root), run_folder(spark, "counter_current_state"))
 
 
-def store_search_history(spark: SparkSession, source: TopicSource, table: CellTable, work: str, compact_every: int = 20) -> None:
+def store_search_history(spark: SparkSession, source: TopicSource, folder: str, work: str, trigger: dict | None = None) -> None:
     """Put each search into the row of its user: one cell per term, holding the order of its newest search.
 
-    Messages that are null, too short or without a user go to ``work``/quarantine.
-    Each batch carries the newest value of the cells it touched, so its number
-    serves as their version, and a batch that is applied again changes nothing.
+    The cell table lies in ``folder`` (see ``sinks.cell_changes``). Messages that are
+    null, too short or without a user go to ``work``/quarantine. Each batch carries
+    the newest value of the cells it touched, so its number serves as their seq, and
+    a batch that is applied again changes nothing.
     """
     fields, complete = delimited_fields(F.col("line"), ",", SEARCH_FIELDS)
     lines = source.stream(spark).select(as_text(F.col("value")).alias("line"), "partition", "offset", "timestamp")
@@ -83,23 +84,16 @@ def store_search_history(spark: SparkSession, source: TopicSource, table: CellTa
     rejected = parsed.where(~F.coalesce(valid, F.lit(False))).select("partition", "offset", "timestamp", reason.alias("reason"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if table.version() in (f"b{batch_id}", f"c{batch_id}"):
-            return
-        puts = batch.select(F.lit(batch_id + 1).cast("long").alias("seq"), F.lit(PUT).alias("op"), F.col("userid").alias("row_key"),
+        puts = batch.select(F.lit(batch_id).cast("long").alias("seq"), F.lit(PUT).alias("op"), F.col("userid").alias("row_key"),
                             F.lit(SEARCHES).alias("family"), F.col("searchname").alias("qualifier"), "value")
-        table.append_changes(puts, [SEARCHES], f"b{batch_id}")
-        if table.pending_changes() >= compact_every:
-            table.compact(f"c{batch_id}")
+        write_changes(puts, folder, batch_id)
 
-    table.recover()
-    run_all([start(newest, f"{work}/checkpoint", store, "update"),
-             start(rejected, f"{work}/quarantine_checkpoint", quarantine_writer(work), "append")])
+    run_all([start(newest, f"{work}/checkpoint", store, "update", trigger),
+             start(rejected, f"{work}/quarantine_checkpoint", quarantine_writer(work), "append", trigger)])
 
 
 def search_history_to_cells(spark: SparkSession, root: str) -> DataFrame:
     """The search log as a wide-column table with a row per user and a cell per term."""
     work = run_folder(spark, "search_history_to_cells")
-    table = CellTable(spark, unique_name("search_history"), work)
-    table.create([SEARCHES])
-    store_search_history(spark, search_topic(root), table, work)
-    return table.read().select("row_key", "family", "qualifier", "value")
+    store_search_history(spark, search_topic(root), f"{work}/cells", work)
+    return read_cells(spark, f"{work}/cells").select("row_key", "family", "qualifier", "value")

@@ -1,37 +1,31 @@
-"""A stored wide-column table: cells in Parquet, registered in the Spark catalog.
-
-Cells are stored partitioned by family (so a family filter or a dropped family
-touches only its own files) and sorted by row key inside each partition (so a
-key range skips row groups). The table's family list lives in its table
-properties. Spark cannot overwrite files it is reading, so a rewrite goes to a
-new version folder and then the table is pointed at it.
-
-Streams of changes do not rewrite the table per batch. Each batch's changes are
-appended as a new version of the change log (cost of the batch, not of the
-table); reading replays the pending changes over the last materialized base
-with the bulk operator of :mod:`streamtables.operators.cells`, and
-:meth:`CellTable.compact` folds them into a new base now and then.
+"""A wide-column table in the Spark catalog: cells in Parquet, one partition per family.
+
+A family filter reads, and a dropped family touches, only that family's partition;
+cells lie sorted by row key in each, so a key range skips row groups. The table's
+family list is part of its definition and lives in its properties.
 """
 
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from streamtables.operators.cells import CELL_COLUMNS, CELL_SCHEMA, apply_mutations
+from streamtables.operators.cells import CELL_COLUMNS, CELL_SCHEMA
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class CellTable:
-    """A cell table named ``name`` in the catalog, with its versions stored under ``root``."""
+    """The cell table called ``name`` in the catalog; ``path`` is where creating it puts its files."""
 
-    def __init__(self, spark: SparkSession, name: str, root: str):
+    def __init__(self, spark: SparkSession, name: str, path: str):
         self.spark = spark
         self.name = name
-        self.root = root.rstrip("/")
+        self.path = path.rstrip("/")
 
     @property
     def _ident(self) -> str:
@@ -42,42 +36,20 @@ class CellTable:
         return self.spark.catalog.tableExists(self.name)
 
     def create(self, families: Sequence[str], cells: DataFrame | None = None) -> bool:
-        """Create the table with the given families; False (and no change) if it exists."""
+        """Create the table with the given families and cells; False (and no change) if it exists."""
         if self.exists():
             return False
-        path = self._version_path("v0")
+        if not all(families):
+            raise ValueError("a family needs a name")
         rows = cells if cells is not None else self.spark.createDataFrame([], CELL_SCHEMA)
-        self._write(rows, path)
-        self._register(path, {"families": list(families), "base_families": list(families),
-                              "changes": [], "version": "v0"})
-        return True
-
-    def _register(self, path: str, properties: dict[str, object]) -> None:
-        """Point the catalog entry at ``path`` with ``properties``, partitions found afresh.
-
-        The entry is external, so dropping it leaves every data folder in place;
-        re-creating it forgets partitions of families the new version lacks. What
-        it will hold is stored first, for :meth:`recover`.
-        """
-        self.spark.createDataFrame([(time.time_ns(), path, json.dumps(properties))], "at long, path string, properties string") \
-            .write.mode("append").parquet(self._states_path)
-        self._point(path, properties)
-
-    def recover(self) -> None:
-        """Create the catalog entry again if a job stopped after dropping it to re-create it."""
-        if not self.exists():
-            last = self.spark.read.parquet(self._states_path).orderBy(F.desc("at")).first()
-            self._point(last.path, json.loads(last.properties))
-
-    def _point(self, path: str, properties: dict[str, object]) -> None:
-        pairs = ", ".join(f"'{k}' = '{self._sql_text(v if isinstance(v, str) else json.dumps(v))}'"
-                          for k, v in properties.items())
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._ident}")
+        (rows.select(*CELL_COLUMNS).sortWithinPartitions("family", "row_key")
+         .write.partitionBy("family").parquet(self.path))
         self.spark.sql(
             f"CREATE TABLE {self._ident} (row_key STRING, qualifier STRING, value STRING, "
             f"seq BIGINT, family STRING) USING parquet PARTITIONED BY (family) "
-            f"LOCATION '{self._sql_text(path)}' TBLPROPERTIES ({pairs})")
+            f"LOCATION {_quoted(self.path)} TBLPROPERTIES ('families' = {_quoted(json.dumps(list(families)))})")
         self.spark.sql(f"ALTER TABLE {self._ident} RECOVER PARTITIONS")
+        return True
 
     def drop(self) -> bool:
         """Drop the table from the catalog (its files stay); False when it does not exist."""
@@ -86,92 +58,24 @@ class CellTable:
         self.spark.sql(f"DROP TABLE {self._ident}")
         return True
 
-    def _properties(self) -> dict[str, str]:
-        return {r.key: r.value for r in self.spark.sql(
-            f"SHOW TBLPROPERTIES {self._ident}").collect()}
-
-    def _set(self, **values: object) -> None:
-        pairs = ", ".join(f"'{k}' = '{self._sql_text(v if isinstance(v, str) else json.dumps(v))}'"
-                          for k, v in values.items())
-        self.spark.sql(f"ALTER TABLE {self._ident} SET TBLPROPERTIES ({pairs})")
-
     def families(self) -> list[str]:
-        """The table's family list (a handful of names, kept in its properties)."""
-        return json.loads(self._properties().get("families", "[]"))
+        """The table's family list (a handful of names)."""
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self._ident}").where("key = 'families'").first()
+        return json.loads(found.value)
 
-    def version(self) -> str:
-        """The name of the latest version: a rewrite or an appended batch of changes."""
-        return self._properties().get("version", "v0")
+    def read(self) -> DataFrame:
+        """The cells."""
+        return self.spark.table(self.name).select(*CELL_COLUMNS)
 
-    def families_frame(self, families: Sequence[str] | None = None) -> DataFrame:
-        """A family list as a one-column DataFrame (the table's own by default)."""
-        names = self.families() if families is None else families
-        return self.spark.createDataFrame([(f,) for f in names], "family STRING")
+    def drop_family(self, family: str) -> None:
+        """Remove a family and all its cells; an unknown family is an error.
 
-    def read(self) -> DataFrame:
-        """The cells now: the materialized base with every pending change applied."""
-        props = self._properties()
-        base = self.spark.table(self.name).select(*CELL_COLUMNS)
-        pending = json.loads(props.get("changes", "[]"))
-        if not pending:
-            return base
-        log = self.spark.read.parquet(*[self._change_path(v) for v in pending])
-        base_families = json.loads(props.get("base_families", props.get("families", "[]")))
-        cells, _ = apply_mutations(base, log, self.families_frame(base_families))
-        return cells
-
-    def append_changes(self, mutations: DataFrame, families: Sequence[str],
-                       version: str) -> None:
-        """Record one batch of changes as version ``version`` of the table.
-
-        ``families`` is the family list once the batch is applied. Writing the
-        same version again replaces it, so a replayed batch is applied once.
+        Only the family's partition leaves the table: no other cell is read or
+        written. Stopped half-way, it can be called again.
         """
-        (mutations.select("seq", "op", "row_key", "family", "qualifier", "value")
-         .write.mode("overwrite").parquet(self._change_path(version)))
-        pending = json.loads(self._properties().get("changes", "[]"))
-        if version not in pending:
-            pending.append(version)
-        self._set(families=list(families), version=version, changes=pending)
-
-    def pending_changes(self) -> int:
-        """How many change versions reads replay over the base."""
-        return len(json.loads(self._properties().get("changes", "[]")))
-
-    def compact(self, version: str) -> None:
-        """Fold the pending changes into a new materialized base."""
-        self.replace(self.read(), self.families(), version)
-
-    def replace(self, cells: DataFrame, families: Sequence[str], version: str) -> None:
-        """Store ``cells`` as version ``version`` and make it the table's content."""
-        path = self._version_path(version)
-        self._write(cells, path)
-        self._register(path, {"families": list(families), "base_families": list(families),
-                              "changes": [], "version": version})
-
-    def drop_family(self, family: str, version: str) -> None:
-        """Remove a family and all its cells; an unknown family is an error."""
         families = self.families()
         if family not in families:
             raise ValueError(f"table {self.name} has no family {family!r}")
-        kept = self.read().where(~F.col("family").eqNullSafe(F.lit(family)))
-        self.replace(kept, [f for f in families if f != family], version)
-
-    @property
-    def _states_path(self) -> str:
-        return f"{self.root}/{self.name}/states"
-
-    def _version_path(self, version: str) -> str:
-        return f"{self.root}/{self.name}/{version}"
-
-    def _change_path(self, version: str) -> str:
-        return f"{self.root}/{self.name}/changes/{version}"
-
-    @staticmethod
-    def _sql_text(text: str) -> str:
-        return text.replace("\\", "\\\\").replace("'", "\\'")
-
-    @staticmethod
-    def _write(cells: DataFrame, path: str) -> None:
-        (cells.select(*CELL_COLUMNS).sortWithinPartitions("family", "row_key")
-         .write.mode("overwrite").partitionBy("family").parquet(path))
+        self.spark.sql(f"ALTER TABLE {self._ident} DROP IF EXISTS PARTITION (family = {_quoted(family)})")
+        kept = json.dumps([f for f in families if f != family])
+        self.spark.sql(f"ALTER TABLE {self._ident} SET TBLPROPERTIES ('families' = {_quoted(kept)})")

@@ -1,5 +1,6 @@
 """Wide-column cells: replays against a sequential replay, scans, stored tables, streams."""
 
+import pathlib
 import random
 import re
 
@@ -7,6 +8,7 @@ import pytest
 
 from streamtables.operators import cells as C
 from streamtables.plans.cells import apply_mutation_stream
+from streamtables.sinks.cell_changes import merge_batches, read_cells, write_cells, write_changes
 from streamtables.sinks.cell_table import CellTable
 
 from plain_python import replay
@@ -101,36 +103,60 @@ def test_cell_table_create_drop_and_family(spark):
     assert not table.create(["basic"])
     assert table.families() == ["basic", "tmp"]
     with pytest.raises(ValueError):
-        table.drop_family("nope", "v1")
-    table.drop_family("tmp", "v1")
+        table.drop_family("nope")
+    kept = sorted(p for p in pathlib.Path(table.path).rglob("*.parquet") if "basic" in str(p))
+    written = [p.stat().st_mtime_ns for p in kept]
+    table.drop_family("tmp")
     assert table.families() == ["basic"]
     assert [r.family for r in table.read().collect()] == ["basic"]
+    assert kept == sorted(p for p in pathlib.Path(table.path).rglob("*.parquet") if "basic" in str(p))
+    assert written == [p.stat().st_mtime_ns for p in kept]
     assert table.drop() and not table.drop()
 
 
-@pytest.mark.parametrize("compact_every", [2, 20])
-def test_stream_of_batches_equals_single_replay_and_survives_replays(spark, tmp_path,
-                                                                    compact_every):
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1), (2, 1, 0)])
+def test_stream_in_any_order_of_batches_equals_single_replay(spark, tmp_path, order):
     rng = random.Random(7)
     snapshot = [("1", "basic", "name", "a", 1), ("10", "extend", "job", "x", 3)]
     log = random_log(rng, 45, 100)
-    folder = tmp_path / "log"
-    for i in range(3):
+    families, work = ["basic", "extend", "tmp"], str(tmp_path / "work")
+    folder = str(tmp_path / "cells")
+    write_cells(spark.createDataFrame(snapshot, C.CELL_SCHEMA), folder)
+
+    def run():
+        apply_mutation_stream(spark, folder, families, spark.readStream.schema(MUT).option("recursiveFileLookup", "true").parquet(str(tmp_path / "log")), work)
+
+    for i in order:
         part = [r for r in log if 100 + 15 * i <= r[0] < 115 + 15 * i]
-        spark.createDataFrame(part, MUT).coalesce(1).write.parquet(str(folder / f"b{i}"))
-    table = CellTable(spark, f"cells_stream_test_{compact_every}", str(tmp_path / "table"))
-    table.create(["basic", "extend", "tmp"], spark.createDataFrame(snapshot, C.CELL_SCHEMA))
-    stream = (spark.readStream.schema(MUT).option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", 1).parquet(str(folder)))
-    apply_mutation_stream(spark, table, stream, str(tmp_path / "work"), compact_every)
-    expected, _ = replay(snapshot, log, {"basic", "extend", "tmp"})
-    assert sorted((tuple(r) for r in table.read().collect()), key=repr) == expected
-    assert table.version() == "b2"
-    # A restart with the same checkpoint finds nothing new and changes nothing.
-    stream2 = (spark.readStream.schema(MUT).option("recursiveFileLookup", "true")
-               .option("maxFilesPerTrigger", 1).parquet(str(folder)))
-    apply_mutation_stream(spark, table, stream2, str(tmp_path / "work"), compact_every)
-    assert sorted((tuple(r) for r in table.read().collect()), key=repr) == expected
+        spark.createDataFrame(part, MUT).write.parquet(str(tmp_path / f"log/b{i}"))
+        run()
+    run()  # a restart finds nothing new
+    expected, expected_rejected = replay(snapshot, log, set(families))
+    cells = lambda folder: sorted((tuple(r) for r in read_cells(spark, folder).collect()), key=repr)
+    assert cells(folder) == expected
+    merge_batches(spark, folder, str(tmp_path / "merged"))
+    assert cells(str(tmp_path / "merged")) == expected
+    rejected = sorted(r.seq for r in spark.read.parquet(f"{work}/quarantine").collect())
+    assert set(rejected) <= set(expected_rejected) and len(rejected) == len(set(rejected))
+    if order == (0, 1, 2):
+        assert rejected == expected_rejected
+
+
+def test_late_put_stays_deleted_in_merged_batches(spark, tmp_path):
+    change = lambda *rows: spark.createDataFrame(list(rows), MUT)
+    write_changes(change((20, "delete_row", "1", None, None, None)), str(tmp_path / "a"), 0)
+    merge_batches(spark, str(tmp_path / "a"), str(tmp_path / "b"))
+    write_changes(change((10, "put", "1", "basic", "name", "old"), (30, "put", "2", "basic", "name", "new")), str(tmp_path / "b"), 1)
+    assert [tuple(r) for r in read_cells(spark, str(tmp_path / "b")).collect()] == [("2", "basic", "name", "new", 30)]
+
+
+@pytest.mark.parametrize("op", [C.DELETE_ROW, C.DELETE_CELL])
+def test_deletes_do_not_regroup_the_cells(spark, op):
+    cells, log = _frames(spark, [("1", "basic", "name", "a", 1), ("2", "basic", "name", "b", 2)], LOG)
+    left = C.remove_deleted(cells, C.reduce_deletes(C.only_ops(log, op)))
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and not re.search(r"Aggregate \[row_key#\d+, family#\d+, qualifier#\d+\], \[.*value", plan)
+    assert left.count() == 2
 
 
 def test_drop_family_leaves_other_families(spark):

@@ -10,7 +10,7 @@ import pytest
 from plain_python import decode_framed, jvm_split, rows, spelled_out
 from streamtables.functions import avro
 from streamtables.plans import changes, gateways, search
-from streamtables.sinks.cell_table import CellTable
+from streamtables.sinks.cell_changes import read_cells
 
 
 @pytest.fixture(scope="module")
@@ -62,11 +62,10 @@ def test_search_history_keeps_the_newest_search_of_each_term(spark, odd, tmp_pat
             rejected.append((r["partition"], r["offset"]))
         else:
             cells[parts[1], "searches", parts[0]] = parts[2]
-    table = CellTable(spark, f"history_{os.getpid()}", str(tmp_path / "table"))
-    table.create(["searches"])
+    folder = str(tmp_path / "cells")
     for _ in range(2):
-        changes.store_search_history(spark, search.search_topic(odd), table, str(tmp_path))
-        assert {(r.row_key, r.family, r.qualifier): r.value for r in table.read().collect()} == cells
+        changes.store_search_history(spark, search.search_topic(odd), folder, str(tmp_path))
+        assert {(r.row_key, r.family, r.qualifier): r.value for r in read_cells(spark, folder).collect()} == cells
     assert quarantined(spark, tmp_path) == sorted(rejected)
 
 
@@ -96,24 +95,6 @@ def test_gateway_messages_of_every_schema(spark, odd):
     assert expected and sorted(got, key=repr) == sorted(expected, key=repr)
 
 
-def test_a_cell_table_outlives_a_stop_while_its_catalog_entry_changes(spark, tmp_path, monkeypatch):
-    table = CellTable(spark, f"stopped_{os.getpid()}", str(tmp_path))
-    cell = spark.createDataFrame([("r", "f", "q", "v", 1)], "row_key string, family string, qualifier string, value string, seq long")
-    table.create(["f"], cell)
-
-    def stop(path, properties):
-        table.drop()
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patched:
-        patched.setattr(table, "_point", stop)
-        with pytest.raises(KeyboardInterrupt):
-            table.compact("c1")
-    assert not table.exists()
-    table.recover()
-    assert (table.version(), table.families(), [tuple(r) for r in table.read().collect()]) == ("c1", ["f"], [("r", "f", "q", "v", 1)])
-
-
 def test_named_types_are_found_through_their_namespaces():
     colour = {"type": "enum", "name": "b.colour", "symbols": ["RED", "BLUE"]}
     inner = {"type": "record", "name": "a.c.inner", "fields": [{"name": "x", "type": {"type": "enum", "name": "a.colour", "symbols": ["UP", "DOWN"]}}]}

@@ -171,40 +171,30 @@ def test_a_batch_that_fails_after_writing_is_replayed_once(spark, tmp_path):
     assert crashes == [1] and got == {"red": 3, "blue": 2, "green": 1}
 
 
-def test_cell_stream_survives_a_crash_between_writing_and_recording(spark, tmp_path):
-    """The change version is written but not recorded when the batch dies; the replay fixes it."""
-    import pytest
+def test_cell_stream_survives_a_crash_after_writing_a_batch(spark, tmp_path, monkeypatch):
+    """The batch is written, but the job dies before Spark records it; the replay replaces it."""
     from streamtables.operators import cells as C
-    from streamtables.plans.cells import apply_mutation_stream
-    from streamtables.sinks.cell_table import CellTable
+    from streamtables.plans import cells as jobs
+    from streamtables.sinks.cell_changes import read_cells, write_cells, write_changes
     schema = "seq long, op string, row_key string, family string, qualifier string, value string"
-    log = [[(10, "put", "1", "basic", "name", "a")], [(11, "delete_row", "1", None, None, None),
-                                                      (12, "put", "2", "basic", "age", "9")]]
-    for i, part in enumerate(log):
-        spark.createDataFrame(part, schema).coalesce(1).write.parquet(str(tmp_path / f"in/b{i}"))
-    table = CellTable(spark, "cells_crash_test", str(tmp_path / "t"))
-    table.create(["basic"], spark.createDataFrame([("1", "basic", "age", "5", 1)], C.CELL_SCHEMA))
-    real_append = table.append_changes
-    crashed = []
-
-    def append_then_crash(changes, families, version):
-        if version == "b1" and not crashed:
-            changes.select("seq", "op", "row_key", "family", "qualifier", "value").write \
-                .mode("overwrite").parquet(table._change_path(version))
-            crashed.append(version)
-            raise RuntimeError("made-up crash before the version was recorded")
-        real_append(changes, families, version)
-
-    table.append_changes = append_then_crash
-
-    def stream():
-        return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-                .option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in")))
-    with pytest.raises(Exception, match="made-up crash"):
-        apply_mutation_stream(spark, table, stream(), str(tmp_path / "w"))
-    apply_mutation_stream(spark, table, stream(), str(tmp_path / "w"))
-    assert sorted(tuple(r) for r in table.read().collect()) == [("2", "basic", "age", "9", 12)]
-    assert table.version() == "b1" and crashed == ["b1"]
+    log = [(10, "put", "1", "basic", "name", "a"), (11, "delete_row", "1", None, None, None), (12, "put", "2", "basic", "age", "9")]
+    spark.createDataFrame(log, schema).write.parquet(str(tmp_path / "in"))
+    folder = str(tmp_path / "cells")
+    write_cells(spark.createDataFrame([("1", "basic", "age", "5", 1)], C.CELL_SCHEMA), folder)
+
+    def run():
+        jobs.apply_mutation_stream(spark, folder, ["basic"], spark.readStream.schema(schema).parquet(str(tmp_path / "in")), str(tmp_path / "w"))
+
+    def write_then_crash(*batch):
+        write_changes(*batch)
+        raise RuntimeError("made-up crash after the batch was written")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "write_changes", write_then_crash)
+        with pytest.raises(Exception, match="made-up crash"):
+            run()
+    run()
+    assert [tuple(r) for r in read_cells(spark, folder).collect()] == [("2", "basic", "age", "9", 12)]
 
 
 def test_console_sink_runs_each_batch(spark, tmp_path):
