@@ -248,6 +248,12 @@ def encoder(schema: Any) -> Callable[[Column], Column]:
         if kind == "record":
             named[s["name"]] = s
             fields = [(f["name"], build(f["type"])) for f in s["fields"]]
+            if len({n.lower() for n, _ in fields}) < len(fields):
+                # Spark finds fields whatever their case, so names that differ in
+                # nothing else are reached by position, through a cast.
+                types = spark_type(s, dict(named)).fields
+                apart = StructType([StructField(f"f{i}", t.dataType) for i, t in enumerate(types)])
+                return lambda c: F.concat(*[enc(c.cast(apart).getField(f"f{i}")) for i, (_, enc) in enumerate(fields)])
             return lambda c: F.concat(*[enc(c.getField(n)) for n, enc in fields]) \
                 if fields else _empty()
         if kind == "array":

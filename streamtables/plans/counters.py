@@ -8,23 +8,26 @@ is fixed when the job starts.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from streamtables.functions import avro
 from streamtables.functions.text import bracketed_row
 from streamtables.operators.framed import RECORD, decode_framed, register_deserialize
 from streamtables.session import run_folder, unique_name
 from streamtables.sinks.keyed_table import BatchLogTable
+from streamtables.sinks.partition_writer import PartitionReport, PartitionWriter, write_partitions
+from streamtables.sinks.quarantine import quarantine_writer
 from streamtables.sinks.split import ACCEPTED, read_outcome, write_split
 from streamtables.sinks.topic import TopicSink
 from streamtables.sources.registry import Registry
 from streamtables.sources.tables import read_table
 from streamtables.sources.topic import ENVELOPE_COLUMNS, TopicSource, offsets_in_batch
 from streamtables.streaming.aggregates import aggregate_to_table
-from streamtables.streaming.runner import run_available, start
+from streamtables.streaming.runner import BatchHandler, in_turn, run_available, start
 
 TOPIC = "counter-updates"
 VALUE_SUBJECT = f"{TOPIC}-value"
@@ -142,6 +145,20 @@ def counter_sums(messages: DataFrame, reg: Registry) -> DataFrame:
             .agg(F.sum("v.value.count").alias("sum_count")))
 
 
+def sum_counters_into(messages: DataFrame, reg: Registry, target: BatchHandler, work: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Start running sums per (id, name) over a stream of counter messages.
+
+    Every batch of changed sums goes to ``target``, for example a
+    :class:`~streamtables.sinks.jdbc.JdbcUpsert` keyed on id and name; groups that
+    lack either go to ``work``/quarantine. ``trigger`` says when batches run.
+    """
+    keyed = F.col("id").isNotNull() & F.col("name").isNotNull()
+    reject = quarantine_writer(work)
+    handler = in_turn(lambda batch, batch_id: reject(batch.where(~keyed), batch_id), lambda batch, batch_id: target(batch.where(keyed), batch_id))
+    return start(counter_sums(messages, reg), f"{work}/checkpoint", handler, "update", trigger)
+
+
 def counter_sums_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
     """Running sums per (id, name) upserted, batch by batch, into a keyed SQL table.
 
@@ -151,21 +168,9 @@ def counter_sums_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
     :class:`streamtables.sinks.jdbc.JdbcUpsert`.
     """
     work = run_folder(spark, "counter_sums_to_jdbc")
-    sums = counter_sums(counter_topic(root).stream(spark, "earliest"), registry(spark, root))
-    target = BatchLogTable(f"{work}/target", sums.schema, ["id", "name"]).create(spark)
-    store = target.writer(spark)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            keyed = F.col("id").isNotNull() & F.col("name").isNotNull()
-            batch.where(~keyed).write.mode("overwrite").parquet(
-                f"{work}/quarantine/_batch={batch_id}")
-            store(batch.where(keyed), batch_id)
-        finally:
-            batch.unpersist()
-
-    run_available(sums, f"{work}/checkpoint", handle, "update")
+    source, reg = counter_topic(root), registry(spark, root)
+    target = BatchLogTable(f"{work}/target", counter_sums(source.read(spark), reg).schema, ["id", "name"]).create(spark)
+    sum_counters_into(source.stream(spark), reg, target.writer(spark), work).awaitTermination()
     return target.read(spark)
 
 
@@ -182,8 +187,8 @@ def running_keyed_sum(spark: SparkSession, root: str) -> DataFrame:
 
 
 def handle_and_commit(spark: SparkSession, source: TopicSource, reg: Registry, work: str,
-                      handler: Callable[[Iterable[Row]], None] | None = None,
-                      every: str = "10 seconds",
+                      writer: PartitionWriter | None = None,
+                      trigger: dict | None = None,
                       registry_each_batch: Callable[[], Registry] | None = None,
                       value_subject: str = VALUE_SUBJECT,
                       key_subject: str = KEY_SUBJECT) -> DataFrame:
@@ -191,12 +196,12 @@ def handle_and_commit(spark: SparkSession, source: TopicSource, reg: Registry, w
 
     Keys and values are decoded (undecodable ones as null). By default each
     batch's decoded records are written to a table, one folder per batch; a
-    ``handler`` instead receives each partition of the batch as an iterator of
-    rows. Empty batches are skipped. After a batch is handled its per-partition
-    ranges are written to the offset ledger; a batch that fails commits nothing
-    and is read again after a restart (at least once). A live broker is read
-    on a trigger of ``every``; a stored dump has no arrival pace and is drained
-    as fast as it can be read. With ``registry_each_batch`` the schemas are
+    ``writer`` instead takes the rows of each partition (see
+    :mod:`streamtables.sinks.partition_writer`). Empty batches are skipped. After
+    a batch is handled its per-partition ranges are written to the offset ledger;
+    a batch that fails commits nothing and is read again after a restart (at least
+    once). By default a live broker is read every 10 seconds, and a stored dump,
+    which has no arrival pace, as fast as it can be. With ``registry_each_batch`` the schemas are
     read again for every batch, so ids registered while the stream runs are
     decoded from the next batch on. Returns the committed position per (topic,
     partition).
@@ -217,20 +222,18 @@ def handle_and_commit(spark: SparkSession, source: TopicSource, reg: Registry, w
                                      F.col("k.value").alias("key"),
                                      F.when(F.col("v.status") == RECORD, F.col("v.value"))
                                      .alias("value"))
-            if handler is None:
+            if writer is None:
                 records.write.mode("overwrite").parquet(f"{work}/handled/_batch={batch_id}")
             else:
-                records.foreachPartition(handler)
+                write_partitions(records, batch_id, writer)
             offsets_in_batch(batch).withColumn("batch_id", F.lit(batch_id)).write.mode(
                 "overwrite").parquet(f"{work}/ledger/_batch={batch_id}")
         finally:
             batch.unpersist()
 
-    if source.is_kafka:
-        start(stream, f"{work}/checkpoint", handle, "append",
-              {"processingTime": every}).awaitTermination()
-    else:
-        run_available(stream, f"{work}/checkpoint", handle, "append")
+    if trigger is None and source.is_kafka:
+        trigger = {"processingTime": "10 seconds"}
+    start(stream, f"{work}/checkpoint", handle, "append", trigger).awaitTermination()
     ledger = spark.read.parquet(f"{work}/ledger")
     return (ledger.groupBy("topic", "partition")
             .agg(F.min("from_offset").alias("from_offset"),
@@ -239,9 +242,12 @@ def handle_and_commit(spark: SparkSession, source: TopicSource, reg: Registry, w
 
 
 def direct_avro_offset_commit(spark: SparkSession, root: str) -> DataFrame:
-    """The counter topic handled batch by batch with offsets committed after handling."""
+    """The counter topic handled partition by partition, with offsets committed after each batch.
+
+    The executors report what each partition held.
+    """
     return handle_and_commit(spark, counter_topic(root), registry(spark, root),
-                             run_folder(spark, "direct_avro_offset_commit"))
+                             run_folder(spark, "direct_avro_offset_commit"), PartitionReport())
 
 
 def envelope_relay_as_text(spark: SparkSession, root: str) -> DataFrame:

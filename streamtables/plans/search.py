@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from streamtables.functions import avro
 from streamtables.functions.text import as_text, delimited_fields, pair_text
@@ -22,7 +24,7 @@ from streamtables.sinks.quarantine import quarantine_writer
 from streamtables.sinks.split import ACCEPTED, read_outcome, write_split
 from streamtables.sinks.topic import TopicSink
 from streamtables.sources.topic import TopicSource, present_files
-from streamtables.streaming.runner import run_all, start
+from streamtables.streaming.runner import BatchHandler, in_turn, run_all, start
 
 TOPIC = "search-events"
 
@@ -79,36 +81,24 @@ def search_log_to_avro(spark: SparkSession, root: str) -> DataFrame:
     return parsed.select("partition", "offset", avro.encode(record, SEARCH_RECORD).alias("avro"))
 
 
-def _count_terms(spark: SparkSession, messages: DataFrame, work: str, key: str,
-                 publish: TopicSink | None = None, initial: DataFrame | None = None,
-                 on_short: str = "quarantine") -> BatchLogTable:
-    """Run a running count of search terms to the end of the stream.
+def count_terms_into(messages: DataFrame, target: BatchHandler, work: str, key: str = "value",
+                     trigger: dict | None = None, on_short: str = "quarantine") -> list[StreamingQuery]:
+    """Start a running count of the terms in a stream of search messages.
 
-    Two queries share the source, each with its own checkpoint: the count
-    (update mode: each batch carries the new totals of the terms it touched)
-    and the quarantine of short or null messages (``on_short="fail"`` stops the
-    job on the first one instead). With ``publish`` each batch's changed totals
-    also go to a topic as ``term:count`` messages with no key.
+    Every batch of changed totals (``key``, count) goes to ``target``, for example a
+    :class:`~streamtables.sinks.jdbc.JdbcUpsert`. A second query takes short and null
+    messages to ``work``/quarantine (``on_short="fail"`` stops on the first one
+    instead). Each has its own checkpoint in ``work``; ``trigger`` says when their
+    batches run.
     """
     parsed, rejected = parse_search_log(messages)
-    counts = field_counts(parsed, "searchname", key)
-    table = BatchLogTable(f"{work}/table", counts.schema, [key]).create(spark, initial)
-    store = table.writer(spark)
+    return [start(field_counts(parsed, "searchname", key), f"{work}/checkpoint", target, "update", trigger),
+            start(rejected, f"{work}/quarantine_checkpoint", quarantine_writer(work, on_short), "append", trigger)]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            store(batch, batch_id)
-            if publish is not None:
-                publish.publish(batch.select(pair_text(batch, key, "count").alias("value")),
-                                batch_id)
-        finally:
-            batch.unpersist()
 
-    run_all([start(counts, f"{work}/checkpoint", handle, "update"),
-             start(rejected, f"{work}/quarantine_checkpoint", quarantine_writer(work, on_short),
-                   "append")])
-    return table
+def _totals(work: str, key: str) -> BatchLogTable:
+    """Where a job keeps the totals of terms."""
+    return BatchLogTable(f"{work}/table", StructType().add(key, "string").add("count", "long"), [key])
 
 
 def search_log_counts_to_topic(spark: SparkSession, root: str,
@@ -120,8 +110,13 @@ def search_log_counts_to_topic(spark: SparkSession, root: str,
     """
     work = run_folder(spark, "search_log_counts_to_topic")
     sink = TopicSink(f"{TOPIC}-counts", path=f"{work}/topic")
-    table = _count_terms(spark, search_topic(root).stream(spark), work, "titleName", sink,
-                         on_short=on_short)
+    table = _totals(work, "titleName").create(spark)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sink.publish(batch.select(pair_text(batch, "titleName", "count").alias("value")), batch_id)
+
+    target = in_turn(table.writer(spark), publish)
+    run_all(count_terms_into(search_topic(root).stream(spark), target, work, "titleName", on_short=on_short))
     totals = table.read(spark)
     return totals.select("titleName", "count", pair_text(totals, "titleName", "count").alias("msg"))
 
@@ -129,7 +124,9 @@ def search_log_counts_to_topic(spark: SparkSession, root: str,
 def search_counts_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
     """Running counts per search term, upserted into an initially empty table keyed on the term."""
     work = run_folder(spark, "search_counts_to_jdbc")
-    return _count_terms(spark, search_topic(root).stream(spark), work, "value").read(spark)
+    table = _totals(work, "value").create(spark)
+    run_all(count_terms_into(search_topic(root).stream(spark), table.writer(spark), work))
+    return table.read(spark)
 
 
 def count_terms_from_latest(spark: SparkSession, source: TopicSource, work: str) -> DataFrame:
@@ -152,12 +149,8 @@ def count_terms_from_latest(spark: SparkSession, source: TopicSource, work: str)
             present_files(spark, source).write.mode("errorifexists").parquet(present_path)
             present = spark.read.parquet(present_path)
         messages = source.stream(spark, "latest", present=present)
-    parsed, rejected = parse_search_log(messages)
-    counts = field_counts(parsed, "searchname", "titleName")
-    table = BatchLogTable(f"{work}/table", counts.schema, ["titleName"]).open(spark)
-    run_all([start(counts, f"{work}/checkpoint", table.writer(spark), "update"),
-             start(rejected, f"{work}/quarantine_checkpoint", quarantine_writer(work),
-                   "append")])
+    table = _totals(work, "titleName").open(spark)
+    run_all(count_terms_into(messages, table.writer(spark), work, "titleName"))
     return table.read(spark)
 
 

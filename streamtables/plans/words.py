@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from streamtables.functions.text import as_text, split_tokens
@@ -15,7 +16,21 @@ from streamtables.sinks.topic import TopicSink
 from streamtables.sources.tables import read_table, stream_table
 from streamtables.sources.topic import TopicSource
 from streamtables.streaming.aggregates import aggregate_to_table, per_batch
-from streamtables.streaming.runner import echo, run_all, run_available, run_until_any_stops, start
+from streamtables.streaming.runner import BatchHandler, in_turn, printer, run_all, run_available, run_until_any_stops, start
+
+
+def count_tokens_into(lines: DataFrame, target: BatchHandler, work: str, trigger: dict | None = None,
+                      output_mode: str = "update", echo_rows: int = 0) -> StreamingQuery:
+    """Start a running count of the space-separated tokens of any line stream.
+
+    ``lines`` come from a socket, a topic or files (``sources``). Every batch of
+    changed totals (value, count) goes to ``target``, for example a
+    :class:`~streamtables.sinks.jdbc.JdbcUpsert` keyed on value; with ``echo_rows``
+    it is printed, too. ``trigger`` says when batches run, as in
+    :func:`~streamtables.streaming.runner.start`. The checkpoint lies in ``work``.
+    """
+    handler = in_turn(printer(echo_rows), target) if echo_rows else target
+    return start(token_counts(lines), f"{work}/checkpoint", handler, output_mode, trigger)
 
 
 def count_line_tokens(spark: SparkSession, lines: DataFrame, work: str,
@@ -121,13 +136,17 @@ def socket_word_count_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
     get their total, values only in the target keep theirs, nothing is deleted.
     """
     work = run_folder(spark, "socket_word_count_to_jdbc")
-    counts = token_counts(stream_table(spark, root, "socket_lines"))
-    target = BatchLogTable(f"{work}/target", counts.schema, ["value"], cumulative=True).create(
-        spark, read_table(spark, root, "word_totals"))
-    run_all([start(counts, f"{work}/checkpoint", target.write_batch, "complete")])
+    target = _word_totals(spark, root, work)
+    count_tokens_into(stream_table(spark, root, "socket_lines"), target.write_batch, work, output_mode="complete").awaitTermination()
     return target.read(spark)
 
 
+def _word_totals(spark: SparkSession, root: str, work: str) -> BatchLogTable:
+    """The stored totals as a table that running totals replace key by key."""
+    totals = read_table(spark, root, "word_totals").select("value", F.col("count").cast("long").alias("count"))
+    return BatchLogTable(f"{work}/target", totals.schema, ["value"], cumulative=True).create(spark, totals)
+
+
 def second_token_counts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Count lines by their second space-separated token: (counts, short lines).
 
@@ -140,6 +159,19 @@ def second_token_counts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts, short
 
 
+def count_second_tokens_into(lines: DataFrame, target: BatchHandler, work: str, trigger: dict | None = None,
+                             output_mode: str = "update", on_short: str = "quarantine") -> list[StreamingQuery]:
+    """Start a running count of any line stream by second token, given batch by batch to ``target``.
+
+    A second query takes lines with fewer than two tokens to ``work``/quarantine
+    (``on_short="fail"`` stops instead). Wait for both with the functions of
+    :mod:`streamtables.streaming.runner`.
+    """
+    counts, short = second_token_counts(lines)
+    return [start(counts, f"{work}/checkpoint", target, output_mode, trigger),
+            start(short, f"{work}/quarantine_checkpoint", quarantine_writer(work, on_short), "append", trigger)]
+
+
 def socket_pair_histogram_to_jdbc(spark: SparkSession, root: str,
                                   on_short: str = "quarantine") -> DataFrame:
     """Socket lines counted by their second token and upserted into the SQL target.
@@ -148,13 +180,8 @@ def socket_pair_histogram_to_jdbc(spark: SparkSession, root: str,
     tokens go to quarantine (``on_short="fail"`` stops the job instead).
     """
     work = run_folder(spark, "socket_pair_histogram_to_jdbc")
-    counts, short = second_token_counts(stream_table(spark, root, "socket_lines"))
-    target = BatchLogTable(f"{work}/target", counts.schema, ["value"], cumulative=True).create(
-        spark, read_table(spark, root, "word_totals"))
-
-    run_all([start(counts, f"{work}/checkpoint", target.write_batch, "complete"),
-             start(short, f"{work}/quarantine_checkpoint", quarantine_writer(work, on_short),
-                   "append")])
+    target = _word_totals(spark, root, work)
+    run_all(count_second_tokens_into(stream_table(spark, root, "socket_lines"), target.write_batch, work, None, "complete", on_short))
     return target.read(spark)
 
 
@@ -167,22 +194,10 @@ def second_field_histogram(spark: SparkSession, root: str, echo_rows: int = 20,
     quarantine (``on_short="fail"`` stops the job instead). Returns the totals.
     """
     work = run_folder(spark, "second_field_histogram")
-    counts, short = second_token_counts(stream_table(spark, root, "socket_lines"))
-    table = BatchLogTable(f"{work}/table", counts.schema, ["value"]).create(spark)
-    store = table.writer(spark)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if echo_rows:
-                echo(batch, batch_id, echo_rows)
-            store(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    run_all([start(counts, f"{work}/checkpoint", handle, "update"),
-             start(short, f"{work}/quarantine_checkpoint", quarantine_writer(work, on_short),
-                   "append")])
+    schema = StructType([StructField("value", StringType()), StructField("count", LongType())])
+    table = BatchLogTable(f"{work}/table", schema, ["value"]).create(spark)
+    target = in_turn(*([printer(echo_rows)] if echo_rows else []), table.writer(spark))
+    run_all(count_second_tokens_into(stream_table(spark, root, "socket_lines"), target, work, on_short=on_short))
     return table.read(spark)
 
 

@@ -41,11 +41,10 @@ class TopicSink:
 
     def last_batch(self, spark: SparkSession) -> DataFrame:
         """The messages of the latest batch published to a folder-backed topic."""
-        published = self.read(spark)
-        last = published.agg(F.max(BATCH_COLUMN).alias("_last"))
-        # A one-row aggregate: broadcasting it is always safe.
-        return (published.join(F.broadcast(last), F.col(BATCH_COLUMN) == F.col("_last"))
-                .drop("_last"))
+        # Listing the files tells the last batch; no file is opened for it, and only its own are read.
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(self.path)
+        last = files.agg(F.max(BATCH_COLUMN)).first()[0]
+        return self.read(spark).where(F.col(BATCH_COLUMN) == last)
 
     def last_per_value(self, spark: SparkSession) -> DataFrame:
         """For each distinct value, the key of the last message that carried it."""

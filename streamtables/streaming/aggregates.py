@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.sinks.keyed_table import BatchLogTable
-from streamtables.streaming.runner import echo, run_available
+from streamtables.streaming.runner import in_turn, printer, run_available
 
 
 def aggregate_to_table(spark: SparkSession, aggregate: DataFrame, work: str,
@@ -31,20 +31,8 @@ def aggregate_to_table(spark: SparkSession, aggregate: DataFrame, work: str,
                           snapshots=(output_mode == "complete"))
     if not resume:
         table.create(spark, initial)
-    store = table.writer(spark, compact_every)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if echo_rows:
-                echo(batch, batch_id, echo_rows)
-            store(batch, batch_id)
-            if also is not None:
-                also(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    run_available(aggregate, f"{work}/checkpoint", handle, output_mode)
+    handlers = [*([printer(echo_rows)] if echo_rows else []), table.writer(spark, compact_every), *([also] if also else [])]
+    run_available(aggregate, f"{work}/checkpoint", in_turn(*handlers), output_mode)
     return table
 
 

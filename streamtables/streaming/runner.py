@@ -95,8 +95,23 @@ def start_console(stream: DataFrame, checkpoint: str, output_mode: str = "update
             .option("checkpointLocation", checkpoint).trigger(**(trigger or BOUNDED)).start())
 
 
-def echo(batch: DataFrame, batch_id: int, rows: int) -> None:
-    """Print the first rows of a batch, as a console sink does."""
-    print(f"-------------------------------------------\nBatch: {batch_id}\n"
-          f"-------------------------------------------")
-    batch.show(rows, truncate=False)
+def printer(rows: int) -> BatchHandler:
+    """A handler that prints each batch: how many rows it has, and the first of them."""
+    def echo(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}: {batch.count()} rows")
+        batch.show(rows, truncate=False)
+
+    return echo
+
+
+def in_turn(*handlers: BatchHandler) -> BatchHandler:
+    """A handler that gives each batch, computed once, to all the given ones."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for handler in handlers:
+                handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return handle

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 
 from streamtables.functions import avro
 from streamtables.operators.nested import field_paths, schema_from_json, unnamed_array
-from streamtables.plans.documents import CONTACT_SCHEMA_JSON, PROFILE
+from streamtables.plans.documents import CONTACT_SCHEMA_JSON, PROFILE, inferred_profile_to_avro
 from streamtables.sources.json_docs import infer_schema, is_json_object
 
 
@@ -126,3 +126,12 @@ def test_field_paths_reach_structs_inside_nested_arrays():
     assert field_paths(schema) == [
         ("grid", "ARRAY<ARRAY<STRUCT<z: BIGINT, a: STRING>>>"), ("grid.z", "BIGINT"),
         ("grid.a", "STRING"), ("n", "BIGINT")]
+
+
+def test_fields_that_differ_in_case_only_survive_the_round_trip(spark, tmp_path):
+    bodies = ['{"name": "a", "Name": "b", "n": {"x": "1", "X": ["2"]}}', '{"Name": "c"}', '{"name": "d"}']
+    spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string").write.parquet(str(tmp_path / "profile_json.parquet"))
+    found = inferred_profile_to_avro(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "Name", "n", "name"]
+    assert sorted((r[0], r[1], r[3]) for r in found.collect()) == [(0, "b", "a"), (1, "c", None), (2, None, "d")]
+    assert [tuple(r[2]) for r in found.collect() if r[2]] == [(["2"], "1")]

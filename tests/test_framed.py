@@ -135,33 +135,3 @@ def test_schemas_registered_mid_stream_decode_from_the_next_batch(spark, tmp_pat
     handle_and_commit(spark, source, current(), work, registry_each_batch=current, **subjects)
     handled = {r.offset: r.value for r in spark.read.parquet(f"{work}/handled").collect()}
     assert handled[0] is not None and handled[1] is None and handled[2] is not None
-
-
-def test_partition_handler_sees_every_record_before_the_commit(spark, tmp_path):
-    import datetime
-    from streamtables.plans.counters import handle_and_commit
-    from streamtables.sources.topic import ENVELOPE_SCHEMA, TopicSource
-    reg = Registry({21: json.dumps(V1), 11: '"string"'}, {21: ("c-value", 1), 11: ("c-key", 1)})
-    # Made-up envelopes: two decodable records, one unframed value, one tombstone.
-    rows = [(framed(11, "0231"), framed(21, "0e0c6e616d6573315080a0abfef962"), "c", 0, 3,
-             datetime.datetime(2026, 3, 2), 0),
-            (None, framed(21, "0e0c6e616d6573315080a0abfef962"), "c", 1, 7,
-             datetime.datetime(2026, 3, 2), 0),
-            (None, b"{}", "c", 1, 8, datetime.datetime(2026, 3, 2), 0),
-            (None, None, "c", 0, 4, datetime.datetime(2026, 3, 2), 0)]
-    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(str(tmp_path / "topic"))
-    seen = spark.sparkContext.accumulator(0)
-    decoded = spark.sparkContext.accumulator(0)
-
-    def handler(records):
-        for record in records:
-            seen.add(1)
-            if record.value is not None:
-                decoded.add(1)
-
-    ledger = handle_and_commit(spark, TopicSource("c", path=str(tmp_path / "topic")), reg,
-                               str(tmp_path / "work"), handler=handler,
-                               value_subject="c-value", key_subject="c-key")
-    assert seen.value == 4 and decoded.value == 2
-    assert sorted((r.partition, r.from_offset, r.until_offset, r.messages)
-                  for r in ledger.collect()) == [(0, 3, 5, 2), (1, 7, 9, 2)]
