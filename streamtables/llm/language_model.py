@@ -28,6 +28,9 @@ CHUNK_BYTES = 16 << 20
 #: Stand before and after each text; UTF-8 has no such bytes.
 BEGIN, END = 0xFE, 0xFF
 
+#: Of the times that a byte follows a context, so many count for bytes not yet seen there.
+DISCOUNT = 0.25
+
 _CELLS, _WORDS = 0, 1
 _COUNTS, _QUESTIONS = 0, 1
 
@@ -97,7 +100,7 @@ def partial_matching(cell: np.ndarray, levels: list[Level]) -> np.ndarray:
     """Log10 chance of each cell's byte after its context.
 
     The longest known context decides. Of the n times that it was followed by a byte,
-    half a time counts for bytes not yet seen there: the escape to the context one
+    DISCOUNT counts for bytes not yet seen there: the escape to the context one
     byte shorter. That one leaves out all bytes that the longer one knows, as they
     would not have escaped. What no context knows has equal chances.
     """
@@ -114,9 +117,9 @@ def partial_matching(cell: np.ndarray, levels: list[Level]) -> np.ndarray:
         kinds = np.where(known, level.kinds[context] - excluded, 0)
         some = waits & known & (total > 0)
         hit = some & here
-        log[hit] += np.log10((level.n[at[hit]] - 0.5) / total[hit])
+        log[hit] += np.log10((level.n[at[hit]] - DISCOUNT) / total[hit])
         escapes = some & ~here
-        log[escapes] += np.log10(kinds[escapes] / 2 / total[escapes])
+        log[escapes] += np.log10(DISCOUNT * kinds[escapes] / total[escapes])
         waits &= ~hit
         covered, excluded = np.where(known, level.covered[context], covered), np.where(known, level.kinds[context], excluded)
     log[waits] -= np.log10(256 - excluded[waits])
