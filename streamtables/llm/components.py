@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: A task takes so many edges.
+EDGES = 100_000
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """node and component, the smallest node it can reach, of every node of edges (a, b) that has a neighbour.
 
@@ -20,9 +24,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
         before = state
+        # Few edges need few tasks, however many partitions a shuffle has.
+        tasks = 1 + state[0] // EDGES
+        edges = edges.coalesce(tasks)
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").where("b <> least").select("b", "least").union(least)
-        edges = small.toDF("a", "b").distinct().checkpoint()
+        edges = small.toDF("a", "b").distinct().coalesce(tasks).checkpoint()

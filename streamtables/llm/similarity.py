@@ -148,12 +148,17 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
         for table in whole_buckets(batches):
             key, node = table.column("bucket").to_numpy(), table.column("node").to_numpy()
             new = np.r_[True, (key[1:] != key[:-1]) | (node[1:] != node[:-1])]
-            key, node, size, weight = key[new], node[new], table.column("n").to_numpy()[new], table.column("weight").to_numpy()[new]
+            key, node, size, weight = key[new], node[new], table.column("n").to_numpy()[new].astype(np.int64), table.column("weight").to_numpy()[new]
+            # Who has no other member of about its size can't be similar to any.
+            order = np.lexsort((size, key))
+            near = (key[order][1:] == key[order][:-1]) & (100 * size[order][:-1] >= percent * size[order][1:])
+            kept = np.sort(order[np.r_[False, near][: len(key)] | np.r_[near, False][: len(key)]])
+            key, node, size, weight = key[kept], node[kept], size[kept], weight[kept]
             begin = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
             members = np.diff(np.r_[begin, len(key)])
             name = np.repeat(mix(np.add.reduceat(mix(node.view(np.uint64)), begin) + weight[begin].astype(np.uint64)).view(np.int64), members)
             many = np.repeat(members, members) > 1
-            yield columns({"group": name[many], "node": node[many], "n": size[many], "weight": weight[many], "often": weight[many] > 1})
+            yield columns({"group": name[many], "node": node[many], "n": size[many].astype(np.int32), "weight": weight[many], "often": weight[many] > 1})
 
     def across_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_buckets(batches):
@@ -162,43 +167,71 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
                 yield _new_links(table.slice(part[0], len(part)), percent)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (batch.column(x) for x in ("set_a", "set_b"))
-            hit = np.zeros(len(a), bool)
-            for i in range(len(a)):
-                x, y = (np.frombuffer(s[i].as_buffer(), np.uint64) for s in (a, b))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                hit[i] = 100 * both >= percent * (len(x) + len(y) - both)
-            yield batch.select(["a", "b"]).filter(pa.array(hit))
+        """Compare the sets of each bucket with its first one."""
+        for table in whole_buckets(batches):
+            bucket, node = table.column("bucket").to_numpy(), table.column("node").to_numpy()
+            data, bounds = flat(table.column("set"))
+            shingle = np.frombuffer(data.tobytes(), np.uint64)
+            size = np.diff(bounds) // 8
+            ends = np.r_[0, np.cumsum(size)]
+            first = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][: len(bucket)])
+            for begin, end in zip(first, np.r_[first[1:], len(bucket)], strict=True):
+                known = np.isin(shingle[ends[begin] : ends[end]], shingle[ends[begin] : ends[begin + 1]])
+                both = np.diff(np.r_[0, np.cumsum(known)][ends[begin : end + 1] - ends[begin]])
+                hit = begin + np.flatnonzero(100 * both >= percent * (size[begin:end] + size[begin] - both))[1:]
+                yield columns({"a": np.full(len(hit), node[begin]), "b": node[hit]})
+
+    def packed(size: np.ndarray, shingle: np.ndarray) -> pa.Array:
+        offsets = pa.py_buffer((np.r_[0, np.cumsum(size)] * 8).astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(size), [None, offsets, pa.py_buffer(shingle)])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, _, shingle, size, digest in sets(batches):
-            offsets = pa.py_buffer((np.r_[0, np.cumsum(size)] * 8).astype(np.int32))
-            yield columns({"node": digest, "set": pa.Array.from_buffers(pa.binary(), len(part), [None, offsets, pa.py_buffer(shingle)])})
+            yield columns({"node": digest, "set": packed(size, shingle)})
+
+    def pack_for(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, _, shingle, size, digest in sets(batches):
+            yield columns({"node": digest, "set": packed(size, shingle), "to": part.column("to")})
 
     known = docs.mapInArrow(describe, f"row long, id {id_type}, n long, node long").checkpoint()
 
-    def sets_of(named: DataFrame) -> DataFrame:
+    # One row stands for all that have the same set.
+    named = known.where("n > 0").groupBy("node").agg(F.min("row").alias("row"))
+
+    def sets_of(nodes: DataFrame) -> DataFrame:
         """Whole sets of the given nodes, and of no others."""
-        rows = known.join(named, "node").groupBy("node").agg(F.min("row").alias("row")).select("row").checkpoint()
+        rows = named.join(nodes, "node").select("row").checkpoint()
         few = rows.count() <= BROADCAST_ROWS
         found = docs.select("row", "text").join(F.broadcast(rows) if few else rows, "row").mapInArrow(pack, "node long, set binary").dropDuplicates(["node"])
         return found.checkpoint()
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """Pairs whose whole sets are similar."""
+        """Pairs whose whole sets are similar.
+
+        The sets of all b travel once, to a bucket that begins with the set of their a.
+        """
         pairs = pairs.checkpoint()
-        found = sets_of(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node"))
-        return (pairs.join(found.toDF("a", "set_a"), "a").join(found.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
-                .mapInArrow(linked, "a long, b long").checkpoint())
+        blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+        bucket = F.xxhash64("a", "block")
+        asked = pairs.join(blocks, "a").withColumn("block", F.pmod(F.xxhash64("b"), F.col("blocks"))).select(F.col("b").alias("node"), bucket.alias("bucket"), F.lit(1).alias("place"))
+        heads = blocks.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(F.col("a").alias("node"), bucket.alias("bucket"), F.lit(0).alias("place"))
+        wanted = asked.union(heads).join(named, "node").groupBy("row", "node").agg(F.collect_list(F.struct("bucket", "place")).alias("to")).checkpoint()
+        few = wanted.count() <= BROADCAST_ROWS
+        sets = docs.select("row", "text").join(F.broadcast(wanted) if few else wanted, "row").select("row", "text", "to").mapInArrow(pack_for, "node long, set binary, to array<struct<bucket:long,place:int>>")
+        dealt = sets.select(F.explode("to").alias("to"), "node", "set").select("to.bucket", "to.place", "node", "set")
+        # Rows that repeat have their set here more than once; links are distinct later.
+        return dealt.repartition("bucket").sortWithinPartitions("bucket", "place", "node").select("bucket", "node", "set").mapInArrow(linked, "a long, b long").where("a <> b").checkpoint()
 
     grouped = (docs.select("row", "text").mapInArrow(index, "bucket long, node long, n int, weight int")
                .repartition("bucket").sortWithinPartitions("bucket", "node").mapInArrow(groups, "group long, node long, n int, weight int, often boolean")
                .groupBy("group", "node", "n", "often").agg(F.sum("weight").alias("weight")).checkpoint())
     close = F.col("n_a") * 100 >= F.col("n_b") * percent, F.col("n_b") * 100 >= F.col("n_a") * percent
 
-    shared = grouped.join(grouped.groupBy("group").count(), "group").groupBy("node").agg(F.sum(F.col("weight") * F.col("count")).alias("shared"))
-    first = grouped.join(shared, "node").groupBy("group").agg(F.max(F.struct("shared", "node", "n")).alias("first"))
+    # Similar sets share SHARED - 1 keys or more, so a node with fewer has no partner.
+    shared = grouped.join(grouped.groupBy("group").count(), "group").groupBy("node").agg(F.sum(F.col("weight") * F.col("count")).alias("shared"), F.sum("weight").alias("keys"))
+    grouped = grouped.join(shared.where(F.col("keys") >= SHARED - 1), "node").drop("keys").checkpoint()
+    first = grouped.groupBy("group").agg(F.max(F.struct("shared", "node", "n")).alias("first"))
+    grouped = grouped.drop("shared")
     stars = grouped.join(first, "group").select(F.col("first.node").alias("a"), F.col("node").alias("b"), F.col("first.n").alias("n_a"), F.col("n").alias("n_b"), "weight").where("a <> b").where(close[0] & close[1])
     links = verified(stars.groupBy("a", "b").agg(F.sum("weight").alias("weight")).where(F.col("weight") >= SHARED - 1).select("a", "b"))
     parts = connected_components(links)
