@@ -58,22 +58,25 @@ def _index(part_texts: int, text: np.ndarray, shingle: np.ndarray, frequent: np.
     Sets are ordered by class, rare shingles first, then by hash. If two are similar,
     the SHARED first shingles that they have in common lie in the prefixes taken here.
     So they share SHARED - 1 rare ones, which are keys of their own and weigh 1, or
-    two frequent ones, whose pairs are keys and weigh as much as SHARED - 1.
+    nearly all that they have in common is frequent. Then pairs of frequent ones are
+    keys, which weigh as much as SHARED - 1: each with the next and the one after.
+    What only one of two similar sets has can't part all shingles that both have by
+    two or more, if the prefix is longer by half of what they may differ in. So keys
+    grow with a set's size, not with its square.
     """
     often = np.isin(shingle, frequent)
     order = np.lexsort((shingle, often, text))
-    shingle, often = shingle[order], often[order]
+    text, shingle, often = text[order], shingle[order], often[order]
     size = np.bincount(text, minlength=part_texts)
-    begin = np.cumsum(size) - size
-    prefix = np.minimum(size, size - -(-percent * size // 100) + SHARED)
-    inside = np.arange(len(text)) - begin[text] < prefix[text]
-    text, shingle, often = text[inside], shingle[inside], often[inside]
-    out = [(text[~often], shingle[~often], np.ones((~often).sum(), np.int32))]
-    owner = text[often]
-    for one in np.flatnonzero(np.bincount(owner, minlength=1) > 1):
-        own = shingle[often][np.searchsorted(owner, one) : np.searchsorted(owner, one, side="right")]
-        a, b = np.triu_indices(len(own), 1)
-        out.append((np.full(len(a), one), mix(own[a] * np.uint64(0x9FB21C651E98DF25) + own[b]), np.full(len(a), SHARED - 1, np.int32)))
+    place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
+    prefix = size - -(-percent * size // 100) + SHARED
+    rare = ~often & (place < prefix[text])
+    out = [(text[rare], shingle[rare], np.ones(rare.sum(), np.int32))]
+    paired = often & (place < (prefix + (100 - percent) * size // (2 * percent))[text])
+    text, shingle = text[paired], shingle[paired]
+    for step in (1, 2):
+        one = np.flatnonzero(text[step:] == text[:-step])
+        out.append((text[one], mix(shingle[one] * np.uint64(0x9FB21C651E98DF25) + shingle[one + step]), np.full(len(one), SHARED - 1, np.int32)))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
@@ -102,7 +105,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     """One row per document: id, n_shingles, component_id (the smallest id reachable by links, its own included) and row, a hash of id and text.
 
     Two documents link when their sets of shingles overlap by `percent` of their
-    union. Words lie between ASCII white space; a text of fewer words is one shingle.
+    union, which must be above 75. Words lie between ASCII white space; a text of fewer words is one shingle.
     Null and empty texts have no shingles and link with nothing; rows that repeat
     link with each other. Equal sets are one node of the graph from the start, known
     by a 64-bit digest, so that copies cost a row each.
@@ -114,6 +117,8 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     overlap much, so these are first united to clusters, whose members are compared
     block by block, each pair of blocks on its own.
     """
+    if not 75 < percent <= 100:
+        raise ValueError("percent must be above 75 and at most 100: less similar sets may share too little to be found by their prefixes")
     id_type = documents.schema[id_column].dataType.simpleString()
     docs = documents.select(F.xxhash64(F.col(id_column).cast("string"), text_column).alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
@@ -239,9 +244,11 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     placed = grouped.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     main = placed.groupBy("group").agg(F.mode("component", True).alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("group", "main")
     placed = placed.join(main, "group").checkpoint()
-    frequent_groups = placed.where("often").select("group", "node")
-    rings = frequent_groups.join(frequent_groups.groupBy("group").agg(F.min("node").alias("b")), "group").select(F.col("node").alias("a"), "b")
-    clusters = connected_components(rings).withColumnRenamed("component", "cluster").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # Components, not their many members, tie the groups of frequent shingles together.
+    frequent_groups = placed.where("often").select("group", "component").distinct()
+    rings = frequent_groups.join(frequent_groups.groupBy("group").agg(F.min("component").alias("b")), "group").select(F.col("component").alias("a"), "b")
+    united = connected_components(rings).select(F.col("node").alias("component"), F.col("component").alias("cluster"))
+    clusters = placed.where("often").select("node", "component").distinct().join(united, "component").checkpoint()
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     spread = clusters.join(blocks, "cluster").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
