@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.sources.tables import read_table
 
 
+def message_content() -> Column:
+    """SHA-256 of a message's key, value and time, by which one that was sent again is known."""
+    lengths = F.concat_ws(",", *[F.coalesce(F.octet_length(c), F.lit(-1)) for c in ("key", "value")], F.unix_micros("timestamp"), F.lit(""))
+    return F.unhex(F.sha2(F.concat(lengths.cast("binary"), *[F.coalesce(c, F.lit(b"")) for c in ("key", "value")]), 256))
+
+
 def topic_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition, how many messages were read again, sent again or are missing.
 
     A message sent again has the key, value and time of an earlier one at an offset of
     its own. Contents are compared by their SHA-256, so no payload is shuffled.
     """
-    lengths = F.concat_ws(",", *[F.coalesce(F.octet_length(c), F.lit(-1)) for c in ("key", "value")], F.unix_micros("timestamp"), F.lit(""))
-    content = F.concat(lengths.cast("binary"), *[F.coalesce(c, F.lit(b"")) for c in ("key", "value")])
     place = ["topic", "partition"]
-    return (read_table(spark, root, "envelopes").select(*place, "offset", F.unhex(F.sha2(content, 256)).alias("content"))
+    return (read_table(spark, root, "envelopes").select(*place, "offset", message_content().alias("content"))
             .groupBy(*place, "offset", "content").agg(F.count("*").alias("rows"))
             .groupBy(*place, "content").agg(F.min("offset").alias("first"), F.max("offset").alias("last"), F.count("*").alias("messages"), F.sum("rows").alias("rows"))
             .groupBy(*place).agg(F.min("first").alias("first_offset"), F.max("last").alias("last_offset"), F.sum("messages").alias("messages"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
@@ -14,12 +14,19 @@ from streamtables.sources.tables import read_table
 from streamtables.sources.topic import TopicSource
 
 TOPIC = "gateway-status"
+SUBJECT = f"{TOPIC}-value"
 #: A status as its table holds it, whatever version of the schema a message has.
 STATUS = (StructType().add("site", "string").add("state", "string").add("prior_state", "string").add("serial", "binary")
           .add("labels", MapType(StringType(), StringType())).add("load", "double")
           .add("uplink", StructType().add("host", "string").add("port", "integer").add("state", "string")).add("at", "long"))
 
 
+def _registry(spark: SparkSession, root: str) -> Registry:
+    """All schemas, whenever registered."""
+    columns = ["schema_id", "subject", "version", "schema"]
+    return Registry.from_table(read_table(spark, root, "registry_schemas").select(columns).union(read_table(spark, root, "registry_updates").select(columns)))
+
+
 def gateway_status_to_table(spark: SparkSession, root: str) -> DataFrame:
     """Every status message that decodes as a typed row, with its position.
 
@@ -27,10 +34,33 @@ def gateway_status_to_table(spark: SparkSession, root: str) -> DataFrame:
     quarantined part with a reason.
     """
     work = run_folder(spark, "gateway_status_to_table")
-    columns = ["schema_id", "subject", "version", "schema"]
-    schemas = read_table(spark, root, "registry_schemas").select(columns).union(read_table(spark, root, "registry_updates").select(columns))
     messages = TopicSource.stored(TOPIC, root, "envelopes_later").read(spark)
-    decoded = messages.select("partition", "offset", decode_framed(F.col("value"), Registry.from_table(schemas), STATUS).alias("v"))
+    decoded = messages.select("partition", "offset", decode_framed(F.col("value"), _registry(spark, root), STATUS).alias("v"))
     rows = decoded.select("partition", "offset", "v.schema_id", "v.value.*", F.col("v.status").alias("reason"))
     write_split(rows, F.col("reason") == RECORD, f"{work}/decoded")
     return read_outcome(spark, f"{work}/decoded", ACCEPTED, ["partition", "offset", "schema_id", *STATUS.names])
+
+
+def _runs(rows: DataFrame, within: list[str], order: Column) -> DataFrame:
+    """rows with `run`, which rises in each group whenever `down` changes."""
+    by = Window.partitionBy(*within).orderBy(order)
+    return rows.withColumn("_turn", (F.lag("down").over(by) != F.col("down")).cast("int")).withColumn("run", F.coalesce(F.sum("_turn").over(by), F.lit(0))).drop("_turn")
+
+
+def gateway_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Every outage of every site: from its first report that says DOWN to the next that doesn't, and how many reports show it.
+
+    Runs of equal reports are first found within each day, so a site that reports all
+    the time is spread over many tasks, and only its runs are put together.
+    """
+    registry = _registry(spark, root)
+    messages = TopicSource.stored(TOPIC, root, "envelopes_later").read(spark)
+    shape = StructType([f for f in STATUS if f.name in ("site", "state", "at")])
+    decoded = messages.select("partition", "offset", "timestamp", decode_framed(F.col("value"), registry, shape).alias("v"))
+    reports = (decoded.where((F.col("v.status") == RECORD) & F.col("v.schema_id").isin(registry.ids(SUBJECT)))
+               .select("v.value.site", F.coalesce(F.col("v.value.state") == "DOWN", F.lit(False)).alias("down"), F.struct("v.value.at", "timestamp", "offset", "partition").alias("place")).distinct())
+    daily = (_runs(reports.withColumn("day", F.floor(F.col("place.at") / 86_400_000)), ["site", "day"], F.col("place"))
+             .groupBy("site", "day", "run", "down").agg(F.min("place").alias("place"), F.count("*").alias("reports")))
+    whole = _runs(daily.drop("run"), ["site"], F.col("place")).groupBy("site", "run", "down").agg(F.min("place").alias("place"), F.sum("reports").alias("reports"))
+    following = F.lead("place.at").over(Window.partitionBy("site").orderBy("run"))
+    return whole.withColumn("down_until", following).where("down").select("site", F.col("place.at").alias("down_from"), "down_until", "reports")

@@ -173,3 +173,26 @@ def search_top_terms_daily(spark: SparkSession, root: str, places: int = 10) ->
     place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("searches"), "term"))
     return (daily.withColumn("searches_before", before).withColumn("place", place).where(F.col("place") <= places)
             .select("day", "place", "term", "searches", "users", "searches_before"))
+
+
+def search_next_terms(spark: SparkSession, root: str, places: int = 5, minutes: int = 30) -> DataFrame:
+    """For each term, the terms that users most often search next, within so many minutes.
+
+    Searches are put in order within slices of time, each with the start of the next
+    slice, so that a very active user doesn't fill one task. Of next terms with
+    equally many steps, the one of more users comes first, then the one lower in byte order.
+    """
+    fields, complete = delimited_fields(as_text(F.col("value")), ",", SEARCH_FIELDS)
+    wait, slice_ = minutes * 60_000_000, 4 * minutes * 60_000_000
+    at = F.unix_micros("timestamp")
+    own = F.floor(at / slice_)
+    searches = (search_topic(root).read(spark).where(complete)
+                .select(fields[0].alias("term"), fields[1].alias("user"), F.struct(at.alias("at"), "offset", "partition").alias("place"), own.alias("own")).distinct()
+                .withColumn("slice", F.explode(F.when(F.pmod("place.at", F.lit(slice_)) <= wait, F.array("own", F.col("own") - 1)).otherwise(F.array("own")))))
+    following = F.lead(F.struct("term", "place.at")).over(Window.partitionBy("user", "slice").orderBy("place"))
+    steps = (searches.withColumn("next", following)
+             .where((F.col("slice") == F.col("own")) & (F.col("next.at") - F.col("place.at") <= wait) & (F.col("next.term") != F.col("term")))
+             .groupBy("term", F.col("next.term").alias("next_term"), "user").agg(F.count("*").alias("steps"))
+             .groupBy("term", "next_term").agg(F.sum("steps").alias("steps"), F.count("*").alias("users")))
+    place = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("steps"), F.desc("users"), "next_term"))
+    return steps.withColumn("place", place).where(F.col("place") <= places).select("term", "place", "next_term", "steps", "users")

@@ -9,7 +9,7 @@ import pytest
 
 from plain_python import decode_framed, jvm_split, rows, spelled_out
 from streamtables.functions import avro
-from streamtables.plans import changes, gateways, search
+from streamtables.plans import changes, gateways, hourly, search
 from streamtables.sinks.cell_changes import read_cells
 
 
@@ -95,6 +95,63 @@ def test_gateway_messages_of_every_schema(spark, odd):
     assert expected and sorted(got, key=repr) == sorted(expected, key=repr)
 
 
+def test_outages_of_gateways(spark, odd):
+    known, subjects = schemas(odd, "registry_schemas", "registry_updates")
+    reports = collections.defaultdict(dict)
+    for r in messages(odd, "gateway-status", "envelopes_later"):
+        sid, outcome, value = decode_framed(r["value"], known)
+        if outcome == "record" and subjects[sid] == "gateway-status-value":
+            reports[value["site"]][value["at"], *order(r)] = value["state"]
+    expected = []
+    for site, said in reports.items():
+        before = None
+        for place in sorted(said):
+            if said[place] == "DOWN":
+                if before != "DOWN":
+                    expected.append([site, place[0], None, 0])
+                expected[-1][3] += 1
+            elif before == "DOWN":
+                expected[-1][2] = place[0]
+            before = said[place]
+    got = [list(r) for r in gateways.gateway_outages(spark, odd).collect()]
+    assert expected and sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_terms_searched_next(spark, odd):
+    searches = {(r["partition"], r["offset"]): r for r in messages(odd, "search-events") if r["value"] is not None}
+    users = collections.defaultdict(list)
+    for r in searches.values():
+        parts = jvm_split(r["value"].decode("utf-8", "replace"), ",")
+        if len(parts) >= 3:
+            users[parts[1]].append((*order(r), parts[0]))
+    steps = collections.defaultdict(collections.Counter)
+    for user, found in users.items():
+        found.sort()
+        for one, two in zip(found, found[1:]):
+            if two[0] - one[0] <= datetime.timedelta(minutes=30) and one[3] != two[3]:
+                steps[one[3], two[3]][user] += 1
+    expected = []
+    for term in {t for t, _ in steps}:
+        best = sorted((-sum(n.values()), -len(n), b.encode(), b) for (a, b), n in steps.items() if a == term)[:5]
+        expected += [(term, i, b, -n, -u) for i, (n, u, _, b) in enumerate(best, 1)]
+    assert sorted(tuple(r) for r in search.search_next_terms(spark, odd).collect()) == sorted(expected)
+
+
+def test_hourly_totals_of_counters(spark, odd):
+    known, subjects = schemas(odd, "registry_schemas", "registry_updates")
+    updates = {}
+    for r in [*messages(odd, "counter-updates"), *messages(odd, "counter-updates", "envelopes_later")]:
+        sid, outcome, value = decode_framed(r["value"], known)
+        if outcome == "record" and subjects[sid] == "counter-updates-value":
+            updates[r["partition"], r["key"], r["value"], r["timestamp"]] = value
+    groups = collections.defaultdict(list)
+    for v in updates.values():
+        groups[None if v["id"] is None else str(v["id"]), v["modified"] // 3_600_000 * 3_600_000].append(v["count"])
+    total = lambda counts: sum(c for c in counts if c is not None) if any(c is not None for c in counts) else None
+    expected = [(*key, len(counts), total(counts)) for key, counts in groups.items()]
+    assert expected and sorted((tuple(r) for r in hourly.counter_hourly_totals(spark, odd).collect()), key=repr) == sorted(expected, key=repr)
+
+
 def test_named_types_are_found_through_their_namespaces():
     colour = {"type": "enum", "name": "b.colour", "symbols": ["RED", "BLUE"]}
     inner = {"type": "record", "name": "a.c.inner", "fields": [{"name": "x", "type": {"type": "enum", "name": "a.colour", "symbols": ["UP", "DOWN"]}}]}
