@@ -19,6 +19,8 @@ PAGES_TO_JUDGE = 10
 LEAST_IMPORTANCE = 0.2
 #: The same for nodes in elements that mark an article.
 LEAST_IN_ARTICLE = 0.1
+#: Up to so many characters of judged nodes are sent to every executor; more are joined by a shuffle of the pages.
+BROADCAST_CHARS = 32 << 20
 
 #: Elements whose content isn't text of the page.
 RAW = "script|style|noscript|template|textarea|svg|iframe|object|title"
@@ -33,6 +35,8 @@ ASIDE_NAMES = frozenset(
     "comment comments respond reply replies disqus share sharing social related recommended".split())
 #: Such names also mark an element that holds articles, as sites mark up each comment as one.
 COMMENT_NAMES = frozenset("comment comments respond reply replies disqus".split())
+#: Names of adverts and share buttons, which also take elements inside a line of text out of it.
+INLINE_ASIDE = frozenset("ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion share sharing social".split())
 #: Elements that hold the whole page or its main part, whatever their names say.
 WHOLE_TAGS = frozenset(("html", "body", "main"))
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -43,11 +47,17 @@ _MARKUP = re.compile(
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+def _names(attributes: str) -> list[str]:
+    """Class names, id and role of an element."""
+    return " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower().split() if attributes else []
+
+
 def blocks(page: str) -> Iterator[tuple[str, bool, int, str]]:
     """Text blocks in page order: style node (elements with their classes from the root), whether it is aside, number of the outermost article it is in (or 0), and text.
 
     An element is aside by its tag or by a whole class name, id or role. Names don't
     count on elements that are or hold the page's body, main part or articles.
+    Adverts and share buttons inside a line are left out of its text.
     """
     # For each element: its parent, style node, whether its tag is aside, its outermost article, how strongly its names say aside, and what it holds against that.
     elements: list[list] = [[0, "", False, 0, 0, 0]]
@@ -55,6 +65,8 @@ def blocks(page: str) -> Iterator[tuple[str, bool, int, str]]:
     said: list[tuple[int, str]] = []
     text: list[str] = []
     at = 0
+    # An inline advert that is open: its tag, how many of that tag are open in it, and how many block elements are around it.
+    hidden: list | None = None
 
     def end() -> None:
         block = " ".join(unescape("".join(text)).split())
@@ -63,12 +75,18 @@ def blocks(page: str) -> Iterator[tuple[str, bool, int, str]]:
             said.append((stack[-1][1], block))
 
     for found in _MARKUP.finditer(page):
-        text.append(page[at : found.start()])
+        if not hidden:
+            text.append(page[at : found.start()])
         at = found.end()
         tag = (found[3] or "").lower()
         if not tag:
             continue
         if tag in INLINE:
+            if hidden:
+                hidden[1] += (-1 if found[2] else 1) if tag == hidden[0] else 0
+                hidden = hidden if hidden[1] else None
+            elif not found[2] and tag not in VOID and not INLINE_ASIDE.isdisjoint(_names(found[4])):
+                hidden = [tag, 1, len(stack)]
             if tag == "br":
                 text.append(" ")
             continue
@@ -77,11 +95,15 @@ def blocks(page: str) -> Iterator[tuple[str, bool, int, str]]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth:
                 del stack[depth:]
+                if hidden and len(stack) < hidden[2]:
+                    hidden = None  # never closed, but what it stands in is
             continue
         if stack[-1][0] == "p" or stack[-1][0] == tag in ("li", "td", "th", "tr", "dt", "dd", "option"):
             stack.pop()
+            if hidden and len(stack) < hidden[2]:
+                hidden = None
         if tag not in VOID:
-            names = " ".join(a or b or c for a, b, c in _NAMED.findall(found[4])).lower().split()
+            names = _names(found[4])
             parent = stack[-1][1]
             named = 0 if ASIDE_NAMES.isdisjoint(names) else 1 if COMMENT_NAMES.isdisjoint(names) else 2
             stack.append((tag, len(elements)))
@@ -89,7 +111,8 @@ def blocks(page: str) -> Iterator[tuple[str, bool, int, str]]:
             if tag in MAIN_TAGS or tag in WHOLE_TAGS:
                 for _, i in stack:
                     elements[i][5] = max(elements[i][5], 2 if tag in WHOLE_TAGS else 1)
-    text.append(page[at:])
+    if not hidden:
+        text.append(page[at:])
     end()
     aside = [False]
     for parent, _, by_tag, _, named, held in elements[1:]:
@@ -110,7 +133,8 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     An element that marks an article is a sign of importance: less variety will do in
     it, and it stays where else no text would. Text beside articles stays if the tree
     finds it important. Where too few pages have its node to tell, it stays if it has
-    at least as many words as the longest article. Null pages give an empty text.
+    at least as many words as the longest article. Null pages give an empty text, rows
+    that repeat are extracted alike, and a column `text` is replaced.
     """
     host = host_and_path(F.col(url_column))[0].alias("_host")
 
@@ -133,7 +157,9 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     importance = 1 - F.col("spread") / F.col("all") / F.log("all")
     low = importance < F.when(F.col("main"), LEAST_IN_ARTICLE).otherwise(LEAST_IMPORTANCE)
     judged = (tree.where(F.col("all") >= PAGES_TO_JUDGE).groupBy("_host")
-              .agg(F.collect_list(F.when(low, F.col("node"))).alias("_low"), F.collect_list(F.when(~low & ~F.col("main"), F.col("node"))).alias("_high")))
+              .agg(F.collect_list(F.when(low, F.col("node"))).alias("_low"), F.collect_list(F.when(~low & ~F.col("main"), F.col("node"))).alias("_high")).checkpoint())
+    chars = judged.agg(F.sum(F.length(F.concat_ws("", "_host", "_low", "_high")))).first()[0] or 0
+    judged = F.broadcast(judged) if chars <= BROADCAST_CHARS else judged
 
     def main_text(page: str, low: set[str], high: set[str]) -> str:
         found = [(node, main, text) for node, aside, main, text in blocks(page) if not aside]
