@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.llm.buffers import mix, pieces
+from streamtables.llm.buffers import pieces
+from streamtables.llm.language_model import Level, add_level, found, trie_cells
+from streamtables.llm.repeats import columns
 
-#: Longest context in bytes, slots that counts are hashed to, and weight of the shorter context's estimate.
+#: Longest context in bytes, and weight of the shorter context's estimate.
 ORDER = 5
-SLOTS = 1 << 18
 PRIOR = 4.0
+#: Counts after up to SHORT bytes go to every executor; longer contexts meet by their last SHORT + 1 bytes.
+SHORT = 2
+#: Addresses of about so many bytes make a chunk.
+CHUNK_BYTES = 4 << 20
 #: One labelled address in so many isn't counted but calibrates the threshold, over score bins.
 CALIBRATE = 5
 BINS = 2000
@@ -40,24 +43,104 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
     return rule, verdict
 
 
-def _contexts(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order from 0: slot of every byte's context, and of context and byte. Contexts may reach back over the text's start, to its newline."""
-    context = np.zeros(len(data), np.uint64)
-    for order in range(ORDER + 1):
-        if order:
-            context = mix(context + np.uint64(order * 0x9E3779B97F4A7C15 % (1 << 64)))
-            inside = np.arange(len(data)) - order >= np.repeat(bounds[:-1], np.diff(bounds))
-            context = context + np.where(inside, np.r_[np.zeros(min(order, len(data)), np.uint8), data[:-order]], 10).astype(np.uint64)
-        yield (mix(context) % np.uint64(SLOTS)).astype(np.int64), (mix(mix(context) + data.astype(np.uint64) + np.uint64(1)) % np.uint64(SLOTS)).astype(np.int64)
+def set_apart(host: Column, path: Column) -> Column:
+    """Whether a labelled address calibrates the threshold instead of being learnt from."""
+    return F.pmod(F.xxhash64(host, path), F.lit(CALIBRATE)) == 0
+
+
+def chances(cell: np.ndarray, levels: list[Level]) -> np.ndarray:
+    """Chance of each cell's byte after its context: counts smoothed with the chance after the context one byte shorter."""
+    chance = np.full(len(cell), 1 / 256)
+    for order, level in enumerate(levels):
+        mine = cell & ((1 << 8 * (order + 1)) - 1)
+        context, known = found(level.context, mine >> 8)
+        if known.any():
+            at, here = found(level.cell, mine)
+            chance = (np.where(here, level.n[at], 0) + PRIOR * chance) / (np.where(known, level.total[context], 0) + PRIOR)
+    return chance
+
+
+def _learnt(levels: list[Level], orders: int, cell: np.ndarray, n: np.ndarray) -> list[Level]:
+    """levels, with more up to so many orders from the cells that occur."""
+    cell, n = cell[n > 0], n[n > 0]
+    while len(levels) <= orders:
+        levels = add_level(levels, cell, n)
+    return levels
+
+
+def _chunk_cells(urls: pa.Table) -> pa.Table:
+    """Each context and byte of a chunk's addresses once: how often either side's examples have it, and how many addresses to score."""
+    names = ("allowed", "blocked", "asked")
+    cells, sums = [np.zeros(0, np.int64)], [np.zeros((3, 0))]
+
+    def add_up(cell: np.ndarray, n: np.ndarray) -> None:
+        own, at = np.unique(cell, return_inverse=True)
+        cells.append(own)
+        sums.append(np.stack([np.bincount(at, row, len(own)) for row in n]))
+
+    for batch in urls.combine_chunks().to_batches():
+        for part, data, bounds in pieces(batch):
+            add_up(trie_cells(data, bounds, ORDER), np.stack([np.repeat(part.column(name).to_numpy(), np.diff(bounds)) for name in names]))
+    add_up(np.concatenate(cells), np.concatenate(sums, axis=1))
+    chunk = np.full(len(cells[-1]), urls["chunk"][0].as_py())
+    return pa.Table.from_batches([columns({"chunk": chunk, "cell": cells[-1], **dict(zip(names, sums[-1].astype(np.int64), strict=True))})])
+
+
+def _ratios(short: tuple[list[Level], list[Level]], cells: pa.Table) -> pa.Table:
+    """How much likelier the accepting model finds each cell; contexts with the same ending are all here."""
+    cell = cells["cell"].to_numpy()
+    allow, block = (np.log(chances(cell, _learnt(levels, ORDER, cell, cells[name].to_numpy()))) for levels, name in zip(short, ("allowed", "blocked"), strict=True))
+    return pa.Table.from_batches([columns({"cell": cell, "ratio": allow - block})])
+
 
+def _scores(urls: pa.Table, ratios: pa.Table) -> pa.Table:
+    """Mean ratio over the bytes of each of a chunk's addresses."""
+    order = np.argsort(ratios["cell"].to_numpy())
+    cell, ratio = ratios["cell"].to_numpy()[order], ratios["ratio"].to_numpy()[order]
+    out = []
+    for batch in urls.combine_chunks().to_batches():
+        for part, data, bounds in pieces(batch):
+            each = ratio[np.searchsorted(cell, trie_cells(data, bounds, ORDER))]
+            out.append(columns({**{name: part.column(name) for name in ("host", "path", "label", "n")}, "score": np.add.reduceat(each, bounds[:-1]) / np.diff(bounds)}))
+    return pa.Table.from_batches(out) if out else pa.table({name: pa.array([], kind) for name, kind in (("host", "string"), ("path", "string"), ("label", "int32"), ("n", "int64"), ("score", "float64"))})
 
-def _log_ratio(data: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Per text: mean over its bytes of how much likelier the accepting model finds them. counts: by label, context or with byte, and slot."""
-    chance = np.full((2, len(data)), 1 / 256)
-    for context, whole in _contexts(data, bounds):
-        for label in (0, 1):
-            chance[label] = (counts[label, 1][whole] + PRIOR * chance[label]) / (counts[label, 0][context] + PRIOR)
-    return np.add.reduceat(np.log(chance[1]) - np.log(chance[0]), bounds[:-1]) / np.diff(bounds)
+
+def score_urls(urls: DataFrame) -> DataFrame:
+    """Scores of the addresses that no rule decides or that calibrate: host, path, label, n and score.
+
+    urls: distinct host and path, label (1 allowed, 0 blocked, null open) and n, the rows that have it.
+    The counts are a distributed table that grows with the examples. Each chunk of
+    addresses asks once for a context and byte, so common ones are no hot keys.
+    """
+    size = urls.agg(F.coalesce(F.sum(F.octet_length("host") + F.octet_length("path") + 1), F.lit(0))).first()[0]
+    chunks = max(urls.sparkSession.sparkContext.defaultParallelism, size // CHUNK_BYTES + 1)
+    learnt = F.col("label").isNotNull() & ~set_apart(F.col("host"), F.col("path"))
+    dealt = urls.select(
+        "host", "path", "label", "n", F.concat("host", "path").alias("text"), F.pmod(F.xxhash64("path", "host"), F.lit(chunks)).alias("chunk"), (~learnt).cast("long").alias("asked"),
+        *(F.when(learnt & (F.col("label") == side), F.col("n")).otherwise(0).alias(name) for side, name in ((1, "allowed"), (0, "blocked"))))
+    cells = dealt.groupBy("chunk").applyInArrow(_chunk_cells, "chunk long, cell long, allowed long, blocked long, asked long").checkpoint()
+
+    sums = [F.sum(name).alias(name) for name in ("allowed", "blocked")]
+    ending = lambda places, skip: F.shiftright("cell", 8 * skip).bitwiseAND(F.lit((1 << 8 * places) - 1))
+    few = cells.where("allowed + blocked > 0").groupBy(ending(SHORT + 1, 0).alias("cell")).agg(*sums).toArrow()
+    short = tuple(_learnt([], SHORT, few["cell"].to_numpy(), few[name].to_numpy()) for name in ("allowed", "blocked"))
+    ratios = (cells.groupBy("cell").agg(*sums).groupBy(F.pmod(F.xxhash64(ending(SHORT + 1, 1)), F.lit(chunks)).alias("bucket"))
+              .applyInArrow(lambda table: _ratios(short, table), "cell long, ratio double"))
+    told = cells.where("asked > 0").select("chunk", "cell").join(ratios, "cell")
+    return (dealt.where("asked > 0").groupBy("chunk").cogroup(told.groupBy("chunk"))
+            .applyInArrow(_scores, "host string, path string, label int, n long, score double"))
+
+
+def best_threshold(scored: DataFrame) -> float:
+    """The score that best parts allowed from blocked examples; 0 if there are none of either."""
+    bins = (scored.where(F.col("label").isNotNull())
+            .groupBy("label", F.floor(F.greatest(F.lit(-10.0), F.least(F.lit(9.99), "score")) * (BINS / 20)).alias("bin")).agg(F.sum("n").alias("n")).toArrow())
+    held = np.zeros((2, BINS))
+    np.add.at(held, (bins["label"].to_numpy(), bins["bin"].to_numpy() + BINS // 2), bins["n"].to_numpy())
+    # Share of blocked ones at or above each edge, and of allowed ones below it.
+    wrong = held[0][::-1].cumsum()[::-1] / max(1, held[0].sum()) + np.r_[0, held[1].cumsum()[:-1]] / max(1, held[1].sum())
+    best = np.flatnonzero(wrong == wrong.min())
+    return float((best[len(best) // 2] - BINS // 2) * 20 / BINS) if held.sum(1).all() else 0.0
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...], url_column: str = "url") -> DataFrame:
@@ -66,53 +149,20 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...], url_column:
     Addresses that a rule allows or blocks train two smoothed Markov models of
     variable order, one each. The others are allowed if the difference of their
     log-likelihoods, divided by length, reaches a threshold: the one that best
-    parts labelled addresses kept out of the counts. Counts are hashed to a fixed
-    number of slots, so the models don't grow with the pages. If rules give no
-    examples of either side, the threshold is 0.
+    parts labelled addresses kept out of the counts. If rules give no examples of
+    either side, the threshold is 0. Rows that repeat are judged alike and each
+    counted; null and empty addresses, and those without ://, have an empty host and
+    path and are judged as such. No page gives no row. Addresses may be of any length.
     """
     host, path = host_and_path(F.col(url_column))
     judged = pages.drop("score").withColumns({"host": host, "path": path})
     rule, said = fitting_rule(F.col("host"), F.col("path"), rules)
     judged = judged.withColumns({"rule": rule, "_said": said})
-    text = F.concat("host", "path").alias("text")
-    known = judged.where(F.col("_said").isNotNull()).select(text, (F.col("_said") == "allow").cast("int").alias("label"), (F.pmod(F.xxhash64("host", "path"), F.lit(CALIBRATE)) == 0).alias("apart"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 2, SLOTS), np.int64)
-        for batch in batches:
-            for part, data, bounds in pieces(batch):
-                label = np.repeat(part.column("label").to_numpy(), np.diff(bounds))
-                for slots in _contexts(data, bounds):
-                    for kind in (0, 1):
-                        for side in (0, 1):
-                            total[side, kind] += np.bincount(slots[kind][label == side], minlength=SLOTS)
-        slot = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total.ravel()[slot])], ["slot", "n"])
-
-    found = known.where(~F.col("apart")).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(4 * SLOTS, np.float32)
-    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
-    counts = counts.reshape(2, 2, SLOTS)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, data, bounds in pieces(batch):
-                keep = [i for i, name in enumerate(part.schema.names) if name != "text"]
-                yield pa.RecordBatch.from_arrays([part.column(i) for i in keep] + [pa.array(_log_ratio(data, bounds, counts))], [part.schema.names[i] for i in keep] + ["score"])
-
-    bins = (known.where("apart").select("text", "label").mapInArrow(score, "label int, score double")
-            .groupBy("label", F.floor(F.greatest(F.lit(-10.0), F.least(F.lit(9.99), "score")) * (BINS / 20)).alias("bin")).count().toArrow())
-    held = np.zeros((2, BINS))
-    np.add.at(held, (bins["label"].to_numpy(), bins["bin"].to_numpy() + BINS // 2), bins["count"].to_numpy())
-    # Share of blocked ones at or above each edge, and of allowed ones below it.
-    wrong = held[0][::-1].cumsum()[::-1] / max(1, held[0].sum()) + np.r_[0, held[1].cumsum()[:-1]] / max(1, held[1].sum())
-    best = np.flatnonzero(wrong == wrong.min())
-    threshold = float((best[len(best) // 2] - BINS // 2) * 20 / BINS) if held.sum(1).all() else 0.0
-
-    open_ = judged.where(F.col("_said").isNull()).select(text, "host", "path").distinct()
-    scored = open_.mapInArrow(score, "host string, path string, score double")
+    urls = judged.groupBy("host", "path").agg((F.first("_said") == "allow").cast("int").alias("label"), F.count("*").alias("n"))
+    scored = score_urls(urls).checkpoint()
+    threshold = best_threshold(scored)
     verdict = F.coalesce("_said", F.when(F.col("score") >= threshold, "allow").otherwise("block"))
-    return judged.join(scored, ["host", "path"], "left").withColumn("verdict", verdict).drop("_said")
+    return judged.join(scored.where("label is null").select("host", "path", "score"), ["host", "path"], "left").withColumn("verdict", verdict).drop("_said")
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
