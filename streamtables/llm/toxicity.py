@@ -17,6 +17,8 @@ BUCKETS = 1 << 18
 FACTORS = 8
 #: Bytes at a word's start that are a term of their own, so that its other forms count too.
 STEM = 5
+#: Pairs of terms are compared in blocks of so many terms.
+BLOCK = 1024
 #: The model is fitted on at most so many labelled documents, chosen by hash.
 SAMPLE_ROWS = 10_000
 
@@ -39,6 +41,52 @@ def term_pairs(data: np.ndarray, bounds: np.ndarray, known: np.ndarray | None =
     return pairs // BUCKETS, pairs % BUCKETS
 
 
+def _surprise(n: np.ndarray, bad: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Chernoff's bound on finding bad of n texts toxic where a share of them is expected, as a negative logarithm."""
+    part = np.clip(bad / n, 1e-9, 1 - 1e-9)
+    return bad * np.log(part / share) + (n - bad) * np.log((1 - part) / (1 - share))
+
+
+def terms_that_tell_together(terms: list[np.ndarray], labels: np.ndarray, accidents: float = 0.01) -> np.ndarray:
+    """Buckets of terms that tell as a pair what neither tells alone, such as two that are only toxic one without the other.
+
+    Of the texts that have both terms, the share of toxic ones must differ from the
+    share among all texts with the one, and from that among all with the other, by so
+    much that fewer than `accidents` pairs would do so by chance.
+    """
+    owner, bucket = np.repeat(np.arange(len(terms)), [len(t) for t in terms]), np.concatenate([np.zeros(0, np.int64), *terms])
+    seen, toxic = np.bincount(bucket, minlength=BUCKETS), np.bincount(bucket, labels[owner], BUCKETS)
+    share = np.clip(toxic / np.maximum(1, seen), 1e-9, 1 - 1e-9)
+    least = np.log(max(1, (seen > 1).sum()) ** 2 / accidents)
+    # A pair has at most as many toxic texts, and clean ones, as each of its terms; the others can't reach the bound.
+    term = np.flatnonzero(np.maximum(toxic * -np.log(share), (seen - toxic) * -np.log(1 - share)) >= least)
+    place = np.full(BUCKETS, -1)
+    place[term] = np.arange(len(term))
+    order = np.argsort(place[bucket], kind="stable")
+    owner, column, share = owner[order], place[bucket][order], share[term]
+    bad, tells = labels == 1, np.zeros(len(term), bool)
+
+    def block(at: int) -> np.ndarray:
+        some = slice(*np.searchsorted(column, [at, at + BLOCK]))
+        has = np.zeros((len(terms), min(BLOCK, len(term) - at)), np.float32)
+        has[owner[some], column[some] - at] = 1
+        return has
+
+    for i in range(0, len(term), BLOCK):
+        left = block(i)
+        for j in range(i, len(term), BLOCK):
+            right = block(j)
+            n, toxic = left.T @ right, left[bad].T @ right[bad]
+            one, other = share[i : i + BLOCK, None], share[None, j : j + BLOCK]
+            # Never below the bound, and quicker to get.
+            above = [(toxic - n * own) ** 2 >= least * own * (1 - own) * np.maximum(n, 1) for own in (one, other)]
+            a, b = np.nonzero(above[0] & above[1])
+            n, toxic = n[a, b].astype(np.float64), toxic[a, b].astype(np.float64)
+            both = np.minimum(_surprise(n, toxic, share[i + a]), _surprise(n, toxic, share[j + b])) >= least
+            tells[i + a[both]] = tells[j + b[both]] = True
+    return term[tells]
+
+
 @dataclass
 class FactorizationMachine:
     """bias + sum of weights + sum of products of factors over all pairs of a text's terms."""
@@ -63,7 +111,8 @@ class FactorizationMachine:
         """Adaptive gradient steps on the log loss, in batches; both labels weigh the same.
 
         Only terms are learnt whose chi-squared statistic with the label reaches
-        `evidence`: rarer or evenly spread ones would only fit the sample's noise.
+        `evidence`, and those that tell together with another: rarer or evenly spread
+        ones would only fit the sample's noise.
         """
         random = np.random.default_rng(seed)
         positive = labels.mean() if len(labels) else 0.5
@@ -71,6 +120,7 @@ class FactorizationMachine:
         seen, toxic = count(terms), count([t for t, y in zip(terms, labels, strict=True) if y == 1])
         off = np.maximum(0, np.abs(toxic - seen * positive) - 0.5)
         model = cls(0.0, np.zeros(BUCKETS, np.float32), random.normal(0, 0.01, (BUCKETS, FACTORS)).astype(np.float32), off**2 > evidence * positive * (1 - positive) * seen)
+        model.known[terms_that_tell_together(terms, labels)] = True
         model.factors[~model.known] = 0
         if positive in (0, 1) or not len(labels):
             model.bias = {0: -3.0, 1: 3.0}.get(positive, 0.0)
