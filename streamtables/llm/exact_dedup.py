@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 CHUNK = 1024
 CHUNK_PATTERN = rf"(?s).{{{CHUNK}}}.{{0,{CHUNK - 1}}}?[etaEÉñ.]|.{{1,{2 * CHUNK}}}"
 
+#: Copies of one text are dealt to so many parts, so that no task gets them all.
+PARTS = 256
+
 
 def chunks_of(text: Column) -> Column:
     """White space taken out, then cut where the content says."""
@@ -46,8 +49,10 @@ def exact_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
                .select("hash", "id", "length", F.sha2(F.array_join("chunks", ""), 256).alias("text_sha256"), F.transform("chunks", name).alias("recipe"))
                .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     best = F.min(F.struct((-F.col("length")).alias("shorter"), F.col("id").isNull().alias("no_id"), "id", "row"))
-    groups = recipes.groupBy("recipe").agg(F.count("*").alias("group_size"), best.alias("best"))
-    return recipes.join(groups, "recipe").select(F.col("id").alias(id_column), F.col("best.id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256", F.col("hash").alias("row"))
+    # A group goes to the parts that hold its rows, instead of all rows to the group.
+    recipes = recipes.withColumn("part", F.pmod("row", F.lit(PARTS)).cast("int"))
+    groups = recipes.groupBy("recipe").agg(F.count("*").alias("group_size"), best.alias("best"), F.collect_set("part").alias("parts"))
+    return recipes.join(groups.select("recipe", "group_size", "best", F.explode("parts").alias("part")), ["recipe", "part"]).select(F.col("id").alias(id_column), F.col("best.id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256", F.col("hash").alias("row"))
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
