@@ -17,8 +17,8 @@ BUCKETS = 1 << 18
 FACTORS = 8
 #: Bytes at a word's start that are a term of their own, so that its other forms count too.
 STEM = 5
-#: Pairs of terms are compared in blocks of so many terms.
-BLOCK = 1024
+#: Terms are counted and compared in blocks of so many texts and terms (a multiple of 8), so that memory holds few of them unpacked.
+BLOCK = 512
 #: The model is fitted on at most so many labelled documents, chosen by hash.
 SAMPLE_ROWS = 10_000
 
@@ -41,6 +41,20 @@ def term_pairs(data: np.ndarray, bounds: np.ndarray, known: np.ndarray | None =
     return pairs // BUCKETS, pairs % BUCKETS
 
 
+def _joined(terms: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int32), *terms])
+
+
+def _texts_with(terms: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many texts, and how many toxic ones, have each bucket's term."""
+    seen, toxic = np.zeros((2, BUCKETS), np.int64)
+    for at in range(0, len(terms), BLOCK):
+        some = terms[at : at + BLOCK]
+        seen += np.bincount(_joined(some), minlength=BUCKETS)
+        toxic += np.bincount(_joined([t for t, y in zip(some, labels[at : at + BLOCK], strict=True) if y == 1]), minlength=BUCKETS)
+    return seen, toxic
+
+
 def _surprise(n: np.ndarray, bad: np.ndarray, share: np.ndarray) -> np.ndarray:
     """Chernoff's bound on finding bad of n texts toxic where a share of them is expected, as a negative logarithm."""
     part = np.clip(bad / n, 1e-9, 1 - 1e-9)
@@ -54,29 +68,34 @@ def terms_that_tell_together(terms: list[np.ndarray], labels: np.ndarray, accide
     share among all texts with the one, and from that among all with the other, by so
     much that fewer than `accidents` pairs would do so by chance.
     """
-    owner, bucket = np.repeat(np.arange(len(terms)), [len(t) for t in terms]), np.concatenate([np.zeros(0, np.int64), *terms])
-    seen, toxic = np.bincount(bucket, minlength=BUCKETS), np.bincount(bucket, labels[owner], BUCKETS)
+    seen, toxic = _texts_with(terms, labels)
     share = np.clip(toxic / np.maximum(1, seen), 1e-9, 1 - 1e-9)
     least = np.log(max(1, (seen > 1).sum()) ** 2 / accidents)
     # A pair has at most as many toxic texts, and clean ones, as each of its terms; the others can't reach the bound.
     term = np.flatnonzero(np.maximum(toxic * -np.log(share), (seen - toxic) * -np.log(1 - share)) >= least)
     place = np.full(BUCKETS, -1)
     place[term] = np.arange(len(term))
-    order = np.argsort(place[bucket], kind="stable")
-    owner, column, share = owner[order], place[bucket][order], share[term]
-    bad, tells = labels == 1, np.zeros(len(term), bool)
-
-    def block(at: int) -> np.ndarray:
-        some = slice(*np.searchsorted(column, [at, at + BLOCK]))
-        has = np.zeros((len(terms), min(BLOCK, len(term) - at)), np.float32)
-        has[owner[some], column[some] - at] = 1
-        return has
+    share, bad, tells = share[term], labels == 1, np.zeros(len(term), bool)
+    # One bit for each text and term.
+    has = np.zeros((len(terms), -(-len(term) // 8)), np.uint8)
+    for at in range(0, len(terms), BLOCK):
+        some = terms[at : at + BLOCK]
+        text, column = np.repeat(np.arange(len(some)), [len(t) for t in some]), place[_joined(some)]
+        part = np.zeros((len(some), len(term)), bool)
+        part[text[column >= 0], column[column >= 0]] = True
+        has[at : at + BLOCK] = np.packbits(part, axis=1)
+
+    def block(at: int, column: int) -> np.ndarray:
+        bits = has[at : at + BLOCK, column // 8 : (column + BLOCK) // 8]
+        return np.unpackbits(bits, axis=1, count=min(BLOCK, len(term) - column)).astype(np.float32)
 
     for i in range(0, len(term), BLOCK):
-        left = block(i)
         for j in range(i, len(term), BLOCK):
-            right = block(j)
-            n, toxic = left.T @ right, left[bad].T @ right[bad]
+            n, toxic = np.zeros((2, len(share[i : i + BLOCK]), len(share[j : j + BLOCK])), np.float32)
+            for at in range(0, len(terms), BLOCK):
+                left, right, some = block(at, i), block(at, j), bad[at : at + BLOCK]
+                n += left.T @ right
+                toxic += left[some].T @ right[some]
             one, other = share[i : i + BLOCK, None], share[None, j : j + BLOCK]
             # Never below the bound, and quicker to get.
             above = [(toxic - n * own) ** 2 >= least * own * (1 - own) * np.maximum(n, 1) for own in (one, other)]
@@ -116,8 +135,7 @@ class FactorizationMachine:
         """
         random = np.random.default_rng(seed)
         positive = labels.mean() if len(labels) else 0.5
-        count = lambda some: np.bincount(np.concatenate([np.zeros(0, np.int64), *some]), minlength=BUCKETS)
-        seen, toxic = count(terms), count([t for t, y in zip(terms, labels, strict=True) if y == 1])
+        seen, toxic = _texts_with(terms, labels)
         off = np.maximum(0, np.abs(toxic - seen * positive) - 0.5)
         model = cls(0.0, np.zeros(BUCKETS, np.float32), random.normal(0, 0.01, (BUCKETS, FACTORS)).astype(np.float32), off**2 > evidence * positive * (1 - positive) * seen)
         model.known[terms_that_tell_together(terms, labels)] = True
@@ -170,7 +188,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
     texts = documents.where(F.col(text_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = texts.join(F.broadcast(chosen), "id").mapInArrow(terms, f"id {texts.schema['id'].dataType.simpleString()}, label int, terms array<int>").toArrow()
     found = found.sort_by([("id", "ascending"), ("label", "ascending")]).combine_chunks()
-    return FactorizationMachine.fit([np.asarray(x.values, np.int64) for x in found["terms"]], found["label"].to_numpy().astype(np.float64))
+    return FactorizationMachine.fit([np.asarray(x.values) for x in found["terms"]], found["label"].to_numpy().astype(np.float64))
 
 
 def score_toxicity(text: Column, model: FactorizationMachine) -> Column:

@@ -1,6 +1,7 @@
 """Toxicity where only pairs of terms tell, on made-up words."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -30,3 +31,18 @@ def test_terms_that_tell_alone_or_not_at_all_make_no_pairs():
     terms = [np.flatnonzero(np.r_[y, draw.random(30) < 0.4]) for y in labels]
     assert len(terms_that_tell_together(terms, labels)) == 0
     assert len(terms_that_tell_together([], np.zeros(0))) == 0
+
+
+def test_pairs_among_many_texts_and_terms_take_little_memory():
+    draw = np.random.default_rng(4)
+    has = draw.random((6000, 1500)) < 0.2
+    has[:, [3, 1400]] = draw.random((6000, 2)) < 0.5
+    terms = [np.flatnonzero(row).astype(np.int32) for row in has]
+    tracemalloc.start()
+    try:
+        found = terms_that_tell_together(terms, (has[:, 3] != has[:, 1400]).astype(float))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == [3, 1400]
+    assert peak < 40e6
