@@ -49,3 +49,25 @@ def test_history_of_busy_cells_across_slices(spark, slice_rows):
     got = cell_changes(start, judge_entries(start, entries).where("reason is null"), slice_rows).collect()
     assert sorted(map(tuple, got), key=repr) == history(cells, log)
     assert cell_changes(start, judge_entries(start, entries.limit(0)), slice_rows).count() == 0
+
+
+@pytest.mark.parametrize("slice_rows", [3, 1000])
+def test_history_of_repeated_cells_and_nulls(spark, slice_rows):
+    # Made up for this test: a table has each cell once and no nulls in keys.
+    cells = [("a", "x", "m", "old", 1), ("a", "x", "m", "old", 1), ("a", "x", "n", None, 2), ("a", "x", None, "lost", 3), ("a", None, "m", "lost", 4),
+             (None, "x", "m", "lost", 5), ("b", "x", "", "", 6), ("b", "y", "m", "kept", 7)]
+    log = [(10, "delete_cell", "a", "x", "n", "odd"), (11, "delete_cell", "a", "x", "n", None), (12, "put", "a", "x", "n", ""), (13, "delete_row", "a", "y", None, None),
+           (14, "put", "a", "x", "m", "new"), (15, "put", None, "x", "m", "new"), (16, "delete_row", None, None, None, None), (17, "drop_family", "b", "x", None, None),
+           (18, "put", "b", "x", "", "late"), (19, "delete_row", "a", None, None, None), (20, None, "b", "y", "m", "new"), (21, "put", "b", "y", "m", None)]
+    start, entries = spark.createDataFrame(cells, CELLS), spark.createDataFrame(log, LOG)
+    got = cell_changes(start, judge_entries(start, entries).where("reason is null"), slice_rows).collect()
+    assert sorted(map(tuple, got), key=repr) == [
+        (10, "delete_cell", "a", "x", "n", None, None), (12, "put", "a", "x", "n", None, ""), (13, "delete_row", "a", "x", "m", "old", None),
+        (13, "delete_row", "a", "x", "n", "", None), (14, "put", "a", "x", "m", None, "new"), (17, "drop_family", "a", "x", "m", "new", None),
+        (17, "drop_family", "b", "x", "", "", None)]
+
+
+def test_changes_are_shuffled_once_by_row(spark):
+    start, entries = spark.createDataFrame([("a", "x", "m", "old", 1)], CELLS), spark.createDataFrame([(10, "put", "a", "x", "m", "new")], LOG)
+    changes = cell_changes(start, judge_entries(start, entries).where("reason is null"))
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(row_key") == 1
