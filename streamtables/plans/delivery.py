topic_delivery_audit: shuffle message contents once

Symptom: The delivery audit shuffled 231 MB for 52 MB of messages.
Evidence: Every message's SHA-256 went through two shuffles, first grouped with its offset (103 MB), then without it (128 MB); the hashes do not compress.
Fix: Different offsets and different contents of a topic partition are counted apart, and the few rows per partition are put together. Hashes are shuffled once, and offsets without them, from a scan of three columns. Rows of one offset count as copies of one message, as the table promises and the SQL of the audit does.
Effect: at 1 GB of input CPU 213 -> 221 s, shuffle 2.35 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.53 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 761 -> 845 s, shuffle 14.14 -> 7.05 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.21 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 772 MB; with hot keys, at 1 GB of input CPU 223 -> 239 s, shuffle 2.35 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.53 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -18,16 +18,21 @@ def topic_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition, how many messages were read again, sent again or are missing.
 
     A message sent again has the key, value and time of an earlier one at an offset of
-    its own. Contents are compared by their SHA-256, so no payload is shuffled.
+    its own, so messages beyond the different contents are such. Contents are compared
+    by their SHA-256, so no payload is shuffled.
     """
     place = ["topic", "partition"]
-    return (read_table(spark, root, "envelopes").select(*place, "offset", message_content().alias("content"))
-            .groupBy(*place, "offset", "content").agg(F.count("*").alias("rows"))
-            .groupBy(*place, "content").agg(F.min("offset").alias("first"), F.max("offset").alias("last"), F.count("*").alias("messages"), F.sum("rows").alias("rows"))
-            .groupBy(*place).agg(F.min("first").alias("first_offset"), F.max("last").alias("last_offset"), F.sum("messages").alias("messages"),
-                                 (F.sum("rows") - F.sum("messages")).alias("reread"),
-                                 (F.max("last") - F.min("first") + 1 - F.sum("messages")).alias("missing"),
-                                 (F.sum("messages") - F.count("*")).alias("resent")))
+    envelopes = read_table(spark, root, "envelopes")
+    # Offsets and contents are counted apart, so that each is shuffled once.
+    offsets = (envelopes.groupBy(*place, "offset").agg(F.count("*").alias("rows"))
+               .groupBy(*place).agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+                                    F.count("*").alias("messages"), F.sum("rows").alias("rows")))
+    contents = envelopes.select(*place, message_content().alias("content")).distinct().groupBy(*place).agg(F.count("*").alias("contents"))
+    counts = offsets.unionByName(contents, allowMissingColumns=True)
+    return (counts.groupBy(*place).agg(*[F.max(c).alias(c) for c in counts.columns if c not in place])
+            .select(*place, "first_offset", "last_offset", "messages", (F.col("rows") - F.col("messages")).alias("reread"),
+                    (F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")).alias("missing"),
+                    (F.col("messages") - F.col("contents")).alias("resent")))
 
 
 # The same report for DuckDB, by looking for an earlier message of the same content.
